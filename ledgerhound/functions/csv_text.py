@@ -1,4 +1,4 @@
-"""Expressions that split, check and write single CSV lines.
+"""Expressions that split and check single CSV lines.
 
 Spark's CSV reader binds columns by position and forgives broken quoting. Arriving files each have a
 header of their own and must be refused when damaged, so their lines are handled as text.
@@ -26,14 +26,15 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields without their quotes. A field with broken quoting runs to the next comma."""
+    """The line's fields as they are written. A field with broken quoting runs to the next comma."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
+def unquote(field: Column) -> Column:
+    """The text that a written field stands for."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def is_missing(field: Column) -> Column:
@@ -47,13 +48,3 @@ def typed_value(field: Column, data_type: T.DataType) -> Column:
         return F.when(~is_missing(field), field)
     pattern = _INTEGER if isinstance(data_type, T.IntegralType) else _DECIMAL
     return F.when(field.rlike(pattern), field.try_cast(data_type))
-
-
-def join_fields(fields: Column) -> Column:
-    """One CSV line from an array of texts, quoted where needed; a null becomes an empty field."""
-
-    def quote(field: Column) -> Column:
-        enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike('[",\r\n]'), enclosed).otherwise(field)
-
-    return F.array_join(F.transform(fields, quote), ",", "")

@@ -49,7 +49,6 @@ def precision_and_recall() -> dict[str, Column]:
     }
 
 
-def log_loss(probability: Column, label: Column) -> Column:
-    """-ln of the probability given to the row's true label."""
-    given = F.when(label == 1, probability).otherwise(1 - probability)
-    return -F.log(F.greatest(given, F.lit(PROBABILITY_FLOOR)))
+def log_loss(probability_of_truth: Column) -> Column:
+    """The loss of a row whose true label was given this probability."""
+    return -F.log(F.greatest(probability_of_truth, F.lit(PROBABILITY_FLOOR)))

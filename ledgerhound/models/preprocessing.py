@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.scalars import finite, flag, hour_of_day, party_pair
-from ledgerhound.schema import require_columns
+from ledgerhound.functions.scalars import finite, flag, hour_of_day, log_money, moves_whole_balance, party_pair
+from ledgerhound.operators.features import SENDER_FEATURES
+from ledgerhound.schema import MONEY_COLUMNS, RECIPIENT, SENDER, STEP, TRANSACTION_TYPES, require_columns
 
 # Every category becomes an entry in every row's vector, so a column with more is an id, not a category.
 MAX_CATEGORIES = 10_000
@@ -43,10 +45,42 @@ MODEL_INPUTS = Inputs(
     categorical=("type", "tx_type"),
 )
 
+# The inputs of the random forest, which needs neither scaling nor the senders' histories.
+FOREST_INPUTS = Inputs(
+    plain=(*MONEY_COLUMNS, "log_amount", STEP, "hour", *[f"type_{name}" for name in TRANSACTION_TYPES])
+)
+
+
+def _has_type(name: str) -> Column:
+    return flag(F.col("type") == name)
+
+
+# The model columns that follow from the row alone: how each is made, and from which columns.
+_DERIVED: dict[str, tuple[Callable[[], Column], list[str]]] = {
+    "hour": (hour_of_day, [STEP]),
+    "tx_type": (party_pair, [SENDER, RECIPIENT]),
+    "log_amount": (partial(log_money, "amount"), ["amount"]),
+    "is_balance_drained": (lambda: flag(moves_whole_balance()), ["amount", "oldbalanceOrg"]),
+    **{f"type_{name}": (partial(_has_type, name), ["type"]) for name in TRANSACTION_TYPES},
+}
+
+
+def model_column(name: str) -> Column:
+    """The value of a model column: derived from the row if it can be, else read by its name."""
+    return _DERIVED[name][0]() if name in _DERIVED else F.col(name)
+
+
+def with_model_columns(features: DataFrame, names: Iterable[str] = tuple(MODEL_INPUTS.columns)) -> DataFrame:
+    """Add those of the named model columns that follow from the row alone, such as ``hour``."""
+    return features.withColumns({name: model_column(name) for name in names if name in _DERIVED})
+
 
-def with_model_columns(features: DataFrame) -> DataFrame:
-    """Add the two model inputs that are not sender features: ``hour`` and ``tx_type``."""
-    return features.withColumns({"hour": hour_of_day(), "tx_type": party_pair()})
+def source_columns(names: Iterable[str]) -> list[str]:
+    """The transaction columns needed to derive the sender features and the named model columns."""
+    sources = {STEP, "amount", SENDER}
+    for name in set(names).difference(SENDER_FEATURES):
+        sources.update(_DERIVED[name][1] if name in _DERIVED else [name])
+    return sorted(sources)
 
 
 @dataclass(frozen=True)
@@ -97,8 +131,10 @@ class Preprocessor:
         return F.array(*[flag(F.col(name) == value) for value in self.categories[name]]).cast("array<int>")
 
     def array(self) -> Column:
-        """The entries named by ``input_names``."""
-        parts = [F.array(*map(self.scaled, self.means)), *map(self.indicators, self.categories), F.array(*self.plain)]
+        """The entries named by ``input_names``. A missing or infinite number enters as 0."""
+        scaled = F.array(*[F.zeroifnull(self.scaled(name)) for name in self.means])
+        plain = F.array(*[F.zeroifnull(finite(name)) for name in self.plain])
+        parts = [scaled, *map(self.indicators, self.categories), plain]
         return F.concat(*[part.cast("array<double>") for part in parts])
 
     def vector(self) -> Column:

@@ -49,6 +49,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return spread.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, one per key, whose key is not in ``known``, which is only scanned while the rows are few."""
+    repeated = lookup(known.select(*keys), rows.select(*keys), keys, "semi")
+    return lookup(rows, materialize(repeated), keys, "anti")
+
+
 def as_of(
     rows: DataFrame,
     events: DataFrame,

@@ -125,7 +125,7 @@ def running(
     return (
         within.join(F.broadcast(carried), same_slice, "left")
         .withColumns({name: completed(name, measure) for name, measure in measures.items()})
-        .drop(*carried.columns)
+        .drop(_SLICE, *carried.columns)
     )
 
 

@@ -19,7 +19,8 @@ PREDICTION = "predicted_isFraud"
 
 MONEY_COLUMNS = ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
 
-# The transaction types in which fraud occurs, and the largest amount that one theft can move.
+# The known transaction types, those in which fraud occurs, and the largest amount that one theft can move.
+TRANSACTION_TYPES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")
 RISKY_TYPES = ("CASH_OUT", "TRANSFER")
 AMOUNT_CAP = 10_000_000.0
 

@@ -44,7 +44,11 @@ def load_transactions(spark: SparkSession, path: str, *, labelled: bool = True)
 
 
 def read_by_extension(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet as it is, or CSV as text columns. CSV files in one folder must share their header."""
+    """Read Parquet as it is, or CSV as text columns.
+
+    CSV files in one folder must share their header and have that many fields on every line; for exports
+    that differ or may be damaged there is ``ledgerhound.sources.csv_files``.
+    """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no file or folder at {path}")
     extension = posixpath.splitext(path.rstrip("/"))[1].lower()
@@ -52,7 +56,8 @@ def read_by_extension(spark: SparkSession, path: str) -> DataFrame:
     if extension == ".parquet":
         return spark.read.parquet(pattern)
     if extension == ".csv":
-        return spark.read.csv(pattern, header=True, enforceSchema=False, escape='"')
+        text = spark.read.csv(pattern, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+        return text.select(*[csv_text.typed_value(named(name), T.StringType()).alias(name) for name in text.columns])
     raise ValueError(f"Cannot load {path}: the extension must be .csv or .parquet")
 
 
