@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array of up to ``max_size`` are at most ``value``, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(max(max_size, 1).bit_length()))])
+def with_count_at_most(rows: DataFrame, name: str, ascending: Column, value: Column, max_size: int) -> DataFrame:
+    """Add how many elements of a sorted array of up to ``max_size`` are at most ``value``; 0 for a null.
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with a projection per halving. Spark compiles those, whereas it would interpret
+    a lambda, at several times the cost. Do not filter on the new column, which would inline all the steps.
+    """
+    found = F.col(name)
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for power in reversed(range(max_size.bit_length())):
+        stride = 1 << power
+        reached = F.col("_sought") >= F.get(ascending, found + (stride - 1))
+        rows = rows.withColumn(name, F.when(reached, found + stride).otherwise(found))
+    return rows.drop("_sought")
 
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:

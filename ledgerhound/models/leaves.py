@@ -73,7 +73,7 @@ class LeafModel:
         log_odds = F.col("_log_odds")
         return (
             features.withColumns({column: _input_value(name) for name, column in columns.items()})
-            .withColumn("_log_odds", F.expr(_summed_weights(self.leaves, columns)))
+            .withColumn("_log_odds", _compiled_in_parts(F.expr(_summed_weights(self.leaves, columns))))
             .withColumns({PROBABILITY: 1 / (1 + F.exp(-log_odds)), PREDICTION: flag(log_odds >= 0)})
             .drop("_log_odds", *columns.values())
         )
@@ -92,6 +92,15 @@ def _input_value(input_name: str) -> Column:
     return (value if name == input_name else flag(value == input_name.removeprefix(f"{name}_"))).cast("double")
 
 
+def _compiled_in_parts(number: Column) -> Column:
+    """The same number, kept out of whole-stage code generation by adding a lambda that gives 0.
+
+    A whole stage is one Java method, which a model's tests make too long for the JIT compiler. Outside it
+    Spark splits the generated code into small methods, which run several times faster.
+    """
+    return number + F.aggregate(F.array(), F.lit(0.0), lambda total, _: total)
+
+
 def _summed_weights(leaves: Sequence[Leaf], columns: Mapping[str, str]) -> str:
     """SQL for the leaves' total weight. Leaves that start with the same condition share one test of it."""
     branches: dict[Condition, list[Leaf]] = defaultdict(list)

@@ -2,43 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.arrays import as_rows
-from ledgerhound.functions.scalars import flag, is_labelled, named, nan_to_null
+from ledgerhound.functions.scalars import all_of, flag, is_labelled, named, nan_to_null
 from ledgerhound.operators.features import SENDER_FEATURES, with_row_features
 from ledgerhound.schema import LABEL, MONEY_COLUMNS, STEP, columns_by_kind
 
 # Correlations that agree in this many decimals tie, and directions this faint are float noise.
 _SIGNIFICANT_DECIMALS = 12
 
+# Of the rows that have both of a pair's values: their number, means, 2x2 sums of centred products and extremes.
+_SUMMARY = "pair long, size long, mean array<double>, scatter array<double>, low array<double>, high array<double>"
+
 
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair of columns, from one scan: the rows that have both values and their correlation.
 
     The correlation is null with under two such rows, or when either column is constant on them.
     """
-    x, y = F.col("x"), F.col("y")
-    numbers = {name: nan_to_null(named(name).cast("double")) for pair in pairs for name in pair}
-    points = rows.select(as_rows({"pair": n, "x": numbers[a], "y": numbers[b]} for n, (a, b) in enumerate(pairs)))
-    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    names = sorted({name for pair in pairs for name in pair})
+    summaries = rows.select(*[named(name).cast("double") for name in names]).mapInArrow(
+        _summarizer([[names.index(a), names.index(b)] for a, b in pairs]), _SUMMARY
+    )
+    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).toDF("pair")
+    size, same_pair = F.col("size"), Window.partitionBy("pair")
+
+    def offset(axis: int) -> Column:
+        mean = F.col("mean")[axis]
+        return mean - F.try_divide(F.sum(size * mean).over(same_pair), F.sum(size).over(same_pair))
+
+    def scatter(first: int, second: int) -> Column:
+        return F.sum(F.col("scatter")[2 * first + second] + size * F.col("offset")[first] * F.col("offset")[second])
+
+    both_vary = all_of(F.min(F.col("low")[axis]) < F.max(F.col("high")[axis]) for axis in (0, 1))
+    pearson = F.try_divide(scatter(0, 1), F.sqrt(scatter(0, 0)) * F.sqrt(scatter(1, 1)))
     return (
-        points.where(x.isNotNull() & y.isNotNull())
-        .unionByName(every_pair, allowMissingColumns=True)
+        summaries.unionByName(every_pair, allowMissingColumns=True)
+        .withColumn("offset", F.array(offset(0), offset(1)))
         .groupBy("pair")
-        .agg(F.count(x).alias("pair_rows"), F.when(both_vary, _within_unit(pearson)).alias("correlation"))
+        .agg(F.zeroifnull(F.sum(size)).alias("pair_rows"), F.when(both_vary, pearson).alias("pearson"))
         .select(
-            F.get(F.lit([a for a, _ in pairs]), "pair").alias("column_a"),
-            F.get(F.lit([b for _, b in pairs]), "pair").alias("column_b"),
+            F.lit([a for a, _ in pairs])[F.col("pair")].alias("column_a"),
+            F.lit([b for _, b in pairs])[F.col("pair")].alias("column_b"),
             "pair_rows",
-            "correlation",
+            _within_unit(F.col("pearson")).alias("correlation"),
         )
     )
 
@@ -100,5 +113,35 @@ def collinearity(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _summarizer(pairs: list[list[int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's ``_SUMMARY`` of each pair of column indexes. It is a closure, so workers need no install.
+
+    Dozens of pairs make hundreds of aggregates, which NumPy updates several times faster than Spark does.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = np.zeros(len(pairs), dtype=np.int64)
+        mean, scatter = np.zeros((len(pairs), 2)), np.zeros((len(pairs), 2, 2))
+        low, high = np.full_like(mean, np.inf), np.full_like(mean, -np.inf)
+        for batch in batches:
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present = ~np.isnan(values)
+            for pair, columns in enumerate(pairs):
+                points = values[columns].compress(present[columns].all(axis=0), axis=1)
+                if added := points.shape[1]:
+                    centre = points.mean(axis=1)
+                    centred, shift = points - centre[:, None], centre - mean[pair]
+                    share = added / (size[pair] + added)
+                    scatter[pair] += np.einsum("in,jn", centred, centred) + np.outer(shift, shift) * size[pair] * share
+                    mean[pair] += shift * share
+                    size[pair] += added
+                    low[pair] = np.minimum(low[pair], points.min(axis=1))
+                    high[pair] = np.maximum(high[pair], points.max(axis=1))
+        lists = {"mean": mean, "scatter": scatter.reshape(-1, 4), "low": low, "high": high}
+        yield pa.record_batch({"pair": range(len(pairs)), "size": size} | {k: v.tolist() for k, v in lists.items()})
+
+    return summarize
+
+
 def _within_unit(correlation: Column) -> Column:
     return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)

@@ -24,7 +24,8 @@ _BINS_PER_BANDWIDTH = 32
 
 def money_values(rows: DataFrame, keys: Sequence[str], measure: Callable[[str], Column] = nan_to_null) -> DataFrame:
     """The money columns in long form: the keys, ``column_name`` and the measured ``value``."""
-    return rows.select(*keys, as_rows({"column_name": name, "value": measure(name)} for name in MONEY_COLUMNS))
+    measured = rows.select(*keys, *[measure(name).alias(name) for name in MONEY_COLUMNS])
+    return measured.unpivot(list(keys), list(MONEY_COLUMNS), "column_name", "value")
 
 
 def means_and_medians(transactions: DataFrame) -> DataFrame:

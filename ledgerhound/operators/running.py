@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhound.functions import moments
-from ledgerhound.functions.arrays import count_at_most
+from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.functions.moments import Scope
 from ledgerhound.functions.scalars import all_of, as_column
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
@@ -107,12 +107,18 @@ def running(
     ``rows`` first if they are costly to compute.
     """
     order = [as_column(column) for column in order]
-    slicing = _slicing(rows, keys, order)
-    if slicing is None:
+    group = group_hash(keys)
+    place = F.struct(*[column.alias(f"part{number}") for number, column in enumerate([group, *order])])
+    cuts_by_group = _choose_cuts(rows, keys, place)
+    if not cuts_by_group:
         return _windowed(rows, Window.partitionBy(*keys).orderBy(*order), measures)
 
-    is_hot, slice_number = slicing
-    sliced = rows.withColumn(_SLICE, F.when(is_hot, slice_number))
+    # The cuts become a literal, so a retried task puts every row in the same slice again.
+    cuts = [cut for group_cuts in cuts_by_group.values() for cut in group_cuts]
+    cuts_type = T.ArrayType(rows.select(place).schema[0].dataType)
+    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
+    is_hot = group.isin(*cuts_by_group)
+    sliced = with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), len(cuts))
     within = _windowed(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order), measures)
     carried = _from_other_slices(sliced.where(is_hot), keys, measures)
     same_slice = all_of(F.col(name).eqNullSafe(F.col(_carried(name))) for name in (*keys, _SLICE))
@@ -142,25 +148,13 @@ def _windowed(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measur
     return rows.withColumns({name: measure.of_rows(measure.span.over(window)) for name, measure in measures.items()})
 
 
-def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> tuple[Column, Column] | None:
-    """Whether a row's group is hot and, if so, which slice the row is in; None if no group is hot.
-
-    The cuts become a literal, so a retried task puts every row in the same slice again.
-    """
-    group = group_hash(keys)
-    place = F.struct(*[column.alias(f"part{number}") for number, column in enumerate([group, *order])])
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> dict[int, list[str]]:
+    """For the hash of each hot group, the places at which its slices start, as JSON."""
     samples = sample_hot_groups(rows, keys, place)
     if samples is None:
-        return None
+        return {}
     starts = F.sequence(F.lit(SAMPLES_PER_SLICE), F.size("sample") - 1, F.lit(SAMPLES_PER_SLICE))
-    cuts_as_json = F.transform(starts, lambda start: F.to_json(F.get("sample", start)))
-    hot = dict(samples.select("group", cuts_as_json).collect())
-    if not hot:
-        return None
-    cuts = [cut for group_cuts in hot.values() for cut in group_cuts]
-    cuts_type = T.ArrayType(rows.select(place).schema[0].dataType)
-    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
-    return group.isin(*hot), count_at_most(ascending, place, len(cuts))
+    return dict(samples.select("group", F.transform(starts, lambda start: F.to_json(F.get("sample", start)))).collect())
 
 
 def _from_other_slices(hot_rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.arrays import count_at_most
+from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.functions.scalars import flag, is_fraud, is_labelled
 from ledgerhound.operators.distributions import money_values
 from ledgerhound.operators.evaluation import area_under_roc, usable_scores
@@ -137,4 +137,4 @@ def _fraud_quantiles(scores: DataFrame, keys: Sequence[str], shares: list[float]
 def _place(scores: DataFrame, edges: DataFrame, keys: Sequence[str], size: int, how: str) -> DataFrame:
     """Add ``edges_reached``: how many of its group's ``size`` edges are at or below the row's score."""
     joined = lookup(usable_scores(scores).select(*keys, LABEL, "score"), edges, keys, how)
-    return joined.withColumn("edges_reached", count_at_most(F.col("edges"), F.col("score"), size))
+    return with_count_at_most(joined, "edges_reached", F.col("edges"), F.col("score"), size)

@@ -64,15 +64,14 @@ def parse_files(files: DataFrame, wanted: Column, required: Sequence[str]) -> Pa
     """
     lines = _lines_of_contents(files.where(wanted)) if "content" in files.columns else _stored_lines(files.where(wanted))
     headers = materialize(_headers(lines.where(F.col(ROW_NO) == 0), required))
-    layouts = headers.where(F.col("header_fault").isNull()).select(FILE_ID, "names")
+    layouts = headers.where(F.col("header_fault").isNull()).select(FILE_ID, "layout")
     rows = materialize(_typed_rows(lookup(lines.where(F.col(ROW_NO) > 0), layouts, [FILE_ID], "inner")))
-    findings = rows.groupBy(FILE_ID).agg(
-        F.count("*").alias("lines"),
-        F.min_by("fault", F.when(F.col("fault").isNotNull(), F.col(ROW_NO))).alias("line_fault"),
-    )
+    faulty_row = F.when(F.col("fault").isNotNull(), F.col(ROW_NO))
+    first_fault = F.concat(F.lit("row "), F.min(faulty_row), F.lit(" has "), F.min_by("fault", faulty_row))
+    findings = rows.groupBy(FILE_ID).agg(F.count("*").alias("lines"), first_fault.alias("line_fault"))
     status = (
         F.when(~wanted, IGNORED)
-        .when(F.col("names").isNull(), EMPTY)
+        .when(F.col("layout").isNull(), EMPTY)
         .when(F.size("absent") > 0, MISSING_COLUMNS)
         .when(F.coalesce("header_fault", "line_fault").isNotNull(), MALFORMED)
         .otherwise(ACCEPTED)
@@ -104,8 +103,10 @@ def listed_files(listing: DataFrame) -> DataFrame:
 
 
 def _lines_of_contents(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    lines = files.select(FILE_ID, F.posexplode(F.array_remove(F.split(text, r"\r?\n"), "")).alias(ROW_NO, "line"))
+    content = F.col("content")
+    text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
+    every_line = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = files.select(FILE_ID, F.posexplode(F.array_remove(every_line, "")).alias(ROW_NO, "line"))
     return lines.withColumn(ROW_NO, F.col(ROW_NO).cast("long")).repartition(FILE_ID, F.shiftright(ROW_NO, 10))
 
 
@@ -124,51 +125,56 @@ def _stored_lines(files: DataFrame) -> DataFrame:
     return materialize(identified.select(FILE_ID, ROW_NO, "line"))
 
 
+def _split(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields`` as they are written, and the ``texts`` that they stand for."""
+    line, fields = F.col("line"), F.col("fields")
+    texts = F.when(line.contains('"'), F.transform(fields, csv_text.unquote)).otherwise(fields)
+    return lines.withColumn("fields", csv_text.split_fields(line)).withColumn("texts", texts)
+
+
 def _headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    fields = lines.withColumn("fields", csv_text.split_fields(F.col("line")))
-    names = F.col("names")
+    """Per file, what is wrong with its header, and its ``layout``: its width and each known column's index."""
+    names = F.col("texts")
     absent = F.array_except(F.lit(list(required)).cast("array<string>"), names)
     fault = (
         F.when(F.size(absent) > 0, F.concat(F.lit("the header lacks "), F.array_join(absent, ", ")))
         .when(~csv_text.is_well_quoted(F.col("line")), "the header has broken quoting")
         .when(F.size(F.array_distinct(names)) < F.size(names), "the header repeats a column name")
     )
-    return fields.withColumn("names", F.transform("fields", csv_text.unquote)).select(
-        FILE_ID, "names", absent.alias("absent"), fault.alias("header_fault"), _without_flag().alias("source_text")
+    indexes = [(F.array_position(names, name).cast("int") - 1).alias(name) for name in (*TRANSACTION_COLUMNS, SOURCE_FLAG)]
+    laid_out = _split(lines).withColumn("layout", F.struct(F.size(names).alias("width"), *indexes))
+    return laid_out.select(
+        FILE_ID, "layout", absent.alias("absent"), fault.alias("header_fault"), _without_flag().alias("source_text")
     )
 
 
 def _typed_rows(lines: DataFrame) -> DataFrame:
-    names, fields = F.col("names"), F.col("fields")
+    layout, texts = F.col("layout"), F.col("texts")
 
-    def text_at(index: Column) -> Column:
-        return csv_text.unquote(F.get(fields, index))
+    def text_of(name: str) -> Column:
+        return F.get(texts, layout[name])
 
-    def is_gap(name: Column, index: Column) -> Column:
-        return csv_text.is_missing(text_at(index)) & ~name.isin(LABEL, SOURCE_FLAG)
+    def is_gap(index: Column) -> Column:
+        return csv_text.is_missing(F.get(texts, index)) & (index != layout[LABEL]) & (index != layout[SOURCE_FLAG])
 
-    written = lines.withColumn("fields", csv_text.split_fields(F.col("line"))).withColumns(
-        {name: F.get(fields, F.array_position(names, name).cast("int") - 1) for name in TRANSACTION_COLUMNS}
+    nothing_missing = (F.size(texts) == layout["width"]) & ~F.arrays_overlap(texts, F.lit(list(csv_text.NULL_TEXTS)))
+    typed = _split(lines).withColumns(
+        {
+            **{field.name: csv_text.typed_value(text_of(field.name), field.dataType) for field in TRANSACTION},
+            "is_whole": nothing_missing | ~F.exists(F.sequence(F.lit(0), layout["width"] - 1), is_gap),
+            "source_text": _without_flag(),
+        }
     )
-    texts = written.withColumns({name: csv_text.unquote(F.col(name)) for name in TRANSACTION_COLUMNS})
-    values = {field.name: csv_text.typed_value(F.col(field.name), field.dataType) for field in TRANSACTION}
     fault = F.when(~csv_text.is_well_quoted(F.col("line")), "broken quoting")
-    fault = fault.when(F.size(fields) > F.size(names), "more fields than the header")
-    for field in TRANSACTION:
-        if isinstance(field.dataType, T.NumericType):
-            unreadable = F.col("values")[field.name].isNull() & ~csv_text.is_missing(F.col(field.name))
-            fault = fault.when(unreadable, f"an unreadable {field.name}")
-    return texts.withColumn("values", F.struct(*[value.alias(name) for name, value in values.items()])).select(
-        FILE_ID,
-        ROW_NO,
-        "values.*",
-        (F.size(F.filter(names, is_gap)) == 0).alias("is_whole"),
-        _without_flag().alias("source_text"),
-        F.concat(F.lit("row "), F.col(ROW_NO).cast("string"), F.lit(" has "), fault).alias("fault"),
-    )
+    fault = fault.when(F.size(texts) > layout["width"], "more fields than the header")
+    for name in (field.name for field in TRANSACTION if isinstance(field.dataType, T.NumericType)):
+        fault = fault.when(F.col(name).isNull() & ~csv_text.is_missing(text_of(name)), f"an unreadable {name}")
+    return typed.select(FILE_ID, ROW_NO, *TRANSACTION_COLUMNS, "is_whole", "source_text", fault.alias("fault"))
 
 
 def _without_flag() -> Column:
-    """A line's ``fields`` as written, padded to its file's ``names``, without the source system's flag."""
-    padded = F.concat("fields", F.array_repeat(F.lit(""), F.size("names") - F.size("fields")))
-    return F.array_join(F.filter(padded, lambda _, index: F.get("names", index) != SOURCE_FLAG), ",")
+    """A line's ``fields`` as written, padded to its file's width, without the source system's flag."""
+    width, flag = F.col("layout")["width"], F.col("layout")[SOURCE_FLAG]
+    padded = F.concat("fields", F.array_repeat(F.lit(""), width - F.size("fields")))
+    around_flag = F.concat(F.slice(padded, 1, flag), F.slice(padded, flag + 2, width))
+    return F.array_join(F.when(flag < 0, padded).otherwise(around_flag), ",")
