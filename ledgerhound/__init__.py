@@ -1,0 +1,28 @@
+"""Find fraud in payment transactions with Spark: profile them, derive features, train models and score arrivals."""
+
+from ledgerhound.models.classifier import Boosting, Forest, FraudModel, fit_model
+from ledgerhound.models.scoring import load_model, score_transactions
+from ledgerhound.operators.evaluation import evaluate
+from ledgerhound.operators.features import engineer_features
+from ledgerhound.operators.recipients import mark_repeat_perpetrators
+from ledgerhound.operators.sampling import stratified_split, stratified_subsample
+from ledgerhound.session import build_session
+from ledgerhound.sources.transactions import load_transactions
+from ledgerhound.streaming.folder import watch_folder
+
+__all__ = [
+    "Boosting",
+    "Forest",
+    "FraudModel",
+    "build_session",
+    "engineer_features",
+    "evaluate",
+    "fit_model",
+    "load_model",
+    "load_transactions",
+    "mark_repeat_perpetrators",
+    "score_transactions",
+    "stratified_split",
+    "stratified_subsample",
+    "watch_folder",
+]

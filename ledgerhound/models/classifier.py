@@ -31,6 +31,9 @@ _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 500_000
 _SMALL_TABLE_PARTITIONS = 8
 
+# Every task carries the trees since the last checkpoint, so frequent checkpoints make boosting faster.
+_TREES_PER_CHECKPOINT = 3
+
 
 @dataclass(frozen=True, order=True)
 class Boosting:
@@ -60,6 +63,7 @@ class Boosting:
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 

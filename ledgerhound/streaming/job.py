@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhound.sources import storage
 from ledgerhound.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self.progress_dir = f"{output_dir}/progress"
 
     def table(self, name: str, *keys: str) -> StoredTable:
         """The job's stored table of that name."""
@@ -51,7 +53,7 @@ class StreamJob(ABC):
             self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, batch_no: self.handle(batch, batch_no + 1))
-            .option("checkpointLocation", f"{self.output_dir}/progress")
+            .option("checkpointLocation", self.progress_dir)
             .trigger(**trigger)
             .start()
         )
@@ -65,3 +67,6 @@ class StreamJob(ABC):
             log.info("Interrupted; stopping %s", type(self).__name__)
         finally:
             query.stop()
+        if not storage.matching(self.spark, self.progress_dir, "offsets/[0-9]*"):
+            # Nothing has ever arrived. An empty first batch creates the tables, and the real one supersedes it.
+            self.handle(self.spark.createDataFrame([], self.transform(arrivals).schema), 1)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.plans.tables import TABLES, table_path
 
@@ -19,6 +23,32 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Set session settings that are otherwise unset, for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def read_csv_output(folder: Path) -> list[dict[str, str]]:
+    """The rows of all the headed part files in an output folder."""
+    parts = sorted(folder.glob("part-*"))
+    assert parts, f"{folder} holds no output"
+    return [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run a statement in DuckDB over a data folder; return its columns, typed as in Spark, and its rows."""
     with duckdb.connect() as connection:
