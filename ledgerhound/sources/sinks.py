@@ -75,15 +75,21 @@ def write_headed_lines(outputs: DataFrame, lines: DataFrame, key: str, path: str
     def part_of(row_no: str) -> Column:
         return F.call_function("div", F.greatest(F.col(row_no) - 1, F.lit(0)), part_rows)
 
+    # Files are named after their tasks, so rising task numbers keep an output's parts in order.
+    last_part = part_of("last_row_no")
+    first_task = F.pmod(F.hash("output"), tasks - last_part)
     headers = outputs.select(
         "output",
-        F.explode(F.sequence(F.lit(0), part_of("last_row_no"))).alias("part"),
+        F.explode(F.sequence(first_task, first_task + last_part)).alias("task"),
         F.lit(0).alias("row_no"),
         F.col("header").alias("line"),
     )
-    body = lookup(lines, outputs.drop("header"), [key]).select("output", part_of("row_no").alias("part"), "row_no", "line")
-    task = F.pmod(F.hash("output") + F.col("part"), F.lit(tasks)).cast("int")
-    ordered = headers.unionByName(body).repartitionById(tasks, task).sortWithinPartitions("output", "row_no")
+    body = lookup(lines, outputs.drop("header"), [key]).withColumn("task", first_task + part_of("row_no"))
+    ordered = (
+        headers.unionByName(body.select(*headers.columns))
+        .repartitionById(tasks, F.col("task").cast("int"))
+        .sortWithinPartitions("output", "row_no")
+    )
     _replacing_outputs(ordered.select("output", "line")).text(path)
 
 

@@ -86,11 +86,10 @@ class FolderScoring(FileAudit):
 
     def write_manifest(self) -> DataFrame:
         """Store and return a row per accepted file: its output's name, its rows, and what that output holds."""
-        lines = self.spark.read.schema("value string, output string").text(
-            storage.escape_glob(self.predictions_dir), lineSep="\n"
-        )
+        lines = self.spark.read.text(storage.escape_glob(self.predictions_dir), lineSep="\n", recursiveFileLookup=True)
+        file_id = F.regexp_extract("_metadata.file_path", r"/output=(-?\d+)_[^/]*/[^/]*$", 1).try_cast("long")
         prediction = F.substring_index("value", ",", -1)
-        found = lines.groupBy(F.substring_index("output", "_", 1).cast("long").alias(FILE_ID)).agg(
+        found = lines.groupBy(file_id.alias(FILE_ID)).agg(
             F.count_if(prediction != PREDICTION).alias("rows_written"),
             F.count_if(prediction == "1").alias("predicted_frauds"),
         )
