@@ -6,7 +6,7 @@ from ledgerhound.operators.evaluation import evaluate
 from ledgerhound.operators.features import engineer_features
 from ledgerhound.operators.recipients import mark_repeat_perpetrators
 from ledgerhound.operators.sampling import stratified_split, stratified_subsample
-from ledgerhound.session import build_session
+from ledgerhound.session import build_session, materialize
 from ledgerhound.sources.transactions import load_transactions
 from ledgerhound.streaming.folder import watch_folder
 
@@ -21,6 +21,7 @@ __all__ = [
     "load_model",
     "load_transactions",
     "mark_repeat_perpetrators",
+    "materialize",
     "score_transactions",
     "stratified_split",
     "stratified_subsample",

@@ -144,12 +144,13 @@ def _parser() -> ArgumentParser:
     subsample.add_argument("--fraction", type=float, default=0.1, help="share of the non-frauds to keep")
     features.add_argument("--ordered", action="store_true", help="sort by sender and then by time")
     train.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
+    train.add_argument("--trees", type=int, default=Boosting.n_estimators)
+    train.add_argument("--depth", type=int, default=Boosting.max_depth)
+    forest.add_argument("--trees", type=int, default=Forest.trees)
+    forest.add_argument("--depth", type=int, default=Forest.max_depth)
     watch.add_argument("--every", default="10 seconds", help="how often to look for new files")
     watch.add_argument("--once", action="store_true", help="score the files that are there, then stop")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the queries command")
-    for options, trees, depth in (train, Boosting.n_estimators, Boosting.max_depth), (forest, Forest.trees, Forest.max_depth):
-        options.add_argument("--trees", type=int, default=trees)
-        options.add_argument("--depth", type=int, default=depth)
     for options in search, study:
         options.add_argument("--trials", type=int, default=10, help="settings to try; 72 is all of them")
     for options in features, train, search:

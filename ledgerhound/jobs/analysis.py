@@ -32,8 +32,8 @@ def explore_fraud(transactions: DataFrame, output_dir: str, chart_fraction: floa
     Only ``chart_subsample`` is thinned, for scatter charts. Every other table covers all labelled rows.
     """
     labelled = transactions.where(is_labelled())
-    non_frauds = labelled.where(~is_fraud())
-    write_csv(labelled.where(is_fraud() | sampling.in_sample(non_frauds, chart_fraction)), output_dir, "chart_subsample")
+    drawn = sampling.in_sample(labelled.where(~is_fraud()), chart_fraction)
+    write_csv(labelled.where(is_fraud() | drawn), output_dir, "chart_subsample")
     reports = {
         "key_findings": explore.key_findings,
         "labels_by_type": explore.labels_by_type,

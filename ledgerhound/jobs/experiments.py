@@ -29,7 +29,8 @@ def score_out_of_fold(data: TrainingSet, output_dir: str, settings: Boosting = B
 
     def score_fold(fold: int) -> DataFrame:
         model = fit_model(dealt.where(F.col(FOLD) != fold), settings)
-        return materialize(model.with_probability(dealt.where(F.col(FOLD) == fold)).select(ROW_ID, LABEL, FOLD, PROBABILITY))
+        scored = model.with_probability(dealt.where(F.col(FOLD) == fold))
+        return materialize(scored.select(ROW_ID, LABEL, FOLD, PROBABILITY))
 
     scores = reduce(DataFrame.unionByName, map_concurrently(dealt.sparkSession, score_fold, range(folds)))
     _write_quality(scores, output_dir, "fold_quality", [FOLD])
@@ -61,7 +62,8 @@ def add_recipient_history(data: TrainingSet, output_dir: str, settings: Boosting
     marks = [PERPETRATOR_FLAG, PERPETRATOR_COUNT]
     rows = materialize(mark_repeat_perpetrators(data.rows, data.train))
     model = fit_model(rows.where(is_train()), settings, replace(MODEL_INPUTS, plain=marks))
-    scores = materialize(model.with_probability(rows).select(ROW_ID, STEP, RECIPIENT, LABEL, SPLIT, *marks, PROBABILITY))
+    scored = model.with_probability(rows)
+    scores = materialize(scored.select(ROW_ID, STEP, RECIPIENT, LABEL, SPLIT, *marks, PROBABILITY))
     _write_quality(scores.where(is_test()), output_dir, "test_metrics")
     return scores
 

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE, GAP, complete_rows, is_complete, sender_history
-from ledgerhound.operators.joins import lookup
-from ledgerhound.operators.quantiles import discrete_quantiles
+from ledgerhound.operators.features import (
+    DEFAULT_WINDOW_SIZE,
+    SENDER_FEATURES,
+    complete_rows,
+    median_gap,
+    sender_history,
+)
+from ledgerhound.operators.joins import broadcast_if_small, lookup
 from ledgerhound.schema import ROW_ID, SENDER, STEP
 from ledgerhound.session import materialize
 from ledgerhound.sources.stored_table import StoredTable
@@ -37,8 +42,8 @@ class HistoryStore:
         stored = self.read()
         delivered = materialize(without_redeliveries(feed).select(*stored.drop(ORIGIN).columns))
         starting_ids = stored.where(F.col(ORIGIN) != "inserted").select(ROW_ID, F.lit("replaced").alias(ORIGIN))
-        replaced = materialize(lookup(starting_ids, delivered.select(ROW_ID), [ROW_ID], "semi"))
-        self.table.upsert(lookup(delivered, replaced, [ROW_ID]).fillna({ORIGIN: "inserted"}))
+        replaced = materialize(starting_ids.join(broadcast_if_small(delivered.select(ROW_ID)), ROW_ID, "semi"))
+        self.table.upsert(delivered.join(broadcast_if_small(replaced), ROW_ID, "left").fillna({ORIGIN: "inserted"}))
 
     def read(self) -> DataFrame:
         """The stored transactions with their ``origin``."""
@@ -46,58 +51,38 @@ class HistoryStore:
 
 
 class FeatureStore:
-    """A history together with its sender features, which a refresh recomputes only for the senders it touches.
+    """A stored feature table, which a refresh recomputes only for the senders that it touches.
 
-    First rows are stored without their time gap and get the median on reading, from a stored histogram of
-    all gaps, so a moving median rewrites nothing. The history is written last and its version decides what
-    readers see of the other two tables: an interrupted refresh stays invisible and can simply be rerun.
+    Two things are settled on reading, so that a refresh is a single upsert which either happens whole or
+    not at all. An incomplete row is out of the feature table, but stays stored as its sender's history.
+    And first rows get their time gap from the current median, so a moving median rewrites nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_size: int = DEFAULT_WINDOW_SIZE) -> None:
         self.window_size = window_size
-        self.history = StoredTable(spark, f"{folder}/transactions", keys=(ROW_ID,))
-        self.features = StoredTable(spark, f"{folder}/features", keys=(ROW_ID,))
-        self.gaps = StoredTable(spark, f"{folder}/gaps")
+        self.table = StoredTable(spark, f"{folder}/features", keys=(ROW_ID,))
 
     def start_from(self, transactions: DataFrame) -> None:
-        """Store the starting history and its features, unless that has been done."""
-        if self.history.exists():
-            return
-        derived = materialize(sender_history(transactions, self.window_size))
-        self.features.replace(derived.where(is_complete(derived)), version=0)
-        self.gaps.replace(_histogram(_gaps(derived, 1)), version=0)
-        self.history.replace(transactions, version=0)
+        """Store the starting history's features, unless that has been done."""
+        if not self.table.exists():
+            self.table.replace(sender_history(transactions, self.window_size))
 
     def refresh(self, feed: DataFrame) -> None:
-        """Apply new, late and relabelled transactions."""
-        version = self.history.next_version()
-        stored = self.history.read()
+        """Apply new, late and relabelled transactions, rewriting each sender from their earliest change on."""
+        stored = self.table.read().drop(*SENDER_FEATURES)
         delivered = materialize(without_redeliveries(feed).select(*stored.columns))
-        delivered_ids = delivered.select(ROW_ID)
+        delivered_ids = broadcast_if_small(delivered.select(ROW_ID))
+        is_placed = F.col(SENDER).isNotNull() & F.col(STEP).isNotNull()
 
         # A replaced row may have had another sender or step, whose history changes too.
-        changed = lookup(stored, delivered_ids, [ROW_ID], "semi").unionByName(delivered)
-        touched = materialize(changed.dropna(subset=[SENDER, STEP]).groupBy(SENDER).agg(F.min(STEP).alias("_from")))
-        before = materialize(lookup(stored, touched, [SENDER], "semi"))
-        after = lookup(before, delivered_ids, [ROW_ID], "anti").unionByName(delivered)
-        derived = materialize(sender_history(after, self.window_size))
-
-        revised = lookup(derived.where(is_complete(derived)), touched, [SENDER]).where(F.col(STEP) >= F.col("_from"))
-        self.features.upsert(revised.drop("_from"), version, removed=delivered.where(~is_complete(delivered)))
-        gap_changes = _gaps(derived, 1).unionByName(_gaps(sender_history(before), -1))
-        self.gaps.replace(_histogram(self.gaps.read(before=version).unionByName(gap_changes)), version)
-        self.history.upsert(delivered, version)
+        changed = stored.join(delivered_ids, ROW_ID, "semi").unionByName(delivered.where(is_placed))
+        touched = materialize(changed.groupBy(SENDER).agg(F.min(STEP).alias("_first_change")))
+        merged = stored.join(delivered_ids, ROW_ID, "anti").unionByName(delivered)
+        derived = sender_history(materialize(lookup(merged, touched, [SENDER], "inner")), self.window_size)
+        revised = derived.where(F.col(STEP) >= F.col("_first_change")).drop("_first_change")
+        self.table.upsert(revised, removed=delivered.where(~is_placed))
 
     def read(self) -> DataFrame:
-        """What ``engineer_features`` gives for the stored history."""
-        version = self.history.next_version()
-        gap = discrete_quantiles(self.gaps.read(before=version), [], {"median": 0.5}, copies="copies").first().median
-        return complete_rows(self.features.read(before=version), gap)
-
-
-def _gaps(derived: DataFrame, copies: int) -> DataFrame:
-    return derived.select(F.col(GAP).alias("value"), F.lit(copies).cast("long").alias("copies")).dropna()
-
-
-def _histogram(gaps: DataFrame) -> DataFrame:
-    return gaps.groupBy("value").agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+        """What ``engineer_features`` gives for all the transactions applied so far."""
+        history = self.table.read()
+        return complete_rows(history, median_gap(history))

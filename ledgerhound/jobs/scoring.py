@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.models.scoring import Scorer, score_transactions
-from ledgerhound.operators.joins import lookup
+from ledgerhound.operators.joins import not_among
 from ledgerhound.schema import PREDICTION, PROBABILITY, ROW_ID
 from ledgerhound.session import materialize
 from ledgerhound.sources.sinks import write_csv_per_group
@@ -30,8 +30,7 @@ def score_batches(feed: DataFrame, model: Scorer, output_dir: str) -> DataFrame:
 def compare_with_full_history(history: DataFrame, feed: DataFrame, model: Scorer) -> DataFrame:
     """Per batch, how its features and predictions would differ if scoring knew each sender's whole history."""
     delivered = _delivered(feed)
-    untouched = lookup(history, delivered.select(ROW_ID), [ROW_ID], "anti")
-    everything = untouched.unionByName(delivered, allowMissingColumns=True)
+    everything = not_among(history, delivered, [ROW_ID]).unionByName(delivered, allowMissingColumns=True)
     compared = F.struct("is_first_tx", "zscore_amount", PROBABILITY, PREDICTION)
     alone = score_transactions(delivered, model, within=[BATCH]).select(ROW_ID, BATCH, compared.alias("alone"))
     full = score_transactions(everything, model, optional=[BATCH]).where(F.col(BATCH).isNotNull())

@@ -91,15 +91,16 @@ def fit_and_evaluate(data: TrainingSet, output_dir: str, settings: Boosting = Bo
 
 
 def train_random_forest(transactions: DataFrame, output_dir: str, settings: Forest = Forest()) -> TrainingResult:
-    """Fit a class-balanced forest on balances, amount, time and type, and write its test reports."""
+    """Fit a class-balanced forest on balances, amount, time and type; write its test reports and save it."""
     needed = [STEP, "type", *MONEY_COLUMNS]
     require_columns(transactions, [ROW_ID, LABEL, *needed])
     usable = transactions.where(is_labelled() & log_money("amount").isNotNull()).dropna(subset=needed)
-    rows = stratified_split(materialize(usable.select(ROW_ID, LABEL, *needed).repartition(ROW_ID)), seed=settings.seed)
+    rows = stratified_split(usable, seed=settings.seed)
     model = fit_model(rows.where(is_train()), settings, FOREST_INPUTS)
     scores = materialize(model.score(rows).select(ROW_ID, LABEL, SPLIT, PROBABILITY, PREDICTION))
     outcomes = evaluation.count_outcomes(scores.where(is_test()), F.col(PREDICTION) == 1)
     quality = _write_test_reports(outcomes.withColumn("threshold", F.lit(model.threshold)), output_dir)
+    model.save(transactions.sparkSession, model_path(output_dir))
     return TrainingResult(model, scores, quality)
 
 

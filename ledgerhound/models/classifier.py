@@ -40,6 +40,8 @@ class Boosting:
     """Settings of gradient-boosted trees with log loss.
 
     ``row_share`` of the rows is drawn for each tree and ``feature_share`` of the inputs for each split.
+    ``min_leaf_rows`` and ``min_gain`` keep trees from isolating single frauds and from splitting nodes
+    that are already predicted well.
     """
 
     learning_rate: float = 0.1
@@ -48,6 +50,7 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 20
+    min_gain: float = 1e-4
     bins: int = 64
     seed: int = DEFAULT_SEED
 
@@ -62,6 +65,7 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=self.min_gain,
             maxBins=self.bins,
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,

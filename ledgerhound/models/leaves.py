@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.arrays import as_rows
 from ledgerhound.functions.scalars import flag
 from ledgerhound.models.preprocessing import MODEL_INPUTS, model_column, source_columns
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE
@@ -70,13 +71,12 @@ class LeafModel:
     def score(self, features: DataFrame) -> DataFrame:
         """Add the fraud probability, and predict fraud where the log-odds are not negative."""
         columns = {name: f"_input{number}" for number, name in enumerate(self.input_names)}
+        inputs = features.withColumns({column: _input_value(name) for name, column in columns.items()})
+        weighed = inputs.withColumn("_log_odds", _compiled_in_parts(F.expr(_summed_weights(self.leaves, columns))))
         log_odds = F.col("_log_odds")
-        return (
-            features.withColumns({column: _input_value(name) for name, column in columns.items()})
-            .withColumn("_log_odds", _compiled_in_parts(F.expr(_summed_weights(self.leaves, columns))))
-            .withColumns({PROBABILITY: 1 / (1 + F.exp(-log_odds)), PREDICTION: flag(log_odds >= 0)})
-            .drop("_log_odds", *columns.values())
-        )
+        # Through a generator, so that a later filter on the scores is not rewritten into a copy of the model.
+        scores = as_rows([{PROBABILITY: 1 / (1 + F.exp(-log_odds)), PREDICTION: flag(log_odds >= 0)}])
+        return weighed.drop(PROBABILITY, PREDICTION).select("*", scores).drop("_log_odds", *columns.values())
 
 
 def _column_behind(input_name: str | None) -> str | None:

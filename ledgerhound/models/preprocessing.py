@@ -128,7 +128,10 @@ class Preprocessor:
 
     def indicators(self, name: str) -> Column:
         """A 0/1 entry per category; all 0 for the dropped category, for unseen values and for null."""
-        return F.array(*[flag(F.col(name) == value) for value in self.categories[name]]).cast("array<int>")
+        size = len(self.categories[name])
+        place = F.array_position(F.lit(self.categories[name]).cast("array<string>"), F.col(name)).cast("int")
+        marked = F.array_insert(F.array_repeat(F.lit(0), size - 1), place, F.lit(1))
+        return F.when(place > 0, marked).otherwise(F.array_repeat(F.lit(0), size))
 
     def array(self) -> Column:
         """The entries named by ``input_names``. A missing or infinite number enters as 0."""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from ledgerhound.functions.scalars import named
 from ledgerhound.operators.running import Measure, running
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups, setting
+from ledgerhound.schema import ROW_ID
 from ledgerhound.session import materialize
 
 # Session setting: the largest measured size of a table that ``lookup`` sends to every executor.
@@ -20,6 +21,11 @@ _SALT = "_salt"
 _SALTS = "_salts"
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows, else for a shuffle; for joins on unique keys."""
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key; ``how`` is left, inner, semi or anti.
 
@@ -28,7 +34,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     are scanned more than once, so materialize them first if they are costly to compute.
     """
     keys = list(keys)
-    if size_in_bytes(table) <= setting(rows, MAX_BROADCAST_BYTES):
+    if _is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     samples = sample_hot_groups(rows, keys, F.lit(True))
     if samples is None:
@@ -44,15 +50,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         marked = side.join(F.broadcast(hot), group_hash(keys) == F.col("_group"), "left")
         return marked.withColumn(_SALT, salt).drop(*hot.columns)
 
-    spread = salted(rows, F.pmod(_row_hash(rows), salts))
+    # The partition number parts even exact copies, and unlike a random salt it is the same in a retried task.
+    spread = salted(rows, F.pmod(F.xxhash64(_row_hash(rows), F.spark_partition_id()), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, one per key, whose key is not in ``known``, which is only scanned while the rows are few."""
-    repeated = lookup(known.select(*keys), rows.select(*keys), keys, "semi")
-    return lookup(rows, materialize(repeated), keys, "anti")
+    """The rows, one per key, whose key is not in ``known``.
+
+    A large ``known`` is first cut down to the keys that both sides have, by a join of the keys alone. While
+    those are few, the rows themselves are never shuffled.
+    """
+    keys = list(keys)
+    known_keys = known.select(*keys)
+    if _is_small(known_keys):
+        return rows.join(F.broadcast(known_keys), keys, "anti")
+    shared_keys = materialize(known_keys.join(broadcast_if_small(rows.select(*keys)), keys, "semi"))
+    return rows.join(broadcast_if_small(shared_keys), keys, "anti")
 
 
 def as_of(
@@ -77,15 +92,16 @@ def as_of(
     return running(merged, keys, order, measures).where(~is_event).drop("_is_event", "_tie", *details)
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Measure how much memory the table's rows take: a word per value, plus the text of the long ones."""
+def _is_small(table: DataFrame) -> bool:
+    """Measure the table against ``MAX_BROADCAST_BYTES``: a word per value, plus the text of the long ones."""
     size = F.lit(8 * (len(table.columns) + 2)).cast("long")
     for field in table.schema:
         if not isinstance(field.dataType, (T.NumericType, T.BooleanType)):
-            size += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(size)).collect()[0][0] or 0
+            size += F.zeroifnull(F.octet_length(named(field.name).cast("string")))
+    return (table.agg(F.sum(size)).collect()[0][0] or 0) <= setting(table, MAX_BROADCAST_BYTES)
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """A hash of the row's plain values: it scatters a key's rows, and is the same when a task is retried."""
-    return F.xxhash64(*[named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)])
+    """A hash of the row's id or, without one, of its plain values; it scatters the rows of one key."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    return F.xxhash64(*map(named, [ROW_ID] if ROW_ID in plain else plain))

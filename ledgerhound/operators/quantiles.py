@@ -44,13 +44,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str,
     return discrete_quantiles(lookup(values, brackets, keys).withColumn("value", moved), keys, shares)
 
 
-def discrete_quantiles(
-    values: DataFrame, keys: Sequence[str], shares: Mapping[str, float], copies: str | None = None
-) -> DataFrame:
-    """As ``exact_quantiles``, by counting each distinct value; the better way when values repeat a lot.
-
-    ``copies`` names a column that says how many values each row stands for.
-    """
+def discrete_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """As ``exact_quantiles``, by counting each distinct value; the better way when values repeat a lot."""
 
     def interpolated(share: float) -> Column:
         place = (F.col("_size") - 1) * share
@@ -64,7 +59,7 @@ def discrete_quantiles(
         return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
     quantiles = [interpolated(share).alias(name) for name, share in shares.items()]
-    return _ranked(values, keys, copies).groupBy(*keys).agg(*quantiles)
+    return _ranked(values, keys).groupBy(*keys).agg(*quantiles)
 
 
 def lowest_covering(values: DataFrame, keys: Sequence[str], share: float, name: str) -> DataFrame:
@@ -76,9 +71,9 @@ def lowest_covering(values: DataFrame, keys: Sequence[str], share: float, name:
     return _ranked(values, keys).groupBy(*keys).agg(F.min(F.when(covers, F.col("value"))).alias(name))
 
 
-def _ranked(values: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
+def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's distinct values, with their copies, the values up to them and the group's size."""
     present = values.where(F.col("value").isNotNull())
-    counts = present.groupBy(*keys, "value").agg((F.sum(copies) if copies else F.count("*")).alias("_copies"))
+    counts = present.groupBy(*keys, "value").agg(F.count("*").alias("_copies"))
     measures = {"_through": Total("_copies", Span.THROUGH), "_size": Total("_copies", Span.WHOLE)}
     return running(materialize(counts), keys, ["value"], measures)

@@ -9,7 +9,7 @@ from ledgerhound.functions.arrays import as_rows
 from ledgerhound.functions.scalars import is_fraud
 from ledgerhound.operators.joins import lookup
 from ledgerhound.schema import RECIPIENT, SENDER
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, materialize_as_table
 
 
 def find_rings(transactions: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _both_ways(links: DataFrame) -> DataFrame:
     node, neighbour = F.col("node"), F.col("neighbour")
     directions = [{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]
-    return materialize(links.where(node != neighbour).select(as_rows(directions)).distinct())
+    return materialize_as_table(links.where(node != neighbour).select(as_rows(directions)).distinct())
 
 
 def _lowest_around(edges: DataFrame, salt: int) -> DataFrame:

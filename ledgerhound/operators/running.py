@@ -24,6 +24,9 @@ from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot
 
 _SLICE = "_slice"
 
+# Cuts travel as JSON, which by default would drop the microseconds of a time.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class Span(Enum):
     """The rows of its group that a row's aggregate covers."""
@@ -116,7 +119,7 @@ def running(
     # The cuts become a literal, so a retried task puts every row in the same slice again.
     cuts = [cut for group_cuts in cuts_by_group.values() for cut in group_cuts]
     cuts_type = T.ArrayType(rows.select(place).schema[0].dataType)
-    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
+    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _EXACT_TIMES))
     is_hot = group.isin(*cuts_by_group)
     sliced = with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), len(cuts))
     within = _windowed(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order), measures)
@@ -149,12 +152,13 @@ def _windowed(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measur
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> dict[int, list[str]]:
-    """For the hash of each hot group, the places at which its slices start, as JSON."""
+    """For the hash of each hot group, the places at which its slices start, as JSON; about MAX_SLICES at most."""
     samples = sample_hot_groups(rows, keys, place)
     if samples is None:
         return {}
     starts = F.sequence(F.lit(SAMPLES_PER_SLICE), F.size("sample") - 1, F.lit(SAMPLES_PER_SLICE))
-    return dict(samples.select("group", F.transform(starts, lambda start: F.to_json(F.get("sample", start)))).collect())
+    cuts = F.transform(starts, lambda start: F.to_json(F.get("sample", start), _EXACT_TIMES))
+    return dict(samples.select("group", cuts).collect())
 
 
 def _from_other_slices(hot_rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

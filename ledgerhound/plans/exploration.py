@@ -50,6 +50,16 @@ FRAUD_RATE_BY_TYPE_SQL = f"""
     FROM {_LABELLED} WHERE type IS NOT NULL GROUP BY type"""
 
 
+def label_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per transaction type and label, odd labels included, in the long form that a bar chart takes."""
+    return explore.labels_by_type(tables.history(spark, data_dir))
+
+
+LABEL_COUNTS_BY_TYPE_SQL = """
+    SELECT type, isFraud, count(*) AS row_count
+    FROM txn_log WHERE type IS NOT NULL AND isFraud IS NOT NULL GROUP BY ALL"""
+
+
 def hourly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's share of the transactions in each hour of the day."""
     return explore.labels_by_hour(tables.history(spark, data_dir))

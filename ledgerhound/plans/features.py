@@ -145,18 +145,17 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ROW_ID, *[fitted.scaled(name).alias(f"scaled_{name}") for name in _SCALED])
 
 
-_FINITE_INPUTS = ", ".join(
-    f"if(isfinite({value}::DOUBLE), {value}, NULL) AS {name}"
-    for name, value in ({name: name for name in _SCALED} | {"hour": sql.HOUR, "log_amount": sql.logarithm("amount")}).items()
-)
-_STANDARDISED = ", ".join(
-    f"""({name} - (SELECT avg({name}) FROM fitted))
-        / (SELECT if(min({name}) < max({name}), stddev_pop({name}), 1) FROM fitted) AS scaled_{name}"""
-    for name in _SCALED
-)
+def _standardised_sql(name: str) -> str:
+    return f"""({name} - (SELECT avg({name}) FROM fitted))
+        / (SELECT if(min({name}) < max({name}), stddev_pop({name}), 1) FROM fitted)"""
+
+
+_DERIVED_INPUTS = f"{sql.HOUR} AS hour, {sql.logarithm('amount')} AS log_amount"
+_FINITE_MONEY = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in MONEY_COLUMNS)
 STANDARD_SCALE_SQL = f"""
-    WITH fitted AS (SELECT {_FINITE_INPUTS} FROM txn_log)
-    SELECT tx_id, {_STANDARDISED} FROM (SELECT tx_id, {_FINITE_INPUTS} FROM {sql.DELIVERED})"""
+    WITH fitted AS (SELECT step, {_DERIVED_INPUTS}, {_FINITE_MONEY} FROM txn_log)
+    SELECT tx_id, {", ".join(f"{_standardised_sql(name)} AS scaled_{name}" for name in _SCALED)}
+    FROM (SELECT tx_id, step, {_DERIVED_INPUTS}, {_FINITE_MONEY} FROM {sql.DELIVERED})"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,11 +191,7 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_model_columns(rows).where(F.lit(not fit_rows.isEmpty())).select(ROW_ID, vector)
 
 
-_STANDARDISED_INPUTS = ", ".join(
-    f"""({name} - (SELECT avg({name}) FROM fitted))
-        / (SELECT if(min({name}) < max({name}), stddev_pop({name}), 1) FROM fitted)"""
-    for name in MODEL_INPUTS.scaled
-)
+_STANDARDISED_INPUTS = ", ".join(map(_standardised_sql, MODEL_INPUTS.scaled))
 MODEL_INPUT_MATRIX_SQL = f"""
     WITH fitted AS (
         SELECT *, {sql.HOUR} AS hour, {sql.PARTY_PAIR} AS tx_type FROM {sql.HISTORY_FEATURES} WHERE isFraud IN (0, 1)),

@@ -10,6 +10,7 @@ from ledgerhound.operators.features import SENDER_FEATURES
 from ledgerhound.plans import sql_parts as sql
 from ledgerhound.plans import tables
 from ledgerhound.schema import LABEL, ROW_ID, SENDER, STEP
+from ledgerhound.sources.csv_files import parse_exports
 
 
 def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,11 @@ LOAD_CSV_FILES_JOB_SQL = f"""
     SELECT file_id, row_no, {sql.COLUMNS} FROM accepted_rows"""
 
 
+def refused_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports that cannot be loaded, each with its first fault, so that their senders can fix them."""
+    return parse_exports(tables.raw_table(spark, data_dir, tables.INBOX_TABLE)).refusals
+
+
 def merge_feed_into_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored history after the feed has been upserted into it, with each row's origin."""
     store = HistoryStore(spark, tables.output_folder(spark, output_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerhound-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if current is None or urlsplit(folder).path not in current:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -68,13 +71,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, through Parquet; for loops that join their own results.
+
+    A checkpoint inherits its plan's size estimate, which such loops square on every pass until planning
+    stalls on the huge numbers. A written table has its true size.
+    """
+    path = new_work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
-    """Run independent Spark actions side by side, under the caller's job group."""
+    """Run independent Spark actions side by side, under the caller's job group. None starts after one fails."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            for finished in as_completed(futures):
+                finished.result()
         finally:
             pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

@@ -62,7 +62,8 @@ def parse_files(files: DataFrame, wanted: Column, required: Sequence[str]) -> Pa
     ``files`` has a ``file_id``, a ``path``, and either the text as ``content`` or, as ``listed_files``
     gives it, the ``location`` to read it from.
     """
-    lines = _lines_of_contents(files.where(wanted)) if "content" in files.columns else _stored_lines(files.where(wanted))
+    read_lines = _lines_of_contents if "content" in files.columns else _stored_lines
+    lines = read_lines(files.where(wanted))
     headers = materialize(_headers(lines.where(F.col(ROW_NO) == 0), required))
     layouts = headers.where(F.col("header_fault").isNull()).select(FILE_ID, "layout")
     rows = materialize(_typed_rows(lookup(lines.where(F.col(ROW_NO) > 0), layouts, [FILE_ID], "inner")))
@@ -116,7 +117,8 @@ def _stored_lines(files: DataFrame) -> DataFrame:
         raise ValueError(f"More than {MAX_LISTED_FILES} files at once; read them as a stream")
     if not locations:
         return _lines_of_contents(files.withColumn("content", F.lit("")))
-    scan = files.sparkSession.read.text([storage.escape_glob(location) for location in locations], lineSep="\n")
+    reader = files.sparkSession.read.options(lineSep="\n", ignoreMissingFiles=True)
+    scan = reader.text([storage.escape_glob(location) for location in locations])
     lines = scan.select(F.regexp_replace("value", r"\r\z", "").alias("line")).where(F.col("line") != "")
     # A scan reports its files as URIs, in which a plus sign stands for itself.
     location = F.url_decode(F.replace(SOURCE_FILE, F.lit("+"), F.lit("%2B")))
@@ -141,7 +143,8 @@ def _headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
         .when(~csv_text.is_well_quoted(F.col("line")), "the header has broken quoting")
         .when(F.size(F.array_distinct(names)) < F.size(names), "the header repeats a column name")
     )
-    indexes = [(F.array_position(names, name).cast("int") - 1).alias(name) for name in (*TRANSACTION_COLUMNS, SOURCE_FLAG)]
+    known = (*TRANSACTION_COLUMNS, SOURCE_FLAG)
+    indexes = [(F.array_position(names, name).cast("int") - 1).alias(name) for name in known]
     laid_out = _split(lines).withColumn("layout", F.struct(F.size(names).alias("width"), *indexes))
     return laid_out.select(
         FILE_ID, "layout", absent.alias("absent"), fault.alias("header_fault"), _without_flag().alias("source_text")

@@ -26,8 +26,9 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     """Write headed CSV into the folder ``<output_dir>/<name>.csv``, lists as JSON, and return its path."""
     path = f"{output_dir}/{name}.csv"
-    lists = {field.name: F.to_json(named(field.name)) for field in rows.schema if isinstance(field.dataType, T.ArrayType)}
-    rows.withColumns(lists).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
+    flat = rows.withColumns({column: F.to_json(named(column)) for column in lists})
+    flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     log.info("Wrote %s", path)
     return path
 

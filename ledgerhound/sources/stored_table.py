@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import named
-from ledgerhound.operators.joins import lookup
+from ledgerhound.operators.joins import not_among
 from ledgerhound.session import materialize
 from ledgerhound.sources import storage
 
@@ -96,7 +96,7 @@ class StoredTable:
         if len(change_sets) > 1:
             newest = F.max_by(F.struct(*columns, _REMOVED), "_order")
             latest = changes.groupBy(*self.keys).agg(newest.alias("_newest")).select("_newest.*")
-        unchanged = lookup(base, changes.select(*self.keys), self.keys, "anti")
+        unchanged = not_among(base, changes, self.keys)
         return unchanged.select(*columns).unionByName(latest.where(~F.col(_REMOVED)).select(*columns))
 
     def _load(self, *writes: _Write) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +70,18 @@ def conform(raw: DataFrame) -> DataFrame:
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Keep one row per transaction id; rows that share an id are copies. Works on streams too."""
-    return feed.dropDuplicates([ROW_ID])
+    """Keep one row per transaction id; rows that share an id are copies. Works on streams too.
+
+    On a stream Spark does not thin out copies before its shuffle, so that is done here: a flood of one
+    transaction's copies must not all go to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[ROW_ID].to_numpy(), return_index=True)[1])
+
+    thinned = feed.mapInArrow(first_copies, feed.schema) if feed.isStreaming else feed
+    return thinned.dropDuplicates([ROW_ID])
 
 
 def _conformed(field: T.StructField) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions import moments
 from ledgerhound.functions.scalars import is_fraud, log_money
 from ledgerhound.operators.features import amount_statistics
-from ledgerhound.operators.joins import lookup, not_among
+from ledgerhound.operators.joins import broadcast_if_small, lookup, not_among
 from ledgerhound.operators.recipients import fraud_timeline, with_known_frauds
 from ledgerhound.operators.running import Moments, Span, running
 from ledgerhound.schema import LABEL, RECIPIENT, ROW_ID, SENDER, STEP
@@ -107,7 +107,8 @@ class FraudRecipients(StreamJob):
     def handle(self, batch: DataFrame, version: int) -> None:
         delivered = materialize(without_redeliveries(batch.select(ROW_ID, RECIPIENT, STEP, LABEL)))
         added = delivered.where(self.is_listed).drop(LABEL)
-        replaced = materialize(lookup(self.frauds.read(before=version), delivered.select(ROW_ID), [ROW_ID], "semi"))
+        delivered_ids = broadcast_if_small(delivered.select(ROW_ID))
+        replaced = materialize(self.frauds.read(before=version).join(delivered_ids, ROW_ID, "semi"))
         self.frauds.upsert(added, version, removed=replaced.join(added, ROW_ID, "anti"))
 
         touched = materialize(added.unionByName(replaced).select(RECIPIENT).distinct())

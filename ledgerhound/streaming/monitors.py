@@ -13,7 +13,7 @@ from ledgerhound.functions import moments
 from ledgerhound.functions.scalars import day_number, is_fraud, is_labelled, log_money, nan_to_null
 from ledgerhound.operators.evaluation import count_outcomes, usable_scores
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE, velocity_column
-from ledgerhound.schema import SENDER, STEP
+from ledgerhound.schema import LABEL, ROW_ID, SENDER, STEP
 from ledgerhound.sources.transactions import without_redeliveries
 from ledgerhound.streaming.job import StreamJob
 
@@ -39,7 +39,7 @@ class StepFraudShare(Monitor):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            without_redeliveries(arrivals.dropna(subset=[STEP]))
+            without_redeliveries(arrivals.select(ROW_ID, STEP, "amount", LABEL).dropna(subset=[STEP]))
             .groupBy(STEP)
             .agg(
                 F.count("*").alias("row_count"),
@@ -59,7 +59,7 @@ class SenderProfiles(Monitor):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         amounts = moments.summarize(F.col("log_amount"))
         return (
-            without_redeliveries(arrivals.dropna(subset=[SENDER, STEP]))
+            without_redeliveries(arrivals.select(ROW_ID, SENDER, STEP, "amount").dropna(subset=[SENDER, STEP]))
             .withColumn("log_amount", log_money("amount"))
             .groupBy(SENDER)
             .agg(
@@ -88,7 +88,7 @@ class SenderVelocity(Monitor):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            without_redeliveries(arrivals.dropna(subset=[SENDER, STEP]))
+            without_redeliveries(arrivals.select(ROW_ID, SENDER, STEP).dropna())
             .withColumn("age", F.explode(F.lit(list(range(self.steps)))))
             .groupBy(SENDER, F.try_add(STEP, "age").alias(STEP))
             .agg(F.count_if(F.col("age") == 0).alias("step_rows"), F.count("*").alias(velocity_column(self.steps)))

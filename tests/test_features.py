@@ -30,7 +30,8 @@ EXAMPLE = [
 
 @pytest.fixture
 def example(spark):
-    return spark.createDataFrame(EXAMPLE, "tx_id long, step long, nameOrig string, amount long, nameDest string, isFraud int")
+    schema = "tx_id long, step long, nameOrig string, amount long, nameDest string, isFraud int"
+    return spark.createDataFrame(EXAMPLE, schema)
 
 
 def by_id(rows, *names):
@@ -117,10 +118,10 @@ def test_recipient_marks_of_the_worked_example_under_other_column_names(example)
 
 
 def test_a_long_chain_a_hub_and_a_self_payment_are_one_ring_each(spark):
-    links = [(f"A{n:03}", f"A{n + 1:03}") for n in range(150)] + [(f"B{n}", "B") for n in range(50)] + [("C", "C")] * 2
+    links = [(f"A{n:04}", f"A{n + 1:04}") for n in range(2000)] + [(f"B{n}", "B") for n in range(50)] + [("C", "C")] * 2
     frauds = frame(spark, [transaction(n, nameOrig=a, nameDest=b, isFraud=1) for n, (a, b) in enumerate(links)])
     rings = find_rings(frauds).groupBy("ring_id", "ring_accounts", "ring_frauds").count()
-    assert_same_rows(rings, [("A000", 151, 150, 151), ("B", 51, 50, 51), ("C", 1, 2, 1)])
+    assert_same_rows(rings, [("A0000", 2001, 2000, 2001), ("B", 51, 50, 51), ("C", 1, 2, 1)])
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """The stored history and feature table end up the same however the feed is applied."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerhound.jobs.history import FeatureStore, HistoryStore
 from ledgerhound.operators.features import GAP, engineer_features
@@ -38,11 +39,14 @@ def test_an_interrupted_refresh_is_invisible_and_its_rerun_rewrites_only_what_ch
     store = FeatureStore(spark, str(tmp_path))
     store.start_from(frame(spark, history))
 
-    def fail(*_):
-        raise OSError("storage is gone")
+    write = DataFrameWriter.parquet
+
+    def write_but_never_finish(writer, path):
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
+        raise OSError("the machine is gone")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store.history, "upsert", fail)
+        patch.setattr(DataFrameWriter, "parquet", write_but_never_finish)
         store.refresh(frame(spark, feed))
     assert_same_rows(store.read(), engineer_features(frame(spark, history)))
 

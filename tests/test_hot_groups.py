@@ -70,8 +70,9 @@ def test_sliced_windows_equal_plain_ones(spark, rows, keys):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_group_is_windowed_by_many_tasks(spark, skewed):
+    same_moment = F.lit("2025-03-30 01:30:00.123456").cast("timestamp_ntz")
     with settings(spark, UNMERGED_TASKS):
-        assert largest_task_share(with_position(skewed, "position", ["id"], ["key"])) < 0.25
+        assert largest_task_share(with_position(skewed, "position", [same_moment, "id"], ["key"])) < 0.25
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -120,7 +121,8 @@ def test_bracketed_quantiles_are_exact(spark):
         "two values": np.repeat([1.0, 2.0], 5000),
         "small": np.array([1.0, 2.0, 3.0, 4.0]),
     }
-    values = spark.createDataFrame([(name, float(v)) for name in groups for v in groups[name]], "name string, value double")
+    rows = [(name, float(value)) for name in groups for value in groups[name]]
+    values = spark.createDataFrame(rows, "name string, value double")
     shares = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "near_median": 0.501, "highest": 1.0}
     expected = [(name, *np.quantile(groups[name], list(shares.values()))) for name in groups]
     assert_same_rows(exact_quantiles(values, ["name"], shares), expected)

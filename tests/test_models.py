@@ -135,7 +135,8 @@ def test_a_rows_out_of_fold_score_ignores_the_labels_of_its_fold(data, tmp_path)
 
     first_fold = scores.where("fold_no = 0").select("tx_id", "fraud_probability")
     blind = fit_model(data.rows.join(first_fold, "tx_id", "anti"), SMALL)
-    assert_same_rows(blind.with_probability(data.rows.join(first_fold, "tx_id", "semi")).select(first_fold.columns), first_fold)
+    expected = blind.with_probability(data.rows.join(first_fold, "tx_id", "semi"))
+    assert_same_rows(first_fold, expected.select(first_fold.columns))
 
 
 def test_the_leaking_flag_flatters_a_model_and_categories_alone_fail(data, tmp_path):
@@ -167,7 +168,8 @@ def test_later_labels_never_reach_the_out_of_time_model(history, data, tmp_path)
 
     label = F.col("isFraud")
     swapped = history.withColumn("isFraud", F.when(F.col("step") > cut_step, 1 - label).otherwise(label))
-    assert_same_rows(experiments.validate_out_of_time(swapped, str(tmp_path), SMALL).drop("isFraud"), scores.drop("isFraud"))
+    rescored = experiments.validate_out_of_time(swapped, str(tmp_path), SMALL)
+    assert_same_rows(rescored.drop("isFraud"), scores.drop("isFraud"))
 
 
 def test_the_search_space_has_72_settings_and_the_draw_repeats():
@@ -213,8 +215,9 @@ def test_rescoring_a_batch_replaces_only_its_own_output(spark, awkward_data, tmp
 
 
 def test_scoring_refuses_input_that_lacks_a_model_column(spark, awkward_data):
+    rows = tables.history(spark, awkward_data).drop("nameDest")
     with pytest.raises(ValueError, match="nameDest"):
-        score_transactions(tables.history(spark, awkward_data).drop("nameDest"), tables.saved_model(spark, awkward_data))
+        score_transactions(rows, tables.saved_model(spark, awkward_data))
 
 
 def test_a_model_of_thousands_of_leaves_is_applied(spark, tmp_path):

@@ -73,8 +73,9 @@ def test_each_refused_export_is_reported_with_its_reason(spark, awkward_data, tm
 
 
 def test_stored_files_parse_like_the_same_texts_in_a_table(spark, tmp_path):
-    texts = {file["path"]: file["content"] for file in awkward.inbox_rows() if file["content"] and "/" not in file["path"]}
-    texts = {name.replace("é", "e"): text for name, text in texts.items()} | {"a+b %20 [c].csv": texts["memo.csv"]}
+    files = [file for file in awkward.inbox_rows() if file["content"] and "/" not in file["path"]]
+    texts = {file["path"].replace("é", "e"): file["content"] for file in files}
+    texts["a+b %20 [c].csv"] = texts["memo.csv"]
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     stored = listed_files(spark.read.format("binaryFile").load(str(tmp_path)))

@@ -70,7 +70,8 @@ def test_monitors_count_each_row_once(spark, awkward_data, tmp_path, monitor, ro
 def test_account_jobs_keep_their_history_and_ignore_redeliveries(spark, awkward_data, tmp_path, kind, statement):
     in_order = sorted(awkward.feed_rows(), key=lambda row: (row["arrived_at"], row["step"] or 0, row["tx_id"]))
     history = tables.history(spark, awkward_data)
-    job = run_with_a_failure(spark, lambda: kind(spark, str(tmp_path), history), in_order + in_order[::4], FEED, tmp_path)
+    rows = in_order + in_order[::4]
+    job = run_with_a_failure(spark, lambda: kind(spark, str(tmp_path), history), rows, FEED, tmp_path)
     assert_matches_sql(job.result(), statement, awkward_data)
 
 
