@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerhound").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (FileNotFoundError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -68,18 +68,21 @@ class FeatureStore:
             self.table.replace(sender_history(transactions, self.window_size))
 
     def refresh(self, feed: DataFrame) -> None:
-        """Apply new, late and relabelled transactions, rewriting each sender from their earliest change on."""
-        stored = self.table.read().drop(*SENDER_FEATURES)
-        delivered = materialize(without_redeliveries(feed).select(*stored.columns))
+        """Apply new, late and relabelled transactions, recomputing each sender from their earliest change on."""
+        stored = self.table.read()
+        columns = stored.drop(*SENDER_FEATURES).columns
+        delivered = materialize(without_redeliveries(feed).select(*columns))
         delivered_ids = broadcast_if_small(delivered.select(ROW_ID))
         is_placed = F.col(SENDER).isNotNull() & F.col(STEP).isNotNull()
 
         # A replaced row may have had another sender or step, whose history changes too.
-        changed = stored.join(delivered_ids, ROW_ID, "semi").unionByName(delivered.where(is_placed))
-        touched = materialize(changed.groupBy(SENDER).agg(F.min(STEP).alias("_first_change")))
-        merged = stored.join(delivered_ids, ROW_ID, "anti").unionByName(delivered)
-        derived = sender_history(materialize(lookup(merged, touched, [SENDER], "inner")), self.window_size)
-        revised = derived.where(F.col(STEP) >= F.col("_first_change")).drop("_first_change")
+        changed = stored.join(delivered_ids, ROW_ID, "semi").select(*columns).unionByName(delivered.where(is_placed))
+        first_changes = materialize(changed.groupBy(SENDER).agg(F.min(STEP).alias("first_change")))
+        touched = lookup(stored, first_changes, [SENDER], "inner")
+        is_settled = F.col(STEP) < F.col("first_change")
+        outdated = touched.where(~is_settled).join(delivered_ids, ROW_ID, "anti").select(*columns)
+        pending = materialize(outdated.unionByName(delivered))
+        revised = sender_history(pending, self.window_size, earlier=touched.where(is_settled))
         self.table.upsert(revised, removed=delivered.where(~is_placed))
 
     def read(self) -> DataFrame:

@@ -179,15 +179,13 @@ class FraudModel:
         return cls(Preprocessor(**description["preprocessor"]), classifier, **description["settings"])
 
 
-def fit_model(
-    train: DataFrame, settings: Boosting | Forest = Boosting(), inputs: Inputs = MODEL_INPUTS
-) -> FraudModel:
+def fit_model(train: DataFrame, settings: Boosting | Forest = Boosting(), inputs: Inputs = MODEL_INPUTS) -> FraudModel:
     """Learn the preprocessing, the fraud weight and the trees from the labelled rows of ``train`` alone."""
     labelled = with_model_columns(train.where(is_labelled()), inputs.columns)
     counts = LabelCounts.of(labelled)
     if not counts.has_both:
         raise ValueError(f"Training needs both labels, but got {counts.frauds} frauds and {counts.non_frauds} others")
-    preprocessor = Preprocessor.fit(labelled, inputs)
+    preprocessor = Preprocessor.fit(labelled, inputs).steadied()
     log.info("Training %s on %d rows with a fraud weight of %.2f", settings, counts.total, counts.fraud_weight)
     log.info("Model inputs: %s", preprocessor.input_names)
     examples = training_examples(labelled, preprocessor, counts.fraud_weight, counts.total)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from ledgerhound.models.preprocessing import MODEL_INPUTS, model_column, source_
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE
 from ledgerhound.schema import PREDICTION, PROBABILITY, require_columns
 
-# The whole model becomes one expression that every task evaluates.
-MAX_LEAVES = 50_000
+# Every task holds the whole model. This is twice what a hundred full trees of depth 10 have.
+MAX_LEAVES = 204_800
 
 
 class Condition(NamedTuple):
@@ -70,13 +71,37 @@ class LeafModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the fraud probability, and predict fraud where the log-odds are not negative."""
-        columns = {name: f"_input{number}" for number, name in enumerate(self.input_names)}
-        inputs = features.withColumns({column: _input_value(name) for name, column in columns.items()})
-        weighed = inputs.withColumn("_log_odds", _compiled_in_parts(F.expr(_summed_weights(self.leaves, columns))))
         log_odds = F.col("_log_odds")
-        # Through a generator, so that a later filter on the scores is not rewritten into a copy of the model.
+        # Through a generator, so that a later filter on the scores does not apply the model a second time.
         scores = as_rows([{PROBABILITY: 1 / (1 + F.exp(-log_odds)), PREDICTION: flag(log_odds >= 0)}])
-        return weighed.drop(PROBABILITY, PREDICTION).select("*", scores).drop("_log_odds", *columns.values())
+        weighed = features.drop(PROBABILITY, PREDICTION).withColumn("_log_odds", self._log_odds())
+        return weighed.select("*", scores).drop("_log_odds")
+
+    def _log_odds(self) -> Column:
+        """The weights of the leaves that apply, added in leaf order so that the same leaves give the same sum.
+
+        As a SQL expression a few hundred leaves already outgrow what Spark can compile into one stage, and
+        cost seconds of planning. Over Arrow batches they are as fast per row, at any size.
+        """
+        names = self.input_names or ["hour"]
+        # Plain tuples, so that workers can run the function without this package.
+        leaves = [([tuple(condition) for condition in leaf.conditions], leaf.weight) for leaf in self.leaves]
+
+        @F.arrow_udf("double")
+        def summed_weights(*columns: pa.Array) -> pa.Array:
+            inputs = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
+            total = np.zeros(len(columns[0]))
+            for conditions, weight in leaves:
+                applies = np.ones(len(total), dtype=bool)
+                for feature, low, high in conditions:
+                    if low is not None:
+                        applies &= inputs[feature] >= low
+                    if high is not None:
+                        applies &= inputs[feature] < high
+                total += np.where(applies, weight, 0.0)
+            return pa.array(total)
+
+        return summed_weights(*map(_input_value, names))
 
 
 def _column_behind(input_name: str | None) -> str | None:
@@ -90,38 +115,3 @@ def _input_value(input_name: str) -> Column:
     name = _column_behind(input_name)
     value = model_column(name)
     return (value if name == input_name else flag(value == input_name.removeprefix(f"{name}_"))).cast("double")
-
-
-def _compiled_in_parts(number: Column) -> Column:
-    """The same number, kept out of whole-stage code generation by adding a lambda that gives 0.
-
-    A whole stage is one Java method, which a model's tests make too long for the JIT compiler. Outside it
-    Spark splits the generated code into small methods, which run several times faster.
-    """
-    return number + F.aggregate(F.array(), F.lit(0.0), lambda total, _: total)
-
-
-def _summed_weights(leaves: Sequence[Leaf], columns: Mapping[str, str]) -> str:
-    """SQL for the leaves' total weight. Leaves that start with the same condition share one test of it."""
-    branches: dict[Condition, list[Leaf]] = defaultdict(list)
-    terms = []
-    for conditions, weight in leaves:
-        if conditions:
-            branches[conditions[0]].append(Leaf(conditions[1:], weight))
-        else:
-            terms.append(_double(weight))
-    for (feature, low, high), rest in branches.items():
-        bounds = [(sign, bound) for sign, bound in ((">=", low), ("<", high)) if bound is not None]
-        test = " AND ".join(f"{columns[feature]} {sign} {_double(bound)}" for sign, bound in bounds)
-        terms.append(f"IF({test or 'true'}, {_summed_weights(rest, columns)}, 0D)")
-    return _balanced_sum(terms or ["0D"])
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """The sum as a shallow tree, since a long chain of additions overflows the stack of Spark's analyzer."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
-
-
-def _double(value: float) -> str:
-    return f"double('{value!r}')"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -111,6 +111,18 @@ class Preprocessor:
             plain=list(inputs.plain),
         )
 
+    def steadied(self) -> Preprocessor:
+        """A copy with means and scales cut to ten digits.
+
+        Their last bits depend on the order in which rows were summed, and could tip a value that lies
+        exactly on a tree's split.
+        """
+
+        def cut(values: dict[str, float | None]) -> dict[str, float | None]:
+            return {name: value and float(f"{value:.10g}") for name, value in values.items()}
+
+        return replace(self, means=cut(self.means), scales=cut(self.scales))
+
     @property
     def columns(self) -> list[str]:
         """The columns that the preprocessor reads."""

@@ -70,7 +70,7 @@ def cross_validate(
 
     def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         others = dealt.where(F.col(FOLD) != fold)
-        preprocessor = Preprocessor.fit(others)
+        preprocessor = Preprocessor.fit(others).steadied()
         held_out_frauds = weighted_vectors(dealt.where((F.col(FOLD) == fold) & is_fraud()), preprocessor)
         size = counts.total - counts.total // folds
         return training_examples(others, preprocessor, counts.fraud_weight, size), materialize(held_out_frauds)

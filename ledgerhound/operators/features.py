@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerhound.functions import moments, scalars
 from ledgerhound.functions.scalars import all_of, flag, log_money, named
-from ledgerhound.operators.joins import as_of, lookup
+from ledgerhound.operators.joins import as_of, broadcast_if_small, lookup, running_after
 from ledgerhound.operators.quantiles import discrete_quantiles
 from ledgerhound.operators.running import Greatest, Moments, Span, Total, running
 from ledgerhound.schema import LABEL, MONEY_COLUMNS, ROW_ID, SENDER, SOURCE_FLAG, STEP, require_columns, require_numeric
@@ -68,9 +68,16 @@ def engineer_features(
 
 
 def sender_history(
-    transactions: DataFrame, window_size: int = DEFAULT_WINDOW_SIZE, within: Sequence[str] = (), row_id: str = ROW_ID
+    transactions: DataFrame,
+    window_size: int = DEFAULT_WINDOW_SIZE,
+    within: Sequence[str] = (),
+    row_id: str = ROW_ID,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the ``SENDER_FEATURES`` to every row with a sender and a step, leaving first rows without a gap."""
+    """Add the ``SENDER_FEATURES`` to every row with a sender and a step, leaving first rows without a gap.
+
+    ``earlier`` is a result of this function to carry on from; its rows must precede their senders' new ones.
+    """
     require_columns(transactions, [STEP, "amount", SENDER, row_id, *within])
     require_numeric(transactions, [STEP, "amount"])
     _require_window(window_size)
@@ -81,7 +88,11 @@ def sender_history(
         "_earlier": Moments("log_amount", Span.BEFORE),
         "_previous_step": Greatest(STEP, Span.BEFORE),
     }
-    scanned = running(placed.withColumn("log_amount", log_money("amount")), [*within, SENDER], [STEP, row_id], measures)
+    amounts, keys, order = placed.withColumn("log_amount", log_money("amount")), [*within, SENDER], [STEP, row_id]
+    if earlier is None:
+        scanned = running(amounts, keys, order, measures)
+    else:
+        scanned = running_after(amounts, earlier, keys, order, measures)
     return scanned.withColumns(
         {
             "tx_count_6hr": F.least("_position", F.lit(window_size)),
@@ -132,7 +143,7 @@ def carry_over_features(transactions: DataFrame, window_size: int = DEFAULT_WIND
     should use ``engineer_features``, which never mixes senders.
     """
     require_columns(transactions, [LABEL])
-    history = sender_history(transactions, window_size)
+    history = materialize(sender_history(transactions, window_size))
     gap = median_gap(history)
     features = complete_rows(history, gap).where(F.lit(gap is not None))
     senders = materialize(
@@ -142,16 +153,10 @@ def carry_over_features(transactions: DataFrame, window_size: int = DEFAULT_WIND
     )
     preceding = running(senders, [], [SENDER], {"preceding": Greatest(F.struct(SENDER, "amounts"), Span.BEFORE)})
     borrowed = materialize(preceding.select(SENDER, F.col("preceding.amounts").alias("_borrowed")))
-    on_first_rows = {
-        name: F.when(F.col("is_first_tx") == 1, value).otherwise(F.col(name))
-        for name, value in amount_statistics(F.col("_borrowed")).items()
-    }
-    return (
-        lookup(materialize(features), borrowed, [SENDER])
-        .withColumns(on_first_rows)
-        .where(F.col("sender_mean").isNotNull())
-        .select(*map(named, history.columns))
-    )
+    is_first = F.col("is_first_tx") == 1
+    first_rows = features.where(is_first).join(broadcast_if_small(borrowed), SENDER)
+    first_rows = first_rows.withColumns(amount_statistics(F.col("_borrowed"))).drop("_borrowed")
+    return features.where(~is_first).unionByName(first_rows).where(F.col("sender_mean").isNotNull())
 
 
 def with_row_features(transactions: DataFrame) -> DataFrame:

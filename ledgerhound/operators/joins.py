@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerhound.functions.moments import per_group
 from ledgerhound.functions.scalars import named
 from ledgerhound.operators.running import Measure, running
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups, setting
@@ -92,6 +93,17 @@ def as_of(
     return running(merged, keys, order, measures).where(~is_event).drop("_is_event", "_tie", *details)
 
 
+def running_after(
+    rows: DataFrame, earlier: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """``running``, carried on from ``earlier`` rows of the same groups. Those are only aggregated, not sorted."""
+    starts = {name: f"_start_{name}" for name in measures}
+    totals = earlier.groupBy(*keys).agg(*[measures[name].of_rows(per_group).alias(starts[name]) for name in measures])
+    scanned = running(lookup(rows, materialize(totals), keys), keys, order, measures)
+    merged = {name: measure.merge(F.col(starts[name]), F.col(name)) for name, measure in measures.items()}
+    return scanned.withColumns(merged).select(*map(named, rows.columns), *measures)
+
+
 def _is_small(table: DataFrame) -> bool:
     """Measure the table against ``MAX_BROADCAST_BYTES``: a word per value, plus the text of the long ones."""
     size = F.lit(8 * (len(table.columns) + 2)).cast("long")

@@ -13,6 +13,7 @@ from ledgerhound.functions.scalars import named
 from ledgerhound.operators.joins import lookup
 from ledgerhound.operators.skew import setting
 from ledgerhound.session import map_concurrently, materialize
+from ledgerhound.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,19 @@ MIN_PART_LINES = ("spark.ledgerhound.minPartLines", 50_000)
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def claim_output(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path of a job's output. It is noted as ours on first use, so a rerun never replaces anything else."""
+    path, note = f"{output_dir}/{name}", f"{output_dir}/_outputs/{name}"
+    if not storage.exists(spark, note):
+        if storage.exists(spark, path):
+            raise FileExistsError(f"{path} was not written by this job; choose another output folder")
+        storage.write_text(spark, note, "")
+    return path
+
+
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     """Write headed CSV into the folder ``<output_dir>/<name>.csv``, lists as JSON, and return its path."""
-    path = f"{output_dir}/{name}.csv"
+    path = claim_output(rows.sparkSession, output_dir, f"{name}.csv")
     lists = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
     flat = rows.withColumns({column: F.to_json(named(column)) for column in lists})
     flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
@@ -56,7 +67,7 @@ def write_csv_per_group(rows: DataFrame, output_dir: str, name: str, key: str) -
 
     A small group becomes one file, and a large one is written by several tasks.
     """
-    path = f"{output_dir}/{name}"
+    path = claim_output(rows.sparkSession, output_dir, name)
     named_rows = rows.withColumn("output", F.concat(F.col(key).cast("string"), F.lit(".csv")))
     _replacing_outputs(named_rows.hint("rebalance", "output")).options(**_CSV_OPTIONS).csv(path)
     log.info("Wrote one output per %s under %s", key, path)

@@ -19,7 +19,7 @@ from ledgerhound.schema import PREDICTION, PROBABILITY, TRANSACTION_COLUMNS
 from ledgerhound.session import materialize
 from ledgerhound.sources import storage
 from ledgerhound.sources.csv_files import ACCEPTED, FILE_ID, ROW_NO, ParsedFiles, parse_files
-from ledgerhound.sources.sinks import write_headed_lines
+from ledgerhound.sources.sinks import claim_output, write_headed_lines
 from ledgerhound.streaming.arrivals import folder_stream
 from ledgerhound.streaming.job import StreamJob
 
@@ -48,9 +48,8 @@ class FileAudit(StreamJob):
         path = F.col("path")
         parsed = parse_files(files, path.endswith(".csv") & ~path.contains("/"), self.required)
         self.audit.append(parsed.verdicts.drop("source_text"), version)
-        if log.isEnabledFor(logging.INFO):
-            for refusal in parsed.refusals.take(_LOGGED_REFUSALS):
-                log.info("Skipped %s: %s (all verdicts are in %s)", refusal.path, refusal.reason, self.audit.path)
+        for refusal in parsed.refusals.take(_LOGGED_REFUSALS):
+            log.warning("Skipped %s: %s (all verdicts are in %s)", refusal.path, refusal.reason, self.audit.path)
         return parsed
 
     def result(self) -> DataFrame:
@@ -69,7 +68,7 @@ class FolderScoring(FileAudit):
         self.model = model
         self.required = sorted({*self.required, *model.required_columns})
         self.scores = self.table("scores")
-        self.predictions_dir = f"{output_dir}/predictions"
+        self.predictions_dir = claim_output(spark, output_dir, "predictions")
         storage.make_folder(spark, self.predictions_dir)
 
     def handle(self, batch: DataFrame, version: int) -> None:

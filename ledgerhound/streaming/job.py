@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import signal
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +61,34 @@ class StreamJob(ABC):
         )
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> None:
-        """``start``, and wait until the job ends or is interrupted."""
+        """``start``, and wait until the job has caught up or, with ``every``, until SIGINT or SIGTERM."""
         query = self.start(arrivals, every)
         try:
-            query.awaitTermination()
-        except KeyboardInterrupt:
-            log.info("Interrupted; stopping %s", type(self).__name__)
+            if every:
+                _await_stop_signal(query)
+            else:
+                query.awaitTermination()
         finally:
             query.stop()
         if not storage.matching(self.spark, self.progress_dir, "offsets/[0-9]*"):
             # Nothing has ever arrived. An empty first batch creates the tables, and the real one supersedes it.
             self.handle(self.spark.createDataFrame([], self.transform(arrivals).schema), 1)
+
+
+def _await_stop_signal(query: StreamingQuery) -> None:
+    """Return once the process is told to stop, or raise what the query fails with.
+
+    PySpark's own SIGINT handler calls into the JVM, which breaks the connection that is waiting here, so it
+    is set aside meanwhile. Only the main thread receives signals.
+    """
+    told_to_stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    handlers = {number: signal.signal(number, lambda *_: told_to_stop.set()) for number in signals}
+    try:
+        while not query.awaitTermination(timeout=1):
+            if told_to_stop.is_set():
+                log.info("Stopping on request")
+                return
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

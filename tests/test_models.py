@@ -204,7 +204,8 @@ def test_the_study_runs_every_stage_on_awkward_rows(spark, awkward_data, tmp_pat
     values = {(row.stage, row.measure): row.value for row in summary.collect()}
     assert values["profile", "row_count"] == len(awkward.history_rows())
     assert values["evaluate", "threshold"] == FraudModel.load(spark, f"{tmp_path}/train/model").threshold
-    assert {path.name for path in tmp_path.iterdir()} == {"profile", "explore", "train", "tune", "study_summary.csv"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"profile", "explore", "train", "tune", "study_summary.csv", "_outputs"}
 
 
 def test_rescoring_a_batch_replaces_only_its_own_output(spark, awkward_data, tmp_path):

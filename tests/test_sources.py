@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from ledgerhound.jobs.analysis import load_exports
 from ledgerhound.plans import tables
 from ledgerhound.sources.csv_files import listed_files, parse_exports
+from ledgerhound.sources.sinks import write_csv
 from ledgerhound.sources.stored_table import StoredTable
 from ledgerhound.sources.transactions import load_transactions
 from tests import awkward
@@ -88,6 +89,13 @@ def test_stored_files_parse_like_the_same_texts_in_a_table(spark, tmp_path):
     assert_same_rows(actual.rows, expected.rows)
 
 
+def test_an_output_never_replaces_something_that_was_already_there(spark, tmp_path):
+    (tmp_path / "report.csv").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "report")
+    assert (tmp_path / "report.csv").read_text() == "someone else's"
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "value string, key int")

@@ -1,6 +1,8 @@
 """Streaming jobs reach their specified result across deliveries, failures and restarts."""
 
 import itertools
+import signal
+import threading
 from pathlib import Path
 
 import pytest
@@ -143,11 +145,15 @@ def test_watching_fails_at_the_start_without_a_model(spark, tmp_path):
         watch_folder(spark, f"{tmp_path}/in", f"{tmp_path}/model", f"{tmp_path}/out")
 
 
-def test_an_interrupt_stops_the_watch_cleanly(spark, awkward_data, tmp_path, monkeypatch):
-    def interrupt(query):
-        query.processAllAvailable()
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_the_watch_cleanly(spark, awkward_data, tmp_path, monkeypatch, number):
+    wait, handler = StreamingQuery.awaitTermination, signal.getsignal(number)
 
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
+    def wait_and_be_signalled(query, timeout):
+        threading.Timer(0.2, signal.pthread_kill, [threading.get_ident(), number]).start()
+        return wait(query, timeout)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_be_signalled)
     watch_folder(spark, f"{tmp_path}/in", f"{awkward_data}/model_leaves.parquet", f"{tmp_path}/out", every="1 second")
     assert not spark.streams.active
+    assert signal.getsignal(number) == handler
