@@ -12,15 +12,16 @@ def with_count_at_most(rows: DataFrame, name: str, ascending: Column, value: Col
     """Add how many elements of a sorted array of up to ``max_size`` are at most ``value``; 0 for a null.
 
     This is a binary search with a projection per halving. Spark compiles those, whereas it would interpret
-    a lambda, at several times the cost. Do not filter on the new column, which would inline all the steps.
+    a lambda, at several times the cost. The result leaves through a generator. Without it, a join or filter
+    on the count would make the optimizer inline the steps into one expression of exponential size.
     """
-    found = F.col(name)
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    found = F.col("_found")
+    rows = rows.withColumns({"_sought": value, "_found": F.lit(0)})
     for power in reversed(range(max_size.bit_length())):
         stride = 1 << power
         reached = F.col("_sought") >= F.get(ascending, found + (stride - 1))
-        rows = rows.withColumn(name, F.when(reached, found + stride).otherwise(found))
-    return rows.drop("_sought")
+        rows = rows.withColumn("_found", F.when(reached, found + stride).otherwise(found))
+    return rows.select("*", as_rows([{name: found}])).drop("_sought", "_found")
 
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:

@@ -99,7 +99,7 @@ def running_after(
     """``running``, carried on from ``earlier`` rows of the same groups. Those are only aggregated, not sorted."""
     starts = {name: f"_start_{name}" for name in measures}
     totals = earlier.groupBy(*keys).agg(*[measures[name].of_rows(per_group).alias(starts[name]) for name in measures])
-    scanned = running(lookup(rows, materialize(totals), keys), keys, order, measures)
+    scanned = lookup(running(rows, keys, order, measures), materialize(totals), keys)
     merged = {name: measure.merge(F.col(starts[name]), F.col(name)) for name, measure in measures.items()}
     return scanned.withColumns(merged).select(*map(named, rows.columns), *measures)
 

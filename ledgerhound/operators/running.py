@@ -8,25 +8,23 @@ the plain window.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerhound.functions import moments
 from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.functions.moments import Scope
 from ledgerhound.functions.scalars import all_of, as_column
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
+from ledgerhound.session import materialize
 
 _SLICE = "_slice"
 
-# Cuts travel as JSON, which by default would drop the microseconds of a time.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 class Span(Enum):
     """The rows of its group that a row's aggregate covers."""
@@ -41,30 +39,30 @@ class Span(Enum):
 
 
 @dataclass(frozen=True, eq=False)
-class Measure:
+class Measure(ABC):
     """An aggregate whose results over disjoint sets of rows can be merged."""
 
     value: Column | str
     span: Span
 
+    @abstractmethod
     def of_rows(self, scope: Scope) -> Column:
         """Aggregate the input rows."""
-        raise NotImplementedError
 
+    @abstractmethod
     def of_slices(self, part: Column, scope: Scope, window: WindowSpec) -> Column:
         """Aggregate the results of whole slices."""
-        raise NotImplementedError
 
+    @abstractmethod
     def merge(self, earlier: Column, own: Column) -> Column:
         """Combine the result of the earlier slices, null if there are none, with the one within a slice."""
-        raise NotImplementedError
 
 
 class Total(Measure):
     """The sum of the non-null values, 0 without any."""
 
     def of_rows(self, scope: Scope) -> Column:
-        return F.coalesce(scope(F.sum(as_column(self.value))), F.lit(0))
+        return F.zeroifnull(scope(F.sum(as_column(self.value))))
 
     def of_slices(self, part: Column, scope: Scope, window: WindowSpec) -> Column:
         return scope(F.sum(part))
@@ -110,18 +108,11 @@ def running(
     ``rows`` first if they are costly to compute.
     """
     order = [as_column(column) for column in order]
-    group = group_hash(keys)
-    place = F.struct(*[column.alias(f"part{number}") for number, column in enumerate([group, *order])])
-    cuts_by_group = _choose_cuts(rows, keys, place)
-    if not cuts_by_group:
+    slicing = _slice_hot_groups(rows, keys, order)
+    if slicing is None:
         return _windowed(rows, Window.partitionBy(*keys).orderBy(*order), measures)
 
-    # The cuts become a literal, so a retried task puts every row in the same slice again.
-    cuts = [cut for group_cuts in cuts_by_group.values() for cut in group_cuts]
-    cuts_type = T.ArrayType(rows.select(place).schema[0].dataType)
-    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _EXACT_TIMES))
-    is_hot = group.isin(*cuts_by_group)
-    sliced = with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), len(cuts))
+    sliced, is_hot = slicing
     within = _windowed(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order), measures)
     carried = _from_other_slices(sliced.where(is_hot), keys, measures)
     same_slice = all_of(F.col(name).eqNullSafe(F.col(_carried(name))) for name in (*keys, _SLICE))
@@ -151,14 +142,22 @@ def _windowed(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measur
     return rows.withColumns({name: measure.of_rows(measure.span.over(window)) for name, measure in measures.items()})
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> dict[int, list[str]]:
-    """For the hash of each hot group, the places at which its slices start, as JSON; about MAX_SLICES at most."""
+def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: list[Column]) -> tuple[DataFrame, Column] | None:
+    """The rows with their slice numbers, and the condition that a row's group is hot; None if no group is."""
+    group = group_hash(keys)
+    place = F.struct(*[column.alias(f"part{number}") for number, column in enumerate([group, *order])])
     samples = sample_hot_groups(rows, keys, place)
     if samples is None:
-        return {}
+        return None
     starts = F.sequence(F.lit(SAMPLES_PER_SLICE), F.size("sample") - 1, F.lit(SAMPLES_PER_SLICE))
-    cuts = F.transform(starts, lambda start: F.to_json(F.get("sample", start), _EXACT_TIMES))
-    return dict(samples.select("group", cuts).collect())
+    # About MAX_SLICES cuts at most. They are stored, so a retried task puts every row in the same slice again.
+    hot = materialize(samples.select("group", F.transform(starts, lambda start: F.get("sample", start)).alias("cuts")))
+    cuts_per_group = dict(hot.select("group", F.size("cuts")).collect())
+    if not cuts_per_group:
+        return None
+    is_hot = group.isin(*cuts_per_group)
+    ascending = hot.agg(F.sort_array(F.flatten(F.collect_list("cuts")))).scalar()
+    return with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), sum(cuts_per_group.values())), is_hot
 
 
 def _from_other_slices(hot_rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

@@ -5,21 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhound.functions.scalars import named
 from ledgerhound.operators.joins import lookup
-from ledgerhound.operators.skew import setting
+from ledgerhound.operators.skew import MIN_TASK_ROWS, setting
 from ledgerhound.session import map_concurrently, materialize
 from ledgerhound.sources import storage
 
 log = logging.getLogger(__name__)
 
-# Session setting: an output of up to this many lines is always one file.
-MIN_PART_LINES = ("spark.ledgerhound.minPartLines", 50_000)
-
 # Standard CSV quoting, and no trimming: padded names are names of their own.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -78,11 +75,11 @@ def write_headed_lines(outputs: DataFrame, lines: DataFrame, key: str, path: str
     """Write ready-made CSV lines into ``<path>/output=<name>``, where each output has a header of its own.
 
     ``outputs`` has a row per ``key`` with its ``output`` name, ``header`` and ``last_row_no``; ``lines`` has
-    the key, a ``row_no`` from 1 and the ``line``. An output is one file, in row order. A very long one is
-    cut into consecutive headed parts that go to different tasks. Only the outputs given are replaced.
+    the key, a ``row_no`` from 1 and the ``line``. An output is one file, in row order, or beyond
+    ``MIN_TASK_ROWS`` lines consecutive headed parts from different tasks. Only the outputs given are replaced.
     """
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_rows = F.greatest(F.lit(setting(lines, MIN_PART_LINES)), F.ceil(F.col("last_row_no") / tasks))
+    part_rows = F.greatest(F.lit(setting(lines, MIN_TASK_ROWS)), F.ceil(F.col("last_row_no") / tasks))
 
     def part_of(row_no: str) -> Column:
         return F.call_function("div", F.greatest(F.col(row_no) - 1, F.lit(0)), part_rows)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerhound.functions.scalars import named
 from ledgerhound.operators.joins import not_among
@@ -28,7 +29,7 @@ _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(\w+)")
 class _Write(NamedTuple):
     version: int
     kind: str
-    path: str
+    pattern: str
 
 
 class StoredTable:
@@ -58,8 +59,9 @@ class StoredTable:
         writes = self._current_writes(before)
         if not writes:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        base = self._load(*[write for write in writes if write.kind != _CHANGES])
-        return self._merged(base, [self._load(write) for write in writes if write.kind == _CHANGES])
+        base = self.spark.read.parquet(*[write.pattern for write in writes if write.kind != _CHANGES])
+        reader = self.spark.read.schema(T.StructType([*base.schema, T.StructField(_REMOVED, T.BooleanType())]))
+        return self._merged(base, [reader.parquet(write.pattern) for write in writes if write.kind == _CHANGES])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -99,9 +101,6 @@ class StoredTable:
         unchanged = not_among(base, changes, self.keys)
         return unchanged.select(*columns).unionByName(latest.where(~F.col(_REMOVED)).select(*columns))
 
-    def _load(self, *writes: _Write) -> DataFrame:
-        return self.spark.read.parquet(*[storage.escape_glob(write.path) for write in writes])
-
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         prefix = f"v{self.next_version() if version is None else version:010d}"
         attempt = len(storage.matching(self.spark, self.path, f"{prefix}-*"))
@@ -115,6 +114,6 @@ class StoredTable:
             folder = marker.removesuffix("/_SUCCESS")
             name = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])
             if name and (before is None or int(name[1]) < before):
-                by_version[int(name[1])] = _Write(int(name[1]), name[3], folder)
+                by_version[int(name[1])] = _Write(int(name[1]), name[3], storage.escape_glob(folder))
         start = max((write.version for write in by_version.values() if write.kind == _SNAPSHOT), default=0)
         return sorted(write for write in by_version.values() if write.version >= start)

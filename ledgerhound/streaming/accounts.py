@@ -46,7 +46,7 @@ class SenderZScores(StreamJob):
         arrived = materialize(self._summaries(fresh, "arrived"))
         known = materialize(lookup(self.senders.read(before=version), arrived.select(SENDER), [SENDER], "semi"))
         ahead = {"ahead": Moments("log_amount", Span.BEFORE)}
-        placed = running(lookup(fresh, known, [SENDER]), [SENDER], ["arrived_at", STEP, ROW_ID], ahead)
+        placed = lookup(running(fresh, [SENDER], ["arrived_at", STEP, ROW_ID], ahead), known, [SENDER])
         earlier = F.col("earlier")
         ratings = {"earlier_rows": moments.count(earlier), **amount_statistics(earlier)}
         rated = placed.withColumn("earlier", moments.merge(F.col("amounts"), F.col("ahead"))).withColumns(ratings)

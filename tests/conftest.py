@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from ledgerhound import build_session
 from ledgerhound.operators.joins import MAX_BROADCAST_BYTES
 from ledgerhound.operators.skew import MAX_TASK_ROWS, MIN_TASK_ROWS
-from ledgerhound.sources.sinks import MIN_PART_LINES
 from tests import awkward
 from tests.support import settings
 
@@ -31,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make a few hundred rows take the paths of a huge table: sliced windows, salted joins, split outputs."""
-    limits = {MIN_TASK_ROWS: 8, MAX_TASK_ROWS: 24, MAX_BROADCAST_BYTES: 0, MIN_PART_LINES: 10}
+    limits = {MIN_TASK_ROWS: 8, MAX_TASK_ROWS: 24, MAX_BROADCAST_BYTES: 0}
     with settings(spark, {name: value for (name, _), value in limits.items()}):
         yield
 

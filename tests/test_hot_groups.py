@@ -75,6 +75,13 @@ def test_a_hot_group_is_windowed_by_many_tasks(spark, skewed):
         assert largest_task_share(with_position(skewed, "position", [same_moment, "id"], ["key"])) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tens_of_thousands_of_slices_keep_the_plan_small(spark):
+    numbered = with_position(spark.range(150_000), "position", ["id"])
+    assert len(plan_of(numbered)) < 100_000
+    assert numbered.where("position <> id").isEmpty()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_equal_values_have_no_spread_however_they_are_sliced(spark):
     constant = spark.range(500).withColumn("x", F.lit(0.1))
