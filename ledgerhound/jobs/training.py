@@ -59,9 +59,10 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """A trained model, its scores for the rows on both sides of the split, and its test quality."""
+    """A trained model with its settings, its scores on both sides of the split, and its test quality."""
 
     model: FraudModel
+    settings: Boosting | Forest
     scores: DataFrame
     quality: Row
 
@@ -87,7 +88,7 @@ def fit_and_evaluate(data: TrainingSet, output_dir: str, settings: Boosting = Bo
     quality = _write_test_reports(evaluation.summarize_curve(curve), output_dir)
     model = replace(fitted, threshold=quality.threshold, median_gap=data.median_gap, window_size=data.window_size)
     decisions = {"threshold": F.lit(model.threshold), PREDICTION: predicts_fraud(PROBABILITY, model.threshold)}
-    return TrainingResult(model, scores.withColumns(decisions), quality)
+    return TrainingResult(model, settings, scores.withColumns(decisions), quality)
 
 
 def train_random_forest(transactions: DataFrame, output_dir: str, settings: Forest = Forest()) -> TrainingResult:
@@ -101,7 +102,7 @@ def train_random_forest(transactions: DataFrame, output_dir: str, settings: Fore
     outcomes = evaluation.count_outcomes(scores.where(is_test()), F.col(PREDICTION) == 1)
     quality = _write_test_reports(outcomes.withColumn("threshold", F.lit(model.threshold)), output_dir)
     model.save(transactions.sparkSession, model_path(output_dir))
-    return TrainingResult(model, scores, quality)
+    return TrainingResult(model, settings, scores, quality)
 
 
 def _write_test_reports(outcomes: DataFrame, output_dir: str) -> Row:

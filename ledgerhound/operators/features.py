@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from ledgerhound.functions.scalars import all_of, flag, log_money, named
 from ledgerhound.operators.joins import as_of, broadcast_if_small, lookup, running_after
 from ledgerhound.operators.quantiles import discrete_quantiles
 from ledgerhound.operators.running import Greatest, Moments, Span, Total, running
+from ledgerhound.operators.skew import in_hot_group
 from ledgerhound.schema import LABEL, MONEY_COLUMNS, ROW_ID, SENDER, SOURCE_FLAG, STEP, require_columns, require_numeric
 from ledgerhound.session import materialize
 
@@ -181,15 +182,25 @@ def velocity_column(steps: int) -> str:
 def with_sender_velocity(transactions: DataFrame, steps: int = DEFAULT_WINDOW_SIZE) -> DataFrame:
     """Count, for each row with a sender and a step, the sender's rows in the last ``steps`` steps.
 
-    A step's rows enter the count at that step and leave it ``steps`` later, so the sliding count is a
-    running total of those changes.
+    The count is the difference of two running counts, because Spark recounts a sliding frame for every row.
+    A hot sender's rows are first counted per step. Those enter the count at their step and leave it
+    ``steps`` later, and the running total of these changes can be split across tasks.
     """
     _require_window(steps)
+    name = velocity_column(steps)
     placed = transactions.where(F.col(SENDER).isNotNull() & F.col(STEP).isNotNull())
-    per_step = materialize(placed.groupBy(SENDER, STEP).agg(F.count("*").alias("_change")))
-    expiries = per_step.withColumns({STEP: F.try_add(STEP, F.lit(steps)), "_change": -F.col("_change")})
-    measures = {velocity_column(steps): Total("_change", Span.THROUGH)}
-    return as_of(placed, per_step.unionByName(expiries), [SENDER], STEP, measures, inclusive=True)
+    # As a decimal, so that looking back from the lowest possible step does not overflow.
+    in_time = Window.partitionBy(SENDER).orderBy(F.col(STEP).cast("decimal(20)"))
+    so_far, expired = (F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -steps))
+    is_hot = in_hot_group(placed, [SENDER])
+    if is_hot is None:
+        return placed.withColumn(name, so_far - expired)
+
+    entries = materialize(placed.where(is_hot).groupBy(SENDER, STEP).agg(F.count("*").alias("_change")))
+    exits = entries.withColumns({STEP: F.try_add(STEP, F.lit(steps)), "_change": -F.col("_change")})
+    measures = {name: Total("_change", Span.THROUGH)}
+    hot = as_of(placed.where(is_hot), entries.unionByName(exits), [SENDER], STEP, measures, inclusive=True)
+    return placed.where(~is_hot).withColumn(name, so_far - expired).unionByName(hot)
 
 
 def _require_window(size: int) -> None:

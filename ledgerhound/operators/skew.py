@@ -54,3 +54,10 @@ def sample_hot_groups(rows: DataFrame, keys: Sequence[str], value: Column) -> Da
         .agg(F.sort_array(F.collect_list("value")).alias("sample"))
         .where(F.size("sample") > SAMPLES_PER_SLICE * SLICES_PER_TASK)
     )
+
+
+def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a row's group exceeds one task's fair share of the rows; None if no group does."""
+    samples = sample_hot_groups(rows, keys, F.lit(True))
+    hashes = [] if samples is None else [hot.group for hot in samples.select("group").collect()]
+    return group_hash(keys).isin(hashes) if hashes else None

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A query that writes also takes an ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+A query that writes does so into a new folder under ``spark.checkpoint.dir``; most take an ``output_dir`` too.
 Where plain SQL can state a query's result, that statement stands beside it as ``<NAME>_SQL``, in DuckDB's
 dialect over views named after the tables. It is the query's specification: the tests compare the two.
 """
