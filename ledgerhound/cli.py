@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.jobs import analysis, scoring, training
+from ledgerhound.jobs.history import FeatureStore, HistoryStore
 from ledgerhound.jobs.study import run_study
 from ledgerhound.jobs.training import TrainingSet
 from ledgerhound.jobs.tuning import tune
@@ -17,14 +19,30 @@ from ledgerhound.models.scoring import load_model, score_transactions
 from ledgerhound.models.tuning import random_settings
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE, engineer_features
 from ledgerhound.plans.catalog import all_queries
-from ledgerhound.schema import DEFAULT_SEED
+from ledgerhound.schema import DEFAULT_SEED, FEED, SCORES
 from ledgerhound.session import build_session
 from ledgerhound.sources.sinks import write_csv
 from ledgerhound.sources.transactions import load_transactions
+from ledgerhound.streaming import accounts, monitors
+from ledgerhound.streaming.arrivals import parquet_stream
 from ledgerhound.streaming.folder import watch_folder
+from ledgerhound.streaming.subsample import GrowingSubsample
 
 log = logging.getLogger(__name__)
 
+_STREAMS = {
+    "step-share": monitors.StepFraudShare,
+    "sender-profiles": monitors.SenderProfiles,
+    "sender-velocity": monitors.SenderVelocity,
+    "daily-confusion": monitors.DailyConfusion,
+    "subsample": GrowingSubsample,
+}
+_STREAMS_WITH_HISTORY = {
+    "sender-zscores": accounts.SenderZScores,
+    "perpetrator-alerts": accounts.PerpetratorAlerts,
+    "fraud-recipients": accounts.FraudRecipients,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; return 0 on success and 1 if its input was refused."""
@@ -102,9 +120,33 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     watch_folder(spark, args.input, args.model, args.output, None if args.once else args.every)
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Upsert delivered transactions into the stored history and refresh its stored features."""
+    history, feed = load_transactions(spark, args.history), load_transactions(spark, args.input)
+    transactions, features = HistoryStore(spark, args.output), FeatureStore(spark, args.output)
+    transactions.start_from(history)
+    transactions.merge(feed)
+    features.start_from(history)
+    features.refresh(feed)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a streaming job's tables up to date as Parquet files land in a folder, until interrupted."""
+    if args.job in _STREAMS:
+        job = _STREAMS[args.job](spark, args.output)
+    elif args.history:
+        job = _STREAMS_WITH_HISTORY[args.job](spark, args.output, load_transactions(spark, args.history))
+    else:
+        raise ValueError(f"The job {args.job} needs --history")
+    schema = SCORES if isinstance(job, monitors.DailyConfusion) else FEED
+    job.run(parquet_stream(spark, args.input, schema), None if args.once else args.every)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder and write its result."""
-    write_csv(all_queries()[args.name](spark, args.input), args.output, args.name)
+    """Run a ready-made query over a data folder and write its result, beside its own reports and tables."""
+    query = all_queries()[args.name]
+    options = {"output_dir": args.output} if "output_dir" in inspect.signature(query).parameters else {}
+    write_csv(query(spark, args.input, **options), args.output, args.name)
 
 
 def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
@@ -139,6 +181,8 @@ def _parser() -> ArgumentParser:
     study = command("study", _study)
     score = command("score", _score)
     watch = command("watch", _watch, reads="watched folder")
+    update = command("update", _update, reads="table of delivered transactions")
+    stream = command("stream", _stream, reads="folder of Parquet deliveries")
     query = command("query", _query, reads="data folder")
 
     subsample.add_argument("--fraction", type=float, default=0.1, help="share of the non-frauds to keep")
@@ -148,8 +192,9 @@ def _parser() -> ArgumentParser:
     train.add_argument("--depth", type=int, default=Boosting.max_depth)
     forest.add_argument("--trees", type=int, default=Forest.trees)
     forest.add_argument("--depth", type=int, default=Forest.max_depth)
-    watch.add_argument("--every", default="10 seconds", help="how often to look for new files")
-    watch.add_argument("--once", action="store_true", help="score the files that are there, then stop")
+    update.add_argument("--history", required=True, help="the table that the first run starts from")
+    stream.add_argument("job", choices=[*_STREAMS, *_STREAMS_WITH_HISTORY])
+    stream.add_argument("--history", help=f"the labelled history, for {', '.join(_STREAMS_WITH_HISTORY)}")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the queries command")
     for options in search, study:
         options.add_argument("--trials", type=int, default=10, help="settings to try; 72 is all of them")
@@ -159,4 +204,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for options in score, watch:
         options.add_argument("--model", required=True, help="a saved model folder, or a .parquet table of leaves")
+    for options in watch, stream:
+        options.add_argument("--every", default="10 seconds", help="how often to look for new files")
+        options.add_argument("--once", action="store_true", help="handle the files that are there, then stop")
     return parser

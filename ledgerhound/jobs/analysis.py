@@ -9,6 +9,7 @@ from ledgerhound.operators import distributions, explore, sampling
 from ledgerhound.operators.correlation import correlate_all
 from ledgerhound.operators.profile import class_balance, describe_columns
 from ledgerhound.schema import DEFAULT_SEED, LABEL, TRANSACTION_COLUMNS
+from ledgerhound.session import run_concurrently
 from ledgerhound.sources.csv_files import FILE_ID, ROW_NO, parse_exports
 from ledgerhound.sources.sinks import write_csv, write_reports
 
@@ -32,8 +33,11 @@ def explore_fraud(transactions: DataFrame, output_dir: str, chart_fraction: floa
     Only ``chart_subsample`` is thinned, for scatter charts. Every other table covers all labelled rows.
     """
     labelled = transactions.where(is_labelled())
-    drawn = sampling.in_sample(labelled.where(~is_fraud()), chart_fraction)
-    write_csv(labelled.where(is_fraud() | drawn), output_dir, "chart_subsample")
+
+    def write_chart_subsample() -> None:
+        drawn = sampling.in_sample(labelled.where(~is_fraud()), chart_fraction)
+        write_csv(labelled.where(is_fraud() | drawn), output_dir, "chart_subsample")
+
     reports = {
         "key_findings": explore.key_findings,
         "labels_by_type": explore.labels_by_type,
@@ -43,7 +47,10 @@ def explore_fraud(transactions: DataFrame, output_dir: str, chart_fraction: floa
         "log_densities": distributions.log_densities,
         "means_and_medians": distributions.means_and_medians,
     }
-    return write_reports(labelled, output_dir, reports)["key_findings"]
+    written, _ = run_concurrently(
+        transactions.sparkSession, lambda: write_reports(labelled, output_dir, reports), write_chart_subsample
+    )
+    return written["key_findings"]
 
 
 def prepare_subsample(

@@ -19,7 +19,7 @@ from ledgerhound.operators.quantiles import lowest_covering
 from ledgerhound.operators.recipients import PERPETRATOR_COUNT, PERPETRATOR_FLAG, mark_repeat_perpetrators
 from ledgerhound.operators.sampling import FOLD, SPLIT, fold_number, in_subsample, is_test, is_train
 from ledgerhound.schema import LABEL, PROBABILITY, RECIPIENT, ROW_ID, STEP
-from ledgerhound.session import map_concurrently, materialize
+from ledgerhound.session import map_concurrently, materialize, materialize_as_table
 from ledgerhound.sources.sinks import write_csv
 
 
@@ -60,7 +60,7 @@ def compare_inputs(data: TrainingSet, output_dir: str, settings: Boosting = Boos
 def add_recipient_history(data: TrainingSet, output_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train with the repeat-perpetrator marks as further inputs, taken from earlier train frauds only."""
     marks = [PERPETRATOR_FLAG, PERPETRATOR_COUNT]
-    rows = materialize(mark_repeat_perpetrators(data.rows, data.train))
+    rows = materialize_as_table(mark_repeat_perpetrators(data.rows, data.train))
     model = fit_model(rows.where(is_train()), settings, replace(MODEL_INPUTS, plain=marks))
     scored = model.with_probability(rows)
     scores = materialize(scored.select(ROW_ID, STEP, RECIPIENT, LABEL, SPLIT, *marks, PROBABILITY))
@@ -83,7 +83,7 @@ def validate_out_of_time(
     transactions: DataFrame, output_dir: str, settings: Boosting = Boosting(), train_share: float = 0.7
 ) -> DataFrame:
     """Learn everything, the median gap included, from the earlier steps, and score the later ones."""
-    history = materialize(sender_history(transactions))
+    history = materialize_as_table(sender_history(transactions))
     steps = history.where(is_complete(history) & is_labelled()).select(F.col(STEP).alias("value"))
     cut_step = F.lit(lowest_covering(steps, [], train_share, "cut_step").first().cut_step).cast("long")
     is_early = F.col(STEP) <= cut_step

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhound.models.scoring import Scorer, score_transactions
 from ledgerhound.operators.joins import not_among
 from ledgerhound.schema import PREDICTION, PROBABILITY, ROW_ID
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, run_concurrently
 from ledgerhound.sources.sinks import write_csv_per_group
 from ledgerhound.sources.transactions import without_redeliveries
 
@@ -32,8 +32,11 @@ def compare_with_full_history(history: DataFrame, feed: DataFrame, model: Scorer
     delivered = _delivered(feed)
     everything = not_among(history, delivered, [ROW_ID]).unionByName(delivered, allowMissingColumns=True)
     compared = F.struct("is_first_tx", "zscore_amount", PROBABILITY, PREDICTION)
-    alone = score_transactions(delivered, model, within=[BATCH]).select(ROW_ID, BATCH, compared.alias("alone"))
-    full = score_transactions(everything, model, optional=[BATCH]).where(F.col(BATCH).isNotNull())
+    alone, full = run_concurrently(
+        feed.sparkSession,
+        lambda: score_transactions(delivered, model, within=[BATCH]).select(ROW_ID, BATCH, compared.alias("alone")),
+        lambda: score_transactions(everything, model, optional=[BATCH]).where(F.col(BATCH).isNotNull()),
+    )
 
     def shift(name: str) -> Column:
         return F.col("alone")[name] - F.col("full")[name]

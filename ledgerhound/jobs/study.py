@@ -11,7 +11,7 @@ from ledgerhound.jobs.training import TrainingSet, train_boosted_model
 from ledgerhound.jobs.tuning import tune
 from ledgerhound.models.classifier import Boosting, LabelCounts
 from ledgerhound.models.tuning import SEARCH_SPACE
-from ledgerhound.session import map_concurrently
+from ledgerhound.session import run_concurrently
 from ledgerhound.sources.sinks import write_report
 
 
@@ -24,13 +24,13 @@ def run_study(
     side. Writes and returns ``study_summary``: their headline numbers, one per row.
     """
     data = TrainingSet.prepare(transactions)
-    stages = [
+    columns, findings, trained, best = run_concurrently(
+        transactions.sparkSession,
         lambda: profile_transactions(transactions, f"{output_dir}/profile").collect(),
         lambda: explore_fraud(transactions, f"{output_dir}/explore").drop("fraud_types").first(),
         lambda: train_boosted_model(data, f"{output_dir}/train", settings),
         lambda: tune(data, f"{output_dir}/tune", candidates).best,
-    ]
-    columns, findings, trained, best = map_concurrently(transactions.sparkSession, lambda stage: stage(), stages)
+    )
     train = LabelCounts.of(data.train)
     headlines = {
         "profile": {

@@ -24,7 +24,7 @@ from ledgerhound.schema import (
     STEP,
     require_columns,
 )
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, materialize_as_table
 from ledgerhound.sources.sinks import write_csv, write_report
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class TrainingSet:
     ) -> TrainingSet:
         """Derive the features once, and split 70/30 with the same fraud share on both sides."""
         require_columns(transactions, [LABEL])
-        history = materialize(sender_history(transactions, window_size))
+        history = materialize_as_table(sender_history(transactions, window_size))
         gap = median_gap(history) or 0.0
         return cls(stratified_split(complete_rows(history, gap), seed=seed), gap, window_size)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.scalars import finite, flag, hour_of_day, log_money, moves_whole_balance, party_pair
 from ledgerhound.operators.features import SENDER_FEATURES
 from ledgerhound.schema import MONEY_COLUMNS, RECIPIENT, SENDER, STEP, TRANSACTION_TYPES, require_columns
+from ledgerhound.session import run_concurrently
 
 # Every category becomes an entry in every row's vector, so a column with more is an id, not a category.
 MAX_CATEGORIES = 10_000
@@ -103,11 +104,13 @@ class Preprocessor:
     def fit(cls, rows: DataFrame, inputs: Inputs = MODEL_INPUTS) -> Preprocessor:
         """Learn means, scales and categories, skipping missing and infinite values."""
         require_columns(rows, inputs.columns)
-        centres = _centres(rows, inputs.scaled)
+        centres, categories = run_concurrently(
+            rows.sparkSession, partial(_centres, rows, inputs.scaled), partial(_categories, rows, inputs.categorical)
+        )
         return cls(
             means={name: mean for name, (mean, _) in centres.items()},
             scales={name: scale or 1.0 for name, (_, scale) in centres.items()},
-            categories={name: values[1:] for name, values in _categories(rows, inputs.categorical).items()},
+            categories={name: values[1:] for name, values in categories.items()},
             plain=list(inputs.plain),
         )
 
@@ -138,19 +141,24 @@ class Preprocessor:
         """The column minus its mean, divided by its scale."""
         return (finite(name) - F.lit(self.means[name]).cast("double")) / self.scales[name]
 
-    def indicators(self, name: str) -> Column:
+    def indicators(self, name: str, entry_type: str = "int") -> Column:
         """A 0/1 entry per category; all 0 for the dropped category, for unseen values and for null."""
         size = len(self.categories[name])
         place = F.array_position(F.lit(self.categories[name]).cast("array<string>"), F.col(name)).cast("int")
-        marked = F.array_insert(F.array_repeat(F.lit(0), size - 1), place, F.lit(1))
-        return F.when(place > 0, marked).otherwise(F.array_repeat(F.lit(0), size))
+        # Every result is a stretch of one constant array: a 1 with enough zeros on both sides.
+        zeros = F.array_repeat(F.lit(0), size)
+        padded_one = F.concat(zeros, F.lit([1]), zeros).cast(f"array<{entry_type}>")
+        return F.slice(padded_one, F.when(place > 0, size + 2 - place).otherwise(1), size)
 
     def array(self) -> Column:
         """The entries named by ``input_names``. A missing or infinite number enters as 0."""
-        scaled = F.array(*[F.zeroifnull(self.scaled(name)) for name in self.means])
-        plain = F.array(*[F.zeroifnull(finite(name)) for name in self.plain])
-        parts = [scaled, *map(self.indicators, self.categories), plain]
-        return F.concat(*[part.cast("array<double>") for part in parts])
+
+        def filled(values: Iterable[Column]) -> Column:
+            # The lambda also keeps this out of the stage before it, which would outgrow what the JVM compiles.
+            return F.transform(F.array(*values).cast("array<double>"), lambda value: F.coalesce(value, F.lit(0.0)))
+
+        indicators = [self.indicators(name, "double") for name in self.categories]
+        return F.concat(filled(map(self.scaled, self.means)), *indicators, filled(map(finite, self.plain)))
 
     def vector(self) -> Column:
         """The ``array`` as an MLlib vector."""

@@ -32,19 +32,15 @@ def means_and_medians(transactions: DataFrame) -> DataFrame:
     """The mean and the exact median of each money column per label, one statistic per row."""
     keys = [LABEL, "column_name"]
     values = money_values(transactions.where(F.col(LABEL).isNotNull()), [LABEL])
-    medians = materialize(exact_quantiles(values, keys, {"median": 0.5}))
-    both = lookup(values.groupBy(*keys).agg(F.avg("value").alias("mean")), medians, keys)
+    both = exact_quantiles(values, keys, {"median": 0.5}, mean=F.avg("value"))
     return both.unpivot(keys, ["mean", "median"], "statistic", "stat_value")
 
 
 def log_quartiles(transactions: DataFrame) -> DataFrame:
     """The five-number summary of each log-scale money column, per risky type and label."""
-    values = _log_values(transactions)
-    extremes = values.groupBy(*_CURVE).agg(
-        F.count("*").alias("value_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
-    )
-    quartiles = materialize(exact_quantiles(values, _CURVE, QUARTILES))
-    return lookup(extremes, quartiles, _CURVE).select(*_CURVE, "value_count", "min_value", *QUARTILES, "max_value")
+    extremes = {"value_count": F.count("*"), "min_value": F.min("value"), "max_value": F.max("value")}
+    summary = exact_quantiles(_log_values(transactions), _CURVE, QUARTILES, **extremes)
+    return summary.select(*_CURVE, "value_count", "min_value", *QUARTILES, "max_value")
 
 
 def log_densities(transactions: DataFrame, points: int = 100) -> DataFrame:

@@ -56,15 +56,20 @@ def threshold_curve(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize_curve(curve: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group: the threshold with the best F1, lowest on ties, its outcomes and quality, and the ROC AUC."""
+    """Per group: the threshold with the best F1, lowest on ties, its outcomes and quality, and two areas.
+
+    ``roc_auc`` lies under the ROC curve. ``average_precision`` lies under the precision-recall curve, and tells
+    models apart better when fraud is rare.
+    """
     point = F.struct("threshold", *OUTCOMES, *QUALITY)
     summary = curve.groupBy(*keys).agg(
         F.max_by(point, F.struct("f1", -F.col("threshold"))).alias("best"),
         F.sum("frauds").alias("fraud_rows"),
         F.sum("non_frauds").alias("non_fraud_rows"),
         area_under_roc().alias("roc_auc"),
+        F.try_divide(F.sum(F.col("frauds") * F.col("fraud_precision")), F.sum("frauds")).alias("average_precision"),
     )
-    return summary.select(*keys, "best.*", "fraud_rows", "non_fraud_rows", "roc_auc")
+    return summary.select(*keys, "best.*", "fraud_rows", "non_fraud_rows", "roc_auc", "average_precision")
 
 
 def evaluate(scores: DataFrame, keys: Sequence[str] = (), score: str = "score") -> DataFrame:
@@ -79,6 +84,19 @@ def area_under_roc() -> Column:
     return F.try_divide(F.sum(F.col("non_frauds") * outranking_frauds), pairs)
 
 
+def calibration(scores: DataFrame, keys: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """Per band of equal width between 0 and 1, the mean score beside the share of rows that are frauds.
+
+    Weighting frauds in training inflates scores, so check this before reading one as a probability.
+    """
+    band = F.floor(F.least(F.greatest(F.col("score") * bands, F.lit(0)), F.lit(bands - 1))).cast("int")
+    return (
+        usable_scores(scores)
+        .groupBy(*keys, band.alias("band_no"))
+        .agg(F.count("*").alias("row_count"), F.avg("score").alias("mean_score"), F.avg(LABEL).alias("fraud_share"))
+    )
+
+
 def count_outcomes(rows: DataFrame, alerted: Column, keys: Sequence[Column | str] = ()) -> DataFrame:
     """The ``OUTCOMES``, precision and recall of an alert condition on labelled rows; works on streams too."""
     counts = metrics.outcome_counts(alerted, flag(is_fraud()), flag(~is_fraud()))

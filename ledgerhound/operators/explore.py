@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions import metrics, scalars
-from ledgerhound.functions.scalars import flag, is_fraud, is_labelled
+from ledgerhound.functions.scalars import finite, flag, is_fraud, is_labelled
 from ledgerhound.operators.recipients import accounts_in_several_frauds
 from ledgerhound.operators.running import Greatest, Span, Total, running
 from ledgerhound.schema import LABEL, RECIPIENT, SENDER, SOURCE_FLAG, STEP
@@ -78,6 +78,27 @@ def drained_shares(transactions: DataFrame) -> DataFrame:
     )
 
 
+def balance_errors(transactions: DataFrame, tolerance: float = 0.015) -> DataFrame:
+    """Per type and label, how often the sender's and the recipient's balance does not move by the amount.
+
+    Each share is of the rows that have the amount and both balances. The default allows a cent of rounding.
+    """
+
+    def error_share(before: str, after: str) -> Column:
+        error = F.abs(F.abs(finite(after) - finite(before)) - F.abs(finite("amount")))
+        return F.avg((error > tolerance).cast("int"))
+
+    return (
+        transactions.where(is_labelled() & F.col("type").isNotNull())
+        .groupBy("type", LABEL)
+        .agg(
+            F.count("*").alias("row_count"),
+            error_share("oldbalanceOrg", "newbalanceOrig").alias("sender_error_share"),
+            error_share("oldbalanceDest", "newbalanceDest").alias("recipient_error_share"),
+        )
+    )
+
+
 def baseline_rules() -> dict[str, Column]:
     """Simple signs of fraud that a model has to beat, the source system's own flag among them."""
     risky, whole, capped = scalars.has_risky_type(), scalars.moves_whole_balance(), scalars.hits_amount_cap()

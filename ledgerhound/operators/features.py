@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerhound.functions import moments, scalars
 from ledgerhound.functions.scalars import all_of, flag, log_money, named
 from ledgerhound.operators.joins import as_of, broadcast_if_small, lookup, running_after
-from ledgerhound.operators.quantiles import discrete_quantiles
+from ledgerhound.operators.quantiles import discrete_median, discrete_quantiles
 from ledgerhound.operators.running import Greatest, Moments, Span, Total, running
 from ledgerhound.operators.skew import in_hot_group
 from ledgerhound.schema import LABEL, MONEY_COLUMNS, ROW_ID, SENDER, SOURCE_FLAG, STEP, require_columns, require_numeric
@@ -116,7 +116,7 @@ def amount_statistics(earlier: Column) -> dict[str, Column]:
 
 def median_gap(history: DataFrame) -> float | None:
     """The exact median of the gaps in a ``sender_history``; None if no sender has two rows."""
-    return discrete_quantiles(_gaps(history), [], {"median": 0.5}).collect()[0]["median"]
+    return discrete_median(_gaps(history))
 
 
 def complete_rows(history: DataFrame, first_gap: Column | float | None, optional: Collection[str] = ()) -> DataFrame:

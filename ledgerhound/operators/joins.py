@@ -13,7 +13,7 @@ from ledgerhound.functions.scalars import named
 from ledgerhound.operators.running import Measure, running
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups, setting
 from ledgerhound.schema import ROW_ID
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, materialize_all
 
 # Session setting: the largest measured size of a table that ``lookup`` sends to every executor.
 MAX_BROADCAST_BYTES = ("spark.ledgerhound.maxBroadcastBytes", 32 << 20)
@@ -99,7 +99,7 @@ def running_after(
     """``running``, carried on from ``earlier`` rows of the same groups. Those are only aggregated, not sorted."""
     starts = {name: f"_start_{name}" for name in measures}
     totals = earlier.groupBy(*keys).agg(*[measures[name].of_rows(per_group).alias(starts[name]) for name in measures])
-    scanned = lookup(running(rows, keys, order, measures), materialize(totals), keys)
+    scanned = lookup(*materialize_all(running(rows, keys, order, measures), totals), keys)
     merged = {name: measure.merge(F.col(starts[name]), F.col(name)) for name, measure in measures.items()}
     return scanned.withColumns(merged).select(*map(named, rows.columns), *measures)
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +23,33 @@ _SKETCH_ACCURACY = 1000
 _BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
 _MIN_BRACKETED_VALUES = 10_000
 
+# The most distinct values whose counts are fetched; as time gaps in hours, they span several years.
+_MAX_HISTOGRAM_VALUES = 50_000
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], shares: Mapping[str, float], **alongside: Column
+) -> DataFrame:
     """Per group, a column for each named share: the linearly interpolated quantile of the ``value`` column.
 
     A sketch first brackets each quantile. Values outside all brackets are then moved to a bracket's edge,
     which keeps every rank inside the brackets but lets map-side aggregation collapse 98% of the rows.
+    ``alongside`` names further aggregates to return, which share the sketch's scan.
     """
-    values = values.select(*keys, "value").where(F.col("value").isNotNull())
+    value, edges = F.col("value"), F.col("_edges")
     ascending = sorted(shares.values())
     edge_shares = [min(1.0, max(0.0, share + side * _BRACKET_MARGIN)) for share in ascending for side in (-1, 1)]
-    brackets = materialize(
-        values.groupBy(*keys)
-        .agg(F.percentile_approx("value", edge_shares, _SKETCH_ACCURACY).alias("edges"), F.count("*").alias("size"))
-        .where(F.col("size") >= _MIN_BRACKETED_VALUES)
-        .select(*keys, *[F.get("edges", index).alias(f"_edge{index}") for index in range(len(edge_shares))])
-    )
-    value = F.col("value")
-    moved = F.when(F.col("_edge0").isNull(), value)
+    sketch = F.when(F.count(value) >= _MIN_BRACKETED_VALUES, F.percentile_approx(value, edge_shares, _SKETCH_ACCURACY))
+    aggregates = [aggregate.alias(name) for name, aggregate in {"_edges": sketch, **alongside}.items()]
+    sketched = materialize(values.groupBy(*keys).agg(*aggregates))
+
+    moved = F.when(edges.isNull(), value)
     for index in range(0, len(edge_shares), 2):
-        moved = moved.when(value <= F.col(f"_edge{index + 1}"), F.greatest(value, F.col(f"_edge{index}")))
-    moved = moved.otherwise(F.col(f"_edge{len(edge_shares) - 1}"))
-    return discrete_quantiles(lookup(values, brackets, keys).withColumn("value", moved), keys, shares)
+        moved = moved.when(value <= edges[index + 1], F.greatest(value, edges[index]))
+    bracketed = lookup(values.select(*keys, value).where(value.isNotNull()), sketched.select(*keys, edges), keys)
+    quantiles = discrete_quantiles(bracketed.withColumn("value", moved.otherwise(F.array_max(edges))), keys, shares)
+    both = sketched.unionByName(quantiles, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in (*alongside, *shares)])
 
 
 def discrete_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
@@ -62,6 +70,22 @@ def discrete_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[s
     return _ranked(values, keys).groupBy(*keys).agg(*quantiles)
 
 
+def discrete_median(values: DataFrame) -> float | None:
+    """The exact median of a ``value`` column that repeats a lot, or None without values.
+
+    While there are few distinct values their counts settle it at once; beyond that, ``discrete_quantiles`` does.
+    """
+    counts = values.where(F.col("value").isNotNull()).groupBy("value").count()
+    histogram = counts.orderBy("value").take(_MAX_HISTOGRAM_VALUES + 1)
+    if len(histogram) > _MAX_HISTOGRAM_VALUES:
+        return discrete_quantiles(values, [], {"median": 0.5}).first().median
+    if not histogram:
+        return None
+    through = list(accumulate(copies for _, copies in histogram))
+    middle = ((through[-1] - 1) // 2, through[-1] // 2)
+    return fmean(histogram[bisect_right(through, position)].value for position in middle)
+
+
 def lowest_covering(values: DataFrame, keys: Sequence[str], share: float, name: str) -> DataFrame:
     """Per group, the smallest ``value`` that has at least ``share`` of the values at or below it."""
     exact = Fraction(str(share))

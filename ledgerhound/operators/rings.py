@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from ledgerhound.operators.joins import lookup
 from ledgerhound.schema import RECIPIENT, SENDER
 from ledgerhound.session import materialize, materialize_as_table
 
+_RANKED_NODE = "struct<hash: long, name: string>"
+
 
 def find_rings(transactions: DataFrame) -> DataFrame:
     """One row per account in a fraud, with its ring's smallest name, its accounts and its frauds."""
@@ -34,16 +40,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` that is linked to a different ``neighbour`` the one ``leader`` of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
-    the one with the lowest hash among itself and its neighbours. The graph shrinks by a constant factor
-    on average whatever its shape, so a chain of n accounts takes O(log n) ever cheaper passes, and a hub
-    only ever meets a map-side minimum.
+    the one with the lowest hash that it can reach within a batch of edges, which includes all its
+    neighbours. The graph shrinks by at least a constant factor on average whatever its shape, so a chain
+    of n accounts takes O(log n) ever cheaper passes, and a hub's edges are never gathered in one task.
     """
     merges: list[DataFrame] = []
-    edges = _both_ways(links)
+    edges = _distinct_edges(links)
     while True:
-        leaders = materialize(_lowest_around(edges, salt=len(merges)))
+        leaders = materialize(_lowest_within_reach(edges, salt=len(merges)))
         merges.append(leaders)
-        edges = _both_ways(_renamed(_renamed(edges, leaders, "node"), leaders, "neighbour"))
+        edges = _distinct_edges(_renamed(_renamed(edges, leaders, "node"), leaders, "neighbour"))
         if edges.isEmpty():
             break
     components = merges.pop()
@@ -53,17 +59,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    node, neighbour = F.col("node"), F.col("neighbour")
-    directions = [{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]
-    return materialize_as_table(links.where(node != neighbour).select(as_rows(directions)).distinct())
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    lower, higher = F.least("node", "neighbour"), F.greatest("node", "neighbour")
+    edges = links.where(lower != higher).select(lower.alias("node"), higher.alias("neighbour"))
+    return materialize_as_table(edges.distinct())
+
+
+def _lowest_within_reach(edges: DataFrame, salt: int) -> DataFrame:
+    def lowest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            codes = ends.field("name").dictionary_encode().indices.to_numpy()
+            firsts = np.unique(codes, return_index=True)[1]
+            # Nodes are numbered in hash order, so a component's lowest number is its lowest hash.
+            by_hash = np.argsort(ends.field("hash").to_numpy()[firsts])
+            nodes, pairs = ends.take(firsts[by_hash]), np.argsort(by_hash)[codes].reshape(2, -1)
+            lowest = np.arange(len(nodes))
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+                pairs = lowest[pairs]
+            yield pa.record_batch({"node": nodes.field("name"), "lowest": nodes.take(lowest)})
 
-
-def _lowest_around(edges: DataFrame, salt: int) -> DataFrame:
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), name).alias("hash"), F.col(name).alias("name"))
+        return F.struct(F.xxhash64(F.lit(salt), name), name).cast(_RANKED_NODE).alias(name)
 
-    return edges.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("neighbour")))["name"].alias("leader"))
+    return (
+        edges.select(ranked("node"), ranked("neighbour"))
+        .mapInArrow(lowest_per_batch, f"node string, lowest {_RANKED_NODE}")
+        .groupBy("node")
+        .agg(F.min("lowest")["name"].alias("leader"))
+    )
 
 
 def _with_leader(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:

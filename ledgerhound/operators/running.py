@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.functions.moments import Scope
 from ledgerhound.functions.scalars import all_of, as_column
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
-from ledgerhound.session import materialize
 
 _SLICE = "_slice"
 
@@ -150,14 +150,16 @@ def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: list[Column])
     if samples is None:
         return None
     starts = F.sequence(F.lit(SAMPLES_PER_SLICE), F.size("sample") - 1, F.lit(SAMPLES_PER_SLICE))
-    # About MAX_SLICES cuts at most. They are stored, so a retried task puts every row in the same slice again.
-    hot = materialize(samples.select("group", F.transform(starts, lambda start: F.get("sample", start)).alias("cuts")))
-    cuts_per_group = dict(hot.select("group", F.size("cuts")).collect())
-    if not cuts_per_group:
+    cut_groups = samples.select("group", F.transform(starts, lambda start: F.get("sample", start)).alias("cuts"))
+    # About MAX_SLICES cuts at most. They become part of the plan, so a retried task slices the same way again.
+    hot = cut_groups.toArrow().sort_by("group")
+    if not hot.num_rows:
         return None
-    is_hot = group.isin(*cuts_per_group)
-    ascending = hot.agg(F.sort_array(F.flatten(F.collect_list("cuts")))).scalar()
-    return with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), sum(cuts_per_group.values())), is_hot
+    cuts = hot["cuts"].combine_chunks().flatten()
+    in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+    ascending = rows.sparkSession.createDataFrame(in_one_row, cut_groups.select("cuts").schema).scalar()
+    is_hot = group.isin(hot["group"].to_pylist())
+    return with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), len(cuts)), is_hot
 
 
 def _from_other_slices(hot_rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

@@ -103,6 +103,30 @@ ROC_AUC_SQL = f"""
     FROM {sql.with_midranks(sql.USABLE_SCORES, "model_name", "score")} GROUP BY model_name"""
 
 
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's exact area under the precision-recall curve; null for a model that met no fraud."""
+    return _summaries(spark, data_dir).select(*_BY_MODEL, "fraud_rows", "average_precision")
+
+
+AVERAGE_PRECISION_SQL = f"""
+    SELECT model_name, count(*) FILTER (isFraud = 1) AS fraud_rows,
+        avg(fraud_precision) FILTER (isFraud = 1) AS average_precision
+    FROM (SELECT *, avg(isFraud) OVER (PARTITION BY model_name ORDER BY score DESC) AS fraud_precision
+          FROM {sql.USABLE_SCORES})
+    GROUP BY model_name"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model and tenth of the score range, the mean score and the share of frauds found there."""
+    return evaluation.calibration(tables.scores(spark, data_dir), _BY_MODEL)
+
+
+SCORE_CALIBRATION_SQL = f"""
+    SELECT model_name, least(greatest(floor(score * 10), 0), 9)::INT AS band_no, count(*) AS row_count,
+        avg(score) AS mean_score, avg(isFraud) AS fraud_share
+    FROM {sql.USABLE_SCORES} GROUP BY ALL"""
+
+
 def threshold_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's threshold chosen on its earlier 70% of cases, and how it fares on the later ones."""
     return evaluation.evaluate_out_of_time(tables.scores(spark, data_dir), _BY_MODEL)

@@ -95,6 +95,23 @@ DRAINED_ACCOUNT_SHARE_SQL = f"""
     FROM {_LABELLED} GROUP BY isFraud"""
 
 
+def balance_errors_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often balances fail to move by the amount, per type and label: whether that could be a fraud sign."""
+    return explore.balance_errors(tables.history(spark, data_dir))
+
+
+def _error_share_sql(before: str, after: str) -> str:
+    return f"""avg((abs(abs({after} - {before}) - abs(amount)) > 0.015)::INT)
+        FILTER (isfinite(amount) AND isfinite({before}) AND isfinite({after}))"""
+
+
+BALANCE_ERRORS_BY_TYPE_SQL = f"""
+    SELECT type, isFraud, count(*) AS row_count,
+        {_error_share_sql("oldbalanceOrg", "newbalanceOrig")} AS sender_error_share,
+        {_error_share_sql("oldbalanceDest", "newbalanceDest")} AS recipient_error_share
+    FROM {_LABELLED} WHERE type IS NOT NULL GROUP BY type, isFraud"""
+
+
 def rule_flag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of simple alert rules and of the source system's flag: baselines for a model."""
     return explore.rate_rules(tables.raw_table(spark, data_dir, tables.LOG), explore.baseline_rules())

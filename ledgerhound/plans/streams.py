@@ -9,10 +9,8 @@ from ledgerhound.plans import sql_parts as sql
 from ledgerhound.plans import tables
 from ledgerhound.plans.tables import output_folder
 from ledgerhound.schema import LABEL, ROW_ID
-from ledgerhound.session import new_work_folder
 from ledgerhound.streaming import monitors
 from ledgerhound.streaming.accounts import FraudRecipients, PerpetratorAlerts, SenderZScores
-from ledgerhound.streaming.arrivals import replay
 from ledgerhound.streaming.job import StreamJob
 from ledgerhound.streaming.subsample import GrowingSubsample
 
@@ -60,13 +58,11 @@ STREAM_SENDER_VELOCITY_SQL = f"""
     FROM {sql.DELIVERED} WHERE nameOrig IS NOT NULL AND step IS NOT NULL GROUP BY nameOrig, step"""
 
 
-def stream_sender_zscores(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Each new amount rated against all that was known of its sender on arrival, replayed in arrival order."""
-    folder = new_work_folder(spark, "zscores")
-    job = SenderZScores(spark, folder, tables.history(spark, data_dir))
-    for arrivals in replay(tables.feed(spark, data_dir), f"{folder}/landing", deliveries):
-        job.run(arrivals)
-    return job.result()
+def stream_sender_zscores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each new amount rated against all that was known of its sender on arrival."""
+    job = SenderZScores(spark, output_folder(spark, output_dir), tables.history(spark, data_dir))
+    # The stored files are not in arrival order, so the backlog is one micro-batch, which the job orders itself.
+    return _caught_up(job, tables.feed_stream(spark, data_dir, max_bytes=None))
 
 
 STREAM_SENDER_ZSCORES_SQL = f"""

@@ -8,7 +8,7 @@ from ledgerhound.models.scoring import Scorer, load_model
 from ledgerhound.schema import FEED, INBOX, SCORES
 from ledgerhound.session import new_work_folder
 from ledgerhound.sources.transactions import load_transactions, read_by_extension, without_redeliveries
-from ledgerhound.streaming.arrivals import parquet_stream
+from ledgerhound.streaming.arrivals import MICRO_BATCH_BYTES, parquet_stream
 
 LOG, FEED_TABLE, INBOX_TABLE, SCORES_TABLE, MODEL_TABLE = TABLES = (
     "txn_log",
@@ -59,9 +59,9 @@ def saved_model(spark: SparkSession, data_dir: str) -> Scorer:
     return load_model(spark, table_path(data_dir, MODEL_TABLE))
 
 
-def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str, max_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
     """The delivered transactions as a stream."""
-    return parquet_stream(spark, table_path(data_dir, FEED_TABLE), FEED)
+    return parquet_stream(spark, table_path(data_dir, FEED_TABLE), FEED, max_bytes)
 
 
 def inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:

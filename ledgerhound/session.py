@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_LOCK = threading.Lock()
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The JVM never compiles a longer method, so beyond this a fused stage would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every transaction id, which must not have to fit on the heap.
@@ -48,15 +53,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerhound-")
-    folder = folder.rstrip("/")
-    if current is None or urlsplit(folder).path not in current:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        current = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="ledgerhound-")
+        folder = folder.rstrip("/")
+        if current is None or urlsplit(folder).path not in current:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -71,11 +77,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent frames side by side."""
+    return map_concurrently(frames[0].sparkSession, materialize, frames)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """As ``materialize``, through Parquet; for loops that join their own results.
+    """As ``materialize``, through Parquet, so that later passes read only the columns they need.
 
-    A checkpoint inherits its plan's size estimate, which such loops square on every pass until planning
-    stalls on the huge numbers. A written table has its true size.
+    Loops that join their own results need this form too. A checkpoint inherits its plan's size estimate,
+    which they square on every pass until planning stalls on the huge numbers; a table has its true size.
     """
     path = new_work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
@@ -94,3 +105,8 @@ def map_concurrently(
         finally:
             pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for actions that differ."""
+    return map_concurrently(spark, lambda action: action(), actions)

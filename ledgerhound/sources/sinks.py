@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhound.functions.scalars import named
-from ledgerhound.operators.joins import lookup
-from ledgerhound.operators.skew import MIN_TASK_ROWS, setting
+from ledgerhound.operators.skew import in_hot_group
 from ledgerhound.session import map_concurrently, materialize
 from ledgerhound.sources import storage
 
@@ -62,45 +61,14 @@ def write_reports(
 def write_csv_per_group(rows: DataFrame, output_dir: str, name: str, key: str) -> str:
     """Write headed CSV into ``<output_dir>/<name>/output=<key value>.csv``, replacing only the groups given.
 
-    A small group becomes one file, and a large one is written by several tasks.
+    A small group becomes one file, and a hot one stays spread over several tasks. ``rows`` are scanned more
+    than once, so materialize them first if they are costly to compute.
     """
     path = claim_output(rows.sparkSession, output_dir, name)
-    named_rows = rows.withColumn("output", F.concat(F.col(key).cast("string"), F.lit(".csv")))
-    _replacing_outputs(named_rows.hint("rebalance", "output")).options(**_CSV_OPTIONS).csv(path)
+    is_hot = in_hot_group(rows, [key])
+    salt = F.lit(0) if is_hot is None else F.when(is_hot, F.spark_partition_id())
+    named_rows = rows.withColumns({"output": F.concat(F.col(key).cast("string"), F.lit(".csv")), "_salt": salt})
+    writer = named_rows.hint("rebalance", "output", "_salt").drop("_salt").write.partitionBy("output")
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_CSV_OPTIONS).csv(path)
     log.info("Wrote one output per %s under %s", key, path)
     return path
-
-
-def write_headed_lines(outputs: DataFrame, lines: DataFrame, key: str, path: str) -> None:
-    """Write ready-made CSV lines into ``<path>/output=<name>``, where each output has a header of its own.
-
-    ``outputs`` has a row per ``key`` with its ``output`` name, ``header`` and ``last_row_no``; ``lines`` has
-    the key, a ``row_no`` from 1 and the ``line``. An output is one file, in row order, or beyond
-    ``MIN_TASK_ROWS`` lines consecutive headed parts from different tasks. Only the outputs given are replaced.
-    """
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_rows = F.greatest(F.lit(setting(lines, MIN_TASK_ROWS)), F.ceil(F.col("last_row_no") / tasks))
-
-    def part_of(row_no: str) -> Column:
-        return F.call_function("div", F.greatest(F.col(row_no) - 1, F.lit(0)), part_rows)
-
-    # Files are named after their tasks, so rising task numbers keep an output's parts in order.
-    last_part = part_of("last_row_no")
-    first_task = F.pmod(F.hash("output"), tasks - last_part)
-    headers = outputs.select(
-        "output",
-        F.explode(F.sequence(first_task, first_task + last_part)).alias("task"),
-        F.lit(0).alias("row_no"),
-        F.col("header").alias("line"),
-    )
-    body = lookup(lines, outputs.drop("header"), [key]).withColumn("task", first_task + part_of("row_no"))
-    ordered = (
-        headers.unionByName(body.select(*headers.columns))
-        .repartitionById(tasks, F.col("task").cast("int"))
-        .sortWithinPartitions("output", "row_no")
-    )
-    _replacing_outputs(ordered.select("output", "line")).text(path)
-
-
-def _replacing_outputs(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy("output").mode("overwrite").option("partitionOverwriteMode", "dynamic")

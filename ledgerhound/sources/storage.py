@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +45,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def for_tasks(spark: SparkSession, folder: str) -> FileSystem:
+    """The folder as an Arrow file system, which Python tasks can take along to read and write its files."""
+    system, location = _resolve(spark, folder)
+    uri = system.makeQualified(location).toUri().toASCIIString()
+    arrow_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return SubTreeFileSystem(root, arrow_system)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     system, location = _resolve(spark, path)

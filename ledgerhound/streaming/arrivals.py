@@ -14,13 +14,21 @@ from ledgerhound.sources.csv_files import listed_files
 # By default Spark skips files that are a week older than the newest one. A late file must still count.
 _ANY_AGE = "36500d"
 
+MICRO_BATCH_BYTES = 64 << 30
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, max_bytes: int = 64 << 30) -> DataFrame:
-    """Stream a Parquet file, or a folder that such files land in, at most ``max_bytes`` per micro-batch."""
+
+def parquet_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_bytes: int | None = MICRO_BATCH_BYTES
+) -> DataFrame:
+    """Stream a Parquet file, or a folder that such files land in, at most ``max_bytes`` per micro-batch.
+
+    With None, a micro-batch takes all the files that have landed.
+    """
     folder, _, name = storage.escape_glob(path.rstrip("/")).rpartition("/")
     # A stream takes a plain path for a folder, but a pattern may also match a single file.
     pattern = f"{folder or '.'}/{{{name}}}" if storage.is_file(spark, path) else storage.escape_glob(path)
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, maxFileAge=_ANY_AGE).parquet(pattern)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(pattern)
 
 
 def folder_stream(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
@@ -52,4 +60,4 @@ def replay(archive: DataFrame, landing_dir: str, deliveries: int) -> Iterator[Da
     for part_end in [*[arrived <= cut for cut in cuts], F.lit(True)]:
         remaining.where(part_end).write.mode("append").parquet(landing_dir)
         remaining = remaining.where(~part_end)
-        yield parquet_stream(archive.sparkSession, landing_dir, archive.schema, max_bytes=2**62)
+        yield parquet_stream(archive.sparkSession, landing_dir, archive.schema, max_bytes=None)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import prediction_file_name
@@ -16,10 +16,10 @@ from ledgerhound.models.preprocessing import MODEL_INPUTS, source_columns
 from ledgerhound.models.scoring import Scorer, load_model, score_transactions
 from ledgerhound.operators.features import SENDER_FEATURES
 from ledgerhound.schema import PREDICTION, PROBABILITY, TRANSACTION_COLUMNS
-from ledgerhound.session import materialize
-from ledgerhound.sources import storage
+from ledgerhound.session import materialize, run_concurrently
 from ledgerhound.sources.csv_files import ACCEPTED, FILE_ID, ROW_NO, ParsedFiles, parse_files
-from ledgerhound.sources.sinks import claim_output, write_headed_lines
+from ledgerhound.sources.file_outputs import FileOutputs
+from ledgerhound.sources.sinks import claim_output
 from ledgerhound.streaming.arrivals import folder_stream
 from ledgerhound.streaming.job import StreamJob
 
@@ -41,16 +41,19 @@ class FileAudit(StreamJob):
         self.audit = self.table("audit")
 
     def handle(self, batch: DataFrame, version: int) -> None:
-        self.check(batch, version)
+        self.record(self.parse(batch), version)
 
-    def check(self, files: DataFrame, version: int) -> ParsedFiles:
-        """Parse the .csv files that lie directly in the folder, and record the verdicts."""
+    def parse(self, files: DataFrame) -> ParsedFiles:
+        """Parse the .csv files that lie directly in the folder."""
         path = F.col("path")
-        parsed = parse_files(files, path.endswith(".csv") & ~path.contains("/"), self.required)
+        return parse_files(files, path.endswith(".csv") & ~path.contains("/"), self.required)
+
+    def record(self, parsed: ParsedFiles, version: int) -> None:
+        """Store the verdicts, and log the first refusals."""
         self.audit.append(parsed.verdicts.drop("source_text"), version)
         for refusal in parsed.refusals.take(_LOGGED_REFUSALS):
-            log.warning("Skipped %s: %s (all verdicts are in %s)", refusal.path, refusal.reason, self.audit.path)
-        return parsed
+            log.warning("Skipped %s: %s", refusal.path, refusal.reason)
+        log.info("The verdicts on all files are in %s", self.audit.path)
 
     def result(self) -> DataFrame:
         return self.audit.read()
@@ -68,50 +71,45 @@ class FolderScoring(FileAudit):
         self.model = model
         self.required = sorted({*self.required, *model.required_columns})
         self.scores = self.table("scores")
-        self.predictions_dir = claim_output(spark, output_dir, "predictions")
-        storage.make_folder(spark, self.predictions_dir)
+        self.predictions = FileOutputs(spark, claim_output(spark, output_dir, "predictions"))
 
     def handle(self, batch: DataFrame, version: int) -> None:
-        parsed = self.check(batch, version)
-        # Whether a row is complete depends on its own file's header, which ``is_whole`` has gone by.
-        optional = set(TRANSACTION_COLUMNS) - {"amount"}
-        scored = score_transactions(parsed.rows, self.model, within=[FILE_ID], row_id=ROW_NO, optional=optional)
-        scored = materialize(scored.where("is_whole"))
-        self._write_outputs(parsed.verdicts.where(F.col("status") == ACCEPTED), scored)
-        self.scores.append(scored.select(FILE_ID, ROW_NO, *TRANSACTION_COLUMNS, *ADDED_COLUMNS), version)
+        parsed = self.parse(batch)
+        scored, _ = run_concurrently(self.spark, lambda: self._scored(parsed), lambda: self.record(parsed, version))
+        run_concurrently(
+            self.spark,
+            lambda: self._write_outputs(parsed.verdicts, scored),
+            lambda: self.scores.append(scored.select(FILE_ID, ROW_NO, *TRANSACTION_COLUMNS, *ADDED_COLUMNS), version),
+        )
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
     def write_manifest(self) -> DataFrame:
         """Store and return a row per accepted file: its output's name, its rows, and what that output holds."""
-        lines = self.spark.read.text(storage.escape_glob(self.predictions_dir), lineSep="\n", recursiveFileLookup=True)
-        file_id = F.regexp_extract("_metadata.file_path", r"/output=(-?\d+)_[^/]*/[^/]*$", 1).try_cast("long")
-        prediction = F.substring_index("value", ",", -1)
-        found = lines.groupBy(file_id.alias(FILE_ID)).agg(
-            F.count_if(prediction != PREDICTION).alias("rows_written"),
-            F.count_if(prediction == "1").alias("predicted_frauds"),
-        )
-        accepted = self.audit.read().where(F.col("status") == ACCEPTED)
-        expected = accepted.select(
-            FILE_ID, "path", _output_name().alias("output_name"), F.col("data_rows").alias("rows_read")
+        outputs = _outputs(self.audit.read())
+        is_alert = F.substring_index("line", ",", -1) == "1"
+        found = (
+            self.predictions.read(outputs)
+            .groupBy(FILE_ID)
+            .agg(F.count("*").alias("rows_written"), F.count_if(is_alert).alias("predicted_frauds"))
         )
+        expected = outputs.select(FILE_ID, "path", "output_name", F.col("data_rows").alias("rows_read"))
         manifest = self.table("manifest")
-        manifest.replace(expected.join(found, FILE_ID, "left"))
+        manifest.replace(expected.join(found, FILE_ID, "left").fillna(0))
         return manifest.read()
 
-    def _write_outputs(self, accepted: DataFrame, scored: DataFrame) -> None:
-        # The id keeps equal names apart, and plain characters are safe on every file system.
-        plain_name = F.right(F.regexp_replace(_output_name(), r"[^\w.-]", "_"), F.lit(200))
-        outputs = accepted.select(
-            FILE_ID,
-            F.concat_ws("_", FILE_ID, plain_name).alias("output"),
-            F.concat_ws(",", "source_text", F.lit(",".join(ADDED_COLUMNS))).alias("header"),
-            F.col("data_rows").alias("last_row_no"),
-        )
+    def _scored(self, parsed: ParsedFiles) -> DataFrame:
+        # Whether a row is complete depends on its own file's header, which ``is_whole`` has gone by.
+        optional = set(TRANSACTION_COLUMNS) - {"amount"}
+        scored = score_transactions(parsed.rows, self.model, within=[FILE_ID], row_id=ROW_NO, optional=optional)
+        return materialize(scored.where("is_whole"))
+
+    def _write_outputs(self, verdicts: DataFrame, scored: DataFrame) -> None:
+        header = F.concat_ws(",", "source_text", F.lit(",".join(ADDED_COLUMNS)))
         added = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ADDED_COLUMNS]
         lines = scored.select(FILE_ID, ROW_NO, F.concat_ws(",", "source_text", *added).alias("line"))
-        write_headed_lines(outputs, lines, FILE_ID, self.predictions_dir)
+        self.predictions.write(_outputs(verdicts).withColumn("header", header), lines)
 
 
 def watch_folder(
@@ -128,5 +126,10 @@ def watch_folder(
     return job
 
 
-def _output_name() -> Column:
-    return prediction_file_name("path", "arrived_at")
+def _outputs(verdicts: DataFrame) -> DataFrame:
+    """The accepted files, each with its published ``output_name`` and the name of its ``output`` folder."""
+    output_name = prediction_file_name("path", "arrived_at")
+    # The id keeps equal names apart, and plain characters are safe on every file system.
+    plain_name = F.right(F.regexp_replace(output_name, r"[^\w.-]", "_"), F.lit(200))
+    names = {"output_name": output_name, "output": F.concat_ws("_", FILE_ID, plain_name)}
+    return verdicts.where(F.col("status") == ACCEPTED).withColumns(names)

@@ -1,12 +1,25 @@
+import logging
+
 import pytest
 
 from ledgerhound.cli import main
+from ledgerhound.jobs.history import HistoryStore
+from ledgerhound.plans.loading import MERGE_FEED_INTO_LOG_SQL
+from ledgerhound.plans.streams import STREAM_PERPETRATOR_ALERTS_SQL
+from ledgerhound.sources.stored_table import StoredTable
 from tests import awkward
-from tests.support import read_csv_output
+from tests.support import assert_matches_sql, read_csv_output
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture(autouse=True)
+def quiet_afterwards():
+    """A command turns the library's log on for the whole process."""
+    yield
+    logging.getLogger("ledgerhound").setLevel(logging.NOTSET)
+
+
 def test_a_model_trained_on_a_plain_export_scores_it(tmp_path, caplog):
     export = tmp_path / "export.csv"
     export.write_text("\n".join(awkward.csv_lines(awkward.history_rows())), encoding="utf-8")
@@ -27,6 +40,24 @@ def test_a_query_runs_by_name(awkward_data, tmp_path, caplog, capsys):
     assert len(read_csv_output(tmp_path / "roc_auc.csv")) == 4
 
 
+def test_a_querys_own_reports_land_in_the_output_folder(awkward_data, tmp_path):
+    assert main(["query", "prepare_subsample_job", "--input", awkward_data, "--output", str(tmp_path)]) == 0
+    marked = read_csv_output(tmp_path / "prepare_subsample_job.csv")
+    kept = {row["tx_id"] for row in marked if row["in_sample"] == "true"}
+    assert kept == {row["tx_id"] for row in read_csv_output(tmp_path / "subsample.csv")}
+
+
+def test_deliveries_update_the_stores_and_feed_a_stream(spark, awkward_data, tmp_path):
+    paths = ["--input", f"{awkward_data}/txn_feed.parquet", "--output", str(tmp_path)]
+    history = ["--history", f"{awkward_data}/txn_log.parquet"]
+    assert main(["update", *paths, *history]) == 0
+    assert_matches_sql(HistoryStore(spark, str(tmp_path)).read(), MERGE_FEED_INTO_LOG_SQL, awkward_data)
+
+    assert main(["stream", "perpetrator-alerts", "--once", *paths]) == 1
+    assert main(["stream", "perpetrator-alerts", "--once", *paths, *history]) == 0
+    assert_matches_sql(StoredTable(spark, f"{tmp_path}/alerts").read(), STREAM_PERPETRATOR_ALERTS_SQL, awkward_data)
+
+
 def test_refused_input_gives_a_message_and_a_failure_code(tmp_path, caplog):
     with caplog.at_level("INFO", logger="ledgerhound"):
         assert main(["profile", "--input", f"{tmp_path}/absent.csv", "--output", str(tmp_path)]) == 1

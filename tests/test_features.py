@@ -124,6 +124,22 @@ def test_a_long_chain_a_hub_and_a_self_payment_are_one_ring_each(spark):
     assert_same_rows(rings, [("A0000", 2001, 2000, 2001), ("B", 51, 50, 51), ("C", 1, 2, 1)])
 
 
+def test_rings_that_span_many_batches_equal_those_found_by_merging_sets(spark):
+    links = [(f"A{a}", f"A{b}") for a, b in np.random.default_rng(3).integers(400, size=(300, 2))]
+    ring_of = {}
+    for a, b in links:
+        merged = ring_of.get(a, {a}) | ring_of.get(b, {b})
+        ring_of |= dict.fromkeys(merged, merged)
+    frauds = frame(spark, [transaction(n, nameOrig=a, nameDest=b, isFraud=1) for n, (a, b) in enumerate(links)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
+        rings = find_rings(frauds).select("account", "ring_id", "ring_accounts")
+    assert_same_rows(rings, [(account, min(ring), len(ring)) for account, ring in ring_of.items()])
+
+
+def test_without_frauds_there_are_no_rings(spark):
+    assert find_rings(frame(spark, [transaction(1)])).isEmpty()
+
+
 @pytest.fixture
 def related_columns():
     rng = np.random.default_rng(5)

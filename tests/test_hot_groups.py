@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions import moments
 from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.operators.joins import MAX_BROADCAST_BYTES, lookup
-from ledgerhound.operators.quantiles import exact_quantiles, lowest_covering
+from ledgerhound.operators.quantiles import discrete_median, exact_quantiles, lowest_covering
 from ledgerhound.operators.running import Greatest, Moments, Span, Total, running, with_position
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -135,6 +135,18 @@ def test_bracketed_quantiles_are_exact(spark):
     assert_same_rows(exact_quantiles(values, ["name"], shares), expected)
 
 
+def test_aggregates_alongside_quantiles_keep_null_keys_and_groups_without_values(spark):
+    values = spark.createDataFrame([(None, 1.0), (None, 4.0), ("blank", None)], "name string, value double")
+    summary = exact_quantiles(values, ["name"], {"median": 0.5}, size=F.count("value"))
+    assert_same_rows(summary, [(None, 2, 2.5), ("blank", 0, None)])
+
+
+@pytest.mark.parametrize("size", [1, 4, 7, 120_004])
+def test_the_median_is_exact_with_few_and_with_many_distinct_values(spark, size):
+    values = spark.range(size).select(F.floor(F.col("id") / 2).alias("value"))
+    assert discrete_median(values) == np.median(np.arange(size) // 2)
+
+
 @pytest.mark.parametrize(("size", "expected"), [(10, 6), (11, 7), (90, 62), (0, None)])
 def test_the_lowest_covering_value_is_found_without_float_error(spark, size, expected):
     assert lowest_covering(spark.range(size).toDF("value"), [], 0.7, "cut").first().cut == expected

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from ledgerhound.jobs.analysis import load_exports
 from ledgerhound.plans import tables
 from ledgerhound.sources.csv_files import listed_files, parse_exports
-from ledgerhound.sources.sinks import write_csv
+from ledgerhound.sources.file_outputs import FileOutputs
+from ledgerhound.sources.sinks import write_csv, write_csv_per_group
 from ledgerhound.sources.stored_table import StoredTable
 from ledgerhound.sources.transactions import load_transactions
 from tests import awkward
@@ -96,6 +97,35 @@ def test_an_output_never_replaces_something_that_was_already_there(spark, tmp_pa
     assert (tmp_path / "report.csv").read_text() == "someone else's"
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_file_outputs_survive_a_replay_and_read_back_exactly(spark, tmp_path):
+    folder = tmp_path / "out [1] 100%20+"
+    sizes = {1: 0, 2: 8, 3: 50}
+    outputs = spark.createDataFrame(
+        [(file_id, f"file{file_id}", size, "text") for file_id, size in sizes.items()],
+        "file_id long, output string, data_rows long, header string",
+    )
+    # A whole part's rows are left out, as happens when they are incomplete.
+    rows = [(file_id, n, f"é {n}") for file_id, size in sizes.items() for n in range(size, 0, -1) if not 8 < n <= 16]
+    files = FileOutputs(spark, str(folder))
+    for _ in range(2):
+        files.write(outputs, spark.createDataFrame(rows, "file_id long, row_no long, line string"))
+    assert [len(list((folder / f"output=file{file_id}").iterdir())) for file_id in sizes] == [1, 1, 7]
+    written = [row["text"] for row in read_csv_output(folder / "output=file3")]
+    assert written == [line for file_id, _, line in sorted(rows) if file_id == 3]
+    assert_same_rows(files.read(outputs), [(file_id, line) for file_id, _, line in rows])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_group_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 600, numPartitions=8).withColumn("batch", (F.col("id") % 100 == 0).cast("int"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_csv_per_group(rows, str(tmp_path), "batches", "batch")
+    hot, small = (tmp_path / "batches" / f"output={batch}.csv" for batch in (0, 1))
+    assert (len(read_csv_output(hot)), len(read_csv_output(small))) == (594, 6)
+    assert len(list(hot.glob("part-*"))) > len(list(small.glob("part-*"))) == 1
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "value string, key int")
