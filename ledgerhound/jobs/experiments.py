@@ -19,7 +19,7 @@ from ledgerhound.operators.quantiles import lowest_covering
 from ledgerhound.operators.recipients import PERPETRATOR_COUNT, PERPETRATOR_FLAG, mark_repeat_perpetrators
 from ledgerhound.operators.sampling import FOLD, SPLIT, fold_number, in_subsample, is_test, is_train
 from ledgerhound.schema import LABEL, PROBABILITY, RECIPIENT, ROW_ID, STEP
-from ledgerhound.session import map_concurrently, materialize, materialize_as_table
+from ledgerhound.session import map_concurrently, materialize, materialize_as_table, summary_table
 from ledgerhound.sources.sinks import write_csv
 
 
@@ -107,7 +107,8 @@ def loss_by_tree_count(data: TrainingSet, settings: Boosting = Boosting()) -> Da
 
     train_losses, test_losses = losses(data.train, train.fraud_weight), losses(data.test, 1.0)
     best = test_losses.index(min(test_losses)) + 1
-    return data.rows.sparkSession.createDataFrame(
+    return summary_table(
+        data.rows.sparkSession,
         [
             (trees, train.total, test.total, train_loss, test_loss, trees == best)
             for trees, (train_loss, test_loss) in enumerate(zip(train_losses, test_losses), start=1)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.scalars import is_labelled
+from ledgerhound.models.preprocessing import MODEL_INPUTS, Preprocessor, with_model_columns
 from ledgerhound.models.scoring import Scorer, score_transactions
+from ledgerhound.operators.features import engineer_features
 from ledgerhound.operators.joins import not_among
-from ledgerhound.schema import PREDICTION, PROBABILITY, ROW_ID
+from ledgerhound.schema import LABEL, PREDICTION, PROBABILITY, ROW_ID
 from ledgerhound.session import materialize, run_concurrently
-from ledgerhound.sources.sinks import write_csv_per_group
+from ledgerhound.sources import storage
+from ledgerhound.sources.sinks import claim_output, write_csv_per_group
 from ledgerhound.sources.transactions import without_redeliveries
 
 BATCH = "batch_id"
@@ -27,6 +31,27 @@ def score_batches(feed: DataFrame, model: Scorer, output_dir: str) -> DataFrame:
     return scored
 
 
+def assemble_inputs(history: DataFrame, new_transactions: DataFrame, output_dir: str) -> DataFrame:
+    """The ``model_inputs`` of the complete new transactions, for a model that is served elsewhere.
+
+    The preprocessing is fitted on the labelled history and written as ``preprocessor.json``. Without such
+    rows there is nothing to scale by, and the result is empty.
+    """
+    spark = history.sparkSession
+
+    def labelled_inputs() -> DataFrame:
+        labelled = engineer_features(history).where(is_labelled())
+        return materialize(with_model_columns(labelled).select(*MODEL_INPUTS.columns))
+
+    fit_rows, features = run_concurrently(
+        spark, labelled_inputs, lambda: engineer_features(materialize(new_transactions), optional=[LABEL])
+    )
+    fitted = Preprocessor.fit(fit_rows)
+    storage.write_text(spark, claim_output(spark, output_dir, "preprocessor.json"), fitted.to_json())
+    rows = with_model_columns(features).where(F.lit(not fit_rows.isEmpty()))
+    return rows.select(ROW_ID, fitted.array().alias("model_inputs"))
+
+
 def compare_with_full_history(history: DataFrame, feed: DataFrame, model: Scorer) -> DataFrame:
     """Per batch, how its features and predictions would differ if scoring knew each sender's whole history."""
     delivered = _delivered(feed)

@@ -11,7 +11,7 @@ from ledgerhound.jobs.training import TrainingSet, train_boosted_model
 from ledgerhound.jobs.tuning import tune
 from ledgerhound.models.classifier import Boosting, LabelCounts
 from ledgerhound.models.tuning import SEARCH_SPACE
-from ledgerhound.session import run_concurrently
+from ledgerhound.session import run_concurrently, summary_table
 from ledgerhound.sources.sinks import write_report
 
 
@@ -45,7 +45,8 @@ def run_study(
         "evaluate": trained.quality.asDict(),
         "tune": {name: getattr(best.settings, name) for name in SEARCH_SPACE} | {"mean_recall": best.mean_recall},
     }
-    summary = transactions.sparkSession.createDataFrame(
+    summary = summary_table(
+        transactions.sparkSession,
         [
             (stage, measure, None if value is None else float(value))
             for stage, measures in headlines.items()
@@ -53,4 +54,4 @@ def run_study(
         ],
         "stage string, measure string, value double",
     )
-    return write_report(summary.coalesce(1), output_dir, "study_summary")
+    return write_report(summary, output_dir, "study_summary")

@@ -73,12 +73,21 @@ def model_path(output_dir: str) -> str:
 
 
 def train_boosted_model(data: TrainingSet, output_dir: str, settings: Boosting = Boosting()) -> TrainingResult:
-    """``fit_and_evaluate``, and save the model for the scoring jobs."""
+    """``fit_and_evaluate``, and ``save_checked`` the model for the scoring jobs."""
     result = fit_and_evaluate(data, output_dir, settings)
-    result.model.save(data.rows.sparkSession, model_path(output_dir))
+    save_checked(result.model, data.test, output_dir)
     return result
 
 
+def save_checked(model: FraudModel, rows: DataFrame, output_dir: str) -> None:
+    """Save the model, and fail unless the saved copy gives ``rows`` the same probabilities."""
+    spark, path = rows.sparkSession, model_path(output_dir)
+    model.save(spark, path)
+    both = FraudModel.load(spark, path).with_probability(model.with_probability(rows), "reloaded")
+    if differing := both.agg(F.count_if(F.col(PROBABILITY) != F.col("reloaded"))).first()[0]:
+        raise RuntimeError(f"The model saved at {path} scores {differing} rows differently")
+
+
 def fit_and_evaluate(data: TrainingSet, output_dir: str, settings: Boosting = Boosting()) -> TrainingResult:
     """Fit boosted trees on the train side, take the threshold with the best test F1 and write the test reports."""
     fitted = fit_model(data.train, settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, ProbabilisticClassificationModel, RandomForestClassifier
@@ -25,11 +25,12 @@ log = logging.getLogger(__name__)
 WEIGHT = "_weight"
 VECTOR = "_vector"
 
-# Every tree level is one pass over the partitions, so they are kept few: small tables get up to eight,
-# and large ones one per half a million rows.
-_MIN_PARTITION_ROWS = 10_000
+# At every tree level each partition shuffles a histogram per node, so partitions are kept few: small tables
+# get up to eight, and large ones one per half a million rows until that fills a large cluster.
+_MIN_PARTITION_ROWS = 35_000
 _MAX_PARTITION_ROWS = 500_000
 _SMALL_TABLE_PARTITIONS = 8
+_MAX_PARTITIONS = 16_384
 
 # Every task carries the trees since the last checkpoint, so frequent checkpoints make boosting faster.
 _TREES_PER_CHECKPOINT = 3
@@ -158,12 +159,9 @@ class FraudModel:
         """Save the model as a new version in the folder. It takes over only once it is complete."""
         folder = f"{path}/v{len(storage.matching(spark, path, 'v*')):06d}"
         PipelineModel([self.classifier]).write().session(spark).save(f"{folder}/classifier")
-        description = {
-            "input_names": self.input_names,
-            "preprocessor": asdict(self.preprocessor),
-            "settings": {"threshold": self.threshold, "median_gap": self.median_gap, "window_size": self.window_size},
-        }
-        storage.write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
+        settings = {"threshold": self.threshold, "median_gap": self.median_gap, "window_size": self.window_size}
+        storage.write_text(spark, f"{folder}/model.json", json.dumps(settings, indent=2))
+        storage.write_text(spark, f"{folder}/preprocessor.json", self.preprocessor.to_json())
         storage.write_text(spark, f"{folder}/_SUCCESS", "")
         log.info("Saved the model in %s", folder)
 
@@ -174,9 +172,10 @@ class FraudModel:
         if not markers:
             raise FileNotFoundError(f"There is no saved model at {path}")
         folder = markers[-1].removesuffix("/_SUCCESS")
-        description = json.loads(storage.read_text(spark, f"{folder}/model.json"))
+        settings = json.loads(storage.read_text(spark, f"{folder}/model.json"))
+        preprocessor = Preprocessor.from_json(storage.read_text(spark, f"{folder}/preprocessor.json"))
         (classifier,) = PipelineModel.read().session(spark).load(f"{folder}/classifier").stages
-        return cls(Preprocessor(**description["preprocessor"]), classifier, **description["settings"])
+        return cls(preprocessor, classifier, **settings)
 
 
 def fit_model(train: DataFrame, settings: Boosting | Forest = Boosting(), inputs: Inputs = MODEL_INPUTS) -> FraudModel:
@@ -206,6 +205,6 @@ def training_examples(rows: DataFrame, preprocessor: Preprocessor, fraud_weight:
     MLlib's random draws go by position, so this makes the trees independent of how the input was stored.
     """
     few = min(_SMALL_TABLE_PARTITIONS, math.ceil(size / _MIN_PARTITION_ROWS))
-    partitions = max(1, few, math.ceil(size / _MAX_PARTITION_ROWS))
+    partitions = max(1, few, min(_MAX_PARTITIONS, math.ceil(size / _MAX_PARTITION_ROWS)))
     laid_out = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
     return materialize(weighted_vectors(laid_out, preprocessor, fraud_weight))

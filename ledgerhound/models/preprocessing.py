@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -86,7 +87,7 @@ def source_columns(names: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """What was learned about the inputs from training rows. Its fields are plain JSON values.
+    """What was learned about the inputs from training rows.
 
     Attributes:
         means: Each scaled column's mean; None if the column had no finite value.
@@ -114,6 +115,16 @@ class Preprocessor:
             plain=list(inputs.plain),
         )
 
+    @classmethod
+    def from_json(cls, text: str) -> Preprocessor:
+        """The preprocessor that ``to_json`` described."""
+        described = json.loads(text)
+        return cls(**{field.name: described[field.name] for field in fields(cls)})
+
+    def to_json(self) -> str:
+        """The input names in vector order, with the means, scales and categories behind them."""
+        return json.dumps({"input_names": self.input_names, **asdict(self)}, indent=2)
+
     def steadied(self) -> Preprocessor:
         """A copy with means and scales cut to ten digits.
 

@@ -30,6 +30,9 @@ SEARCH_SPACE = {
     "feature_share": (0.8, 1.0),
 }
 
+# A fit waits for a short job per tree level, so it takes many at once to keep the executors busy.
+_CONCURRENT_FITS = 16
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -87,7 +90,7 @@ def cross_validate(
         return {(member, fold): _recall(first_trees(spark, model, member.n_estimators), frauds) for member in family}
 
     longest_first = sorted(families.values(), key=lambda family: -max(family).n_estimators * max(family).max_depth)
-    measured = map_concurrently(spark, measure, product(longest_first, range(folds)))
+    measured = map_concurrently(spark, measure, product(longest_first, range(folds)), _CONCURRENT_FITS)
     recalls = {key: recall for part in measured for key, recall in part.items()}
     return [Trial(settings, [recalls[settings, fold] for fold in range(folds)]) for settings in candidates]
 

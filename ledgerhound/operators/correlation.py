@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.scalars import all_of, flag, is_labelled, named, nan_to_null
 from ledgerhound.operators.features import SENDER_FEATURES, with_row_features
 from ledgerhound.schema import LABEL, MONEY_COLUMNS, STEP, columns_by_kind
+from ledgerhound.session import summary_table
 
 # Correlations that agree in this many decimals tie, and directions this faint are float noise.
 _SIGNIFICANT_DECIMALS = 12
@@ -107,7 +108,8 @@ def collinearity(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         closest = np.abs(links).round(_SIGNIFICANT_DECIMALS).argmax()
         return float(np.clip(weights @ links, 0, 1)), columns[others[closest]], float(links[closest])
 
-    return rows.sparkSession.createDataFrame(
+    return summary_table(
+        rows.sparkSession,
         [(name, *explained(index)) for index, name in enumerate(columns)],
         "feature string, r_squared double, closest_feature string, closest_correlation double",
     )

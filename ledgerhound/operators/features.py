@@ -56,15 +56,19 @@ def engineer_features(
         ordered: Sort the result by sender and then by time.
     """
     require_columns(transactions, [name for name in (STEP, "amount", SENDER, LABEL) if name not in optional])
-    history = sender_history(transactions, window_size, within, row_id)
+    require_numeric(transactions, [STEP, "amount"])
+    # Settled before the window, so that columns which the caller never reads are not shuffled for it.
+    marked = transactions.withColumn("_complete", is_complete(transactions, optional))
+    history = sender_history(marked, window_size, within, row_id)
+    columns = [named(name) for name in history.columns if name != "_complete"]
     if first_gap is not None:
-        features = complete_rows(history, first_gap, optional)
+        filled = _with_first_gap(history, first_gap)
     elif within:
         medians = materialize(discrete_quantiles(_gaps(history, within), within, {"_median_gap": 0.5}))
-        features = complete_rows(lookup(history, medians, within), F.col("_median_gap"), [*optional, "_median_gap"])
-        features = features.select(*map(named, history.columns))
+        filled = _with_first_gap(lookup(history, medians, within), F.col("_median_gap"))
     else:
-        features = complete_rows(history, median_gap(history), optional)
+        filled = _with_first_gap(history, median_gap(history))
+    features = filled.where("_complete").select(columns)
     return features.orderBy(*within, SENDER, STEP, row_id) if ordered else features
 
 
@@ -121,8 +125,7 @@ def median_gap(history: DataFrame) -> float | None:
 
 def complete_rows(history: DataFrame, first_gap: Column | float | None, optional: Collection[str] = ()) -> DataFrame:
     """Finish a ``sender_history``: keep its complete rows and give first rows ``first_gap``, or else 0."""
-    filled = F.coalesce(GAP, F.lit(first_gap).cast("double"), F.lit(0.0))
-    return history.where(is_complete(history, optional)).withColumn(GAP, filled)
+    return _with_first_gap(history.where(is_complete(history, optional)), first_gap)
 
 
 def is_complete(rows: DataFrame, optional: Collection[str] = ()) -> Column:
@@ -208,6 +211,10 @@ def _require_window(size: int) -> None:
         raise ValueError(f"The window size must be at least 1, got {size}")
 
 
+def _with_first_gap(history: DataFrame, first_gap: Column | float | None) -> DataFrame:
+    return history.withColumn(GAP, F.coalesce(GAP, F.lit(first_gap).cast("double"), F.lit(0.0)))
+
+
 def _gaps(history: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return history.select(*within, F.col(GAP).alias("value"))
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerhound.functions.scalars import is_labelled
+from ledgerhound.jobs.scoring import assemble_inputs
 from ledgerhound.models.components import with_principal_components
 from ledgerhound.models.preprocessing import MODEL_INPUTS, Inputs, Preprocessor, with_model_columns
 from ledgerhound.operators import features
@@ -113,7 +112,7 @@ _CANDIDATES = {name: name for name in (STEP, *MONEY_COLUMNS, *SENDER_FEATURES)}
 LEAKAGE_SCREEN_SQL = f"""
     SELECT feature, count(x) AS pair_rows,
         CASE WHEN min(x) < max(x) AND min(isFraud) < max(isFraud) THEN corr(x, isFraud) END AS correlation,
-        (abs(correlation) >= 0.8) IS TRUE AS is_leak
+        (abs(correlation) >= 0.8 AND NOT isnan(correlation)) IS TRUE AS is_leak
     FROM (SELECT unnest({list(_CANDIDATES)}) AS feature) LEFT JOIN (
         SELECT * FROM (
             SELECT isFraud, unnest({list(_CANDIDATES)}) AS feature,
@@ -181,14 +180,10 @@ ONE_HOT_ENCODE_SQL = f"""
     FROM (SELECT *, {sql.PARTY_PAIR} AS tx_type, {_CATEGORIES} FROM {sql.DELIVERED})"""
 
 
-def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new transaction's whole input vector. The entries' names are in the column's metadata."""
-    labelled = with_model_columns(engineer_features_job(spark, data_dir).where(is_labelled()))
-    fit_rows = materialize(labelled.select(*MODEL_INPUTS.columns))
-    fitted = Preprocessor.fit(fit_rows)
-    rows = engineer_features(materialize(tables.new_transactions(spark, data_dir)), optional=[LABEL])
-    vector = fitted.array().alias("model_inputs", metadata={"input_names": fitted.input_names})
-    return with_model_columns(rows).where(F.lit(not fit_rows.isEmpty())).select(ROW_ID, vector)
+def model_input_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each new transaction's whole input vector; also writes the entries' names and what was fitted."""
+    history, new_transactions = tables.history(spark, data_dir), tables.new_transactions(spark, data_dir)
+    return assemble_inputs(history, new_transactions, tables.output_folder(spark, output_dir))
 
 
 _STANDARDISED_INPUTS = ", ".join(map(_standardised_sql, MODEL_INPUTS.scaled))

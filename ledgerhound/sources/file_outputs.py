@@ -54,7 +54,7 @@ class FileOutputs:
         headers = _parts(outputs).select("part", F.lit(0).alias(ROW_NO), F.col("header").alias("line"))
         named_lines = lookup(lines, outputs.select(FILE_ID, "output", "data_rows"), [FILE_ID])
         body = named_lines.select(_part_name(_part_no(lines, ROW_NO)).alias("part"), ROW_NO, "line")
-        ordered = headers.unionByName(body).repartition("part").sortWithinPartitions("part", ROW_NO)
+        ordered = _spread_by_part(headers.unionByName(body)).sortWithinPartitions("part", ROW_NO)
         ordered.drop(ROW_NO).mapInArrow(publish, "part string").write.format("noop").mode("append").save()
 
     def read(self, outputs: DataFrame) -> DataFrame:
@@ -69,9 +69,7 @@ class FileOutputs:
                     if lines:
                         yield pa.record_batch({FILE_ID: [file_id] * len(lines), "line": lines})
 
-        # The names are short and the parts are not, so adaptive execution must not merge these tasks.
-        tasks = int(outputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = _parts(outputs).select(FILE_ID, "part").repartition(tasks, "part")
+        parts = _spread_by_part(_parts(outputs).select(FILE_ID, "part"))
         return parts.mapInArrow(fetch, f"{FILE_ID} long, line string")
 
 
@@ -81,6 +79,11 @@ def _parts(outputs: DataFrame) -> DataFrame:
     return numbered.withColumn("part", _part_name(F.col("part")))
 
 
+def _spread_by_part(rows: DataFrame) -> DataFrame:
+    """The cost lies in the files and not in the shuffled bytes, so adaptive execution must not merge tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
+
+
 def _part_no(rows: DataFrame, row_no: str) -> Column:
     """The number, from 0, of the part that holds an output's row."""
     even_share = F.ceil(F.least("data_rows", F.lit(setting(rows, MAX_TASK_ROWS))) / _PARTS)

@@ -106,6 +106,13 @@ def test_all_sender_features_share_one_shuffle(spark):
     assert plan.count("Exchange") == plan.count("Window [") == 1
 
 
+def test_columns_that_only_decide_completeness_are_not_shuffled(spark):
+    plan = plan_of(engineer_features(tables.history(spark, data_folder("sf0.001"))).select("zscore_amount"))
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "newbalanceDest" in before_shuffle
+    assert "newbalanceDest" not in after_shuffle
+
+
 def test_recipient_marks_of_the_worked_example_under_other_column_names(example):
     renamed = example.withColumnsRenamed({"step": "hour_no", "nameDest": "payee", "isFraud": "stolen"})
     names = {"step": "hour_no", "recipient": "payee", "label": "stolen"}

@@ -1,5 +1,6 @@
 """Training, tuning and scoring. The models here are small, so that the tests stay quick."""
 
+import json
 import math
 from dataclasses import replace
 
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound.jobs import experiments
-from ledgerhound.jobs.scoring import score_batches
+from ledgerhound.jobs.scoring import assemble_inputs, score_batches
 from ledgerhound.jobs.study import run_study
-from ledgerhound.jobs.training import TrainingSet, model_path, train_boosted_model, train_random_forest
+from ledgerhound.jobs.training import TrainingSet, model_path, save_checked, train_boosted_model, train_random_forest
 from ledgerhound.jobs.tuning import compare_with_tuned, tune
 from ledgerhound.models.classifier import Boosting, Forest, FraudModel, fit_model
+from ledgerhound.models.preprocessing import Preprocessor
 from ledgerhound.models.scoring import load_model, score_transactions
 from ledgerhound.models.tuning import all_settings, random_settings
 from ledgerhound.plans import tables
@@ -87,6 +89,26 @@ def test_saving_again_takes_over_without_removing_the_earlier_model(spark, train
     assert len(list(tmp_path.glob("*/model.json"))) == 2
 
 
+def test_a_model_that_changes_on_saving_fails_the_job(data, trained, tmp_path, monkeypatch):
+    to_json = Preprocessor.to_json
+
+    def with_other_means(preprocessor):
+        return to_json(replace(preprocessor, means=dict.fromkeys(preprocessor.means, 0.0)))
+
+    monkeypatch.setattr(Preprocessor, "to_json", with_other_means)
+    with pytest.raises(RuntimeError, match="differently"):
+        save_checked(trained.model, data.test, str(tmp_path))
+
+
+def test_the_written_preprocessor_names_each_entry_of_the_input_vector(spark, tmp_path):
+    history = awkward.frame(spark, [awkward.transaction(1), awkward.transaction(2, step=3, type="TRANSFER")])
+    new = awkward.frame(spark, [awkward.transaction(3, step=5, type="TRANSFER", isFraud=None)])
+    (row,) = assemble_inputs(history, new, str(tmp_path)).collect()
+    written = json.loads((tmp_path / "preprocessor.json").read_text())
+    inputs = dict(zip(written["input_names"], row.model_inputs, strict=True))
+    assert (written["means"]["hour"], inputs["hour"], inputs["type_TRANSFER"]) == (2, 3, 1)
+
+
 def test_a_trained_model_scores_arriving_files_with_its_own_median_gap(spark, trained, awkward_data, tmp_path):
     job = FolderScoring(spark, str(tmp_path), trained.model)
     job.run(tables.inbox_stream(spark, awkward_data))
