@@ -92,7 +92,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     which they square on every pass until planning stalls on the huge numbers; a table has its true size.
     """
     path = new_work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
