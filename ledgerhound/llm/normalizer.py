@@ -56,10 +56,10 @@ class CharacterMap:
         end = 4 + int.from_bytes(compiled[:4], "little")
         return cls(np.frombuffer(compiled[4:end], "<u4").astype(np.int64), np.frombuffer(compiled[end:], np.uint8))
 
-    def apply(self, texts: AlignedTexts) -> AlignedTexts:
-        """From left to right, replace the longest prefix that has a rule, or else keep one character."""
+    def apply(self, texts: AlignedTexts) -> tuple[AlignedTexts, np.ndarray]:
+        """From left to right, replace the longest prefix that has a rule; also tell where rules deleted text."""
         if not len(self.units):
-            return texts
+            return texts, texts.sources[:0]
         lengths, targets = self._longest_prefixes(texts)
         starts = _leftmost(lengths)
         targets = targets[starts]
@@ -70,7 +70,7 @@ class CharacterMap:
         sizes[starts] = new_lengths
         rewritten, moved = texts.resized(sizes)
         rewritten.data[ranges(moved[starts], new_lengths)] = self.replacements[ranges(targets, new_lengths)]
-        return rewritten
+        return rewritten, texts.sources[starts[new_lengths == 0]]
 
     def _longest_prefixes(self, texts: AlignedTexts) -> tuple[np.ndarray, np.ndarray]:
         """Per position, the length of the longest rule that starts there and where its replacement lies.
@@ -118,11 +118,13 @@ class Normalizer:
     def normalize(self, data: np.ndarray, offsets: np.ndarray) -> AlignedTexts:
         """Normalise valid UTF-8 texts that lie end to end."""
         character_starts = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * _is_character_start(data))
-        texts = self.character_map.apply(AlignedTexts(data, offsets, character_starts, offsets[1:].astype(np.int32)))
+        ends = offsets[1:].astype(np.int32)
+        texts, deletions = self.character_map.apply(AlignedTexts(data, offsets, character_starts, ends))
         if self.squeeze_spaces:
             texts = _without_repeated_spaces(texts)
         if self.add_prefix:
-            texts = _with_prefix(texts, np.diff(texts.offsets if self.squeeze_spaces else offsets) > 0)
+            first_deletions = np.append(deletions, ends[-1:])[np.searchsorted(deletions, offsets[:-1])]
+            texts = _with_prefix(texts, np.diff(texts.offsets if self.squeeze_spaces else offsets) > 0, first_deletions)
         texts = _with_marked_spaces(texts, self.space)
         return _without_trailing(texts, self.space) if self.squeeze_spaces else texts
 
@@ -159,9 +161,10 @@ def _without_repeated_spaces(texts: AlignedTexts) -> AlignedTexts:
     return texts.resized(~(is_space & follows_space[:-1]))[0]
 
 
-def _with_prefix(texts: AlignedTexts, gets_prefix: np.ndarray) -> AlignedTexts:
+def _with_prefix(texts: AlignedTexts, gets_prefix: np.ndarray, first_deletions: np.ndarray) -> AlignedTexts:
+    """The added space spans whatever was deleted before a text's first byte."""
     firsts = texts.offsets[:-1][gets_prefix]
-    origins = np.minimum(np.append(texts.sources, texts.ends[-1:])[firsts], texts.ends[gets_prefix])
+    origins = np.minimum(np.append(texts.sources, texts.ends[-1:])[firsts], first_deletions[gets_prefix])
     data, sources = np.insert(texts.data, firsts, _SPACE), np.insert(texts.sources, firsts, origins)
     return AlignedTexts(data, texts.offsets + offsets_of(gets_prefix), sources, texts.ends)
 
