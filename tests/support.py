@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -13,8 +15,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.plans.tables import TABLES, table_path
-
 _SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
 
 
@@ -42,6 +42,35 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that a block's tasks have "read" from files and "shuffled", from an event log in a new folder."""
+    folder.mkdir()
+    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (folder / "events").read_text(encoding="utf-8").splitlines()):
+        if event["Event"] == "SparkListenerStageCompleted":
+            stage = event["Stage Info"]
+            sums = {metric.get("Name"): metric.get("Value") for metric in stage["Accumulables"]}
+            totals["shuffled"] += sums.get("internal.metrics.shuffle.write.recordsWritten", 0)
+            if any(source["Name"] == "FileScanRDD" for source in stage["RDD Info"]):
+                totals["read"] += sums.get("internal.metrics.input.recordsRead", 0)
+
+
 def read_csv_output(folder: Path) -> list[dict[str, str]]:
     """The rows of all the headed part files in an output folder."""
     parts = sorted(folder.glob("part-*"))
@@ -52,9 +81,8 @@ def read_csv_output(folder: Path) -> list[dict[str, str]]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run a statement in DuckDB over a data folder; return its columns, typed as in Spark, and its rows."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if os.path.exists(table_path(data_dir, name)):
-                connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         return list(zip(result.columns, map(_spark_type, map(str, result.types)))), result.fetchall()
 
