@@ -76,13 +76,17 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded
 ), shingled AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, least(len(words) + 1, 2)))
-    ]) AS shingles
-    FROM worded
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word) OVER ahead, lead(word, 2) OVER ahead, lead(word, 3) OVER ahead, lead(word, 4) OVER ahead
+    ) AS shingle
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), elements AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingled
 ), links AS (
     SELECT a.doc_id AS node, b.doc_id AS neighbour
     FROM elements a JOIN elements b USING (shingle)
@@ -93,9 +97,9 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, neighbour FROM reached JOIN links USING (node)
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(node) AS component_id, doc_id = min(node) AS kept
-FROM shingled JOIN reached USING (doc_id)
-GROUP BY doc_id, len(shingles)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(node) AS component_id, doc_id = min(node) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM elements) USING (doc_id)
+GROUP BY doc_id, size
 """
 
 
