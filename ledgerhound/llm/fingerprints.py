@@ -27,22 +27,25 @@ def fingerprint_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",
     """One row per input row, with the columns in ``keep`` and the ``fingerprint`` of its whole ``text``.
 
     Terms are counted within their row and reduced to its samples before the shuffle, which moves only one short
-    row per document. Null, empty and blank texts share a fingerprint that is like no other. Repeated rows and
-    null ids keep their own result rows. Other columns are ignored, and no documents give no rows.
+    row per document. It is keyed by content and not by a row number, so a retried task sends the same rows again.
+
+    Null, empty and blank texts share a fingerprint that is like no other. Repeated rows and null ids keep their
+    own result rows. Other columns are ignored, and no documents give no rows.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
     carried = {f"kept{number}": name for number, name in enumerate(keep)}
     rows = documents.select(
-        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("text").alias("text_hash"),
         *[named(name).alias(alias) for alias, name in carried.items()],
         F.sort_array(F.transform(words(F.lower("text")), lambda word: F.xxhash64(word))).alias("hashes"),
     )
     minima = {f"sample{number}": F.min(_sample_rank(number)) for number in range(samples)}
     return (
-        _weighted_terms(rows, ["row", *carried])
-        .groupBy("row", *carried)
-        .agg(*[least.alias(name) for name, least in minima.items()])
+        _weighted_terms(rows, ["text_hash", *carried])
+        .groupBy("text_hash", *carried)
+        .agg(*[least.alias(name) for name, least in minima.items()], F.count_if("is_first").alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
             *[F.col(alias).alias(name) for alias, name in carried.items()],
             F.array_join(F.transform(F.array(*minima), _written), "").alias("fingerprint"),
@@ -69,8 +72,13 @@ def _weighted_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     return (
         rows.withColumn("ends", run_ends)
-        .select(*keys, F.inline_outer(F.transform(ends, run)))
-        .select(*keys, F.zeroifnull("term").alias("term"), F.coalesce("n", F.lit(1)).cast("double").alias("weight"))
+        .select(*keys, F.posexplode_outer(F.transform(ends, run)).alias("number", "run"))
+        .select(
+            *keys,
+            (F.zeroifnull("number") == 0).alias("is_first"),
+            F.zeroifnull("run.term").alias("term"),
+            F.coalesce("run.n", F.lit(1)).cast("double").alias("weight"),
+        )
     )
 
 
