@@ -24,6 +24,12 @@ def with_count_at_most(rows: DataFrame, name: str, ascending: Column, value: Col
     return rows.select("*", as_rows([{name: found}])).drop("_sought", "_found")
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array of any strings, sent to the JVM in one call where ``lit`` would make one for each."""
+    literals = ", ".join(f"X'{value.encode().hex()}'" for value in values)
+    return F.expr(f"array({literals})").cast("array<string>")
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per record; values are columns or constants."""
     return F.inline(

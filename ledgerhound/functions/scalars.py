@@ -59,6 +59,11 @@ def log10_money(value: Column | str) -> Column:
     return F.log10(1 + finite(value))
 
 
+def logistic(log_odds: Column | str) -> Column:
+    """The probability with these log-odds."""
+    return 1 / (1 + F.exp(-as_column(log_odds)))
+
+
 def hour_of_day(step: Column | str = STEP) -> Column:
     """The hour from 0 to 23, also for negative steps."""
     return F.pmod(as_column(step), F.lit(STEPS_PER_DAY)).cast("int")

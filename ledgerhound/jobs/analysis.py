@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import is_fraud, is_labelled
 from ledgerhound.operators import distributions, explore, sampling
 from ledgerhound.operators.correlation import correlate_all
+from ledgerhound.operators.features import with_features_or_nulls
 from ledgerhound.operators.profile import class_balance, describe_columns
-from ledgerhound.schema import DEFAULT_SEED, LABEL, TRANSACTION_COLUMNS
-from ledgerhound.session import run_concurrently
-from ledgerhound.sources.csv_files import FILE_ID, ROW_NO, parse_exports
+from ledgerhound.schema import DEFAULT_SEED, FILE_ID, LABEL, ROW_ID, ROW_NO, TRANSACTION_COLUMNS
+from ledgerhound.session import materialize, run_concurrently
+from ledgerhound.sources.csv_files import parse_exports
 from ledgerhound.sources.sinks import write_csv, write_reports
+from ledgerhound.sources.transactions import load_transactions
 
 
 def load_exports(files: DataFrame, output_dir: str) -> DataFrame:
@@ -21,6 +26,12 @@ def load_exports(files: DataFrame, output_dir: str) -> DataFrame:
     return parsed.rows.select(FILE_ID, ROW_NO, *TRANSACTION_COLUMNS)
 
 
+def ingest_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load a CSV or Parquet export without row ids: every row with its ``row_no`` from 1 and, if complete, features."""
+    rows = with_features_or_nulls(load_transactions(spark, path))
+    return rows.select((F.col(ROW_ID) + 1).alias(ROW_NO), "*").drop(ROW_ID)
+
+
 def profile_transactions(transactions: DataFrame, output_dir: str) -> DataFrame:
     """Write the ``column_profile``, the ``correlation_matrix`` and the ``rows_per_label``; return the first."""
     reports = {"column_profile": describe_columns, "correlation_matrix": correlate_all, "rows_per_label": class_balance}
@@ -38,19 +49,24 @@ def explore_fraud(transactions: DataFrame, output_dir: str, chart_fraction: floa
         drawn = sampling.in_sample(labelled.where(~is_fraud()), chart_fraction)
         write_csv(labelled.where(is_fraud() | drawn), output_dir, "chart_subsample")
 
-    reports = {
-        "key_findings": explore.key_findings,
-        "labels_by_type": explore.labels_by_type,
-        "labels_by_hour": explore.labels_by_hour,
-        "labels_by_party_pair": explore.labels_by_party_pair,
-        "log_quartiles": distributions.log_quartiles,
-        "log_densities": distributions.log_densities,
-        "means_and_medians": distributions.means_and_medians,
-    }
-    written, _ = run_concurrently(
-        transactions.sparkSession, lambda: write_reports(labelled, output_dir, reports), write_chart_subsample
-    )
-    return written["key_findings"]
+    def write_counts() -> DataFrame:
+        reports = {
+            "key_findings": partial(explore.key_findings, labelled),
+            "labels_by_type": partial(explore.labels_by, name="type"),
+            "labels_by_hour": explore.labels_by_hour,
+            "labels_by_party_pair": partial(explore.labels_by, name="tx_type"),
+        }
+        return write_reports(materialize(explore.label_tally(labelled)), output_dir, reports)["key_findings"]
+
+    def write_distributions() -> None:
+        reports = {
+            "log_quartiles": partial(distributions.log_quartiles, labelled),
+            "log_densities": partial(distributions.log_densities, labelled),
+            "means_and_medians": partial(distributions.means_and_medians, labelled),
+        }
+        write_reports(distributions.summarize_money(labelled), output_dir, reports)
+
+    return run_concurrently(transactions.sparkSession, write_counts, write_distributions, write_chart_subsample)[0]
 
 
 def prepare_subsample(

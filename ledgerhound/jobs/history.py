@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.operators.broadcasts import broadcast_if_small
 from ledgerhound.operators.features import (
     DEFAULT_WINDOW_SIZE,
+    GAP,
     SENDER_FEATURES,
     complete_rows,
-    median_gap,
+    gap_counts,
+    is_complete,
     sender_history,
 )
-from ledgerhound.operators.joins import broadcast_if_small, lookup
+from ledgerhound.operators.joins import lookup, not_among
+from ledgerhound.operators.quantiles import counted_median
 from ledgerhound.schema import ROW_ID, SENDER, STEP
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, materialize_as_table
 from ledgerhound.sources.stored_table import StoredTable
 from ledgerhound.sources.transactions import without_redeliveries
 
@@ -53,39 +57,63 @@ class HistoryStore:
 class FeatureStore:
     """A stored feature table, which a refresh recomputes only for the senders that it touches.
 
-    Two things are settled on reading, so that a refresh is a single upsert which either happens whole or
-    not at all. An incomplete row is out of the feature table, but stays stored as its sender's history.
-    And first rows get their time gap from the current median, so a moving median rewrites nothing.
+    ``features`` holds the finished rows. Beside it are the ``incomplete_rows``, which still count as their senders'
+    history, and the ``gap_counts``, which give the median gap without a scan. A refresh writes all three under
+    one version and the features last, so the other two count only once the refresh has happened whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_size: int = DEFAULT_WINDOW_SIZE) -> None:
         self.window_size = window_size
         self.table = StoredTable(spark, f"{folder}/features", keys=(ROW_ID,))
+        self.incomplete = StoredTable(spark, f"{folder}/incomplete_rows", keys=(ROW_ID,))
+        self.gaps = StoredTable(spark, f"{folder}/gap_counts")
 
     def start_from(self, transactions: DataFrame) -> None:
         """Store the starting history's features, unless that has been done."""
         if not self.table.exists():
-            self.table.replace(sender_history(transactions, self.window_size))
+            history = materialize_as_table(sender_history(transactions, self.window_size))
+            self.gaps.replace(gap_counts(history), version=0)
+            self.incomplete.replace(history.where(~is_complete(history)), version=0)
+            self.table.replace(complete_rows(history, counted_median(self.gaps.read())), version=0)
 
     def refresh(self, feed: DataFrame) -> None:
         """Apply new, late and relabelled transactions, recomputing each sender from their earliest change on."""
-        stored = self.table.read()
+        version, features, is_first = self.table.next_version(), self.read(), F.col("is_first_tx") == 1
+        stored = features.withColumn(GAP, F.when(~is_first, F.col(GAP))).unionByName(self.incomplete.read(version))
+        outdated, revised = self._revisions(stored, feed)
+
+        old_counts = self.gaps.read(version)
+        changes = gap_counts(revised).union(gap_counts(outdated).withColumn("count", -F.col("count")))
+        counts = old_counts.union(changes).groupBy("value").agg(F.sum("count").alias("count"))
+        self.gaps.replace(counts.where(F.col("count") > 0), version)
+        old_median, median = counted_median(old_counts), counted_median(self.gaps.read(version + 1))
+
+        def gone(belongs: Column) -> DataFrame:
+            return outdated.where(belongs).join(revised.where(belongs), ROW_ID, "anti")
+
+        complete = is_complete(revised)
+        self.incomplete.upsert(revised.where(~complete), version, removed=gone(~complete))
+        rewritten = revised
+        if median != old_median:
+            rewritten = revised.unionByName(not_among(stored.where(is_first), outdated, [ROW_ID]))
+        self.table.upsert(complete_rows(rewritten, median), version, removed=gone(complete))
+
+    def read(self) -> DataFrame:
+        """What ``engineer_features`` gives for all the transactions applied so far."""
+        return self.table.read()
+
+    def _revisions(self, stored: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that the feed makes outdated, and the rows that take their place."""
         columns = stored.drop(*SENDER_FEATURES).columns
         delivered = materialize(without_redeliveries(feed).select(*columns))
         delivered_ids = broadcast_if_small(delivered.select(ROW_ID))
-        is_placed = F.col(SENDER).isNotNull() & F.col(STEP).isNotNull()
 
         # A replaced row may have had another sender or step, whose history changes too.
-        changed = stored.join(delivered_ids, ROW_ID, "semi").select(*columns).unionByName(delivered.where(is_placed))
+        replaced = stored.join(delivered_ids, ROW_ID, "semi")
+        changed = replaced.select(SENDER, STEP).union(delivered.select(SENDER, STEP).dropna())
         first_changes = materialize(changed.groupBy(SENDER).agg(F.min(STEP).alias("first_change")))
         touched = lookup(stored, first_changes, [SENDER], "inner")
         is_settled = F.col(STEP) < F.col("first_change")
-        outdated = touched.where(~is_settled).join(delivered_ids, ROW_ID, "anti").select(*columns)
-        pending = materialize(outdated.unionByName(delivered))
-        revised = sender_history(pending, self.window_size, earlier=touched.where(is_settled))
-        self.table.upsert(revised, removed=delivered.where(~is_placed))
-
-    def read(self) -> DataFrame:
-        """What ``engineer_features`` gives for all the transactions applied so far."""
-        history = self.table.read()
-        return complete_rows(history, median_gap(history))
+        outdated = materialize(touched.where(~is_settled))
+        pending = materialize(outdated.join(delivered_ids, ROW_ID, "anti").select(*columns).unionByName(delivered))
+        return outdated, materialize(sender_history(pending, self.window_size, earlier=touched.where(is_settled)))

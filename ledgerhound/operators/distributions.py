@@ -18,6 +18,9 @@ from ledgerhound.session import materialize
 
 _CURVE = ["type", LABEL, "column_name"]
 
+# In a summary, the "type" of the plain values of all types; the others are logarithms.
+_EVERY_TYPE = ""
+
 # Values this close together are replaced by their mean, which moves a density by well under 1% of its peak.
 _BINS_PER_BANDWIDTH = 32
 
@@ -28,22 +31,32 @@ def money_values(rows: DataFrame, keys: Sequence[str], measure: Callable[[str],
     return measured.unpivot(list(keys), list(MONEY_COLUMNS), "column_name", "value")
 
 
-def means_and_medians(transactions: DataFrame) -> DataFrame:
+def summarize_money(transactions: DataFrame) -> DataFrame:
+    """The statistics behind the next three tables, from two scans for all of them together."""
+    values = money_values(transactions.where(F.col(LABEL).isNotNull()), ["type", LABEL])
+    logarithm = log10_money("value")
+    has_logarithm = has_risky_type() & is_labelled() & logarithm.isNotNull()
+    scales = [
+        {"type": _EVERY_TYPE, "value": F.col("value")},
+        {"type": F.when(has_logarithm, F.col("type")), "value": logarithm},
+    ]
+    return materialize(_summary(values.select(LABEL, "column_name", as_rows(scales)).dropna(subset=["type"])))
+
+
+def means_and_medians(transactions: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The mean and the exact median of each money column per label, one statistic per row."""
-    keys = [LABEL, "column_name"]
-    values = money_values(transactions.where(F.col(LABEL).isNotNull()), [LABEL])
-    both = exact_quantiles(values, keys, {"median": 0.5}, mean=F.avg("value"))
-    return both.unpivot(keys, ["mean", "median"], "statistic", "stat_value")
+    plain = (summary or _summary(_plain_values(transactions))).where(F.col("type") == _EVERY_TYPE)
+    both = plain.withColumnRenamed("median_value", "median")
+    return both.unpivot([LABEL, "column_name"], ["mean", "median"], "statistic", "stat_value")
 
 
-def log_quartiles(transactions: DataFrame) -> DataFrame:
+def log_quartiles(transactions: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The five-number summary of each log-scale money column, per risky type and label."""
-    extremes = {"value_count": F.count("*"), "min_value": F.min("value"), "max_value": F.max("value")}
-    summary = exact_quantiles(_log_values(transactions), _CURVE, QUARTILES, **extremes)
-    return summary.select(*_CURVE, "value_count", "min_value", *QUARTILES, "max_value")
+    logs = (summary or _summary(_log_values(transactions))).where(F.col("type") != _EVERY_TYPE)
+    return logs.select(*_CURVE, "value_count", "min_value", *QUARTILES, "max_value")
 
 
-def log_densities(transactions: DataFrame, points: int = 100) -> DataFrame:
+def log_densities(transactions: DataFrame, summary: DataFrame | None = None, points: int = 100) -> DataFrame:
     """Gaussian kernel density curves of each log-scale money column, per risky type and label.
 
     The bandwidth follows Scott's rule. Values are first counted into narrow bins, so the kernel is
@@ -51,14 +64,14 @@ def log_densities(transactions: DataFrame, points: int = 100) -> DataFrame:
     """
     values = _log_values(transactions)
     bandwidth = F.col("bandwidth")
+    spreads = summary or values.groupBy(*_CURVE).agg(*[value.alias(name) for name, value in _moments().items()])
     curves = materialize(
-        values.groupBy(*_CURVE)
-        .agg(
-            (F.stddev_samp("value") * F.pow(F.count("*"), -1 / 5)).alias("bandwidth"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-        .where((F.col("low") < F.col("high")) & (bandwidth > 0))
+        spreads.select(
+            *_CURVE,
+            (F.col("std") * F.pow("value_count", -1 / 5)).alias("bandwidth"),
+            F.col("min_value").alias("low"),
+            F.col("max_value").alias("high"),
+        ).where((F.col("low") < F.col("high")) & (bandwidth > 0))
     )
     bin_no = F.floor((F.col("value") - F.col("low")) / bandwidth * _BINS_PER_BANDWIDTH)
     bins = (
@@ -106,6 +119,19 @@ def pair_grid(transactions: DataFrame, bins: int = 100) -> DataFrame:
     )
 
 
+def _moments() -> dict[str, Column]:
+    aggregates = {"value_count": F.count, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    return {name: aggregate("value") for name, aggregate in aggregates.items()}
+
+
+def _summary(values: DataFrame) -> DataFrame:
+    return exact_quantiles(values, _CURVE, QUARTILES, **_moments())
+
+
+def _plain_values(transactions: DataFrame) -> DataFrame:
+    return money_values(transactions.where(F.col(LABEL).isNotNull()), [LABEL]).withColumn("type", F.lit(_EVERY_TYPE))
+
+
 def _log_values(transactions: DataFrame) -> DataFrame:
     risky = transactions.where(has_risky_type() & is_labelled())
     return money_values(risky, ["type", LABEL], log10_money).where(F.col("value").isNotNull())

@@ -139,7 +139,7 @@ def report_lines(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def evaluate_out_of_time(scores: DataFrame, keys: Sequence[str], choose_share: float = 0.7) -> DataFrame:
     """Choose each group's threshold on its earlier rows, and measure it on those and on the later ones."""
     timed = usable_scores(scores).where(F.col(STEP).isNotNull()).select(*keys, STEP, LABEL, "score")
-    cuts = materialize(lowest_covering(timed.withColumnRenamed(STEP, "value"), keys, choose_share, "cut_step"))
+    cuts = materialize(lowest_covering(timed.withColumnRenamed(STEP, "value"), keys, {"cut_step": choose_share}))
     is_early = F.col(STEP) <= F.col("cut_step")
     chosen = evaluate(lookup(timed, cuts, keys).where(is_early), [*keys, "cut_step"])
     chosen = materialize(chosen.select(*keys, "cut_step", "threshold"))

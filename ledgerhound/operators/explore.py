@@ -15,25 +15,27 @@ from ledgerhound.schema import LABEL, RECIPIENT, SENDER, SOURCE_FLAG, STEP
 from ledgerhound.session import materialize
 
 
-def label_counts(transactions: DataFrame, **groups: Column) -> DataFrame:
-    """The rows per label and value of the named expressions, leaving out nulls."""
-    keyed = transactions.select(*[value.alias(name) for name, value in groups.items()], LABEL).dropna()
-    return keyed.groupBy(*groups, LABEL).agg(F.count("*").alias("row_count"))
-
-
-def labels_by_type(transactions: DataFrame) -> DataFrame:
-    """The rows per transaction type and label."""
-    return label_counts(transactions, type=F.col("type"))
+def label_tally(transactions: DataFrame) -> DataFrame:
+    """Counts per type, hour, party pair and label: the one scan behind the tables of labels and the key findings."""
+    with_merchant = F.col(SENDER).startswith("M") | F.col(RECIPIENT).startswith("M")
+    groups = "type", scalars.hour_of_day().alias("hour"), scalars.party_pair().alias("tx_type"), LABEL
+    return transactions.groupBy(*groups).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_fraud() & F.col(RECIPIENT).isNotNull()).alias("received_frauds"),
+        F.count_if(is_fraud() & with_merchant).alias("merchant_frauds"),
+        F.count_if(is_fraud() & scalars.empties_account()).alias("emptied_frauds"),
+        F.count_if(is_fraud() & scalars.hits_amount_cap()).alias("capped_frauds"),
+    )
 
 
-def labels_by_party_pair(transactions: DataFrame) -> DataFrame:
-    """The rows per kind of sender and recipient, and label."""
-    return label_counts(transactions, tx_type=scalars.party_pair())
+def labels_by(tally: DataFrame, name: str) -> DataFrame:
+    """The rows per label and value of one of a ``label_tally``'s groups, leaving out nulls."""
+    return tally.dropna(subset=[name, LABEL]).groupBy(name, LABEL).agg(F.sum("row_count").alias("row_count"))
 
 
-def labels_by_hour(transactions: DataFrame) -> DataFrame:
+def labels_by_hour(tally: DataFrame) -> DataFrame:
     """The rows per hour of the day and label, and their proportion of the hour's rows."""
-    counts = label_counts(transactions, hour=scalars.hour_of_day())
+    counts = labels_by(tally, "hour")
     return counts.withColumn("proportion", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("hour")))
 
 
@@ -123,34 +125,24 @@ def rate_rules(transactions: DataFrame, rules: Mapping[str, Column]) -> DataFram
     return rated.select(F.inline("rules")).withColumns(metrics.precision_and_recall())
 
 
-def key_findings(transactions: DataFrame) -> DataFrame:
+def key_findings(transactions: DataFrame, tally: DataFrame) -> DataFrame:
     """One row that says how rare fraud is, where and when it occurs, and whether accounts recur in it."""
-    labelled = transactions.where(is_labelled())
-    frauds = labelled.where(is_fraud())
-    fraud_types = frauds.agg(F.sort_array(F.collect_set("type")))
-    peak_hour = (
-        fraud_rates(labelled.withColumn("hour", scalars.hour_of_day()), by="hour")
-        .orderBy(F.desc("fraud_rate"), "hour")
-        .limit(1)
-        .select("hour")
-    )
+    labelled = tally.where(is_labelled())
+    rows, frauds = F.zeroifnull(F.sum("row_count")), F.zeroifnull(F.sum(F.when(is_fraud(), F.col("row_count"))))
+    fraud_types = labelled.where(is_fraud()).agg(F.sort_array(F.collect_set("type")))
+    by_hour = labelled.dropna(subset=["hour"]).groupBy("hour").agg((frauds / rows).alias("fraud_rate"))
+    peak_hour = by_hour.orderBy(F.desc("fraud_rate"), "hour").limit(1).select("hour")
     received = F.col("account_role") == "perpetrator"
-    repeats = accounts_in_several_frauds(frauds).agg(
+    repeats = accounts_in_several_frauds(transactions).agg(
         F.struct(
             F.count_if(received).alias("perpetrators"),
             F.count_if(~received).alias("victims"),
             F.max(F.when(received, F.col("fraud_rows"))).alias("most"),
         )
     )
-    with_merchant = F.col(SENDER).startswith("M") | F.col(RECIPIENT).startswith("M")
-    totals = labelled.agg(
-        F.count("*").alias("labelled_rows"),
-        F.count_if(is_fraud()).alias("fraud_rows"),
-        F.count_if(is_fraud() & F.col(RECIPIENT).isNotNull()).alias("received_frauds"),
-        F.count_if(is_fraud() & with_merchant).alias("merchant_frauds"),
-        F.count_if(is_fraud() & scalars.empties_account()).alias("emptied_frauds"),
-        F.count_if(is_fraud() & scalars.hits_amount_cap()).alias("capped_frauds"),
-    )
+    kinds = "received_frauds", "merchant_frauds", "emptied_frauds", "capped_frauds"
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in kinds]
+    totals = labelled.agg(rows.alias("labelled_rows"), frauds.alias("fraud_rows"), *sums)
     return totals.withColumn("repeats", repeats.scalar()).select(
         "labelled_rows",
         "fraud_rows",

@@ -10,12 +10,13 @@ from pyspark.sql import types as T
 
 from ledgerhound.functions import moments, scalars
 from ledgerhound.functions.scalars import all_of, flag, log_money, named
-from ledgerhound.operators.joins import as_of, broadcast_if_small, lookup, running_after
-from ledgerhound.operators.quantiles import discrete_median, discrete_quantiles
+from ledgerhound.operators.broadcasts import broadcast_if_small
+from ledgerhound.operators.joins import as_of, lookup, running_after
+from ledgerhound.operators.quantiles import counted_median, discrete_quantiles, value_counts
 from ledgerhound.operators.running import Greatest, Moments, Span, Total, running
 from ledgerhound.operators.skew import in_hot_group
 from ledgerhound.schema import LABEL, MONEY_COLUMNS, ROW_ID, SENDER, SOURCE_FLAG, STEP, require_columns, require_numeric
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, materialize_as_table
 
 DEFAULT_WINDOW_SIZE = 6
 
@@ -61,14 +62,15 @@ def engineer_features(
     marked = transactions.withColumn("_complete", is_complete(transactions, optional))
     history = sender_history(marked, window_size, within, row_id)
     columns = [named(name) for name in history.columns if name != "_complete"]
-    if first_gap is not None:
-        filled = _with_first_gap(history, first_gap)
-    elif within:
-        medians = materialize(discrete_quantiles(_gaps(history, within), within, {"_median_gap": 0.5}))
-        filled = _with_first_gap(lookup(history, medians, within), F.col("_median_gap"))
-    else:
-        filled = _with_first_gap(history, median_gap(history))
-    features = filled.where("_complete").select(columns)
+    if first_gap is None:
+        # The median and the result both read the window's output, which must not be computed twice.
+        history = materialize_as_table(history)
+        if within:
+            medians = materialize(discrete_quantiles(_gaps(history, within), within, {"_median_gap": 0.5}))
+            history, first_gap = lookup(history, medians, within), F.col("_median_gap")
+        else:
+            first_gap = median_gap(history)
+    features = _with_first_gap(history, first_gap).where("_complete").select(columns)
     return features.orderBy(*within, SENDER, STEP, row_id) if ordered else features
 
 
@@ -120,7 +122,12 @@ def amount_statistics(earlier: Column) -> dict[str, Column]:
 
 def median_gap(history: DataFrame) -> float | None:
     """The exact median of the gaps in a ``sender_history``; None if no sender has two rows."""
-    return discrete_median(_gaps(history))
+    return counted_median(gap_counts(history))
+
+
+def gap_counts(history: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` among the gaps in a ``sender_history``."""
+    return value_counts(_gaps(history))
 
 
 def complete_rows(history: DataFrame, first_gap: Column | float | None, optional: Collection[str] = ()) -> DataFrame:
@@ -133,6 +140,13 @@ def is_complete(rows: DataFrame, optional: Collection[str] = ()) -> Column:
     return all_of(_usable_columns(rows, optional).values())
 
 
+def with_features_or_nulls(transactions: DataFrame) -> DataFrame:
+    """Every transaction with ``is_complete``, and with the ``SENDER_FEATURES`` if it is."""
+    complete = engineer_features(transactions).withColumn("is_complete", F.lit(True))
+    others = transactions.where(~is_complete(transactions)).withColumn("is_complete", F.lit(False))
+    return others.unionByName(complete, allowMissingColumns=True)
+
+
 def incomplete_rows(transactions: DataFrame) -> DataFrame:
     """The rows that ``engineer_features`` drops, with the columns at fault listed in ``fault_columns``."""
     faults = [F.when(~usable, name) for name, usable in _usable_columns(transactions).items()]

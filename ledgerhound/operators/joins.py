@@ -10,23 +10,16 @@ from pyspark.sql import types as T
 
 from ledgerhound.functions.moments import per_group
 from ledgerhound.functions.scalars import named
-from ledgerhound.operators.running import Measure, running
-from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups, setting
+from ledgerhound.operators.broadcasts import broadcast_if_small, is_small
+from ledgerhound.operators.running import Greatest, Measure, Span, running
+from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
 from ledgerhound.schema import ROW_ID
 from ledgerhound.session import materialize, materialize_all
 
-# Session setting: the largest measured size of a table that ``lookup`` sends to every executor.
-MAX_BROADCAST_BYTES = ("spark.ledgerhound.maxBroadcastBytes", 32 << 20)
-
 _SALT = "_salt"
 _SALTS = "_salts"
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows, else for a shuffle; for joins on unique keys."""
-    return F.broadcast(table) if _is_small(table) else table.hint("merge")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key; ``how`` is left, inner, semi or anti.
 
@@ -35,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     are scanned more than once, so materialize them first if they are costly to compute.
     """
     keys = list(keys)
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     samples = sample_hot_groups(rows, keys, F.lit(True))
     if samples is None:
@@ -65,12 +58,30 @@ def not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFra
     """
     keys = list(keys)
     known_keys = known.select(*keys)
-    if _is_small(known_keys):
+    if is_small(known_keys):
         return rows.join(F.broadcast(known_keys), keys, "anti")
     shared_keys = materialize(known_keys.join(broadcast_if_small(rows.select(*keys)), keys, "semi"))
     return rows.join(broadcast_if_small(shared_keys), keys, "anti")
 
 
+def covering_ranges(values: DataFrame, name: str, count: int = 64) -> Column:
+    """A filter that Parquet can skip pages by: up to ``count`` ranges that hold all values of a long column.
+
+    The ranges leave out the widest gaps, so a run of new ids beside a few old ones covers little else.
+    """
+    value = F.col(name)
+    steps = running(values, [], [name], {"_previous": Greatest(name, Span.BEFORE), "_last": Greatest(name, Span.WHOLE)})
+    widest = steps.orderBy((value.cast("double") - F.col("_previous")).desc_nulls_first()).take(count)
+    starts = sorted(widest, key=lambda row: row[name])
+    ends = [row["_previous"] for row in starts[1:]] + [row["_last"] for row in starts[:1]]
+
+    def within(first: int, last: int) -> str:
+        span, middle = f"`{name}` BETWEEN {starts[first][name]} AND {ends[last]}", (first + last) // 2
+        return span if first == last else f"{span} AND ({within(first, middle)} OR {within(middle + 1, last)})"
+
+    return F.expr(within(0, len(starts) - 1) if starts else "false")
+
+
 def as_of(
     rows: DataFrame,
     events: DataFrame,
@@ -104,15 +115,6 @@ def running_after(
     return scanned.withColumns(merged).select(*map(named, rows.columns), *measures)
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Measure the table against ``MAX_BROADCAST_BYTES``: a word per value, plus the text of the long ones."""
-    size = F.lit(8 * (len(table.columns) + 2)).cast("long")
-    for field in table.schema:
-        if not isinstance(field.dataType, (T.NumericType, T.BooleanType)):
-            size += F.zeroifnull(F.octet_length(named(field.name).cast("string")))
-    return (table.agg(F.sum(size)).collect()[0][0] or 0) <= setting(table, MAX_BROADCAST_BYTES)
-
-
 def _row_hash(rows: DataFrame) -> Column:
     """A hash of the row's id or, without one, of its plain values; it scatters the rows of one key."""
     plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]

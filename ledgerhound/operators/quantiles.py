@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +20,6 @@ _SKETCH_ACCURACY = 1000
 _BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
 _MIN_BRACKETED_VALUES = 10_000
 
-# The most distinct values whose counts are fetched; as time gaps in hours, they span several years.
-_MAX_HISTOGRAM_VALUES = 50_000
-
 
 def exact_quantiles(
     values: DataFrame, keys: Sequence[str], shares: Mapping[str, float], **alongside: Column
@@ -54,50 +48,46 @@ def exact_quantiles(
 
 def discrete_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """As ``exact_quantiles``, by counting each distinct value; the better way when values repeat a lot."""
+    return _interpolated(_ranked(value_counts(values, keys), keys), keys, shares)
+
+
+def counted_median(counts: DataFrame) -> float | None:
+    """The exact median of each distinct ``value`` taken ``count`` times, or None without values."""
+    return _interpolated(_ranked(counts, []), [], {"median": 0.5}).collect()[0].median
+
+
+def lowest_covering(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group and named share, the smallest ``value`` that has at least that share of the values at or below it."""
+
+    def lowest(share: Fraction) -> Column:
+        through, size = (F.col(name).cast("decimal(19)") for name in ("_through", "_size"))
+        return F.min(F.when(through * share.denominator >= size * share.numerator, F.col("value")))
 
-    def interpolated(share: float) -> Column:
+    ranked = _ranked(value_counts(values, keys), keys)
+    return ranked.groupBy(*keys).agg(*[lowest(Fraction(str(share))).alias(name) for name, share in shares.items()])
+
+
+def value_counts(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each group's distinct non-null values."""
+    return values.where(F.col("value").isNotNull()).groupBy(*keys, "value").count()
+
+
+def _interpolated(ranked: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    def quantile(share: float) -> Column:
         place = (F.col("_size") - 1) * share
 
         def value_at(position: Column) -> Column:
-            holds_it = (F.col("_through") - F.col("_copies") <= position) & (position < F.col("_through"))
+            holds_it = (F.col("_through") - F.col("count") <= position) & (position < F.col("_through"))
             return F.max(F.when(holds_it, F.col("value").cast("double")))
 
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         weight = F.max(place - F.floor(place))
         return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
-    quantiles = [interpolated(share).alias(name) for name, share in shares.items()]
-    return _ranked(values, keys).groupBy(*keys).agg(*quantiles)
-
+    return ranked.groupBy(*keys).agg(*[quantile(share).alias(name) for name, share in shares.items()])
 
-def discrete_median(values: DataFrame) -> float | None:
-    """The exact median of a ``value`` column that repeats a lot, or None without values.
 
-    While there are few distinct values their counts settle it at once; beyond that, ``discrete_quantiles`` does.
-    """
-    counts = values.where(F.col("value").isNotNull()).groupBy("value").count()
-    histogram = counts.orderBy("value").take(_MAX_HISTOGRAM_VALUES + 1)
-    if len(histogram) > _MAX_HISTOGRAM_VALUES:
-        return discrete_quantiles(values, [], {"median": 0.5}).first().median
-    if not histogram:
-        return None
-    through = list(accumulate(copies for _, copies in histogram))
-    middle = ((through[-1] - 1) // 2, through[-1] // 2)
-    return fmean(histogram[bisect_right(through, position)].value for position in middle)
-
-
-def lowest_covering(values: DataFrame, keys: Sequence[str], share: float, name: str) -> DataFrame:
-    """Per group, the smallest ``value`` that has at least ``share`` of the values at or below it."""
-    exact = Fraction(str(share))
-    covers = F.col("_through").cast("decimal(19)") * exact.denominator >= (
-        F.col("_size").cast("decimal(19)") * exact.numerator
-    )
-    return _ranked(values, keys).groupBy(*keys).agg(F.min(F.when(covers, F.col("value"))).alias(name))
-
-
-def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's distinct values, with their copies, the values up to them and the group's size."""
-    present = values.where(F.col("value").isNotNull())
-    counts = present.groupBy(*keys, "value").agg(F.count("*").alias("_copies"))
-    measures = {"_through": Total("_copies", Span.THROUGH), "_size": Total("_copies", Span.WHOLE)}
+def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to ``value_counts`` the number of values up to each, and the group's size."""
+    measures = {"_through": Total("count", Span.THROUGH), "_size": Total("count", Span.WHOLE)}
     return running(materialize(counts), keys, ["value"], measures)

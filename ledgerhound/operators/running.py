@@ -21,7 +21,9 @@ from ledgerhound.functions import moments
 from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.functions.moments import Scope
 from ledgerhound.functions.scalars import all_of, as_column
+from ledgerhound.operators.broadcasts import broadcast_if_small
 from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
+from ledgerhound.session import materialize
 
 _SLICE = "_slice"
 
@@ -114,16 +116,16 @@ def running(
 
     sliced, is_hot = slicing
     within = _windowed(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order), measures)
-    carried = _from_other_slices(sliced.where(is_hot), keys, measures)
+    carried = materialize(_from_other_slices(sliced.where(is_hot), keys, measures))
     same_slice = all_of(F.col(name).eqNullSafe(F.col(_carried(name))) for name in (*keys, _SLICE))
 
     def completed(name: str, measure: Measure) -> Column:
         others, own = F.col(_carried(name)), F.col(name)
         return F.coalesce(others, own) if measure.span is Span.WHOLE else measure.merge(others, own)
 
-    # One carried row per slice, and the number of slices is bounded by MAX_SLICES.
+    # At most MAX_SLICES carried rows, but their keys may be of any length.
     return (
-        within.join(F.broadcast(carried), same_slice, "left")
+        within.join(broadcast_if_small(carried), same_slice, "left")
         .withColumns({name: completed(name, measure) for name, measure in measures.items()})
         .drop(_SLICE, *carried.columns)
     )

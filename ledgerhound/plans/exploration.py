@@ -52,7 +52,7 @@ FRAUD_RATE_BY_TYPE_SQL = f"""
 
 def label_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per transaction type and label, odd labels included, in the long form that a bar chart takes."""
-    return explore.labels_by_type(tables.history(spark, data_dir))
+    return explore.labels_by(explore.label_tally(tables.history(spark, data_dir)), "type")
 
 
 LABEL_COUNTS_BY_TYPE_SQL = """
@@ -62,7 +62,7 @@ LABEL_COUNTS_BY_TYPE_SQL = """
 
 def hourly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's share of the transactions in each hour of the day."""
-    return explore.labels_by_hour(tables.history(spark, data_dir))
+    return explore.labels_by_hour(explore.label_tally(tables.history(spark, data_dir)))
 
 
 HOURLY_LABEL_SHARE_SQL = f"""
@@ -73,7 +73,7 @@ HOURLY_LABEL_SHARE_SQL = f"""
 
 def party_pair_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per label and kind of sender and recipient, such as customer to merchant."""
-    return explore.labels_by_party_pair(tables.history(spark, data_dir))
+    return explore.labels_by(explore.label_tally(tables.history(spark, data_dir)), "tx_type")
 
 
 PARTY_PAIR_LABEL_COUNTS_SQL = f"""

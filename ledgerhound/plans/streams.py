@@ -61,8 +61,7 @@ STREAM_SENDER_VELOCITY_SQL = f"""
 def stream_sender_zscores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each new amount rated against all that was known of its sender on arrival."""
     job = SenderZScores(spark, output_folder(spark, output_dir), tables.history(spark, data_dir))
-    # The stored files are not in arrival order, so the backlog is one micro-batch, which the job orders itself.
-    return _caught_up(job, tables.feed_stream(spark, data_dir, max_bytes=None))
+    return _caught_up(job, tables.feed_stream(spark, data_dir, job.max_batch_bytes))
 
 
 STREAM_SENDER_ZSCORES_SQL = f"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 ROW_ID = "tx_id"
+FILE_ID = "file_id"
+ROW_NO = "row_no"
 STEP = "step"
 SENDER = "nameOrig"
 RECIPIENT = "nameDest"

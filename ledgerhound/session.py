@@ -90,9 +90,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     Loops that join their own results need this form too. A checkpoint inherits its plan's size estimate,
     which they square on every pass until planning stalls on the huge numbers; a table has its true size.
+    The table's new folder is removed when the application ends.
     """
     path = new_work_folder(rows.sparkSession, "table")
     rows.write.parquet(path, compression="zstd")
+    folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

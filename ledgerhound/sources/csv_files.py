@@ -15,19 +15,16 @@ from pyspark.sql import types as T
 
 from ledgerhound.functions import csv_text
 from ledgerhound.operators.joins import lookup
-from ledgerhound.schema import LABEL, SOURCE_FLAG, TRANSACTION, TRANSACTION_COLUMNS
+from ledgerhound.schema import FILE_ID, LABEL, ROW_NO, SOURCE_FLAG, TRANSACTION, TRANSACTION_COLUMNS
 from ledgerhound.session import materialize
-from ledgerhound.sources import storage
-from ledgerhound.sources.file_order import SOURCE_FILE, with_file_position
-
-FILE_ID = "file_id"
-ROW_NO = "row_no"
+from ledgerhound.sources.folder_files import stored_lines
 
 # A file's status is the first of these that applies.
-IGNORED, EMPTY, MISSING_COLUMNS, MALFORMED, ACCEPTED = "ignored", "empty", "missing_columns", "malformed", "accepted"
+IGNORED, MISSING, EMPTY = "ignored", "missing", "empty"
+MISSING_COLUMNS, MALFORMED, ACCEPTED = "missing_columns", "malformed", "accepted"
 
-# The most files whose locations are gathered for one read.
-MAX_LISTED_FILES = 100_000
+# The first line that is not empty, after a byte-order mark and without its line end.
+_FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 @dataclass(frozen=True)
@@ -59,12 +56,18 @@ def parse_exports(files: DataFrame) -> ParsedFiles:
 def parse_files(files: DataFrame, wanted: Column, required: Sequence[str]) -> ParsedFiles:
     """Parse the ``wanted`` files, refusing those that lack a ``required`` column or have a damaged line.
 
-    ``files`` has a ``file_id``, a ``path``, and either the text as ``content`` or, as ``listed_files``
+    ``files`` has a ``file_id``, a ``path``, and either the text as ``content`` or, as ``describe_files``
     gives it, the ``location`` to read it from.
     """
-    read_lines = _lines_of_contents if "content" in files.columns else _stored_lines
-    lines = read_lines(files.where(wanted))
-    headers = materialize(_headers(lines.where(F.col(ROW_NO) == 0), required))
+    if "content" in files.columns:
+        lines = _lines_of_contents(files.where(wanted))
+        first_lines = files.where(wanted).select(FILE_ID, F.regexp_extract("content", _FIRST_LINE, 1).alias("line"))
+        vanished = files.select(FILE_ID).limit(0)
+    else:
+        lines = stored_lines(files.where(wanted))
+        first_lines = lines.where(F.col(ROW_NO) == 0)
+        vanished = lines.where(F.col("line").isNull()).select(FILE_ID).distinct()
+    headers = materialize(_headers(first_lines.where(F.col("line") != ""), required))
     layouts = headers.where(F.col("header_fault").isNull()).select(FILE_ID, "layout")
     rows = materialize(_typed_rows(lookup(lines.where(F.col(ROW_NO) > 0), layouts, [FILE_ID], "inner")))
     faulty_row = F.when(F.col("fault").isNotNull(), F.col(ROW_NO))
@@ -72,37 +75,34 @@ def parse_files(files: DataFrame, wanted: Column, required: Sequence[str]) -> Pa
     findings = rows.groupBy(FILE_ID).agg(F.count("*").alias("lines"), first_fault.alias("line_fault"))
     status = (
         F.when(~wanted, IGNORED)
+        .when(F.col("is_gone"), MISSING)
         .when(F.col("layout").isNull(), EMPTY)
         .when(F.size("absent") > 0, MISSING_COLUMNS)
         .when(F.coalesce("header_fault", "line_fault").isNotNull(), MALFORMED)
         .otherwise(ACCEPTED)
     )
+    reason = (
+        F.when(status == MISSING, "it was gone before it could be read")
+        .when(status == EMPTY, "there is no header")
+        .otherwise(F.coalesce("header_fault", "line_fault"))
+    )
     described = files.drop("content", "location")
     verdicts = materialize(
         described.join(headers, FILE_ID, "left")
         .join(findings, FILE_ID, "left")
+        .join(vanished.withColumn("is_gone", F.lit(True)), FILE_ID, "left")
         .select(
             *described.columns,
             status.alias("status"),
-            F.coalesce("header_fault", "line_fault", F.when(status == EMPTY, "there is no header")).alias("reason"),
+            reason.alias("reason"),
             F.when(status == ACCEPTED, F.zeroifnull("lines")).alias("data_rows"),
             F.when(status == ACCEPTED, F.col("source_text")).alias("source_text"),
         )
     )
-    damaged = verdicts.where(F.col("status") == MALFORMED).select(FILE_ID)
+    damaged = verdicts.where(F.col("status").isin(MISSING, MALFORMED)).select(FILE_ID)
     return ParsedFiles(verdicts, lookup(rows.drop("fault"), damaged, [FILE_ID], "anti"))
 
 
-def listed_files(listing: DataFrame) -> DataFrame:
-    """Describe the files of a ``binaryFile`` scan or stream for ``parse_files``, without opening them."""
-    return listing.select(
-        F.xxhash64("path", "modificationTime").bitwiseAND(2**63 - 1).alias(FILE_ID),
-        F.substring_index("path", "/", -1).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("path").alias("location"),
-    )
-
-
 def _lines_of_contents(files: DataFrame) -> DataFrame:
     content = F.col("content")
     text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
@@ -111,22 +111,6 @@ def _lines_of_contents(files: DataFrame) -> DataFrame:
     return lines.withColumn(ROW_NO, F.col(ROW_NO).cast("long")).repartition(FILE_ID, F.shiftright(ROW_NO, 10))
 
 
-def _stored_lines(files: DataFrame) -> DataFrame:
-    locations = [file.location for file in files.select("location").take(MAX_LISTED_FILES + 1)]
-    if len(locations) > MAX_LISTED_FILES:
-        raise ValueError(f"More than {MAX_LISTED_FILES} files at once; read them as a stream")
-    if not locations:
-        return _lines_of_contents(files.withColumn("content", F.lit("")))
-    reader = files.sparkSession.read.options(lineSep="\n", ignoreMissingFiles=True)
-    scan = reader.text([storage.escape_glob(location) for location in locations])
-    lines = scan.select(F.regexp_replace("value", r"\r\z", "").alias("line")).where(F.col("line") != "")
-    # A scan reports its files as URIs, in which a plus sign stands for itself.
-    location = F.url_decode(F.replace(SOURCE_FILE, F.lit("+"), F.lit("%2B")))
-    numbered = with_file_position(lines, ROW_NO, per_file=True).withColumn("location", location)
-    identified = lookup(numbered, files.select("location", FILE_ID), ["location"], "inner")
-    return materialize(identified.select(FILE_ID, ROW_NO, "line"))
-
-
 def _split(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` as they are written, and the ``texts`` that they stand for."""
     line, fields = F.col("line"), F.col("fields")

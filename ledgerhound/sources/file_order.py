@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.joins import lookup
 from ledgerhound.operators.running import Span, Total, running
-from ledgerhound.session import materialize
-
-SOURCE_FILE = "_source_file"
+from ledgerhound.session import materialize, materialize_as_table
 
+BLOCK_START, COUNTER = "_block_start", "_counter"
 
-def with_file_position(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Add each row's ``SOURCE_FILE`` and its position from 0, over all files in path order or in its own.
 
-    A task reads a block of a file in order, so a position is the row's place in its block plus the sizes
-    of the earlier blocks. Large files are still read by many tasks, and however they are cut into blocks
-    the positions are the same.
-    """
-    block = [SOURCE_FILE, "_block_start"]
+def with_file_position(scan: DataFrame, name: str) -> DataFrame:
+    """Add each row's position from 0, over all files in path order. Large files are still read by many tasks."""
     counted = scan.select(
         "*",
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_counter"),
-    )
-    blocks = materialize(counted.groupBy(*block).agg(F.count("*").alias("rows"), F.min("_counter").alias("first")))
-    starts = running(blocks, [SOURCE_FILE] if per_file else [], block, {"before": Total("rows", Span.BEFORE)})
-    offsets = starts.select(*block, (F.col("before") - F.col("first")).alias("_offset"))
-    return (
-        lookup(counted, offsets, block)
-        .withColumn(name, F.col("_counter") + F.col("_offset"))
-        .drop("_block_start", "_counter", "_offset")
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias(BLOCK_START),
+        F.monotonically_increasing_id().alias(COUNTER),
     )
+    return number_across_blocks(counted, name, files=["_file"]).drop("_file")
+
+
+def number_across_blocks(rows: DataFrame, name: str, files: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Turn a ``COUNTER`` that runs through each block of a file into a position from 0 within each group.
+
+    Spark cuts files by the cores that it has at the moment, so two scans need not see the same blocks. The rows
+    are therefore read once and stored, and both the blocks' sizes and the positions come from that copy.
+    """
+    stored, block = materialize_as_table(rows), [*files, BLOCK_START]
+    blocks = materialize(stored.groupBy(*block).agg(F.count("*").alias("rows"), F.min(COUNTER).alias("first")))
+    starts = running(blocks, within, block, {"before": Total("rows", Span.BEFORE)})
+    offsets = materialize(starts.select(*block, (F.col("before") - F.col("first")).alias("_offset")))
+    numbered = lookup(stored, offsets, block).withColumn(name, F.col(COUNTER) + F.col("_offset"))
+    return numbered.drop(BLOCK_START, COUNTER, "_offset")

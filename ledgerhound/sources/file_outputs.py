@@ -1,9 +1,9 @@
 """One headed CSV output per input file, for any number of files.
 
-Spark's own writer gives all its files one header, and publishes a partitioned write by moving its folders
-one after another in a single process. Here each output has the header of its own input, and the tasks
-publish the parts themselves. A part's name and content follow from the data alone, so a retried task or a
-replayed micro-batch only replaces a part with the same one.
+Spark's own writer gives all its files one header, chooses their names, and publishes a partitioned write by
+moving its folders one after another in a single process. Here each output has the name and the header of its own
+input, and the tasks publish the parts themselves. A part's name and content follow from the data alone, so a
+retried task or a replayed micro-batch only replaces a part with the same one.
 """
 
 from __future__ import annotations
@@ -14,82 +14,93 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.operators.joins import lookup
-from ledgerhound.operators.skew import MAX_TASK_ROWS, MIN_TASK_ROWS, setting
+from ledgerhound.operators.skew import MAX_TASK_ROWS, setting
+from ledgerhound.schema import FILE_ID, ROW_NO
+from ledgerhound.session import materialize
 from ledgerhound.sources import storage
-from ledgerhound.sources.csv_files import FILE_ID, ROW_NO
 
-# A long output is cut into this many parts, or into more where a task could not take this many of them.
-_PARTS = 32
+# Common file systems allow this many bytes in a name. A character takes at most four.
+_MAX_NAME_BYTES = 255
 
 
 class FileOutputs:
-    """The outputs in ``folder``, each a subfolder of consecutive headed parts; a short output has one part.
-
-    The methods take ``outputs`` with a row per ``file_id``: its ``output`` name and its input's ``data_rows``.
-    """
+    """The outputs in ``folder``, each at ``<file_id>/<output_name>`` as headed parts of up to ``MAX_TASK_ROWS``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         storage.make_folder(spark, folder)
         self.files = storage.for_tasks(spark, folder)
 
-    def write(self, outputs: DataFrame, lines: DataFrame) -> None:
-        """Write each output's ``header``, and then its ``lines`` (``file_id``, ``row_no``, ``line``) in row order."""
-        files = self.files
+    def write(self, outputs: DataFrame, lines: DataFrame) -> DataFrame:
+        """Write the outputs, and return the ``file_id`` and the relative path of each ``part``.
+
+        ``outputs`` has a row per ``file_id``, with its ``output_name``, its ``header`` and its input's
+        ``data_rows``. ``lines`` has ``file_id``, ``row_no`` and ``line``, and is written in row order.
+        """
+        files, part_rows = self.files, setting(lines, MAX_TASK_ROWS)
+
+        def part_no(row_no: str) -> Column:
+            return F.call_function("div", F.greatest(F.col(row_no) - 1, F.lit(0)), F.lit(part_rows))
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str], pa.Buffer]]:
+            """Only a header row names its part, so each starts a run of lines, which are joined in one go."""
+            part = None
+            for batch in batches:
+                starts = sorted({0, *pc.indices_nonzero(batch["part"].is_valid()).to_pylist()})
+                joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], batch["line"]), "")
+                for start, text in zip(starts, joined):
+                    if batch["part"][start].is_valid:
+                        part = batch[FILE_ID][start].as_py(), batch["part"][start].as_py()
+                    yield part, text.as_buffer()
 
         def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["line"].to_pylist()))
-            for part, part_rows in groupby(rows, key=itemgetter(0)):
+            published = []
+            for (file_id, part), texts in groupby(runs(batches), key=itemgetter(0)):
                 folder = part.rpartition("/")[0]
                 draft = f"{folder}/.draft-{uuid.uuid4().hex}"
                 files.create_dir(folder)
-                with files.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                    stream.writelines(f"{line}\n".encode() for _, line in part_rows)
+                with files.open_output_stream(draft) as stream:
+                    stream.writelines(text for _, text in texts)
                 files.move(draft, part)
-            yield from ()
-
-        headers = _parts(outputs).select("part", F.lit(0).alias(ROW_NO), F.col("header").alias("line"))
-        named_lines = lookup(lines, outputs.select(FILE_ID, "output", "data_rows"), [FILE_ID])
-        body = named_lines.select(_part_name(_part_no(lines, ROW_NO)).alias("part"), ROW_NO, "line")
-        ordered = _spread_by_part(headers.unionByName(body)).sortWithinPartitions("part", ROW_NO)
-        ordered.drop(ROW_NO).mapInArrow(publish, "part string").write.format("noop").mode("append").save()
-
-    def read(self, outputs: DataFrame) -> DataFrame:
-        """The ``file_id`` and the ``line`` of every data line that the stored outputs hold."""
+                published.append({FILE_ID: file_id, "part": part})
+            if published:
+                yield pa.RecordBatch.from_pylist(published)
+
+        parts = outputs.withColumn("part_no", F.explode(F.sequence(F.lit(0), part_no("data_rows"))))
+        headers = parts.select(FILE_ID, "part_no", _part_path().alias("part"), F.col("header").alias("line"))
+        rows = headers.unionByName(lines.withColumn("part_no", part_no(ROW_NO)), allowMissingColumns=True)
+        return materialize(
+            _spread(rows, FILE_ID, "part_no")
+            .sortWithinPartitions(FILE_ID, "part_no", ROW_NO)
+            .select(FILE_ID, "part", F.concat("line", F.lit("\n")).alias("line"))
+            .mapInArrow(publish, f"{FILE_ID} long, part string")
+        )
+
+    def read(self, parts: DataFrame) -> DataFrame:
+        """The ``file_id`` and the ``line`` of every data line in the parts that ``write`` returned."""
         files = self.files
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for file_id, part in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                    with files.open_input_stream(part) as stream:
-                        lines = stream.read().decode().split("\n")[1:-1]
-                    if lines:
-                        yield pa.record_batch({FILE_ID: [file_id] * len(lines), "line": lines})
-
-        parts = _spread_by_part(_parts(outputs).select(FILE_ID, "part"))
-        return parts.mapInArrow(fetch, f"{FILE_ID} long, line string")
+            for file_id, part in (row.values() for batch in batches for row in batch.to_pylist()):
+                with files.open_input_stream(part) as stream:
+                    lines = pc.split_pattern(pa.array([stream.read()]), b"\n").flatten()[1:-1]
+                yield pa.record_batch({FILE_ID: pa.repeat(file_id, len(lines)), "line": lines})
 
+        lines = _spread(parts.select(FILE_ID, "part"), "part").mapInArrow(fetch, f"{FILE_ID} long, line binary")
+        return lines.withColumn("line", F.col("line").cast("string"))
 
-def _parts(outputs: DataFrame) -> DataFrame:
-    """Repeat each output once per ``part``. One without rows still has a part, for its header."""
-    numbered = outputs.withColumn("part", F.explode(F.sequence(F.lit(0), _part_no(outputs, "data_rows"))))
-    return numbered.withColumn("part", _part_name(F.col("part")))
 
-
-def _spread_by_part(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """The cost lies in the files and not in the shuffled bytes, so adaptive execution must not merge tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
-
-
-def _part_no(rows: DataFrame, row_no: str) -> Column:
-    """The number, from 0, of the part that holds an output's row."""
-    even_share = F.ceil(F.least("data_rows", F.lit(setting(rows, MAX_TASK_ROWS))) / _PARTS)
-    part_rows = F.greatest(even_share, F.lit(setting(rows, MIN_TASK_ROWS)))
-    return F.call_function("div", F.greatest(F.col(row_no) - 1, F.lit(0)), part_rows)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _part_name(number: Column) -> Column:
-    return F.concat(F.lit("output="), "output", F.lit("/part-"), F.lpad(number.cast("string"), 8, "0"), F.lit(".csv"))
+def _part_path() -> Column:
+    """A name that is too long for one folder goes on in the folders below it. None can hold a zero byte."""
+    name = F.translate("output_name", "\0", "\N{REPLACEMENT CHARACTER}")
+    nested = F.regexp_replace(name, f"(?s)(.{{{_MAX_NAME_BYTES // 4 - 4}}})(?=.{{4}})", "$1/")
+    stored_name = F.when(F.octet_length(name) > _MAX_NAME_BYTES, nested).otherwise(name)
+    return F.format_string("%d/%s/part-%08d.csv", FILE_ID, stored_name, "part_no")

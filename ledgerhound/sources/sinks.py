@@ -58,17 +58,25 @@ def write_reports(
     return dict(zip(reports, map_concurrently(rows.sparkSession, write, reports)))
 
 
-def write_csv_per_group(rows: DataFrame, output_dir: str, name: str, key: str) -> str:
+def write_csv_per_group(rows: DataFrame, output_dir: str, name: str, key: str, groups: DataFrame | None = None) -> str:
     """Write headed CSV into ``<output_dir>/<name>/output=<key value>.csv``, replacing only the groups given.
 
-    A small group becomes one file, and a hot one stays spread over several tasks. ``rows`` are scanned more
-    than once, so materialize them first if they are costly to compute.
+    A small group becomes one file, and a hot one stays spread over several tasks. A key of ``groups`` that has
+    no rows gets just the header. ``rows`` are scanned more than once, so materialize them first if they are
+    costly to compute.
     """
     path = claim_output(rows.sparkSession, output_dir, name)
     is_hot = in_hot_group(rows, [key])
     salt = F.lit(0) if is_hot is None else F.when(is_hot, F.spark_partition_id())
-    named_rows = rows.withColumns({"output": F.concat(F.col(key).cast("string"), F.lit(".csv")), "_salt": salt})
-    writer = named_rows.hint("rebalance", "output", "_salt").drop("_salt").write.partitionBy("output")
-    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_CSV_OPTIONS).csv(path)
+    output = F.concat(F.col(key).cast("string"), F.lit(".csv")).alias("output")
+
+    def replace(lines: DataFrame, header: bool) -> None:
+        writer = lines.write.partitionBy("output").mode("overwrite")
+        writer.options(**_CSV_OPTIONS).options(partitionOverwriteMode="dynamic", header=header).csv(path)
+
+    replace(rows.select("*", output, salt.alias("_salt")).hint("rebalance", "output", "_salt").drop("_salt"), True)
+    if groups is not None:
+        emptied = groups.select(key).distinct().join(rows.select(key).distinct(), key, "anti")
+        replace(emptied.select(output).select("*", *[F.lit(name).alias(name) for name in rows.columns]), False)
     log.info("Wrote one output per %s under %s", key, path)
     return path

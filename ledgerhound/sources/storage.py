@@ -45,11 +45,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that Arrow's file systems understand."""
+    system, location = _resolve(spark, path)
+    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def for_tasks(spark: SparkSession, folder: str) -> FileSystem:
     """The folder as an Arrow file system, which Python tasks can take along to read and write its files."""
-    system, location = _resolve(spark, folder)
-    uri = system.makeQualified(location).toUri().toASCIIString()
-    arrow_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    arrow_system, root = FileSystem.from_uri(arrow_uri(spark, folder))
     return SubTreeFileSystem(root, arrow_system)
 
 

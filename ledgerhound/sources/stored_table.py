@@ -12,22 +12,31 @@ import re
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhound.functions.scalars import named
-from ledgerhound.operators.joins import not_among
+from ledgerhound.operators.broadcasts import broadcast_if_small
+from ledgerhound.operators.joins import covering_ranges, not_among
 from ledgerhound.session import materialize
 from ledgerhound.sources import storage
 
-_SNAPSHOT, _ADDITIONS, _CHANGES = "snapshot", "additions", "changes"
+# The kinds of write. One that is "since<n>" holds the additions of all the versions from n to its own.
+_SNAPSHOT, _ADDITIONS, _CHANGES, _SINCE = "snapshot", "additions", "changes", "since"
 _REMOVED = "_removed"
-_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(\w+)")
+_FOLDER_NAME = re.compile(r"v(\d+)-\d+-([a-z]+)(\d*)")
+
+# Versions are kept on shelves of this many, so that no read lists them all. The first shelf is the table's folder.
+_SHELF_VERSIONS = 256
+
+# Parquet can skip a page, so this is how many rows it costs to fetch one key from an indexed table.
+_INDEXED_PAGE_ROWS = 2048
 
 
 class _Write(NamedTuple):
     version: int
+    covers_from: int
     kind: str
     pattern: str
 
@@ -35,15 +44,20 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table at ``path``. With ``keys``, which must never be null, it takes upserts; without, appends.
 
-    Once ``max_change_sets`` upserts have piled up, the next one writes the merged table afresh, which
-    bounds what a reader has to merge.
+    ``fan_in`` bounds what a reader has to open. Once so many upserts have piled up, the next writes the merged
+    table afresh. So many appends are merged into one, so many of those into one again, and so on.
+
+    ``index`` names a long column that the keys determine. Rows are stored in its order, for ``read_matching``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = (), max_change_sets: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: tuple[str, ...] = (), fan_in: int = 16, index: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
+        self.fan_in = fan_in
+        self.index = index
 
     def next_version(self) -> int:
         """The number after that of the last finished write; 0 for a table that does not exist yet."""
@@ -56,12 +70,13 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were before the write with that version."""
-        writes = self._current_writes(before)
-        if not writes:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        base = self.spark.read.parquet(*[write.pattern for write in writes if write.kind != _CHANGES])
-        reader = self.spark.read.schema(T.StructType([*base.schema, T.StructField(_REMOVED, T.BooleanType())]))
-        return self._merged(base, [reader.parquet(write.pattern) for write in writes if write.kind == _CHANGES])
+        return self._read(self._current_writes(before), F.lit(True))
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose ``index`` is among the distinct ones of ``wanted``, reading only the pages near those."""
+        values = wanted.select(self.index)
+        nearby = self._read(self._current_writes(before), covering_ranges(values, self.index))
+        return nearby.join(broadcast_if_small(values), self.index, "semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -71,7 +86,15 @@ class StoredTable:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError(f"The table at {self.path} has keys; upsert into it")
-        self._write(rows, _ADDITIONS, version)
+        version, span = self.next_version() if version is None else version, 1
+        while self.fan_in > 1 and (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        writes = self._current_writes(version) if span > 1 else []
+        if earlier := [write for write in writes if write.version > version - span]:
+            merged = self._read(earlier, F.lit(True)).unionByName(rows)
+            self._write(merged, f"{_SINCE}{earlier[0].covers_from}", version)
+        else:
+            self._write(rows, _ADDITIONS, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and take out the other keys listed in ``removed``."""
@@ -79,16 +102,24 @@ class StoredTable:
             raise ValueError(f"The table at {self.path} has no keys; append to it")
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
+            tombstones = removed.select(*{*self.keys, self.index} - {None}, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         earlier = self._current_writes(version)
         if not earlier:
             self.replace(rows, version)
-        elif len(earlier) > self.max_change_sets:
+        elif len(earlier) > self.fan_in:
             self.replace(self._merged(self.read(version), [materialize(changes)]), version)
         else:
             self._write(changes, _CHANGES, version)
 
+    def _read(self, writes: list[_Write], condition: Column) -> DataFrame:
+        if not writes:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        base = self.spark.read.parquet(*[write.pattern for write in writes if write.kind != _CHANGES])
+        reader = self.spark.read.schema(T.StructType([*base.schema, T.StructField(_REMOVED, T.BooleanType())]))
+        change_sets = [reader.parquet(write.pattern).where(condition) for write in writes if write.kind == _CHANGES]
+        return self._merged(base.where(condition), change_sets)
+
     def _merged(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
         if not change_sets:
             return base
@@ -102,18 +133,40 @@ class StoredTable:
         return unchanged.select(*columns).unionByName(latest.where(~F.col(_REMOVED)).select(*columns))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        prefix = f"v{self.next_version() if version is None else version:010d}"
-        attempt = len(storage.matching(self.spark, self.path, f"{prefix}-*"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{prefix}-{attempt:04d}-{kind}")
+        version = self.next_version() if version is None else version
+        shelf, prefix = self._shelf(version // _SHELF_VERSIONS), f"v{version:010d}"
+        attempt = len(storage.matching(self.spark, shelf, f"{prefix}-*"))
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.index:
+            rows = rows.sortWithinPartitions(self.index) if kind in (_ADDITIONS, _CHANGES) else rows.sort(self.index)
+            options["parquet.page.row.count.limit"] = str(_INDEXED_PAGE_ROWS)
+        rows.write.options(**options).parquet(f"{shelf}/{prefix}-{attempt:04d}-{kind}")
+
+    def _shelf(self, number: int) -> str:
+        return f"{self.path}/shelf{number:08d}" if number else self.path
 
     def _current_writes(self, before: int | None = None) -> list[_Write]:
-        """Each version's last finished attempt, from the latest snapshot on."""
-        by_version: dict[int, _Write] = {}
-        for marker in storage.matching(self.spark, self.path, "v*/_SUCCESS"):
+        """The writes that make up the table, oldest first. Going back in time, each skips what it covers."""
+        if before is None:
+            shelves = storage.matching(self.spark, self.path, "shelf" + "[0-9]" * 8)
+            before = (int(shelves[-1][-8:]) + 1 if shelves else 1) * _SHELF_VERSIONS
+        writes = []
+        while before > 0:
+            shelf = (before - 1) // _SHELF_VERSIONS
+            for write in reversed(self._finished_writes(shelf)):
+                if write.version < before:
+                    writes.append(write)
+                    before = write.covers_from
+            before = min(before, shelf * _SHELF_VERSIONS)
+        return writes[::-1]
+
+    def _finished_writes(self, shelf: int) -> list[_Write]:
+        """A shelf's finished writes, by version and then by attempt."""
+        writes = []
+        for marker in storage.matching(self.spark, self._shelf(shelf), "v*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            name = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])
-            if name and (before is None or int(name[1]) < before):
-                by_version[int(name[1])] = _Write(int(name[1]), name[3], storage.escape_glob(folder))
-        start = max((write.version for write in by_version.values() if write.kind == _SNAPSHOT), default=0)
-        return sorted(write for write in by_version.values() if write.version >= start)
+            if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
+                version, kind, since = name.groups()
+                covers_from = 0 if kind == _SNAPSHOT else int(since or version)
+                writes.append(_Write(int(version), covers_from, kind, storage.escape_glob(folder)))
+        return writes

@@ -12,48 +12,65 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions import moments
 from ledgerhound.functions.scalars import is_fraud, log_money
+from ledgerhound.operators.broadcasts import broadcast_if_small
 from ledgerhound.operators.features import amount_statistics
-from ledgerhound.operators.joins import broadcast_if_small, lookup, not_among
+from ledgerhound.operators.joins import lookup, not_among
 from ledgerhound.operators.recipients import fraud_timeline, with_known_frauds
 from ledgerhound.operators.running import Moments, Span, running
 from ledgerhound.schema import LABEL, RECIPIENT, ROW_ID, SENDER, STEP
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, run_concurrently
 from ledgerhound.sources.transactions import without_redeliveries
 from ledgerhound.streaming.job import StreamJob
 
+_ARRIVAL_ORDER = ["arrived_at", STEP, ROW_ID]
+_SENDER_HASH = "sender_hash"
+
 
 class SenderZScores(StreamJob):
     """Rates each new amount against all that is known of its sender on arrival, and never revises it.
 
-    Deliveries must come in ``arrived_at`` order. Transactions that the history already holds are skipped.
+    Transactions that the history already holds are skipped. A backlog is one micro-batch, which the job puts in
+    order itself, since its files may be stored in any order. A later delivery that should have come before a row
+    of the same sender which is already rated fails the job, rather than give ratings that depend on the timing.
     """
 
+    max_batch_bytes = None
+
     def __init__(self, spark: SparkSession, output_dir: str, history: DataFrame) -> None:
         super().__init__(spark, output_dir)
-        self.history = history
         self.zscores = self.table("zscores")
-        self.senders = self.table("senders", SENDER)
+        self.seen = self.table("seen", index=ROW_ID)
+        self.senders = self.table("senders", SENDER, index=_SENDER_HASH)
         if not self.senders.exists():
-            self.senders.replace(self._summaries(self._amounts(history), "amounts"), version=0)
+            self.seen.replace(history.select(ROW_ID), version=0)
+            amounts = self._amounts(history).withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
+            self.senders.replace(self._summaries(amounts), version=0)
 
     def handle(self, batch: DataFrame, version: int) -> None:
-        seen = self.history.select(ROW_ID)
-        if self.zscores.exists(before=version):
-            seen = seen.unionByName(self.zscores.read(before=version).select(ROW_ID))
         delivered = materialize(without_redeliveries(self._amounts(batch, "arrived_at")))
-        fresh = materialize(not_among(delivered, seen, [ROW_ID]))
+        fresh = materialize(not_among(delivered, materialize(self.seen.read_matching(delivered, version)), [ROW_ID]))
+        arrived = materialize(self._summaries(fresh))
+        known = materialize(
+            self.senders.read_matching(arrived, version).select(
+                SENDER, F.col("amounts").alias("known_amounts"), F.col("latest").alias("known_latest")
+            )
+        )
+        if late := lookup(fresh, known, [SENDER]).where(F.struct(*_ARRIVAL_ORDER) < F.col("known_latest")).take(1):
+            raise ValueError(f"Transaction {late[0][ROW_ID]} came out of order, after later ones of its sender")
 
-        arrived = materialize(self._summaries(fresh, "arrived"))
-        known = materialize(lookup(self.senders.read(before=version), arrived.select(SENDER), [SENDER], "semi"))
         ahead = {"ahead": Moments("log_amount", Span.BEFORE)}
-        placed = lookup(running(fresh, [SENDER], ["arrived_at", STEP, ROW_ID], ahead), known, [SENDER])
+        placed = lookup(running(fresh, [SENDER], _ARRIVAL_ORDER, ahead), known, [SENDER])
         earlier = F.col("earlier")
         ratings = {"earlier_rows": moments.count(earlier), **amount_statistics(earlier)}
-        rated = placed.withColumn("earlier", moments.merge(F.col("amounts"), F.col("ahead"))).withColumns(ratings)
-        self.zscores.append(rated.select(ROW_ID, SENDER, *ratings), version)
-
-        merged = moments.merge(F.col("amounts"), F.col("arrived")).alias("amounts")
-        self.senders.upsert(lookup(arrived, known, [SENDER]).select(SENDER, merged), version)
+        rated = placed.withColumn("earlier", moments.merge(F.col("known_amounts"), F.col("ahead")))
+        merged = moments.merge(F.col("known_amounts"), F.col("amounts"))
+        senders = lookup(arrived, known, [SENDER]).withColumn("amounts", merged).select(*arrived.columns)
+        run_concurrently(
+            self.spark,
+            lambda: self.zscores.append(rated.withColumns(ratings).select(ROW_ID, SENDER, *ratings), version),
+            lambda: self.seen.append(fresh.select(ROW_ID), version),
+            lambda: self.senders.upsert(senders, version),
+        )
 
     def result(self) -> DataFrame:
         return self.zscores.read()
@@ -63,8 +80,12 @@ class SenderZScores(StreamJob):
         return transactions.select(ROW_ID, SENDER, STEP, log_money("amount").alias("log_amount"), *others).dropna()
 
     @staticmethod
-    def _summaries(amounts: DataFrame, name: str) -> DataFrame:
-        return amounts.groupBy(SENDER).agg(moments.summarize(F.col("log_amount")).alias(name))
+    def _summaries(amounts: DataFrame) -> DataFrame:
+        return amounts.groupBy(SENDER).agg(
+            moments.summarize(F.col("log_amount")).alias("amounts"),
+            F.max(F.struct(*_ARRIVAL_ORDER)).alias("latest"),
+            F.xxhash64(SENDER).alias(_SENDER_HASH),
+        )
 
 
 class PerpetratorAlerts(StreamJob):
@@ -73,7 +94,7 @@ class PerpetratorAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, history: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.timeline = fraud_timeline(history)
-        self.alerts = self.table("alerts")
+        self.alerts = self.table("alerts", index=ROW_ID)
 
     def handle(self, batch: DataFrame, version: int) -> None:
         payments = batch.select(ROW_ID, STEP, SENDER, RECIPIENT).dropna(subset=[STEP, RECIPIENT])
@@ -81,7 +102,8 @@ class PerpetratorAlerts(StreamJob):
         timeline = materialize(lookup(self.timeline, delivered.select(RECIPIENT).distinct(), [RECIPIENT], "semi"))
         alerts = with_known_frauds(delivered, timeline).where(F.col("known_frauds") > 0)
         if self.alerts.exists(before=version):
-            alerts = not_among(materialize(alerts), self.alerts.read(before=version), [ROW_ID])
+            alerts = materialize(alerts)
+            alerts = not_among(alerts, materialize(self.alerts.read_matching(alerts, version)), [ROW_ID])
         self.alerts.append(alerts, version)
 
     def result(self) -> DataFrame:

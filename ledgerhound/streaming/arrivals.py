@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerhound.operators.broadcasts import broadcast_if_small
+from ledgerhound.schema import FILE_ID
 from ledgerhound.sources import storage
-from ledgerhound.sources.csv_files import listed_files
+from ledgerhound.sources.folder_files import LISTING, describe_files, list_files
 
 # By default Spark skips files that are a week older than the newest one. A late file must still count.
 _ANY_AGE = "36500d"
 
 MICRO_BATCH_BYTES = 64 << 30
 
+# A backlog in a watched folder is worked off this many journal entries, of this many files each, at a time.
+_ENTRIES_AT_ONCE, _FILES_PER_ENTRY = 10, 10_000
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_bytes: int | None = MICRO_BATCH_BYTES
@@ -31,33 +35,42 @@ def parquet_stream(
     return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(pattern)
 
 
-def folder_stream(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
-    """Stream the descriptions of the files that land directly in a folder, which is created if missing.
+class WatchedFolder:
+    """The files that land directly in a folder, which is created if missing, as a stream of their descriptions.
 
-    Producers must move finished files in, under names not used before that do not start with "." or "_".
+    ``poll`` notes each new file once in a journal of Parquet files, and the stream reads that journal. A name
+    that comes again with a later time is a new arrival. Producers must move finished files in.
     """
-    storage.make_folder(spark, folder)
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(maxFilesPerTrigger=max_files, maxFileAge=_ANY_AGE)
-        .load(storage.escape_glob(folder))
-    )
-    return listed_files(listing)
 
+    def __init__(self, spark: SparkSession, folder: str, journal_dir: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.journal_dir = journal_dir
+        self._present: set[str] = set()
+        for path in folder, journal_dir:
+            storage.make_folder(spark, path)
 
-def replay(archive: DataFrame, landing_dir: str, deliveries: int) -> Iterator[DataFrame]:
-    """Land an archived table in a folder in ``arrived_at`` order, in up to ``deliveries`` similar parts.
+    def poll(self) -> None:
+        """Add the files that have appeared since the last look, unless an earlier run noted them."""
+        files = list_files(self.spark, self.folder)
+        if appeared := [file for file in files if file.base_name not in self._present]:
+            described = describe_files(self.spark, self.folder, appeared)
+            noted = self.spark.read.schema(LISTING).parquet(storage.escape_glob(self.journal_dir))
+            new = described.join(noted.join(broadcast_if_small(described), FILE_ID, "semi"), FILE_ID, "anti")
+            writer = new.hint("rebalance").write.option("maxRecordsPerFile", _FILES_PER_ENTRY)
+            writer.mode("append").parquet(self.journal_dir)
+        self._present = {file.base_name for file in files}
 
-    After each part this yields the folder's stream, so that a job can catch up before the next one lands.
-    Rows that arrived together stay together. Use it to backfill a job for which order matters.
-    """
-    arrived = F.col("arrived_at")
-    shares = [(part + 1) / deliveries for part in range(deliveries)]
-    ends = archive.agg(F.percentile_approx(arrived, shares).cast("array<string>")).collect()[0][0] or []
-    cuts = [F.lit(end).cast(archive.schema["arrived_at"].dataType) for end in dict.fromkeys(ends)][:-1]
-    remaining = archive
-    for part_end in [*[arrived <= cut for cut in cuts], F.lit(True)]:
-        remaining.where(part_end).write.mode("append").parquet(landing_dir)
-        remaining = remaining.where(~part_end)
-        yield parquet_stream(archive.sparkSession, landing_dir, archive.schema, max_bytes=None)
+    def stream(self) -> DataFrame:
+        """The noted files, for ``parse_files``."""
+        reader = self.spark.readStream.schema(LISTING).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=_ENTRIES_AT_ONCE)
+        return reader.parquet(storage.escape_glob(self.journal_dir))
+
+
+def replay(archive: DataFrame, landing_dir: str, deliveries: int) -> DataFrame:
+    """Land an archived table in a new folder, and stream it from there in about ``deliveries`` micro-batches."""
+    spark = archive.sparkSession
+    archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / deliveries)).parquet(landing_dir)
+    files = math.ceil(len(storage.matching(spark, landing_dir, "part-*")) / deliveries)
+    reader = spark.readStream.schema(archive.schema).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=max(1, files))
+    return reader.parquet(storage.escape_glob(landing_dir))

@@ -1,6 +1,6 @@
 """Checking and scoring CSV files as they arrive.
 
-The jobs take a stream with a row per arriving file: either ``folder_stream``, which watches a real folder,
+The jobs take a stream with a row per arriving file: either that of a ``WatchedFolder``,
 or a table of files with their text as ``content``.
 """
 
@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import prediction_file_name
 from ledgerhound.models.preprocessing import MODEL_INPUTS, source_columns
 from ledgerhound.models.scoring import Scorer, load_model, score_transactions
 from ledgerhound.operators.features import SENDER_FEATURES
-from ledgerhound.schema import PREDICTION, PROBABILITY, TRANSACTION_COLUMNS
+from ledgerhound.schema import FILE_ID, PREDICTION, PROBABILITY, ROW_NO, TRANSACTION_COLUMNS
 from ledgerhound.session import materialize, run_concurrently
-from ledgerhound.sources.csv_files import ACCEPTED, FILE_ID, ROW_NO, ParsedFiles, parse_files
+from ledgerhound.sources.csv_files import ACCEPTED, IGNORED, ParsedFiles, parse_files
 from ledgerhound.sources.file_outputs import FileOutputs
 from ledgerhound.sources.sinks import claim_output
-from ledgerhound.streaming.arrivals import folder_stream
+from ledgerhound.streaming.arrivals import WatchedFolder
 from ledgerhound.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -28,8 +28,7 @@ log = logging.getLogger(__name__)
 # What scoring adds to a file's own columns.
 ADDED_COLUMNS = (*SENDER_FEATURES, PROBABILITY, PREDICTION)
 
-# The log names this many refused files per micro-batch; the audit table has them all.
-_LOGGED_REFUSALS = 20
+_COUNTS = ("rows_read", "rows_written", "predicted_frauds")
 
 
 class FileAudit(StreamJob):
@@ -49,10 +48,10 @@ class FileAudit(StreamJob):
         return parse_files(files, path.endswith(".csv") & ~path.contains("/"), self.required)
 
     def record(self, parsed: ParsedFiles, version: int) -> None:
-        """Store the verdicts, and log the first refusals."""
+        """Store the verdicts, and log every refusal."""
         self.audit.append(parsed.verdicts.drop("source_text"), version)
-        for refusal in parsed.refusals.take(_LOGGED_REFUSALS):
-            log.warning("Skipped %s: %s", refusal.path, refusal.reason)
+        for refusal in parsed.refusals.toLocalIterator(prefetchPartitions=True):
+            log.warning("Skipped %s as %s: %s", refusal.path, refusal.status, refusal.reason)
         log.info("The verdicts on all files are in %s", self.audit.path)
 
     def result(self) -> DataFrame:
@@ -63,7 +62,7 @@ class FolderScoring(FileAudit):
     """Scores each accepted file on its own, and writes one headed CSV output for it under ``predictions``.
 
     An output holds the file's own columns without the source system's flag, then the ``ADDED_COLUMNS``.
-    The same rows are also appended, typed, to the ``scores`` table.
+    The same rows are also appended, typed, to the ``scores`` table, and the ``parts`` table lists the files written.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, model: Scorer) -> None:
@@ -71,6 +70,7 @@ class FolderScoring(FileAudit):
         self.model = model
         self.required = sorted({*self.required, *model.required_columns})
         self.scores = self.table("scores")
+        self.parts = self.table("parts")
         self.predictions = FileOutputs(spark, claim_output(spark, output_dir, "predictions"))
 
     def handle(self, batch: DataFrame, version: int) -> None:
@@ -78,7 +78,7 @@ class FolderScoring(FileAudit):
         scored, _ = run_concurrently(self.spark, lambda: self._scored(parsed), lambda: self.record(parsed, version))
         run_concurrently(
             self.spark,
-            lambda: self._write_outputs(parsed.verdicts, scored),
+            lambda: self._write_outputs(parsed.verdicts, scored, version),
             lambda: self.scores.append(scored.select(FILE_ID, ROW_NO, *TRANSACTION_COLUMNS, *ADDED_COLUMNS), version),
         )
 
@@ -87,17 +87,26 @@ class FolderScoring(FileAudit):
 
     def write_manifest(self) -> DataFrame:
         """Store and return a row per accepted file: its output's name, its rows, and what that output holds."""
-        outputs = _outputs(self.audit.read())
+        accepted = self._accounts().where(F.col("status") == ACCEPTED)
+        manifest = self.table("manifest")
+        manifest.replace(accepted.select(FILE_ID, "path", _output_name(), *_COUNTS))
+        return manifest.read()
+
+    def reconcile(self) -> DataFrame:
+        """A row per CSV file that has arrived: its status and, if it was accepted, its rows and its output's."""
+        checked = self._accounts().where(F.col("status") != IGNORED)
+        return checked.select(F.col("path").alias("file_name"), "status", *_COUNTS)
+
+    def _accounts(self) -> DataFrame:
+        """The audit with the ``_COUNTS``, for which the outputs are read back."""
         is_alert = F.substring_index("line", ",", -1) == "1"
         found = (
-            self.predictions.read(outputs)
+            self.predictions.read(self.parts.read())
             .groupBy(FILE_ID)
             .agg(F.count("*").alias("rows_written"), F.count_if(is_alert).alias("predicted_frauds"))
         )
-        expected = outputs.select(FILE_ID, "path", "output_name", F.col("data_rows").alias("rows_read"))
-        manifest = self.table("manifest")
-        manifest.replace(expected.join(found, FILE_ID, "left").fillna(0))
-        return manifest.read()
+        files = self.audit.read().withColumnRenamed("data_rows", "rows_read").join(found, FILE_ID, "left")
+        return files.withColumns({name: F.when(F.col("status") == ACCEPTED, F.zeroifnull(name)) for name in _COUNTS})
 
     def _scored(self, parsed: ParsedFiles) -> DataFrame:
         # Whether a row is complete depends on its own file's header, which ``is_whole`` has gone by.
@@ -105,11 +114,12 @@ class FolderScoring(FileAudit):
         scored = score_transactions(parsed.rows, self.model, within=[FILE_ID], row_id=ROW_NO, optional=optional)
         return materialize(scored.where("is_whole"))
 
-    def _write_outputs(self, verdicts: DataFrame, scored: DataFrame) -> None:
+    def _write_outputs(self, verdicts: DataFrame, scored: DataFrame, version: int) -> None:
         header = F.concat_ws(",", "source_text", F.lit(",".join(ADDED_COLUMNS)))
         added = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ADDED_COLUMNS]
         lines = scored.select(FILE_ID, ROW_NO, F.concat_ws(",", "source_text", *added).alias("line"))
-        self.predictions.write(_outputs(verdicts).withColumn("header", header), lines)
+        outputs = verdicts.where(F.col("status") == ACCEPTED).select("*", _output_name(), header.alias("header"))
+        self.parts.append(self.predictions.write(outputs, lines), version)
 
 
 def watch_folder(
@@ -122,14 +132,10 @@ def watch_folder(
     """
     job = FolderScoring(spark, output_dir, load_model(spark, model_path))
     log.info("Watching %s for CSV files", input_dir)
-    job.run(folder_stream(spark, input_dir), every)
+    inbox = WatchedFolder(spark, input_dir, claim_output(spark, output_dir, "arrivals"))
+    job.run(inbox.stream(), every, poll=inbox.poll)
     return job
 
 
-def _outputs(verdicts: DataFrame) -> DataFrame:
-    """The accepted files, each with its published ``output_name`` and the name of its ``output`` folder."""
-    output_name = prediction_file_name("path", "arrived_at")
-    # The id keeps equal names apart, and plain characters are safe on every file system.
-    plain_name = F.right(F.regexp_replace(output_name, r"[^\w.-]", "_"), F.lit(200))
-    names = {"output_name": output_name, "output": F.concat_ws("_", FILE_ID, plain_name)}
-    return verdicts.where(F.col("status") == ACCEPTED).withColumns(names)
+def _output_name() -> Column:
+    return prediction_file_name("path", "arrived_at").alias("output_name")

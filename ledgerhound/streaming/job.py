@@ -5,16 +5,23 @@ from __future__ import annotations
 import logging
 import signal
 import threading
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhound.sources import storage
 from ledgerhound.sources.stored_table import StoredTable
+from ledgerhound.streaming.arrivals import MICRO_BATCH_BYTES
 
 log = logging.getLogger(__name__)
 
+_PAUSED = "Stopping after the given number of micro-batches, with arrivals pending"
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches update stored tables in ``output_dir``.
@@ -27,14 +34,17 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The most that a micro-batch should take from a backlog; None if a backlog must not be cut.
+    max_batch_bytes: int | None = MICRO_BATCH_BYTES
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
         self.progress_dir = f"{output_dir}/progress"
 
-    def table(self, name: str, *keys: str) -> StoredTable:
+    def table(self, name: str, *keys: str, index: str | None = None) -> StoredTable:
         """The job's stored table of that name."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", keys)
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", keys, index=index)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The part of the work that Spark runs as a streaming query, with its own state if needed."""
@@ -48,26 +58,49 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, arrivals: DataFrame, every: str | None = None, max_batches: int | None = None) -> StreamingQuery:
         """Look for arrivals ``every`` interval, such as "10 seconds"; without one, handle what is there and stop."""
+        handled = count()
+
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            if next(handled) == max_batches:
+                raise InterruptedError(_PAUSED)
+            self.handle(batch, batch_no + 1)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_no: self.handle(batch, batch_no + 1))
+            .foreachBatch(handle)
             .option("checkpointLocation", self.progress_dir)
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, arrivals: DataFrame, every: str | None = None) -> None:
-        """``start``, and wait until the job has caught up or, with ``every``, until SIGINT or SIGTERM."""
-        query = self.start(arrivals, every)
+    def run(
+        self,
+        arrivals: DataFrame,
+        every: str | None = None,
+        max_batches: int | None = None,
+        poll: Callable[[], None] = lambda: None,
+    ) -> None:
+        """``start``, and wait until the job has caught up or, with ``every``, until SIGINT or SIGTERM.
+
+        After ``max_batches`` micro-batches the job stops, and leaves what is pending to the next run. ``poll`` is
+        called at the start and then at every interval, for a source that must be told to look for arrivals.
+        """
+        poll()
+        query = self.start(arrivals, every, max_batches)
         try:
             if every:
-                _await_stop_signal(query)
+                interval = self.spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every).intervalMs()
+                _await_stop_signal(query, poll, interval / 1000)
             else:
                 query.awaitTermination()
+        except StreamingQueryException as failure:
+            if _PAUSED not in str(failure):
+                raise
+            log.info(_PAUSED)
         finally:
             query.stop()
         if not storage.matching(self.spark, self.progress_dir, "offsets/[0-9]*"):
@@ -75,7 +108,7 @@ class StreamJob(ABC):
             self.handle(self.spark.createDataFrame([], self.transform(arrivals).schema), 1)
 
 
-def _await_stop_signal(query: StreamingQuery) -> None:
+def _await_stop_signal(query: StreamingQuery, poll: Callable[[], None], seconds: float) -> None:
     """Return once the process is told to stop, or raise what the query fails with.
 
     PySpark's own SIGINT handler calls into the JVM, which breaks the connection that is waiting here, so it
@@ -84,11 +117,15 @@ def _await_stop_signal(query: StreamingQuery) -> None:
     told_to_stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
     handlers = {number: signal.signal(number, lambda *_: told_to_stop.set()) for number in signals}
+    polled = time.monotonic()
     try:
         while not query.awaitTermination(timeout=1):
             if told_to_stop.is_set():
                 log.info("Stopping on request")
                 return
+            if time.monotonic() - polled >= seconds:
+                poll()
+                polled = time.monotonic()
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

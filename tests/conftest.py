@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerhound import build_session
-from ledgerhound.operators.joins import MAX_BROADCAST_BYTES
+from ledgerhound.operators.broadcasts import MAX_BROADCAST_BYTES
 from ledgerhound.operators.skew import MAX_TASK_ROWS, MIN_TASK_ROWS
 from tests import awkward
 from tests.support import settings

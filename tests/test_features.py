@@ -11,7 +11,7 @@ from ledgerhound.operators.features import SENDER_FEATURES, engineer_features
 from ledgerhound.operators.rings import find_rings
 from ledgerhound.plans import tables
 from tests.awkward import frame, transaction
-from tests.support import assert_same_rows, data_folder, plan_of, settings
+from tests.support import assert_same_rows, data_folder, plan_of, settings, work_done
 
 # Made-up transactions, small enough to follow by hand.
 EXAMPLE = [
@@ -101,13 +101,22 @@ def test_bad_input_is_refused(example):
         engineer_features(example, window_size=0)
 
 
-def test_all_sender_features_share_one_shuffle(spark):
-    plan = plan_of(engineer_features(tables.history(spark, data_folder("sf0.001"))))
+def test_all_sender_features_share_one_window(spark):
+    plan = plan_of(engineer_features(tables.history(spark, data_folder("sf0.001")), first_gap=1.0))
     assert plan.count("Exchange") == plan.count("Window [") == 1
 
 
+def test_the_whole_query_shuffles_each_row_once_despite_a_hot_sender(spark, tmp_path):
+    history = tables.history(spark, data_folder("sf0.1"))
+    skewed = history.withColumn("nameOrig", F.when(F.col("tx_id") % 3 == 0, "hot").otherwise(F.col("nameOrig")))
+    with work_done(spark, tmp_path / "log") as work:
+        engineer_features(skewed).write.format("noop").mode("append").save()
+    assert 0.95 < work["shuffled"] / history.count() < 1.05
+
+
 def test_columns_that_only_decide_completeness_are_not_shuffled(spark):
-    plan = plan_of(engineer_features(tables.history(spark, data_folder("sf0.001"))).select("zscore_amount"))
+    features = engineer_features(tables.history(spark, data_folder("sf0.001")), first_gap=1.0)
+    plan = plan_of(features.select("zscore_amount"))
     after_shuffle, before_shuffle = plan.split("Exchange")
     assert "newbalanceDest" in before_shuffle
     assert "newbalanceDest" not in after_shuffle

@@ -7,6 +7,7 @@ from ledgerhound.jobs.history import FeatureStore, HistoryStore
 from ledgerhound.operators.features import GAP, engineer_features
 from ledgerhound.plans import tables
 from ledgerhound.plans.loading import MERGE_FEED_INTO_LOG_SQL
+from ledgerhound.sources.stored_table import StoredTable
 from tests.awkward import frame, transaction
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -55,5 +56,10 @@ def test_an_interrupted_refresh_is_invisible_and_its_rerun_rewrites_only_what_ch
     for _ in range(2):
         store.refresh(frame(spark, feed))
         assert_same_rows(store.read(), expected)
-    written = spark.read.parquet(f"{tmp_path}/features/*-changes")
-    assert {row.tx_id for row in written.collect()} == {3, 4, 5, 6, 7, 8}
+        assert_same_rows(StoredTable(spark, f"{tmp_path}/features", ("tx_id",)).read(), expected)
+
+    def rewritten(version: int) -> set[int]:
+        return {row.tx_id for row in spark.read.parquet(f"{tmp_path}/features/v*{version}-*-changes").collect()}
+
+    # The first refresh moves the median gap, which the first rows 1 and 2 show; the second does not.
+    assert (rewritten(1), rewritten(2)) == ({1, 2, 3, 4, 5, 6, 7, 8}, {3, 4, 7, 8})

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions import moments
 from ledgerhound.functions.arrays import with_count_at_most
-from ledgerhound.operators.joins import MAX_BROADCAST_BYTES, lookup
-from ledgerhound.operators.quantiles import discrete_median, exact_quantiles, lowest_covering
+from ledgerhound.operators.broadcasts import MAX_BROADCAST_BYTES
+from ledgerhound.operators.joins import lookup
+from ledgerhound.operators.quantiles import counted_median, exact_quantiles, lowest_covering, value_counts
 from ledgerhound.operators.running import Greatest, Moments, Span, Total, running, with_position
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -144,9 +145,9 @@ def test_aggregates_alongside_quantiles_keep_null_keys_and_groups_without_values
 @pytest.mark.parametrize("size", [1, 4, 7, 120_004])
 def test_the_median_is_exact_with_few_and_with_many_distinct_values(spark, size):
     values = spark.range(size).select(F.floor(F.col("id") / 2).alias("value"))
-    assert discrete_median(values) == np.median(np.arange(size) // 2)
+    assert counted_median(value_counts(values)) == np.median(np.arange(size) // 2)
 
 
 @pytest.mark.parametrize(("size", "expected"), [(10, 6), (11, 7), (90, 62), (0, None)])
 def test_the_lowest_covering_value_is_found_without_float_error(spark, size, expected):
-    assert lowest_covering(spark.range(size).toDF("value"), [], 0.7, "cut").first().cut == expected
+    assert lowest_covering(spark.range(size).toDF("value"), [], {"cut": 0.7}).first().cut == expected

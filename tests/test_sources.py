@@ -1,15 +1,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.jobs.analysis import load_exports
+from ledgerhound.jobs.analysis import explore_fraud, ingest_export, load_exports
 from ledgerhound.plans import tables
-from ledgerhound.sources.csv_files import listed_files, parse_exports
+from ledgerhound.sources import storage
+from ledgerhound.sources.csv_files import parse_exports
 from ledgerhound.sources.file_outputs import FileOutputs
+from ledgerhound.sources.folder_files import describe_files, list_files
 from ledgerhound.sources.sinks import write_csv, write_csv_per_group
 from ledgerhound.sources.stored_table import StoredTable
 from ledgerhound.sources.transactions import load_transactions
 from tests import awkward
-from tests.support import assert_same_rows, plan_of, read_csv_output, settings
+from tests.support import assert_same_rows, data_folder, plan_of, read_csv_output, settings, work_done
 
 
 def test_csv_columns_are_bound_by_name_and_unknown_ones_pass_through(spark, tmp_path):
@@ -33,6 +35,29 @@ def test_generated_ids_follow_file_order_however_the_files_are_cut(spark, tmp_pa
         assert_same_rows(later, [(step, step) for step in range(20, 300)])
 
 
+def test_generated_ids_stay_when_the_split_size_changes_between_load_and_use(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("step,isFraud\n" + "".join(f"{step},0\n" for step in range(3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 7000}):
+        loaded = load_transactions(spark, path).select("tx_id", "step")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        assert_same_rows(loaded, [(step, step) for step in range(3000)])
+
+
+def test_ingesting_a_table_without_ids_keeps_equal_and_incomplete_rows(spark, tmp_path):
+    rows = [awkward.transaction(0, step=step) for step in (4, None, 1, 4)]
+    awkward.frame(spark, rows).drop("tx_id").coalesce(1).write.parquet(f"{tmp_path}/export.parquet")
+    ingested = ingest_export(spark, f"{tmp_path}/export.parquet").select("row_no", "is_complete", "time_since_last_tx")
+    assert_same_rows(ingested, [(1, True, 3.0), (2, False, None), (3, True, 1.5), (4, True, 0.0)])
+
+
+def test_exploring_scans_the_table_at_most_eight_times(spark, tmp_path):
+    history = tables.history(spark, data_folder("sf0.01"))
+    with work_done(spark, tmp_path / "log") as work:
+        explore_fraud(history, f"{tmp_path}/out").collect()
+    assert 0 < work["read"] <= 8 * history.count()
+
+
 def test_saving_loaded_rows_and_loading_them_again_changes_nothing(spark, awkward_data, tmp_path):
     loaded = tables.history(spark, awkward_data)
     loaded.write.parquet(f"{tmp_path}/again.PARQUET")
@@ -77,10 +102,10 @@ def test_each_refused_export_is_reported_with_its_reason(spark, awkward_data, tm
 def test_stored_files_parse_like_the_same_texts_in_a_table(spark, tmp_path):
     files = [file for file in awkward.inbox_rows() if file["content"] and "/" not in file["path"]]
     texts = {file["path"].replace("é", "e"): file["content"] for file in files}
-    texts["a+b %20 [c].csv"] = texts["memo.csv"]
+    texts |= dict.fromkeys(["a+b %20 [c].csv", "_a:b.csv", ".hidden.csv"], texts["memo.csv"]) | {"zero.csv": ""}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    stored = listed_files(spark.read.format("binaryFile").load(str(tmp_path)))
+    stored = describe_files(spark, str(tmp_path), list_files(spark, str(tmp_path)))
     inlined = stored.drop("location").join(spark.createDataFrame(texts.items(), "path string, content string"), "path")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1}):
         actual = parse_exports(stored)
@@ -97,23 +122,23 @@ def test_an_output_never_replaces_something_that_was_already_there(spark, tmp_pa
     assert (tmp_path / "report.csv").read_text() == "someone else's"
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_file_outputs_survive_a_replay_and_read_back_exactly(spark, tmp_path):
+def test_file_outputs_survive_a_replay_and_read_back_exactly_under_other_settings(spark, tmp_path):
     folder = tmp_path / "out [1] 100%20+"
-    sizes = {1: 0, 2: 8, 3: 50}
+    sizes, names = {1: 0, 2: 8, 3: 50}, {1: "é" * 300, 2: "a b:é.csv", 3: "a b:é.csv"}
     outputs = spark.createDataFrame(
-        [(file_id, f"file{file_id}", size, "text") for file_id, size in sizes.items()],
-        "file_id long, output string, data_rows long, header string",
+        [(file_id, names[file_id], size, "text") for file_id, size in sizes.items()],
+        "file_id long, output_name string, data_rows long, header string",
     )
     # A whole part's rows are left out, as happens when they are incomplete.
     rows = [(file_id, n, f"é {n}") for file_id, size in sizes.items() for n in range(size, 0, -1) if not 8 < n <= 16]
     files = FileOutputs(spark, str(folder))
-    for _ in range(2):
-        files.write(outputs, spark.createDataFrame(rows, "file_id long, row_no long, line string"))
-    assert [len(list((folder / f"output=file{file_id}").iterdir())) for file_id in sizes] == [1, 1, 7]
-    written = [row["text"] for row in read_csv_output(folder / "output=file3")]
+    with settings(spark, {"spark.ledgerhound.maxTaskRows": 8, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        for _ in range(2):
+            parts = files.write(outputs, spark.createDataFrame(rows, "file_id long, row_no long, line string"))
+    assert [len(list((folder / str(file_id)).rglob("*-*"))) for file_id in sizes] == [1, 1, 7]
+    written = [row["text"] for row in read_csv_output(folder / "3" / names[3])]
     assert written == [line for file_id, _, line in sorted(rows) if file_id == 3]
-    assert_same_rows(files.read(outputs), [(file_id, line) for file_id, _, line in rows])
+    assert_same_rows(files.read(parts), [(file_id, line) for file_id, _, line in rows])
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -131,9 +156,9 @@ def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "value string, key int")
 
 
-@pytest.mark.parametrize("max_change_sets", [1, 16])
-def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, max_change_sets):
-    table = StoredTable(spark, str(tmp_path), ("key",), max_change_sets)
+@pytest.mark.parametrize("fan_in", [1, 16])
+def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, fan_in):
+    table = StoredTable(spark, str(tmp_path), ("key",), fan_in)
     table.upsert(pairs(("a", 1), ("b", 2), ("c", 3)))
     table.upsert(pairs((None, 1), ("d", 4)), removed=pairs(("", 2), ("", 3)))
     table.upsert(pairs(("again", 2)), removed=pairs(("", 4)))
@@ -142,6 +167,19 @@ def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, max_change_se
     assert_same_rows(table.read(before=2), [(None, 1), ("d", 4)])
 
 
+def test_appends_are_merged_in_tiers_and_old_shelves_are_not_listed(spark, tmp_path, pairs, monkeypatch):
+    table, versions = StoredTable(spark, str(tmp_path), fan_in=2), [0, 1, 2, 3, 300, 600, 1023, 1024, 1025, 1026]
+    for version in versions:
+        table.append(pairs(("row", version)).coalesce(1), version)
+    assert_same_rows(table.read(before=301), [("row", version) for version in versions[:5]])
+    listed, matching = [], storage.matching
+    monkeypatch.setattr(storage, "matching", lambda *call: listed.append(call[1:]) or matching(*call))
+    rows = table.read()
+    assert_same_rows(rows, [("row", version) for version in versions])
+    assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == 3
+    assert [folder[-1] for folder, pattern in listed if pattern.startswith("v")] == ["4", "3"]
+
+
 def test_a_failed_write_is_invisible_and_a_repeated_version_supersedes(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
     table.append(pairs(("a", 1)))

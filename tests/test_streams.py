@@ -1,8 +1,10 @@
 """Streaming jobs reach their specified result across deliveries, failures and restarts."""
 
 import itertools
+import os
 import signal
 import threading
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhound.plans import scoring, streams, tables
 from ledgerhound.schema import FEED, INBOX, SCORES
 from ledgerhound.streaming import accounts, monitors
-from ledgerhound.streaming.arrivals import parquet_stream
-from ledgerhound.streaming.folder import ADDED_COLUMNS, FolderScoring, watch_folder
+from ledgerhound.streaming.arrivals import WatchedFolder, parquet_stream, replay
+from ledgerhound.streaming.folder import ADDED_COLUMNS, FileAudit, FolderScoring, watch_folder
 from ledgerhound.streaming.subsample import GrowingSubsample
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, read_csv_output
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, read_csv_output, work_done
 
 
 def run_with_a_failure(spark, new_job, rows, schema, folder: Path):
@@ -77,6 +79,38 @@ def test_account_jobs_keep_their_history_and_ignore_redeliveries(spark, awkward_
     assert_matches_sql(job.result(), statement, awkward_data)
 
 
+def test_zscores_never_depend_on_how_a_backlog_is_cut(spark, tmp_path):
+    rows = [awkward.transaction(n, amount=n * 9.0, arrived_at=awkward.START + timedelta(hours=n)) for n in range(6)]
+    history = awkward.frame(spark, [awkward.transaction(99)])
+
+    def rated(name: str, files: list[list[dict]], max_bytes: int | None):
+        for number, part in enumerate(files):
+            awkward.write_table(tmp_path / name / "in" / f"{number}.parquet", part, FEED)
+            os.utime(tmp_path / name / "in" / f"{number}.parquet", (1e9 + number, 1e9 + number))
+        job = accounts.SenderZScores(spark, f"{tmp_path}/{name}/out", history)
+        job.run(parquet_stream(spark, f"{tmp_path}/{name}/in", FEED, max_bytes))
+        return job.result()
+
+    interleaved = [rows[::2], rows[1::2]]
+    whole = rated("whole", interleaved, accounts.SenderZScores.max_batch_bytes)
+    assert_same_rows(rated("cut", [rows[:3], rows[3:]], max_bytes=1), whole)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        rated("refused", interleaved, max_bytes=1)
+
+
+def test_a_micro_batch_reads_no_more_from_a_longer_history(spark, tmp_path):
+    delivery = [awkward.transaction(tx_id, nameOrig=f"C{tx_id % 7}") for tx_id in (5, 10**7, 10**7 + 1)]
+    read = []
+    for size in 100_000, 600_000:
+        history = spark.range(size).selectExpr("id tx_id", "'C' || id nameOrig", "id step", "double(id) amount")
+        job = accounts.SenderZScores(spark, f"{tmp_path}/{size}", history)
+        with work_done(spark, tmp_path / f"log{size}") as work:
+            job.handle(awkward.frame(spark, delivery, FEED), version=1)
+        read.append(work["read"])
+        assert_same_rows(job.result().select("tx_id", "earlier_rows"), [(10**7, 1), (10**7 + 1, 1)])
+    assert 0 < read[1] < 1.5 * read[0] < 20_000
+
+
 def test_the_subsample_does_not_depend_on_deliveries(spark, awkward_data, tmp_path):
     job = run_with_a_failure(spark, lambda: GrowingSubsample(spark, str(tmp_path)), awkward.feed_rows(), FEED, tmp_path)
     at_once = streams.stream_stratified_subsample(spark, awkward_data)
@@ -115,15 +149,15 @@ def test_a_real_folder_is_scored_file_by_file(spark, awkward_data, tmp_path):
         return watch_folder(spark, str(inbox), f"{awkward_data}/model_leaves.parquet", f"{tmp_path}/out", every=None)
 
     def output(stem: str) -> Path:
-        (folder,) = outputs.glob(f"output=*_predictions_{stem}_????????_??????.csv")
+        (folder,) = outputs.glob(f"*/predictions_{stem}_????????_??????.csv")
         return folder
 
     assert land_and_score().result().isEmpty()
     land_and_score("memo.csv", "surplus.csv", "upper.CSV", "archive/old.csv")
-    first_parts = set(outputs.glob("*/part-*"))
+    first_parts = set(outputs.glob("*/*/part-*"))
     job = land_and_score("bulk.csv", "reordered.csv", "header only.csv")
 
-    assert first_parts < set(outputs.glob("*/part-*"))
+    assert first_parts < set(outputs.glob("*/*/part-*"))
     assert dict(job.audit.read().where("status <> 'accepted'").select("path", "status").collect()) == {
         "surplus.csv": "malformed",
         "upper.CSV": "ignored",
@@ -132,7 +166,7 @@ def test_a_real_folder_is_scored_file_by_file(spark, awkward_data, tmp_path):
     assert list(memo) == [*awkward.HEADER.split(","), "memo", *ADDED_COLUMNS]
     assert (memo["memo"], memo["sender_mean"]) == ('a, "b" é', "")
     assert list(read_csv_output(output("reordered"))[0]) == [*reversed(awkward.HEADER.split(",")), *ADDED_COLUMNS]
-    assert read_csv_output(output("header_only")) == []
+    assert read_csv_output(output("header only")) == []
 
     bulk = job.result().join(job.audit.read().where("path = 'bulk.csv'"), "file_id").sort("row_no").collect()
     assert len(list(output("bulk").glob("part-*"))) > 1
@@ -140,6 +174,43 @@ def test_a_real_folder_is_scored_file_by_file(spark, awkward_data, tmp_path):
     assert written == [(row.amount, row.fraud_probability) for row in bulk]
 
 
+def test_every_arrival_gets_a_verdict_and_every_refusal_a_log_line(spark, tmp_path, caplog):
+    inbox, job = WatchedFolder(spark, f"{tmp_path}/in", f"{tmp_path}/journal"), FileAudit(spark, f"{tmp_path}/out")
+    # Made-up files, of which fifty have a useless header.
+    texts = {f"bad{number}.csv": "what\n" for number in range(50)} | {"zero.csv": ""}
+    for name, text in (texts | dict.fromkeys(["_x.csv", ".y.csv", "gone.csv"], f"{awkward.HEADER}\n1\n")).items():
+        (tmp_path / "in" / name).write_text(text)
+    inbox.poll()
+    (tmp_path / "in" / "gone.csv").unlink()
+    job.run(inbox.stream())
+    expected = dict.fromkeys(texts, "missing_columns") | dict.fromkeys(["_x.csv", ".y.csv"], "accepted")
+    expected |= {"zero.csv": "empty", "gone.csv": "missing"}
+    assert dict(job.result().select("path", "status").collect()) == expected
+    assert sum(message.startswith("Skipped bad") for message in caplog.messages) == 50
+    assert "Skipped gone.csv as missing: it was gone before it could be read" in caplog.messages
+
+
+def test_a_file_that_lands_after_the_start_is_found(spark, tmp_path):
+    inbox, job = WatchedFolder(spark, f"{tmp_path}/in", f"{tmp_path}/journal"), FileAudit(spark, f"{tmp_path}/out")
+    numbers = itertools.count()
+
+    def look_and_then_land() -> None:
+        inbox.poll()
+        (tmp_path / "in" / f"_{next(numbers)}.csv").write_text(awkward.HEADER)
+
+    job.run(inbox.stream(), every="1 second", max_batches=1, poll=look_and_then_land)
+    assert ("_0.csv", "accepted") in job.result().select("path", "status").collect()
+
+
+def test_a_job_can_stop_with_files_pending_and_carry_on(spark, awkward_data, tmp_path):
+    inbox = tables.raw_table(spark, awkward_data, tables.INBOX_TABLE)
+    arrivals, job = replay(inbox, f"{tmp_path}/landing", deliveries=2), FileAudit(spark, f"{tmp_path}/out")
+    job.run(arrivals, max_batches=1)
+    assert 0 < job.result().count() < inbox.count()
+    job.run(arrivals)
+    assert_same_rows(job.result().select("file_id"), inbox.select("file_id"))
+
+
 def test_watching_fails_at_the_start_without_a_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         watch_folder(spark, f"{tmp_path}/in", f"{tmp_path}/model", f"{tmp_path}/out")
