@@ -1,6 +1,7 @@
 """Find fraud in payment transactions with Spark: profile them, derive features, train models and score arrivals."""
 
-from ledgerhound.models.classifier import Boosting, Forest, FraudModel, fit_model
+from ledgerhound.models.boosting import Boosting
+from ledgerhound.models.classifier import Forest, FraudModel, fit_model
 from ledgerhound.models.scoring import load_model, score_transactions
 from ledgerhound.operators.evaluation import evaluate
 from ledgerhound.operators.features import engineer_features

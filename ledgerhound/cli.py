@@ -14,7 +14,8 @@ from ledgerhound.jobs.history import FeatureStore, HistoryStore
 from ledgerhound.jobs.study import run_study
 from ledgerhound.jobs.training import TrainingSet
 from ledgerhound.jobs.tuning import tune
-from ledgerhound.models.classifier import Boosting, Forest
+from ledgerhound.models.boosting import Boosting
+from ledgerhound.models.classifier import Forest
 from ledgerhound.models.scoring import load_model, score_transactions
 from ledgerhound.models.tuning import random_settings
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE, engineer_features
@@ -139,7 +140,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         raise ValueError(f"The job {args.job} needs --history")
     schema = SCORES if isinstance(job, monitors.DailyConfusion) else FEED
-    job.run(parquet_stream(spark, args.input, schema), None if args.once else args.every)
+    job.run(parquet_stream(spark, args.input, schema, job.max_batch_bytes), None if args.once else args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

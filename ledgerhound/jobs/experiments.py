@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.scalars import is_labelled
+from ledgerhound.functions import metrics
+from ledgerhound.functions.scalars import is_labelled, logistic
 from ledgerhound.jobs.training import TrainingSet
-from ledgerhound.models.classifier import Boosting, LabelCounts, fit_model, weighted_vectors
+from ledgerhound.models.boosting import Boosting, staged_log_odds
+from ledgerhound.models.classifier import LabelCounts, fit_model, training_examples
 from ledgerhound.models.preprocessing import MODEL_INPUTS, with_model_columns
 from ledgerhound.operators.evaluation import evaluate
 from ledgerhound.operators.features import complete_rows, is_complete, median_gap, sender_history
@@ -85,7 +87,7 @@ def validate_out_of_time(
     """Learn everything, the median gap included, from the earlier steps, and score the later ones."""
     history = materialize_as_table(sender_history(transactions))
     steps = history.where(is_complete(history) & is_labelled()).select(F.col(STEP).alias("value"))
-    cut_step = F.lit(lowest_covering(steps, [], train_share, "cut_step").first().cut_step).cast("long")
+    cut_step = F.lit(lowest_covering(steps, [], {"cut_step": train_share}).first().cut_step).cast("long")
     is_early = F.col(STEP) <= cut_step
     rows = complete_rows(history, median_gap(history.where(is_early))).where(is_labelled())
     model = fit_model(rows.where(is_early), settings)
@@ -99,11 +101,16 @@ def loss_by_tree_count(data: TrainingSet, settings: Boosting = Boosting()) -> Da
     """The weighted train and the plain test log loss after each tree of one fit, marking the lowest test loss."""
     model = fit_model(data.train, settings)
     train, test = LabelCounts.of(data.train), LabelCounts.of(data.test)
+    stages = [(model.classifier, range(1, settings.n_estimators + 1))]
 
     def losses(rows: DataFrame, fraud_weight: float) -> list[float]:
-        # MLlib reports the deviance, which is twice the log loss.
-        deviances = model.classifier.evaluateEachIteration(weighted_vectors(rows, model.preprocessor, fraud_weight))
-        return [deviance / 2 for deviance in deviances]
+        signed = F.col("signed_weight")
+        staged = training_examples(rows, model.preprocessor, fraud_weight).select(
+            signed, F.posexplode(staged_log_odds(F.col("inputs"), stages)).alias("stage", "log_odds")
+        )
+        loss = metrics.log_loss(logistic(F.signum(signed) * F.col("log_odds")))
+        means = staged.groupBy("stage").agg(F.sum(F.abs(signed) * loss) / F.sum(F.abs(signed)))
+        return [mean for _, mean in sorted(means.collect())]
 
     train_losses, test_losses = losses(data.train, train.fraud_weight), losses(data.test, 1.0)
     best = test_losses.index(min(test_losses)) + 1

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import is_labelled
+from ledgerhound.models.explanations import input_contributions
+from ledgerhound.models.leaves import LeafModel
 from ledgerhound.models.preprocessing import MODEL_INPUTS, Preprocessor, with_model_columns
 from ledgerhound.models.scoring import Scorer, score_transactions
+from ledgerhound.operators.drift import population_stability
 from ledgerhound.operators.features import engineer_features
 from ledgerhound.operators.joins import not_among
 from ledgerhound.schema import LABEL, PREDICTION, PROBABILITY, ROW_ID
@@ -27,10 +30,30 @@ def scored_batches(feed: DataFrame, model: Scorer) -> DataFrame:
 def score_batches(feed: DataFrame, model: Scorer, output_dir: str) -> DataFrame:
     """Write the ``scored_batches`` under ``predictions``, one CSV output per batch, and return them."""
     scored = materialize(scored_batches(feed, model))
-    write_csv_per_group(scored, output_dir, "predictions", BATCH)
+    write_csv_per_group(scored, output_dir, "predictions", BATCH, groups=feed)
     return scored
 
 
+def explain_alerts(feed: DataFrame, history: DataFrame, model: LeafModel) -> DataFrame:
+    """For each of the ``scored_batches`` that is predicted a fraud, what every input adds to its log-odds."""
+    alerts, background = run_concurrently(
+        feed.sparkSession,
+        lambda: materialize(scored_batches(feed, model).where(F.col(PREDICTION) == 1)),
+        lambda: engineer_features(history).where(is_labelled()),
+    )
+    return input_contributions(alerts, background, model)
+
+
+def measure_input_drift(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """How far the inputs that scoring derives, batch by batch, have moved from those of the labelled history."""
+    learned, scored = run_concurrently(
+        feed.sparkSession,
+        lambda: with_model_columns(engineer_features(history).where(is_labelled())),
+        lambda: with_model_columns(engineer_features(_delivered(feed), within=[BATCH], optional=[LABEL])),
+    )
+    return population_stability(learned, scored, MODEL_INPUTS.scaled, MODEL_INPUTS.categorical)
+
+
 def assemble_inputs(history: DataFrame, new_transactions: DataFrame, output_dir: str) -> DataFrame:
     """The ``model_inputs`` of the complete new transactions, for a model that is served elsewhere.
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from ledgerhound.jobs.analysis import explore_fraud, profile_transactions
 from ledgerhound.jobs.training import TrainingSet, train_boosted_model
 from ledgerhound.jobs.tuning import tune
-from ledgerhound.models.classifier import Boosting, LabelCounts
+from ledgerhound.models.boosting import Boosting
+from ledgerhound.models.classifier import LabelCounts
 from ledgerhound.models.tuning import SEARCH_SPACE
 from ledgerhound.session import run_concurrently, summary_table
 from ledgerhound.sources.sinks import write_report

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import is_labelled, log_money, predicts_fraud
-from ledgerhound.models.classifier import Boosting, Forest, FraudModel, fit_model
+from ledgerhound.models.boosting import Boosting
+from ledgerhound.models.classifier import Forest, FraudModel, fit_model
 from ledgerhound.models.preprocessing import FOREST_INPUTS
 from ledgerhound.operators import evaluation
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE, complete_rows, median_gap, sender_history

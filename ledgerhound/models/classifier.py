@@ -1,76 +1,29 @@
-"""Training tree ensembles with MLlib, and the trained model with everything that scoring needs."""
+"""Training tree ensembles, and the trained model with everything that scoring needs."""
 
 from __future__ import annotations
 
 import json
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, ProbabilisticClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import ProbabilisticClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.scalars import is_fraud, is_labelled, predicts_fraud
+from ledgerhound.functions.arrays import as_rows
+from ledgerhound.functions.scalars import flag, is_fraud, is_labelled, logistic, predicts_fraud
+from ledgerhound.models.boosting import BoostedTrees, Boosting, boost, training_partitions
 from ledgerhound.models.preprocessing import MODEL_INPUTS, Inputs, Preprocessor, source_columns, with_model_columns
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE
-from ledgerhound.schema import DEFAULT_SEED, LABEL, PREDICTION, PROBABILITY, ROW_ID, require_columns
+from ledgerhound.schema import DEFAULT_SEED, PREDICTION, PROBABILITY, ROW_ID, require_columns
 from ledgerhound.session import materialize
 from ledgerhound.sources import storage
 
 log = logging.getLogger(__name__)
 
-WEIGHT = "_weight"
-VECTOR = "_vector"
-
-# At every tree level each partition shuffles a histogram per node, so partitions are kept few: small tables
-# get up to eight, and large ones one per half a million rows until that fills a large cluster.
-_MIN_PARTITION_ROWS = 35_000
-_MAX_PARTITION_ROWS = 500_000
-_SMALL_TABLE_PARTITIONS = 8
-_MAX_PARTITIONS = 16_384
-
-# Every task carries the trees since the last checkpoint, so frequent checkpoints make boosting faster.
-_TREES_PER_CHECKPOINT = 3
-
-
-@dataclass(frozen=True, order=True)
-class Boosting:
-    """Settings of gradient-boosted trees with log loss.
-
-    ``row_share`` of the rows is drawn for each tree and ``feature_share`` of the inputs for each split.
-    ``min_leaf_rows`` and ``min_gain`` keep trees from isolating single frauds and from splitting nodes
-    that are already predicted well.
-    """
-
-    learning_rate: float = 0.1
-    max_depth: int = 10
-    n_estimators: int = 100
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 20
-    min_gain: float = 1e-4
-    bins: int = 64
-    seed: int = DEFAULT_SEED
-
-    def estimator(self) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            maxIter=self.n_estimators,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.min_gain,
-            maxBins=self.bins,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=self.seed,
-        )
+_VECTOR = "_vector"
 
 
 @dataclass(frozen=True)
@@ -83,17 +36,22 @@ class Forest:
     bins: int = 64
     seed: int = DEFAULT_SEED
 
-    def estimator(self) -> RandomForestClassifier:
+    def fit(self, examples: DataFrame) -> ProbabilisticClassificationModel:
+        """Grow the forest with MLlib, whose random draws go by position; so rows are first laid out by id."""
+        laid_out = examples.repartition(training_partitions(examples.sparkSession), "id").sortWithinPartitions("id")
+        weight = F.col("signed_weight")
+        rows = laid_out.select(
+            array_to_vector("inputs").alias(_VECTOR), flag(weight > 0).alias("label"), F.abs(weight).alias("weight")
+        )
         return RandomForestClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            weightCol=WEIGHT,
+            featuresCol=_VECTOR,
+            weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
-        )
+        ).fit(materialize(rows))
 
 
 @dataclass(frozen=True)
@@ -126,7 +84,7 @@ class FraudModel:
     """A trained classifier with its preprocessing, its threshold and the settings of its features."""
 
     preprocessor: Preprocessor
-    classifier: ProbabilisticClassificationModel
+    classifier: BoostedTrees | ProbabilisticClassificationModel
     threshold: float = 0.5
     median_gap: float | None = None
     window_size: int = DEFAULT_WINDOW_SIZE
@@ -145,11 +103,17 @@ class FraudModel:
         """Add each row's probability of being a fraud."""
         inputs = with_model_columns(features, self.preprocessor.columns)
         require_columns(inputs, self.preprocessor.columns)
-        outputs = {"rawPredictionCol": "", "predictionCol": "", "probabilityCol": "_probabilities"}
-        settings = {self.classifier.getParam(param): column for param, column in outputs.items()}
-        scored = self.classifier.transform(inputs.withColumn(VECTOR, self.preprocessor.vector()), settings)
+        if isinstance(self.classifier, BoostedTrees):
+            # Through a generator, so that a later filter on the scores does not apply the trees a second time.
+            scored = inputs.select("*", as_rows([{"_log_odds": self.classifier.log_odds(self.preprocessor.array())}]))
+            probability = logistic("_log_odds")
+        else:
+            outputs = {"rawPredictionCol": "", "predictionCol": "", "probabilityCol": "_probabilities"}
+            settings = {self.classifier.getParam(param): column for param, column in outputs.items()}
+            scored = self.classifier.transform(inputs.withColumn(_VECTOR, self.preprocessor.vector()), settings)
+            probability = vector_to_array("_probabilities")[1]
         helpers = [column for column in scored.columns if column not in features.columns]
-        return scored.withColumn(name, vector_to_array("_probabilities")[1]).drop(*helpers)
+        return scored.withColumn(name, probability).drop(*helpers)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the fraud probability, and predict fraud from the threshold up."""
@@ -158,7 +122,10 @@ class FraudModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as a new version in the folder. It takes over only once it is complete."""
         folder = f"{path}/v{len(storage.matching(spark, path, 'v*')):06d}"
-        PipelineModel([self.classifier]).write().session(spark).save(f"{folder}/classifier")
+        if isinstance(self.classifier, BoostedTrees):
+            storage.write_text(spark, f"{folder}/trees.json", self.classifier.to_json())
+        else:
+            PipelineModel([self.classifier]).write().session(spark).save(f"{folder}/classifier")
         settings = {"threshold": self.threshold, "median_gap": self.median_gap, "window_size": self.window_size}
         storage.write_text(spark, f"{folder}/model.json", json.dumps(settings, indent=2))
         storage.write_text(spark, f"{folder}/preprocessor.json", self.preprocessor.to_json())
@@ -174,7 +141,10 @@ class FraudModel:
         folder = markers[-1].removesuffix("/_SUCCESS")
         settings = json.loads(storage.read_text(spark, f"{folder}/model.json"))
         preprocessor = Preprocessor.from_json(storage.read_text(spark, f"{folder}/preprocessor.json"))
-        (classifier,) = PipelineModel.read().session(spark).load(f"{folder}/classifier").stages
+        if storage.exists(spark, f"{folder}/trees.json"):
+            classifier = BoostedTrees.from_json(storage.read_text(spark, f"{folder}/trees.json"))
+        else:
+            (classifier,) = PipelineModel.read().session(spark).load(f"{folder}/classifier").stages
         return cls(preprocessor, classifier, **settings)
 
 
@@ -187,24 +157,16 @@ def fit_model(train: DataFrame, settings: Boosting | Forest = Boosting(), inputs
     preprocessor = Preprocessor.fit(labelled, inputs).steadied()
     log.info("Training %s on %d rows with a fraud weight of %.2f", settings, counts.total, counts.fraud_weight)
     log.info("Model inputs: %s", preprocessor.input_names)
-    examples = training_examples(labelled, preprocessor, counts.fraud_weight, counts.total)
-    return FraudModel(preprocessor, settings.estimator().fit(examples))
+    examples = training_examples(labelled, preprocessor, counts.fraud_weight)
+    if isinstance(settings, Forest):
+        return FraudModel(preprocessor, settings.fit(examples))
+    return FraudModel(preprocessor, boost([materialize(examples)], [settings])[0][0])
 
 
-def weighted_vectors(rows: DataFrame, preprocessor: Preprocessor, fraud_weight: float = 1.0) -> DataFrame:
-    """The label, input vector and weight of each row, as MLlib reads them."""
-    weight = F.when(is_fraud(), fraud_weight).otherwise(1.0)
+def training_examples(rows: DataFrame, preprocessor: Preprocessor, fraud_weight: float) -> DataFrame:
+    """Each row's hashed ``id``, its ``inputs``, and its ``signed_weight``, which is negative for a non-fraud."""
     return with_model_columns(rows, preprocessor.columns).select(
-        LABEL, preprocessor.vector().alias(VECTOR), weight.alias(WEIGHT)
+        F.xxhash64(ROW_ID).alias("id"),
+        preprocessor.array().alias("inputs"),
+        F.when(is_fraud(), fraud_weight).otherwise(-1.0).alias("signed_weight"),
     )
-
-
-def training_examples(rows: DataFrame, preprocessor: Preprocessor, fraud_weight: float, size: int) -> DataFrame:
-    """``weighted_vectors`` of about ``size`` rows, materialized in a layout that follows from their ids.
-
-    MLlib's random draws go by position, so this makes the trees independent of how the input was stored.
-    """
-    few = min(_SMALL_TABLE_PARTITIONS, math.ceil(size / _MIN_PARTITION_ROWS))
-    partitions = max(1, few, min(_MAX_PARTITIONS, math.ceil(size / _MAX_PARTITION_ROWS)))
-    laid_out = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-    return materialize(weighted_vectors(laid_out, preprocessor, fraud_weight))

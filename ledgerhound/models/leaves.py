@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.arrays import as_rows
-from ledgerhound.functions.scalars import flag
+from ledgerhound.functions.scalars import flag, logistic
 from ledgerhound.models.preprocessing import MODEL_INPUTS, model_column, source_columns
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE
 from ledgerhound.schema import PREDICTION, PROBABILITY, require_columns
 
-# Every task holds the whole model. This is twice what a hundred full trees of depth 10 have.
-MAX_LEAVES = 204_800
+log = logging.getLogger(__name__)
 
 
 class Condition(NamedTuple):
@@ -48,14 +50,12 @@ class LeafModel:
     def from_table(cls, table: DataFrame) -> LeafModel:
         """Read the leaves. One whose conditions name something that is no model input never applies."""
         require_columns(table, ["leaf_id", "conditions", "weight"])
-        rows = table.orderBy("leaf_id").take(MAX_LEAVES + 1)
-        if len(rows) > MAX_LEAVES:
-            raise ValueError(f"The model has more than {MAX_LEAVES} leaves")
+        rows = sorted(table.select("leaf_id", "conditions", "weight").collect(), key=lambda row: row.leaf_id)
         return cls(
             [
                 Leaf(tuple(Condition(step.feature, step.low, step.high) for step in row.conditions), row.weight)
                 for row in rows
-                if all(step and _column_behind(step.feature) for step in row.conditions)
+                if all(step and column_behind(step.feature) for step in row.conditions)
             ]
         )
 
@@ -67,51 +67,69 @@ class LeafModel:
     @property
     def required_columns(self) -> list[str]:
         """The transaction columns from which those inputs are derived."""
-        return source_columns(map(_column_behind, self.input_names))
+        return source_columns(map(column_behind, self.input_names))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the fraud probability, and predict fraud where the log-odds are not negative."""
         log_odds = F.col("_log_odds")
         # Through a generator, so that a later filter on the scores does not apply the model a second time.
-        scores = as_rows([{PROBABILITY: 1 / (1 + F.exp(-log_odds)), PREDICTION: flag(log_odds >= 0)}])
-        weighed = features.drop(PROBABILITY, PREDICTION).withColumn("_log_odds", self._log_odds())
+        scores = as_rows([{PROBABILITY: logistic(log_odds), PREDICTION: flag(log_odds >= 0)}])
+        weighed = features.drop(PROBABILITY, PREDICTION).withColumn("_log_odds", self.log_odds())
         return weighed.select("*", scores).drop("_log_odds")
 
-    def _log_odds(self) -> Column:
-        """The weights of the leaves that apply, added in leaf order so that the same leaves give the same sum.
+    def log_odds(self) -> Column:
+        """The weights of the leaves that apply, always added in the same order.
 
-        As a SQL expression a few hundred leaves already outgrow what Spark can compile into one stage, and
-        cost seconds of planning. Over Arrow batches they are as fast per row, at any size.
+        Leaves share the conditions that their paths begin with, and each condition is tried only on the rows
+        that reach it. So a row costs the depth of the trees, not the number of their leaves.
         """
-        names = self.input_names or ["hour"]
-        # Plain tuples, so that workers can run the function without this package.
-        leaves = [([tuple(condition) for condition in leaf.conditions], leaf.weight) for leaf in self.leaves]
+        names, steps = self.input_names or ["hour"], self._shared_steps
 
         @F.arrow_udf("double")
         def summed_weights(*columns: pa.Array) -> pa.Array:
             inputs = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
             total = np.zeros(len(columns[0]))
-            for conditions, weight in leaves:
-                applies = np.ones(len(total), dtype=bool)
-                for feature, low, high in conditions:
-                    if low is not None:
-                        applies &= inputs[feature] >= low
-                    if high is not None:
-                        applies &= inputs[feature] < high
-                total += np.where(applies, weight, 0.0)
+            pending = [(0, np.arange(len(total)))]
+            while pending:
+                step, rows = pending.pop()
+                weights, branches = steps.value[step]
+                for weight in weights:
+                    total[rows] += weight
+                for (feature, low, high), following in reversed(branches.items()):
+                    passing = rows if low is None else rows[inputs[feature][rows] >= low]
+                    passing = passing if high is None else passing[inputs[feature][passing] < high]
+                    if len(passing):
+                        pending.append((following, passing))
             return pa.array(total)
 
-        return summed_weights(*map(_input_value, names))
+        return summed_weights(*map(input_value, names))
 
+    @cached_property
+    def _shared_steps(self) -> Broadcast:
+        """The paths as a prefix tree, sent to each executor once: per step, its leaves' weights and its branches.
 
-def _column_behind(input_name: str | None) -> str | None:
+        Plain values, so that workers can read them without this package. The size is the model's, whatever the data.
+        """
+        steps: list[tuple[list[float], dict[tuple, int]]] = [([], {})]
+        for leaf in self.leaves:
+            step = 0
+            for condition in leaf.conditions:
+                step = steps[step][1].setdefault(tuple(condition), len(steps))
+                if step == len(steps):
+                    steps.append(([], {}))
+            steps[step][0].append(leaf.weight)
+        log.info("Broadcasting a model of %d leaves and %d conditions", len(self.leaves), len(steps) - 1)
+        return SparkContext.getOrCreate().broadcast(steps)
+
+
+def column_behind(input_name: str | None) -> str | None:
     """The model column behind an input, or None if there is no such input."""
     if input_name is None or input_name in MODEL_INPUTS.scaled:
         return input_name
     return next((name for name in MODEL_INPUTS.categorical if input_name.startswith(f"{name}_")), None)
 
 
-def _input_value(input_name: str) -> Column:
-    name = _column_behind(input_name)
+def input_value(input_name: str) -> Column:
+    name = column_behind(input_name)
     value = model_column(name)
     return (value if name == input_name else flag(value == input_name.removeprefix(f"{name}_"))).cast("double")

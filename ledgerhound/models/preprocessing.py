@@ -11,14 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.arrays import string_array
 from ledgerhound.functions.scalars import finite, flag, hour_of_day, log_money, moves_whole_balance, party_pair
 from ledgerhound.operators.features import SENDER_FEATURES
 from ledgerhound.schema import MONEY_COLUMNS, RECIPIENT, SENDER, STEP, TRANSACTION_TYPES, require_columns
 from ledgerhound.session import run_concurrently
 
-# Every category becomes an entry in every row's vector, so a column with more is an id, not a category.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -155,7 +153,7 @@ class Preprocessor:
     def indicators(self, name: str, entry_type: str = "int") -> Column:
         """A 0/1 entry per category; all 0 for the dropped category, for unseen values and for null."""
         size = len(self.categories[name])
-        place = F.array_position(F.lit(self.categories[name]).cast("array<string>"), F.col(name)).cast("int")
+        place = F.array_position(string_array(self.categories[name]), F.col(name)).cast("int")
         # Every result is a stretch of one constant array: a 1 with enough zeros on both sides.
         zeros = F.array_repeat(F.lit(0), size)
         padded_one = F.concat(zeros, F.lit([1]), zeros).cast(f"array<{entry_type}>")
@@ -187,10 +185,8 @@ def _centres(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[float | N
 
 
 def _categories(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's distinct values in order. There are as many as one row's input vector has entries."""
     if not names:
         return {}
-    distinct = rows.unpivot([], list(names), "name", "value").where(F.col("value").isNotNull()).distinct()
-    found = distinct.orderBy("name", "value").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"The columns {list(names)} hold more than {MAX_CATEGORIES} categories")
+    found = sorted(rows.unpivot([], list(names), "name", "value").dropna().distinct().collect())
     return {name: [value for owner, value in found if owner == name] for name in names}

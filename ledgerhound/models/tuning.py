@@ -6,16 +6,15 @@ import random
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.scalars import is_fraud, predicts_fraud
-from ledgerhound.models.classifier import VECTOR, Boosting, LabelCounts, training_examples, weighted_vectors
+from ledgerhound.functions.scalars import flag, is_fraud
+from ledgerhound.models.boosting import Boosting, boost, staged_log_odds
+from ledgerhound.models.classifier import LabelCounts, training_examples
 from ledgerhound.models.preprocessing import Preprocessor, with_model_columns
 from ledgerhound.operators.sampling import FOLD, fold_number
 from ledgerhound.schema import DEFAULT_SEED
@@ -30,9 +29,6 @@ SEARCH_SPACE = {
     "feature_share": (0.8, 1.0),
 }
 
-# A fit waits for a short job per tree level, so it takes many at once to keep the executors busy.
-_CONCURRENT_FITS = 16
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -62,8 +58,8 @@ def cross_validate(
     """Measure each candidate's recall at probability 0.5 on the same folds of the labelled ``rows``.
 
     The preprocessing is learned anew from the other folds for each fold, and shared by the candidates.
-    Candidates that differ only in their number of trees share one fit, since the smaller model is the
-    start of the larger.
+    All fits advance together, in the same passes. Candidates that differ only in their number of trees
+    share one fit, since the smaller model is the start of the larger.
     """
     spark = rows.sparkSession
     counts = LabelCounts.of(rows)
@@ -74,35 +70,21 @@ def cross_validate(
     def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         others = dealt.where(F.col(FOLD) != fold)
         preprocessor = Preprocessor.fit(others).steadied()
-        held_out_frauds = weighted_vectors(dealt.where((F.col(FOLD) == fold) & is_fraud()), preprocessor)
-        size = counts.total - counts.total // folds
-        return training_examples(others, preprocessor, counts.fraud_weight, size), materialize(held_out_frauds)
+        frauds = training_examples(dealt.where((F.col(FOLD) == fold) & is_fraud()), preprocessor, 1.0)
+        return materialize(training_examples(others, preprocessor, counts.fraud_weight)), frauds
 
-    prepared = map_concurrently(spark, prepare, range(folds))
-    families: dict[Boosting, list[Boosting]] = defaultdict(list)
+    examples, held_out_frauds = zip(*map_concurrently(spark, prepare, range(folds)))
+    by_other_settings: dict[Boosting, list[Boosting]] = defaultdict(list)
     for settings in candidates:
-        families[replace(settings, n_estimators=0)].append(settings)
-
-    def measure(work: tuple[list[Boosting], int]) -> dict[tuple[Boosting, int], float]:
-        family, fold = work
-        examples, frauds = prepared[fold]
-        model = max(family).estimator().fit(examples)
-        return {(member, fold): _recall(first_trees(spark, model, member.n_estimators), frauds) for member in family}
-
-    longest_first = sorted(families.values(), key=lambda family: -max(family).n_estimators * max(family).max_depth)
-    measured = map_concurrently(spark, measure, product(longest_first, range(folds)), _CONCURRENT_FITS)
-    recalls = {key: recall for part in measured for key, recall in part.items()}
-    return [Trial(settings, [recalls[settings, fold] for fold in range(folds)]) for settings in candidates]
-
-
-def first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model as it stood after ``count`` trees. MLlib offers this constructor only on the JVM."""
-    whole = model._java_obj
-    constructor = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    start = constructor(model.uid, whole.trees()[:count], whole.treeWeights()[:count])
-    return GBTClassificationModel(start).setFeaturesCol(VECTOR)
-
-
-def _recall(model: GBTClassificationModel, frauds: DataFrame) -> float:
-    caught = predicts_fraud(vector_to_array("probability")[1], 0.5)
-    return model.transform(frauds).agg(F.avg(caught)).collect()[0][0] or 0.0
+        by_other_settings[replace(settings, n_estimators=1)].append(settings)
+    families = list(by_other_settings.values())
+    models = boost(examples, [max(family) for family in families])
+
+    def measure(fold: int) -> dict[Boosting, float]:
+        stages = [(model, [member.n_estimators for member in family]) for model, family in zip(models[fold], families)]
+        log_odds = held_out_frauds[fold].select(F.posexplode(staged_log_odds(F.col("inputs"), stages)))
+        caught = dict(log_odds.groupBy("pos").agg(F.avg(flag(F.col("col") >= 0))).collect())
+        return {member: caught.get(place, 0.0) for place, member in enumerate(chain(*families))}
+
+    recalls = map_concurrently(spark, measure, range(folds))
+    return [Trial(settings, [own[settings] for own in recalls]) for settings in candidates]

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.jobs.scoring import compare_with_full_history, score_batches, scored_batches
+from ledgerhound.jobs.scoring import (
+    compare_with_full_history,
+    explain_alerts,
+    measure_input_drift,
+    score_batches,
+    scored_batches,
+)
 from ledgerhound.jobs.training import TrainingSet, model_path, train_boosted_model
 from ledgerhound.models.classifier import FraudModel
 from ledgerhound.models.scoring import score_transactions
@@ -13,9 +19,8 @@ from ledgerhound.operators.alerts import daily_alerts
 from ledgerhound.operators.evaluation import daily_backtest
 from ledgerhound.plans import sql_parts as sql
 from ledgerhound.plans import tables
-from ledgerhound.schema import LABEL, PREDICTION, PROBABILITY
+from ledgerhound.schema import FILE_ID, LABEL, PREDICTION, PROBABILITY, ROW_NO
 from ledgerhound.session import new_work_folder
-from ledgerhound.sources.csv_files import FILE_ID, ROW_NO
 from ledgerhound.streaming.arrivals import replay
 from ledgerhound.streaming.folder import FileAudit, FolderScoring
 
@@ -48,6 +53,17 @@ TOP_ALERTS_PER_DAY_SQL = f"""
     FROM {_SCORED_BATCHES} QUALIFY alert_rank <= 20"""
 
 
+def explain_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered transaction that the model flags, how much every input adds to its log-odds of fraud."""
+    model = tables.saved_model(spark, data_dir)
+    return explain_alerts(tables.feed(spark, data_dir), tables.history(spark, data_dir), model)
+
+
+def input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model input's distribution in the history and in the deliveries, with its population stability index."""
+    return measure_input_drift(tables.history(spark, data_dir), tables.feed(spark, data_dir))
+
+
 def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's outcomes, log loss and ROC AUC on each day of the labelled history."""
     return daily_backtest(score_transactions(tables.history(spark, data_dir), tables.saved_model(spark, data_dir)))
@@ -101,9 +117,11 @@ def scoring_restart_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accepted file's output holds, after the scoring job was stopped halfway and started again."""
     folder = new_work_folder(spark, "restart")
     model = tables.saved_model(spark, data_dir)
-    for arrivals in replay(tables.raw_table(spark, data_dir, tables.INBOX_TABLE), f"{folder}/landing", deliveries=2):
-        FolderScoring(spark, folder, model).run(arrivals)
-    return FolderScoring(spark, folder, model).write_manifest()
+    arrivals = replay(tables.raw_table(spark, data_dir, tables.INBOX_TABLE), f"{folder}/landing", deliveries=2)
+    FolderScoring(spark, folder, model).run(arrivals, max_batches=1)
+    restarted = FolderScoring(spark, folder, model)
+    restarted.run(arrivals)
+    return restarted.write_manifest()
 
 
 SCORING_RESTART_MANIFEST_SQL = f"""

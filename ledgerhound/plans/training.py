@@ -38,7 +38,7 @@ def tune_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def tuned_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The test quality of the initial and of the best tuned setting; saves the tuned model only if it wins."""
+    """The recall of the initial and of the best tuned setting; retrains and saves the latter only if it wins."""
     return compare_with_tuned(_training_set(spark, data_dir), output_folder(spark, output_dir), random_settings())
 
 

@@ -14,10 +14,12 @@ from ledgerhound.jobs.scoring import assemble_inputs, score_batches
 from ledgerhound.jobs.study import run_study
 from ledgerhound.jobs.training import TrainingSet, model_path, save_checked, train_boosted_model, train_random_forest
 from ledgerhound.jobs.tuning import compare_with_tuned, tune
-from ledgerhound.models.classifier import Boosting, Forest, FraudModel, fit_model
-from ledgerhound.models.preprocessing import Preprocessor
+from ledgerhound.models.boosting import Boosting, boost
+from ledgerhound.models.classifier import Forest, FraudModel, LabelCounts, fit_model, training_examples
+from ledgerhound.models.preprocessing import Inputs, Preprocessor, with_model_columns
 from ledgerhound.models.scoring import load_model, score_transactions
-from ledgerhound.models.tuning import all_settings, random_settings
+from ledgerhound.models.tuning import all_settings, cross_validate, random_settings
+from ledgerhound.operators.sampling import fold_number
 from ledgerhound.plans import tables
 from ledgerhound.streaming.folder import FolderScoring
 from tests import awkward
@@ -109,6 +111,12 @@ def test_the_written_preprocessor_names_each_entry_of_the_input_vector(spark, tm
     assert (written["means"]["hour"], inputs["hour"], inputs["type_TRANSFER"]) == (2, 3, 1)
 
 
+def test_any_number_of_categories_is_encoded(spark):
+    rows = spark.range(10_002).select(F.format_string("k%05d", "id").alias("kind"))
+    indicators = Preprocessor.fit(rows, Inputs(categorical=["kind"])).indicators("kind")
+    assert rows.where("kind = 'k10000'").select(indicators).first()[0] == [0] * 9999 + [1, 0]
+
+
 def test_a_trained_model_scores_arriving_files_with_its_own_median_gap(spark, trained, awkward_data, tmp_path):
     job = FolderScoring(spark, str(tmp_path), trained.model)
     job.run(tables.inbox_stream(spark, awkward_data))
@@ -148,6 +156,12 @@ def test_the_loss_curve_ends_at_the_log_loss_of_the_whole_model(data, trained):
     assert curve.index[curve.is_best].tolist() == [curve.test_log_loss.idxmin()]
 
 
+def test_the_loss_of_a_confident_mistake_is_capped(data):
+    (row,) = experiments.loss_by_tree_count(data, Boosting(learning_rate=1e6, max_depth=1, n_estimators=1)).collect()
+    mistakes = row.test_log_loss * row.test_rows / -math.log(1e-15)
+    assert 0 < mistakes < row.test_rows and mistakes == pytest.approx(round(mistakes))
+
+
 def test_a_rows_out_of_fold_score_ignores_the_labels_of_its_fold(data, tmp_path):
     scores = experiments.score_out_of_fold(data, str(tmp_path), SMALL)
     sizes = [size for _, size in scores.groupBy("fold_no").count().collect()]
@@ -211,13 +225,27 @@ def test_a_candidate_scores_the_same_alone_and_when_it_shares_work(data, tmp_pat
     assert [row.trial for row in together if row.is_best] == [max(together, key=lambda row: row.mean_recall).trial]
 
 
+def test_a_fold_recall_is_that_of_a_model_fitted_on_the_other_folds_alone(data):
+    settings = replace(SMALL, max_depth=2, n_estimators=3, row_share=0.8, feature_share=0.8)
+    trial, _ = cross_validate(data.train, [settings, replace(settings, max_depth=1, bins=8)])
+    dealt = with_model_columns(data.train).withColumn("fold_no", fold_number(data.train, 3))
+    others = dealt.where("fold_no <> 1")
+    preprocessor = Preprocessor.fit(others).steadied()
+    ((trees,),) = boost([training_examples(others, preprocessor, LabelCounts.of(dealt).fraud_weight)], [settings])
+    frauds = FraudModel(preprocessor, trees).with_probability(dealt.where("fold_no = 1 and isFraud = 1")).toPandas()
+    assert 0 < trial.fold_recalls[1] == pytest.approx((frauds.fraud_probability >= 0.5).mean())
+
+
 @pytest.mark.parametrize("winner", ["initial", "tuned"])
-def test_the_tuned_model_is_saved_only_if_it_wins(data, tmp_path, winner):
-    stump = replace(SMALL, max_depth=1, n_estimators=1)
-    initial, candidate = (SMALL, stump) if winner == "initial" else (stump, SMALL)
-    comparison = compare_with_tuned(data, str(tmp_path), [candidate], initial)
-    assert [row.model for row in comparison.collect() if row.is_chosen] == [winner]
-    assert (tmp_path / "model").exists() == (winner == "tuned")
+def test_the_tuned_setting_is_retrained_and_saved_only_if_it_wins_on_the_folds(data, tmp_path, winner):
+    settings = [replace(SMALL, max_depth=1, n_estimators=1), replace(SMALL, n_estimators=2)]
+    worse, better = sorted(tune(data, str(tmp_path), settings).results, key=lambda trial: trial.mean_recall)
+    assert worse.mean_recall < better.mean_recall
+    initial, candidate = (better.settings, worse.settings) if winner == "initial" else (worse.settings, better.settings)
+    comparison = compare_with_tuned(data, str(tmp_path), [candidate], initial).collect()
+    assert [row.model for row in comparison if row.is_chosen] == [winner]
+    assert max(comparison, key=lambda row: row.mean_recall).model == winner
+    assert (tmp_path / "model").exists() == bool(list(tmp_path.rglob("test_metrics.csv"))) == (winner == "tuned")
 
 
 def test_the_study_runs_every_stage_on_awkward_rows(spark, awkward_data, tmp_path):
@@ -237,6 +265,14 @@ def test_rescoring_a_batch_replaces_only_its_own_output(spark, awkward_data, tmp
     assert {batch: len(read_csv_output(tmp_path / "predictions" / f"output={batch}.csv")) for batch in sizes} == sizes
 
 
+def test_a_batch_rescored_to_no_rows_keeps_only_its_header(spark, awkward_data, tmp_path):
+    feed, model = tables.feed(spark, awkward_data).where("batch_id = 0"), tables.saved_model(spark, awkward_data)
+    columns = score_batches(feed, model, str(tmp_path)).columns
+    score_batches(feed.withColumn("amount", F.lit(-5.0)), model, str(tmp_path))
+    (part,) = (tmp_path / "predictions" / "output=0.csv").glob("part-*")
+    assert part.read_text().splitlines() == [",".join(columns)]
+
+
 def test_scoring_refuses_input_that_lacks_a_model_column(spark, awkward_data):
     rows = tables.history(spark, awkward_data).drop("nameDest")
     with pytest.raises(ValueError, match="nameDest"):
