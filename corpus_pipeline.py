@@ -7,13 +7,15 @@ whole, and an empty table passes through every stage as an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.llm.exact_duplicates import drop_exact_duplicates
 from ledgerhound.llm.near_duplicates import drop_near_duplicates
 from ledgerhound.llm.queries import piece_model, quality_classifier, read_table, standard_mix, token_digests
 from ledgerhound.llm.tokenization import encode_documents
-from ledgerhound.session import materialize_as_table
+from ledgerhound.session import build_session, materialize_as_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder and write its result as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the new folder to write")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
