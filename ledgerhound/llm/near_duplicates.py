@@ -5,7 +5,8 @@
 3. Each is compared with the one that leads most of its buckets. That joins up a large group of near copies in
    linear time.
 4. In every bucket whose members are still not all connected, each is compared with all that it is not connected
-   to. No bucket is capped: a large one is cut into tiles of bounded size.
+   to. No bucket is capped. A crowded one first loses the members that an exact count of their shared shingles
+   rules out, such as those with no more than a passage in common, and is then cut into tiles of bounded size.
 
 Pairs exist only inside a tile. What leaves it is first the members whose texts are worth fetching, and then a
 spanning forest of the confirmed links.
@@ -36,6 +37,9 @@ MAX_MISS_RATE = 1e-6
 # A document weighs its shingles in a tile, but at least this much, which bounds a tile's number of members.
 _MIN_WEIGHT = 4096
 
+# A bucket's tiles grow with the square of its slices, so beyond this many it pays to count shingles first.
+_CROWDED_SLICES = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,11 +108,11 @@ class _LinkSearch:
         """Enough links, as ``node`` and ``neighbour``, to connect all that the full set of links would."""
         members = self._shared_buckets(representatives)
         first_links = self._confirmed_links(_stars(members))
-        connected = with_leader(members, connected_components(first_links), "doc_id")
+        connected = materialize_as_table(with_leader(members, connected_components(first_links), "doc_id"))
         rest = connected.select(
             "bucket", "band", "doc_id", "weight", F.col("leader").alias("side"), F.col("leader").alias("component")
         )
-        return first_links.union(self._confirmed_links(rest))
+        return first_links.union(self._confirmed_links(self._without_hopeless(rest)))
 
     def _shared_buckets(self, representatives: DataFrame) -> DataFrame:
         """The members of every bucket that has several, each with the bucket's smallest id as its ``pivot``."""
@@ -121,6 +125,31 @@ class _LinkSearch:
         shared = materialize_as_table(buckets.where("members > 1").drop("members"))
         return materialize_as_table(lookup(bands, shared, ["bucket"], "inner"))
 
+    def _without_hopeless(self, members: DataFrame) -> DataFrame:
+        """Thin out the crowded buckets in linear time, losing no link.
+
+        A document can be linked only if at least the threshold's share of its shingles also occur on another side.
+        """
+        crowded = materialize_as_table(self._slicing(members).where(F.col("mixed_slices") > _CROWDED_SLICES))
+        if crowded.isEmpty():
+            return members
+        inside, outside = (lookup(members, crowded.select("bucket"), ["bucket"], how) for how in ("semi", "anti"))
+        suspects = materialize_as_table(inside.select("doc_id", "side").distinct())
+        shingles = materialize_as_table(
+            lookup(self.texts, suspects, ["doc_id"], "inner").mapInArrow(
+                partial(_with_shingles, self.similarity), "doc_id long, side long, size long, shingles array<long>"
+            )
+        ).select("doc_id", "side", "size", F.explode("shingles").alias("shingle"))
+        spread = shingles.groupBy("shingle").agg((F.min("side") < F.max("side")).alias("is_shared"))
+        hopeful = (
+            lookup(shingles, materialize_as_table(spread.where("is_shared").select("shingle")), ["shingle"], "semi")
+            .groupBy("doc_id", "size")
+            .count()
+            .where(F.col("count") / F.col("size") >= self.similarity.threshold)
+        )
+        kept = lookup(inside, materialize_as_table(hopeful.select("doc_id")), ["doc_id"], "semi")
+        return materialize_as_table(outside.unionByName(kept))
+
     def _confirmed_links(self, members: DataFrame) -> DataFrame:
         """Compare the members of each ``bucket`` that are not on the same ``side``."""
         tiles = self._tiles(members).join(self.sketches.drop("digest").hint("merge"), "doc_id")
@@ -130,30 +159,33 @@ class _LinkSearch:
         links = with_texts.mapInArrow(partial(_confirm, self.similarity), "node long, neighbour long")
         return materialize_as_table(links)
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal members to tiles so that any two of one bucket and of different sides meet in one.
+    def _slicing(self, members: DataFrame) -> DataFrame:
+        """For each bucket with several sides: its heaviest side, and the numbers of slices for that and the rest.
 
-        A bucket's heaviest side has slices of its own, which never meet one another. So a huge connected group
-        beside a few strays costs only as much as its size.
+        The heaviest side's slices never meet one another, so a huge connected group beside a few strays costs
+        only as much as its size. A small bucket is one slice for all.
         """
         sides = members.groupBy("bucket", "side").agg(F.sum("weight").alias("weight"))
         buckets = sides.groupBy("bucket").agg(
             F.max_by("side", "weight").alias("main_side"), F.max("weight").alias("main"), F.sum("weight").alias("all")
         )
         main, whole = F.col("main"), F.col("all")
-        plans = buckets.where(whole > main).select(
+        return buckets.where(whole > main).select(
             "bucket",
             "main_side",
             F.ceil((whole - main) / self.slice_shingles).alias("mixed_slices"),
             F.when(whole > self.slice_shingles, F.ceil(main / self.slice_shingles)).otherwise(0).alias("main_slices"),
         )
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Deal members to tiles so that any two of one bucket and of different sides meet in one."""
         mixed_slices, main_slices = F.col("mixed_slices"), F.col("main_slices")
         is_main = (F.col("side") == F.col("main_side")) & (main_slices > 0)
         draw = F.xxhash64("doc_id")
         own = F.when(is_main, mixed_slices + F.pmod(draw, main_slices)).otherwise(F.pmod(draw, mixed_slices))
         partners = F.sequence(F.lit(0), mixed_slices + F.when(is_main, 0).otherwise(main_slices) - 1)
         return (
-            lookup(members, materialize_as_table(plans), ["bucket"], "inner")
+            lookup(members, materialize_as_table(self._slicing(members)), ["bucket"], "inner")
             .select("*", own.alias("slice"), F.explode(partners).alias("partner"))
             .select(
                 F.xxhash64("bucket", F.least("slice", "partner"), F.greatest("slice", "partner")).alias("tile"),
@@ -206,6 +238,13 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
+def _with_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = pa.array([own.view(np.int64) for own in shingle_sets(chunk["text"], similarity.words)])
+        sized = chunk.select(["doc_id", "side"]).append_column("size", sets.value_lengths().cast(pa.int64()))
+        yield sized.append_column("shingles", sets)
+
+
 def _candidates(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

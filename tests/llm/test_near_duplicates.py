@@ -56,9 +56,9 @@ def test_the_query_matches_its_sql(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_no_link_is_lost_when_buckets_are_cut_into_tiles(spark, tmp_path):
+def test_no_link_is_lost_when_buckets_are_thinned_and_cut_into_tiles(spark, tmp_path):
     rows = documents(spark, enumerate(hard_texts(), start=-50))
-    marked = mark_near_duplicates(rows, slice_shingles=8 * 4096)
+    marked = mark_near_duplicates(rows, slice_shingles=6 * 4096)
     assert_matches_sql(marked, queries.NEAR_DUPLICATE_GROUPS_SQL, write_tables(tmp_path, documents=rows))
 
 
