@@ -11,6 +11,7 @@ trees do not depend on how the rows are stored or on the number of tasks.
 
 from __future__ import annotations
 
+import gc
 import json
 import sys
 from collections import defaultdict
@@ -220,6 +221,10 @@ def _matrix(arrays: pa.Array) -> np.ndarray:
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    # A worker collects its garbage after every task. Tasks here are so short that walking over the imported
+    # libraries' objects each time would double their cost, so those are set aside once.
+    if not gc.get_freeze_count():
+        gc.freeze()
     return (row for batch in batches for row in batch.to_pylist())
 
 

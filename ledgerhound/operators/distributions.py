@@ -14,7 +14,7 @@ from ledgerhound.functions.scalars import finite, has_risky_type, is_labelled, l
 from ledgerhound.operators.joins import lookup
 from ledgerhound.operators.quantiles import QUARTILES, exact_quantiles
 from ledgerhound.schema import LABEL, MONEY_COLUMNS
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, on_all_cores
 
 _CURVE = ["type", LABEL, "column_name"]
 
@@ -27,7 +27,7 @@ _BINS_PER_BANDWIDTH = 32
 
 def money_values(rows: DataFrame, keys: Sequence[str], measure: Callable[[str], Column] = nan_to_null) -> DataFrame:
     """The money columns in long form: the keys, ``column_name`` and the measured ``value``."""
-    measured = rows.select(*keys, *[measure(name).alias(name) for name in MONEY_COLUMNS])
+    measured = on_all_cores(rows.select(*keys, *[measure(name).alias(name) for name in MONEY_COLUMNS]))
     return measured.unpivot(list(keys), list(MONEY_COLUMNS), "column_name", "value")
 
 

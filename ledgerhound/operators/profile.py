@@ -11,7 +11,7 @@ from ledgerhound.operators.joins import lookup
 from ledgerhound.operators.quantiles import QUARTILES, exact_quantiles
 from ledgerhound.operators.running import Span, Total, running
 from ledgerhound.schema import LABEL, ROW_ID, columns_by_kind
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, on_all_cores
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
         )
 
     summary = data.agg(F.count("*").alias("row_count"), F.array(*map(statistics, data.columns)).alias("columns"))
-    values = data.select(as_rows({"column_name": name, "value": number(name)} for name in numeric or data.columns))
+    long_form = as_rows({"column_name": name, "value": number(name)} for name in numeric or data.columns)
+    values = on_all_cores(data).select(long_form)
     quartiles = materialize(exact_quantiles(values, ["column_name"], QUARTILES))
     return lookup(summary.select("row_count", F.inline("columns")), quartiles, ["column_name"]).select(
         "column_name",

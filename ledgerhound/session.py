@@ -99,6 +99,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input whose files are too small to give every core a split, ahead of costly work on each row."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    size = rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * smallest_split / 2 else rows
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame. They go through Arrow, so reading them starts no Python worker."""
     schema = StructType.fromDDL(columns)
