@@ -13,7 +13,7 @@ from ledgerhound.functions import metrics
 from ledgerhound.functions.scalars import is_labelled, logistic
 from ledgerhound.jobs.training import TrainingSet
 from ledgerhound.models.boosting import Boosting, staged_log_odds
-from ledgerhound.models.classifier import LabelCounts, fit_model, training_examples
+from ledgerhound.models.classifier import LabelCounts, fit_model, fit_together, training_examples
 from ledgerhound.models.preprocessing import MODEL_INPUTS, with_model_columns
 from ledgerhound.operators.evaluation import evaluate
 from ledgerhound.operators.features import complete_rows, is_complete, median_gap, sender_history
@@ -21,20 +21,16 @@ from ledgerhound.operators.quantiles import lowest_covering
 from ledgerhound.operators.recipients import PERPETRATOR_COUNT, PERPETRATOR_FLAG, mark_repeat_perpetrators
 from ledgerhound.operators.sampling import FOLD, SPLIT, fold_number, in_subsample, is_test, is_train
 from ledgerhound.schema import LABEL, PROBABILITY, RECIPIENT, ROW_ID, STEP
-from ledgerhound.session import map_concurrently, materialize, materialize_as_table, summary_table
+from ledgerhound.session import materialize, materialize_as_table, summary_table
 from ledgerhound.sources.sinks import write_csv
 
 
 def score_out_of_fold(data: TrainingSet, output_dir: str, settings: Boosting = Boosting(), folds: int = 3) -> DataFrame:
     """Score every row with a model fitted on the other folds; write each fold's quality as ``fold_quality``."""
     dealt = data.rows.withColumn(FOLD, fold_number(data.rows, folds, settings.seed))
-
-    def score_fold(fold: int) -> DataFrame:
-        model = fit_model(dealt.where(F.col(FOLD) != fold), settings)
-        scored = model.with_probability(dealt.where(F.col(FOLD) == fold))
-        return materialize(scored.select(ROW_ID, LABEL, FOLD, PROBABILITY))
-
-    scores = reduce(DataFrame.unionByName, map_concurrently(dealt.sparkSession, score_fold, range(folds)))
+    models = fit_together([(dealt.where(F.col(FOLD) != fold), MODEL_INPUTS) for fold in range(folds)], settings)
+    scored = [model.with_probability(dealt.where(F.col(FOLD) == fold)) for fold, model in enumerate(models)]
+    scores = materialize(reduce(DataFrame.unionByName, scored).select(ROW_ID, LABEL, FOLD, PROBABILITY))
     _write_quality(scores, output_dir, "fold_quality", [FOLD])
     return scores
 
@@ -50,7 +46,7 @@ def compare_inputs(data: TrainingSet, output_dir: str, settings: Boosting = Boos
         "categories_probability": replace(MODEL_INPUTS, scaled=[]),
     }
     rows = with_model_columns(data.rows, ["is_balance_drained"])
-    models = map_concurrently(rows.sparkSession, lambda name: fit_model(data.train, settings, variants[name]), variants)
+    models = fit_together([(data.train, inputs) for inputs in variants.values()], settings)
     for name, model in zip(variants, models):
         rows = model.with_probability(rows, name)
     scores = materialize(rows.select(ROW_ID, LABEL, "is_balance_drained", SPLIT, *variants))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gc
 import json
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -42,6 +43,7 @@ _QUANTILE_ROWS = 20_000
 _PASSES_PER_CHECKPOINT = 12
 
 _GRADIENT_STEP = 2.0**-20
+_SMALL_BLOCK_ROWS = 10_000
 _NODES_PER_ROW = 32
 _ALL_NODES = -1
 
@@ -117,13 +119,17 @@ def boost(tables: Sequence[DataFrame], candidates: Sequence[Boosting]) -> list[l
     """
     spark = tables[0].sparkSession
     tasks = training_partitions(spark)
+    sizes = map_concurrently(spark, lambda table: table.count(), tables)
     layouts = [(table, bins) for table in range(len(tables)) for bins in sorted({own.bins for own in candidates})]
-    cuts = dict(zip(layouts, map_concurrently(spark, lambda own: _quantile_cuts(tables[own[0]], own[1]), layouts)))
+    found_cuts = map_concurrently(spark, lambda own: _quantile_cuts(tables[own[0]], sizes[own[0]], own[1]), layouts)
+    cuts = dict(zip(layouts, found_cuts))
     fits = [_Fit(table, own, cuts[table, own.bins]) for table in range(len(tables)) for own in candidates]
 
     def binned(table: int, bins: int) -> DataFrame:
+        """A copy of the table for each of its fits. A small table is cut only as far as it takes to fill the tasks."""
         numbers = [number for number, fit in enumerate(fits) if (fit.table, fit.settings.bins) == (table, bins)]
-        rows = tables[table].repartition(max(1, tasks // len(fits)), "id")
+        parts = min(tasks, max(math.ceil(tasks / len(fits)), sizes[table] // _SMALL_BLOCK_ROWS))
+        rows = tables[table].repartition(parts, "id")
         return rows.mapInArrow(partial(_as_blocks, numbers, cuts[table, bins]), _BLOCKS)
 
     blocks = reduce(DataFrame.union, (binned(*layout) for layout in layouts))
@@ -187,21 +193,20 @@ class _Fit:
         return self.recent[-1]
 
 
-def _quantile_cuts(table: DataFrame, bins: int) -> Cuts:
+def _quantile_cuts(table: DataFrame, size: int, bins: int) -> Cuts:
     """Each input's quantiles from its lowest value on, which is the one cut that a rare indicator needs."""
-    size, width = table.agg(F.count("*"), F.max(F.size("inputs"))).collect()[0]
     sample = table.where(F.pmod(F.xxhash64(F.lit("cuts"), "id"), F.lit(max(size, 1))) < _QUANTILE_ROWS)
     ascending = F.col("ascending")
     steps, stride = F.sequence(F.lit(0), F.lit(bins - 2)), F.size(ascending) / (bins - 1)
     quantiles = F.array_distinct(F.transform(steps, lambda step: F.get(ascending, (step * stride).cast("int"))))
-    found = dict(
+    found = sorted(
         sample.select(F.posexplode("inputs"))
         .groupBy("pos")
         .agg(F.sort_array(F.collect_list("col")).alias("ascending"))
         .select("pos", quantiles)
         .collect()
     )
-    return Cuts.of([found.get(number, []) for number in range(width or 0)])
+    return Cuts.of([values for _, values in found])
 
 
 def _one_pass(blocks: DataFrame, fits: list[_Fit], tasks: int) -> list[Row]:

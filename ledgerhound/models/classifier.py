@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -18,7 +19,7 @@ from ledgerhound.models.boosting import BoostedTrees, Boosting, boost, training_
 from ledgerhound.models.preprocessing import MODEL_INPUTS, Inputs, Preprocessor, source_columns, with_model_columns
 from ledgerhound.operators.features import DEFAULT_WINDOW_SIZE
 from ledgerhound.schema import DEFAULT_SEED, PREDICTION, PROBABILITY, ROW_ID, require_columns
-from ledgerhound.session import materialize
+from ledgerhound.session import map_concurrently, materialize
 from ledgerhound.sources import storage
 
 log = logging.getLogger(__name__)
@@ -150,17 +151,21 @@ class FraudModel:
 
 def fit_model(train: DataFrame, settings: Boosting | Forest = Boosting(), inputs: Inputs = MODEL_INPUTS) -> FraudModel:
     """Learn the preprocessing, the fraud weight and the trees from the labelled rows of ``train`` alone."""
-    labelled = with_model_columns(train.where(is_labelled()), inputs.columns)
-    counts = LabelCounts.of(labelled)
-    if not counts.has_both:
-        raise ValueError(f"Training needs both labels, but got {counts.frauds} frauds and {counts.non_frauds} others")
-    preprocessor = Preprocessor.fit(labelled, inputs).steadied()
-    log.info("Training %s on %d rows with a fraud weight of %.2f", settings, counts.total, counts.fraud_weight)
-    log.info("Model inputs: %s", preprocessor.input_names)
-    examples = training_examples(labelled, preprocessor, counts.fraud_weight)
-    if isinstance(settings, Forest):
-        return FraudModel(preprocessor, settings.fit(examples))
-    return FraudModel(preprocessor, boost([materialize(examples)], [settings])[0][0])
+    if isinstance(settings, Boosting):
+        return fit_together([(train, inputs)], settings)[0]
+    preprocessor, examples = _prepare(train, inputs, settings)
+    return FraudModel(preprocessor, settings.fit(examples))
+
+
+def fit_together(variants: Sequence[tuple[DataFrame, Inputs]], settings: Boosting) -> list[FraudModel]:
+    """``fit_model`` for several sets of training rows and inputs, in the same passes."""
+
+    def prepare(variant: tuple[DataFrame, Inputs]) -> tuple[Preprocessor, DataFrame]:
+        preprocessor, examples = _prepare(*variant, settings)
+        return preprocessor, materialize(examples)
+
+    preprocessors, tables = zip(*map_concurrently(variants[0][0].sparkSession, prepare, variants))
+    return [FraudModel(own, trees) for own, (trees,) in zip(preprocessors, boost(tables, [settings]))]
 
 
 def training_examples(rows: DataFrame, preprocessor: Preprocessor, fraud_weight: float) -> DataFrame:
@@ -170,3 +175,14 @@ def training_examples(rows: DataFrame, preprocessor: Preprocessor, fraud_weight:
         preprocessor.array().alias("inputs"),
         F.when(is_fraud(), fraud_weight).otherwise(-1.0).alias("signed_weight"),
     )
+
+
+def _prepare(train: DataFrame, inputs: Inputs, settings: Boosting | Forest) -> tuple[Preprocessor, DataFrame]:
+    labelled = with_model_columns(train.where(is_labelled()), inputs.columns)
+    counts = LabelCounts.of(labelled)
+    if not counts.has_both:
+        raise ValueError(f"Training needs both labels, but got {counts.frauds} frauds and {counts.non_frauds} others")
+    preprocessor = Preprocessor.fit(labelled, inputs).steadied()
+    log.info("Training %s on %d rows with a fraud weight of %.2f", settings, counts.total, counts.fraud_weight)
+    log.info("Model inputs: %s", preprocessor.input_names)
+    return preprocessor, training_examples(labelled, preprocessor, counts.fraud_weight)
