@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerhound.sources import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FOLDER_LOCK = threading.Lock()
+_SCRATCH_PROPERTY = "ledgerhound.scratchFolder"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -90,13 +94,30 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     Loops that join their own results need this form too. A checkpoint inherits its plan's size estimate,
     which they square on every pass until planning stalls on the huge numbers; a table has its true size.
-    The table's new folder is removed when the application ends.
+    The table's new folder is removed at the end of the enclosing ``scratch_space``, or else of the application.
     """
-    path = new_work_folder(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_folder(spark, "table")
     rows.write.parquet(path, compression="zstd")
-    folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if not scratch:
+        system, location = storage.resolve(spark, path)
+        system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that a block materializes in one new folder, and remove that when the block ends."""
+    context, folder = spark.sparkContext, new_work_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        system, location = storage.resolve(spark, folder)
+        system.delete(location, True)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

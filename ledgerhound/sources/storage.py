@@ -11,7 +11,8 @@ from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -23,31 +24,31 @@ def escape_glob(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, and not a folder, at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted."""
-    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI that Arrow's file systems understand."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
@@ -59,7 +60,7 @@ def for_tasks(spark: SparkSession, folder: str) -> FileSystem:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -69,7 +70,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

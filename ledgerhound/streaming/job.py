@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhound.session import scratch_space
 from ledgerhound.sources import storage
 from ledgerhound.sources.stored_table import StoredTable
 from ledgerhound.streaming.arrivals import MICRO_BATCH_BYTES
@@ -65,7 +66,8 @@ class StreamJob(ABC):
         def handle(batch: DataFrame, batch_no: int) -> None:
             if next(handled) == max_batches:
                 raise InterruptedError(_PAUSED)
-            self.handle(batch, batch_no + 1)
+            with scratch_space(self.spark):
+                self.handle(batch, batch_no + 1)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -1,14 +1,31 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from ledgerhound.session import CHECKPOINT_SETTING, map_concurrently, new_work_folder, shared_folder
+from ledgerhound.session import (
+    CHECKPOINT_SETTING,
+    map_concurrently,
+    materialize_as_table,
+    new_work_folder,
+    scratch_space,
+    shared_folder,
+)
 
 
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert new_work_folder(spark, "trial").startswith(f"{spark.conf.get(CHECKPOINT_SETTING)}/trial-")
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    lasting = materialize_as_table(spark.range(3))
+    with scratch_space(spark):
+        (passing,) = map_concurrently(spark, materialize_as_table, [spark.range(3)])
+        assert passing.count() == 3
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
