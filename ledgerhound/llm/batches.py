@@ -28,6 +28,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
     for batch in batches:
         for rows in chunk_slices(batch["text"], size):
             yield batch[rows]
+    # The worker outlives its task, and would hold on to its scratch space while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object, Iterator[pa.RecordBatch]]]:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerhound.llm.batches import groups, text_chunks
 from ledgerhound.llm.html_tokens import parse_page
 from ledgerhound.llm.main_region import Evidence, content_slots
-from ledgerhound.llm.text import or_empty, valid_text
+from ledgerhound.llm.text import in_small_batches, or_empty, valid_text
 from ledgerhound.llm.wrappers import Node, absorb, fold_repeats
 from ledgerhound.operators.joins import lookup
 from ledgerhound.session import materialize_as_table
@@ -76,7 +76,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 def _parsed(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(or_empty("url"), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#]*)", 1))
-    rows = pages.select(
+    rows = in_small_batches(pages).select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
         host.alias("host"),

@@ -34,7 +34,7 @@ from ledgerhound.llm.batches import (
     text_chunks,
 )
 from ledgerhound.llm.context_trees import MAX_DEPTH, SUBTREE_DEPTH, gram_log_probabilities
-from ledgerhound.llm.text import doc_id, valid_text
+from ledgerhound.llm.text import doc_id, in_small_batches, valid_text
 from ledgerhound.session import materialize_as_table
 
 _END = "\n"
@@ -72,7 +72,7 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, bloc
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")
-    rows = documents.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), valid_text())
+    rows = in_small_batches(documents).select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), valid_text())
     blocks = materialize_as_table(
         rows.mapInArrow(partial(_cut_into_blocks, depth, block_bytes), from_arrow_schema(_BLOCK_ROWS))
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.llm.batches import byte_strings, byte_view, chunk_slices, groups, text_chunks
 from ledgerhound.llm.set_sketch import REGISTERS, plausible_pairs, shingle_sets, sketch
-from ledgerhound.llm.text import doc_id, valid_text, whole_row
+from ledgerhound.llm.text import doc_id, in_small_batches, valid_text, whole_row
 from ledgerhound.operators.graphs import connected_components, with_leader
 from ledgerhound.operators.joins import lookup
 from ledgerhound.session import materialize_as_table
@@ -71,7 +71,7 @@ def mark_near_duplicates(
     is linked with nothing and kept. Rows that share an id are one document, with the links of all their texts,
     and each gets its row. Other columns are ignored, and no documents give no rows.
     """
-    texts = documents.select(doc_id(), valid_text())
+    texts = in_small_batches(documents).select(doc_id(), valid_text())
     sketches = materialize_as_table(
         texts.mapInArrow(partial(_sketch, similarity), "doc_id long, n_shingles long, digest binary, registers binary")
     )

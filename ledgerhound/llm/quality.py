@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.llm.batches import chunk_slices, text_chunks
 from ledgerhound.llm.boosted_trees import FlatTrees, fit_trees
 from ledgerhound.llm.document_statistics import statistics_matrix
-from ledgerhound.llm.text import doc_id, valid_text
+from ledgerhound.llm.text import doc_id, in_small_batches, valid_text
 from ledgerhound.operators.joins import lookup
 from ledgerhound.session import materialize
 
@@ -40,7 +40,7 @@ class QualityClassifier:
 
     def keep_good(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows whose text scores at least ``min_score``, repeated ones included, with all their columns."""
-        return documents.where(self.score() >= min_score)
+        return in_small_batches(documents).where(self.score() >= min_score)
 
 
 def fit_quality_classifier(
@@ -62,7 +62,7 @@ def fit_quality_classifier(
     """
     chosen = materialize(_sample_labels(labels, max_training_rows))
     examples = (
-        lookup(documents.select(doc_id(), valid_text()), chosen, ["doc_id"], "inner")
+        lookup(in_small_batches(documents).select(doc_id(), valid_text()), chosen, ["doc_id"], "inner")
         .mapInArrow(_with_statistics, "doc_id long, label int, statistics array<float>")
         .groupBy("doc_id", "label")
         .agg(F.min("statistics").alias("statistics"))

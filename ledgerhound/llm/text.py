@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scalars import as_column
@@ -11,6 +11,20 @@ from ledgerhound.functions.scalars import as_column
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. From now on the session hands Python at most 4 MB at a time, unless it has its own limit.
+
+    Spark's default is 64 MB. Each task holds several copies of a batch outside the heap, in the JVM and in its
+    Python worker, and the allocators keep that memory afterwards.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return rows
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty one for a null."""

@@ -19,10 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerhound.llm.batches import byte_strings, byte_view, offsets_of, text_chunks
 from ledgerhound.llm.normalizer import AlignedTexts, Normalizer, without_normalization
-from ledgerhound.llm.text import doc_id, valid_text
-
-# The larger a chunk is, the more of its words are repeats that need no segmenting.
-_CHUNK_BYTES = 2 << 20
+from ledgerhound.llm.text import doc_id, in_small_batches, valid_text
 
 
 class PieceCodec:
@@ -102,17 +99,18 @@ def encode_documents(documents: DataFrame, model: bytes, with_decoded: bool = Fa
     """
     schema = "doc_id long, ids array<int>, offsets array<int>" + (", decoded string" if with_decoded else "")
     encode = partial(_encode, PieceCodec(model), with_decoded)
-    return documents.select(doc_id(), valid_text()).mapInArrow(encode, schema)
+    return in_small_batches(documents).select(doc_id(), valid_text()).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """The ``doc_id`` and ``text`` of each row of ``ids``. Null ids are skipped; one outside the model is an error."""
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>").alias("ids")
-    return encoded.select(doc_id(), ids).mapInArrow(partial(_decode, PieceCodec(model)), "doc_id long, text string")
+    decode = partial(_decode, PieceCodec(model))
+    return in_small_batches(encoded).select(doc_id(), ids).mapInArrow(decode, "doc_id long, text string")
 
 
 def _encode(codec: PieceCodec, with_decoded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         ids, offsets = codec.encode(chunk["text"])
         encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "offsets": offsets})
         yield encoded.append_column("decoded", codec.decode(ids)) if with_decoded else encoded

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerhound.llm.batches import CHUNK_BYTES, chunk_slices
-from ledgerhound.llm.text import or_empty
+from ledgerhound.llm.text import in_small_batches, or_empty
 from ledgerhound.llm.warc_records import capture_record, read_records
 from ledgerhound.llm.zip_directory import STORED, Member, list_members, open_range
 from ledgerhound.operators.joins import lookup
@@ -76,7 +76,7 @@ def write_archives(
         raise FileExistsError(f"{folder} is not empty")
     storage.make_folder(spark, folder)
     payload = or_empty("html").cast("binary")
-    rows = pages.select(
+    rows = in_small_batches(pages).select(
         F.col("page_id").cast("long"),
         F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
