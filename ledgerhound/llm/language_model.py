@@ -39,6 +39,9 @@ from ledgerhound.session import materialize_as_table
 
 _END = "\n"
 
+# A block's number is that of its input partition, followed by this many bits for its place in it.
+_BLOCK_BITS = 30
+
 # Text is counted, and looked up, in chunks of these sizes. Each lookup first hashes the block's vocabulary.
 _COUNTING_BYTES = 2 << 20
 _LOOKUP_BYTES = 6 << 20
@@ -80,12 +83,11 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, bloc
     grams = blocks.where("gram is not null")
     gram_counts = materialize_as_table(grams.groupBy("gram").agg(F.sum("count").alias("count")))
     model = gram_log_probabilities(gram_counts, depth)
+    texts = blocks.where("held_out is not null").select("block", "doc_id", "held_out", "text")
     scores = (
-        blocks.where("text is not null")
-        .select("block", "doc_id", "held_out", "text")
-        .unionByName(words, allowMissingColumns=True)
+        texts.unionByName(words, allowMissingColumns=True)
         .unionByName(grams.select("block", "gram").join(model.hint("merge"), "gram"), allowMissingColumns=True)
-        .repartition("block")
+        .repartitionById(*_task_per_block(texts))
         .withColumn("section", 2 * F.col("block") + F.col("text").isNotNull().cast("long"))
         .sortWithinPartitions("section")
         .drop("block")
@@ -105,6 +107,13 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, bloc
     )
 
 
+def _task_per_block(texts: DataFrame) -> tuple[int, Column]:
+    """A number of tasks and each block's own among them. Dealt by hash, several blocks would meet in one."""
+    partition, place = F.shiftright("block", _BLOCK_BITS), F.col("block") % (1 << _BLOCK_BITS)
+    partitions, places = texts.agg(F.zeroifnull(F.max(partition)) + 1, F.zeroifnull(F.max(place)) + 1).first()
+    return partitions * places, (partition * places + place).cast("int")
+
+
 def _corpus_word_counts(words: DataFrame) -> tuple[DataFrame, int, int]:
     """Each block's words with their counts in all training texts, then the training tokens and the distinct ones."""
     same_word = Window.partitionBy("word")
@@ -142,7 +151,7 @@ def _cut_into_blocks(depth: int, block_bytes: int, batches: Iterator[pa.RecordBa
     def numbered_chunks() -> Iterator[tuple[int, pa.RecordBatch]]:
         done = 0
         for chunk in text_chunks(batches, min(block_bytes, _COUNTING_BYTES)):
-            yield (TaskContext.get().partitionId() << 30) + done // block_bytes, chunk
+            yield (TaskContext.get().partitionId() << _BLOCK_BITS) + done // block_bytes, chunk
             done += chunk.nbytes
 
     for block, chunks in groupby(numbered_chunks(), itemgetter(0)):
