@@ -12,7 +12,7 @@ from ledgerhound.functions.moments import per_group
 from ledgerhound.functions.scalars import named
 from ledgerhound.operators.broadcasts import broadcast_if_small, is_small
 from ledgerhound.operators.running import Greatest, Measure, Span, running
-from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
+from ledgerhound.operators.skew import group_hash, hot_groups
 from ledgerhound.schema import ROW_ID
 from ledgerhound.session import materialize, materialize_all
 
@@ -30,14 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    samples = sample_hot_groups(rows, keys, F.lit(True))
-    if samples is None:
+    hot = hot_groups(rows, keys)
+    if hot is None:
         return rows.join(table.hint("merge"), keys, how)
 
     # At most MAX_SLICES rows of two numbers. Both sides must see the same ones.
-    hot = materialize(
-        samples.select(F.col("group").alias("_group"), F.ceil(F.size("sample") / SAMPLES_PER_SLICE).alias(_SALTS))
-    )
+    hot = materialize(hot.toDF("_group", _SALTS))
     salts = F.coalesce(_SALTS, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

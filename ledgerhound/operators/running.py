@@ -16,13 +16,14 @@ from enum import Enum
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerhound.functions import moments
 from ledgerhound.functions.arrays import with_count_at_most
 from ledgerhound.functions.moments import Scope
 from ledgerhound.functions.scalars import all_of, as_column
 from ledgerhound.operators.broadcasts import broadcast_if_small
-from ledgerhound.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_hot_groups
+from ledgerhound.operators.skew import group_hash, hot_group_cuts
 from ledgerhound.session import materialize
 
 _SLICE = "_slice"
@@ -148,19 +149,18 @@ def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: list[Column])
     """The rows with their slice numbers, and the condition that a row's group is hot; None if no group is."""
     group = group_hash(keys)
     place = F.struct(*[column.alias(f"part{number}") for number, column in enumerate([group, *order])])
-    samples = sample_hot_groups(rows, keys, place)
-    if samples is None:
+    found = hot_group_cuts(rows, keys, place)
+    if found is None:
         return None
-    starts = F.sequence(F.lit(SAMPLES_PER_SLICE), F.size("sample") - 1, F.lit(SAMPLES_PER_SLICE))
-    cut_groups = samples.select("group", F.transform(starts, lambda start: F.get("sample", start)).alias("cuts"))
     # About MAX_SLICES cuts at most. They become part of the plan, so a retried task slices the same way again.
-    hot = cut_groups.toArrow().sort_by("group")
+    hot = found.toArrow().sort_by([("group", "ascending"), ("rank", "ascending")])
     if not hot.num_rows:
         return None
-    cuts = hot["cuts"].combine_chunks().flatten()
+    cuts = hot["value"].combine_chunks()
     in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
-    ascending = rows.sparkSession.createDataFrame(in_one_row, cut_groups.select("cuts").schema).scalar()
-    is_hot = group.isin(hot["group"].to_pylist())
+    schema = T.StructType().add("cuts", T.ArrayType(found.schema["value"].dataType))
+    ascending = rows.sparkSession.createDataFrame(in_one_row, schema).scalar()
+    is_hot = group.isin(hot["group"].unique().to_pylist())
     return with_count_at_most(rows, _SLICE, ascending, F.when(is_hot, place), len(cuts)), is_hot
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Session settings: a group this small is never split, and a group this large always is.
@@ -17,6 +17,7 @@ MAX_TASK_ROWS = ("spark.ledgerhound.maxTaskRows", 4_000_000)
 # Slices reach tasks by hash, so they are kept small enough for several to share one.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_TASK = SAMPLES_PER_SLICE * SLICES_PER_TASK
 
 # Bounds the sample, the list of hot groups and everything that is broadcast about them.
 MAX_SLICES = 1 << 17
@@ -33,13 +34,44 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def sample_hot_groups(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame | None:
-    """Sample ``value`` in each group that exceeds one task's fair share of the rows.
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups that exceed one task's fair share of the rows; None when the whole table fits in one task.
 
-    The result has a row per such group, with its ``group`` hash and a sorted ``sample`` that holds
-    ``SAMPLES_PER_SLICE`` values for each slice into which the group should be cut. It is None when the
-    whole table fits in one task.
+    Each has a row with its ``group`` hash and the number of ``slices`` into which it should be cut.
     """
+    sample = _sample(rows.select(group_hash(keys).alias("group")))
+    if sample is None:
+        return None
+    size = F.col("count")
+    slices = F.ceil(size / SAMPLES_PER_SLICE).alias("slices")
+    return sample.groupBy("group").count().where(size > _SAMPLES_PER_TASK).select("group", slices)
+
+
+def hot_group_cuts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame | None:
+    """Where to cut the ``hot_groups`` into slices of about equal size; None when the whole table fits in one task.
+
+    Each cut has a row with its ``group`` hash, its ``value`` and a ``rank`` that rises with the value. A group's
+    sample is ranked by a sort, which can spill, and is never gathered in one row.
+    """
+    sample = _sample(rows.select(group_hash(keys).alias("group"), value.alias("value")))
+    if sample is None:
+        return None
+    ascending = Window.partitionBy("group").orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = sample.withColumns({"rank": F.row_number().over(ascending) - 1, "size": F.count("*").over(whole)})
+    starts_a_slice = (F.col("rank") > 0) & (F.col("rank") % SAMPLES_PER_SLICE == 0)
+    return ranked.where(starts_a_slice & (F.col("size") > _SAMPLES_PER_TASK)).drop("size")
+
+
+def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a row's group exceeds one task's fair share of the rows; None if no group does."""
+    hot = hot_groups(rows, keys)
+    hashes = [] if hot is None else [row.group for row in hot.collect()]
+    return group_hash(keys).isin(hashes) if hashes else None
+
+
+def _sample(rows: DataFrame) -> DataFrame | None:
+    """About ``SAMPLES_PER_SLICE`` rows for each slice's worth of them; None when they all fit in one task."""
     total = rows.count()
     smallest = setting(rows, MIN_TASK_ROWS)
     if total <= smallest:
@@ -47,17 +79,4 @@ def sample_hot_groups(rows: DataFrame, keys: Sequence[str], value: Column) -> Da
     fair_share = total / rows.sparkSession.sparkContext.defaultParallelism
     task_rows = min(max(fair_share, smallest), setting(rows, MAX_TASK_ROWS))
     slice_rows = max(task_rows / SLICES_PER_TASK, total / MAX_SLICES)
-    return (
-        rows.select(group_hash(keys).alias("group"), value.alias("value"))
-        .sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("value")).alias("sample"))
-        .where(F.size("sample") > SAMPLES_PER_SLICE * SLICES_PER_TASK)
-    )
-
-
-def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The condition that a row's group exceeds one task's fair share of the rows; None if no group does."""
-    samples = sample_hot_groups(rows, keys, F.lit(True))
-    hashes = [] if samples is None else [hot.group for hot in samples.select("group").collect()]
-    return group_hash(keys).isin(hashes) if hashes else None
+    return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
