@@ -2,55 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.arrays import as_rows
 from ledgerhound.functions.scalars import is_fraud, is_labelled, named, nan_to_null
-from ledgerhound.operators.joins import lookup
 from ledgerhound.operators.quantiles import QUARTILES, exact_quantiles
 from ledgerhound.operators.running import Span, Total, running
 from ledgerhound.schema import LABEL, ROW_ID, columns_by_kind
-from ledgerhound.session import materialize
+from ledgerhound.session import materialize, run_concurrently
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row per column but the id: its kind and type, missing values and, for numbers, exact statistics."""
     numeric, _ = columns_by_kind(rows)
     data = rows.drop(ROW_ID)
-
-    def number(name: str) -> Column:
-        return nan_to_null(named(name).cast("double")) if name in numeric else F.lit(None).cast("double")
-
-    def statistics(name: str) -> Column:
-        value = number(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit("numeric" if name in numeric else "categorical").alias("kind"),
-            F.lit(data.schema[name].dataType.simpleString()).alias("data_type"),
-            F.count(value if name in numeric else named(name)).alias("present_count"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
-
-    summary = data.agg(F.count("*").alias("row_count"), F.array(*map(statistics, data.columns)).alias("columns"))
-    values = data.select(as_rows({"column_name": name, "value": number(name)} for name in numeric or data.columns))
-    quartiles = materialize(exact_quantiles(values, ["column_name"], QUARTILES))
-    return lookup(summary.select("row_count", F.inline("columns")), quartiles, ["column_name"]).select(
-        "column_name",
-        "kind",
-        "data_type",
-        "row_count",
-        (F.col("row_count") - data.distinct().agg(F.count("*")).scalar()).alias("duplicate_rows"),
-        (F.col("row_count") - F.col("present_count")).alias("missing_count"),
-        "present_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+    counts, statistics = run_concurrently(
+        rows.sparkSession,
+        lambda: materialize(_column_counts(data, numeric)),
+        lambda: _number_statistics(data, numeric),
+    )
+    # One row per numeric column.
+    return counts.join(F.broadcast(statistics), "column_name", "left").select(
+        *counts.columns, "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
 
@@ -80,3 +56,44 @@ def class_balance(rows: DataFrame) -> DataFrame:
         F.when(is_fraud(), (F.col("labelled") - size) / size).when(is_labelled(), 1.0).alias("boost_weight"),
         F.when(is_labelled(), F.col("labelled") / (2 * size)).alias("balanced_weight"),
     )
+
+
+def _column_counts(data: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Per column, the table's rows, repeats and missing values, all from the one scan that groups equal rows."""
+    copies = F.col("_copies")
+    row_count = F.zeroifnull(F.sum(copies))
+
+    def counts(name: str) -> Column:
+        value = _number(name) if name in numeric else named(name)
+        present = F.zeroifnull(F.sum(F.when(value.isNotNull(), copies)))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit("numeric" if name in numeric else "categorical").alias("kind"),
+            F.lit(data.schema[name].dataType.simpleString()).alias("data_type"),
+            row_count.alias("row_count"),
+            (row_count - F.count("*")).alias("duplicate_rows"),
+            (row_count - present).alias("missing_count"),
+            present.alias("present_count"),
+        )
+
+    distinct = data.groupBy(*map(named, data.columns)).agg(F.count("*").alias("_copies"))
+    return distinct.agg(F.array(*map(counts, data.columns)).alias("columns")).select(F.inline("columns"))
+
+
+def _number_statistics(data: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Per numeric column, its quartiles, and the moments and extremes that share their sketch's scan."""
+    nothing = {"column_name": F.lit(None).cast("string"), "value": F.lit(None).cast("double")}
+    values = data.select(as_rows([{"column_name": name, "value": _number(name)} for name in numeric] or [nothing]))
+    return exact_quantiles(
+        values,
+        ["column_name"],
+        QUARTILES,
+        mean_value=F.avg("value"),
+        std_value=F.stddev_samp("value"),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+    )
+
+
+def _number(name: str) -> Column:
+    return nan_to_null(named(name).cast("double"))

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.jobs.analysis import explore_fraud, ingest_export, load_exports
+from ledgerhound.jobs.analysis import explore_fraud, ingest_export, load_exports, profile_transactions
+from ledgerhound.operators.profile import describe_columns
 from ledgerhound.plans import tables
 from ledgerhound.sources import storage
 from ledgerhound.sources.csv_files import parse_exports
@@ -58,6 +59,20 @@ def test_exploring_scans_the_table_at_most_eight_times(spark, tmp_path):
     assert 0 < work["read"] <= 8 * history.count()
 
 
+def test_profiling_scans_the_table_at_most_five_times(spark, tmp_path):
+    history = tables.history(spark, data_folder("sf0.01"))
+    with work_done(spark, tmp_path / "log") as work:
+        profile_transactions(history, f"{tmp_path}/out").collect()
+    assert 0 < work["read"] // history.count() <= 5
+
+
+def test_a_table_without_rows_or_without_numbers_has_a_profile(spark):
+    names = spark.createDataFrame([("a",), ("a",), (None,)], "count string")
+    assert_same_rows(describe_columns(names), [("count", "categorical", "string", 3, 1, 1, 2, *[None] * 7)])
+    nothing = spark.createDataFrame([], "amount double")
+    assert_same_rows(describe_columns(nothing), [("amount", "numeric", "double", 0, 0, 0, 0, *[None] * 7)])
+
+
 def test_saving_loaded_rows_and_loading_them_again_changes_nothing(spark, awkward_data, tmp_path):
     loaded = tables.history(spark, awkward_data)
     loaded.write.parquet(f"{tmp_path}/again.PARQUET")
