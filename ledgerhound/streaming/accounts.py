@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions import moments
 from ledgerhound.functions.scalars import is_fraud, log_money
-from ledgerhound.operators.broadcasts import broadcast_if_small
 from ledgerhound.operators.features import amount_statistics
 from ledgerhound.operators.joins import lookup, not_among
 from ledgerhound.operators.recipients import fraud_timeline, with_known_frauds
@@ -24,6 +23,10 @@ from ledgerhound.streaming.job import StreamJob
 
 _ARRIVAL_ORDER = ["arrived_at", STEP, ROW_ID]
 _SENDER_HASH = "sender_hash"
+_RECIPIENT_HASH = "recipient_hash"
+
+# The step as text, which is empty where it is unknown, because a stored table's keys are never null.
+_STEP_KEY = "step_key"
 
 
 class SenderZScores(StreamJob):
@@ -113,37 +116,60 @@ class PerpetratorAlerts(StreamJob):
 class FraudRecipients(StreamJob):
     """Keeps the list of fraud recipients current as frauds arrive and reviewed labels withdraw earlier ones.
 
-    A first or last step cannot be undone from a total, so the frauds themselves are stored as well and
-    the recipients that a delivery touches are recounted from them.
+    A first or last step cannot be undone from a total, so each recipient's count per step is stored as well, and
+    the frauds themselves tell which count a review lowers. A micro-batch reads only the frauds with its own ids
+    and the counts of the recipients that it touches, however many frauds those have.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, history: DataFrame) -> None:
         super().__init__(spark, output_dir)
-        self.frauds = self.table("frauds", ROW_ID)
+        self.frauds = self.table("frauds", ROW_ID, index=ROW_ID)
+        self.steps = self.table("steps", RECIPIENT, _STEP_KEY, index=_RECIPIENT_HASH)
         self.recipients = self.table("recipients", RECIPIENT)
-        self.is_listed = F.coalesce(is_fraud(), F.lit(False)) & F.col(RECIPIENT).isNotNull()
         if not self.recipients.exists():
-            self.frauds.replace(history.where(self.is_listed).select(ROW_ID, RECIPIENT, STEP), version=0)
-            self.recipients.replace(self._totals(self.frauds.read()), version=0)
+            self.frauds.replace(self._frauds(history), version=0)
+            self.steps.replace(self._per_step(self._counting(self.frauds.read(), 1)), version=0)
+            self.recipients.replace(self._totals(self.steps.read()), version=0)
 
     def handle(self, batch: DataFrame, version: int) -> None:
         delivered = materialize(without_redeliveries(batch.select(ROW_ID, RECIPIENT, STEP, LABEL)))
-        added = delivered.where(self.is_listed).drop(LABEL)
-        delivered_ids = broadcast_if_small(delivered.select(ROW_ID))
-        replaced = materialize(self.frauds.read(before=version).join(delivered_ids, ROW_ID, "semi"))
-        self.frauds.upsert(added, version, removed=replaced.join(added, ROW_ID, "anti"))
-
-        touched = materialize(added.unionByName(replaced).select(RECIPIENT).distinct())
-        totals = materialize(self._totals(lookup(self.frauds.read(before=version + 1), touched, [RECIPIENT], "semi")))
-        self.recipients.upsert(totals, version, removed=touched.join(totals, RECIPIENT, "anti"))
+        added = self._frauds(delivered)
+        replaced = materialize(self.frauds.read_matching(delivered, version))
+        changes = materialize(self._per_step(self._counting(added, 1).unionByName(self._counting(replaced, -1))))
+        known = self.steps.read_matching(materialize(changes.select(_RECIPIENT_HASH).distinct()), version)
+        steps = materialize(self._per_step(known.unionByName(changes)))
+        totals, is_left = self._totals(steps), F.col("fraud_rows") > 0
+        run_concurrently(
+            self.spark,
+            lambda: self.frauds.upsert(added, version, removed=replaced.join(added, ROW_ID, "anti")),
+            lambda: self.steps.upsert(steps.where(is_left), version, removed=steps.where(~is_left)),
+            lambda: self.recipients.upsert(totals.where(is_left), version, removed=totals.where(~is_left)),
+        )
 
     def result(self) -> DataFrame:
         return self.recipients.read()
 
     @staticmethod
-    def _totals(frauds: DataFrame) -> DataFrame:
-        return frauds.groupBy(RECIPIENT).agg(
-            F.count("*").alias("fraud_rows"),
-            F.min(STEP).alias("first_fraud_step"),
-            F.max(STEP).alias("last_fraud_step"),
+    def _frauds(transactions: DataFrame) -> DataFrame:
+        return transactions.where(is_fraud() & F.col(RECIPIENT).isNotNull()).select(ROW_ID, RECIPIENT, STEP)
+
+    @staticmethod
+    def _counting(frauds: DataFrame, sign: int) -> DataFrame:
+        return frauds.select(RECIPIENT, STEP, F.lit(sign).alias("fraud_rows"))
+
+    @staticmethod
+    def _per_step(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(RECIPIENT, STEP).agg(
+            F.sum("fraud_rows").alias("fraud_rows"),
+            F.coalesce(F.col(STEP).cast("string"), F.lit("")).alias(_STEP_KEY),
+            F.xxhash64(RECIPIENT).alias(_RECIPIENT_HASH),
+        )
+
+    @staticmethod
+    def _totals(steps: DataFrame) -> DataFrame:
+        step = F.when(F.col("fraud_rows") > 0, F.col(STEP))
+        return steps.groupBy(RECIPIENT).agg(
+            F.sum("fraud_rows").alias("fraud_rows"),
+            F.min(step).alias("first_fraud_step"),
+            F.max(step).alias("last_fraud_step"),
         )

@@ -111,6 +111,26 @@ def test_a_micro_batch_reads_no_more_from_a_longer_history(spark, tmp_path):
     assert 0 < read[1] < 1.5 * read[0] < 20_000
 
 
+def test_recounting_recipients_reads_no_more_from_a_longer_history(spark, tmp_path):
+    delivery = [
+        awkward.transaction(0, nameDest="C0", step=1, isFraud=0),
+        awkward.transaction(1, nameDest="C1", step=3, isFraud=0),
+        awkward.transaction(10**7, nameDest="C0", step=None, isFraud=1),
+    ]
+    read = []
+    for size in 90_000, 540_000:
+        history = spark.range(size).selectExpr(
+            "id tx_id", "'C' || if(id % 3 = 0, 0, id) nameDest", "if(id = 0, 1, 2 + id % 5) step", "1 isFraud"
+        )
+        job = accounts.FraudRecipients(spark, f"{tmp_path}/{size}", history)
+        with work_done(spark, tmp_path / f"log{size}") as work:
+            job.handle(awkward.frame(spark, delivery, FEED), version=1)
+        read.append(work["read"])
+        listed = job.result().where("nameDest in ('C0', 'C1', 'C2')")
+        assert_same_rows(listed, [("C0", size // 3, 2, 6), ("C2", 1, 4, 4)])
+    assert 0 < read[1] < 1.5 * read[0] < 20_000
+
+
 def test_the_subsample_does_not_depend_on_deliveries(spark, awkward_data, tmp_path):
     job = run_with_a_failure(spark, lambda: GrowingSubsample(spark, str(tmp_path)), awkward.feed_rows(), FEED, tmp_path)
     at_once = streams.stream_stratified_subsample(spark, awkward_data)
