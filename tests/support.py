@@ -7,8 +7,10 @@ import io
 import json
 import math
 import os
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -71,6 +73,33 @@ def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
                 totals["read"] += sums.get("internal.metrics.input.recordsRead", 0)
 
 
+@contextmanager
+def losing_map_outputs(spark: SparkSession) -> Iterator[set[int]]:
+    """Make a block's shuffles forget their first task's output once, as when its executor is lost; list them."""
+    context, finished, lost = spark.sparkContext._jsc.sc(), threading.Event(), set()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose(earlier: set[int]) -> None:
+        while not finished.wait(0.005):
+            for shuffle in shuffles() - earlier - lost:
+                status = tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                    if status.get().numAvailableMapOutputs():
+                        status.get().removeMapOutput(0, executor)
+                        lost.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose, shuffles())
+        try:
+            yield lost
+        finally:
+            finished.set()
+    losing.result()
+
+
 def read_csv_output(folder: Path) -> list[dict[str, str]]:
     """The rows of all the headed part files in an output folder."""
     parts = sorted(folder.glob("part-*"))
