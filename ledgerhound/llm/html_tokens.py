@@ -27,6 +27,10 @@ _FURNITURE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Classes that say what an element holds, or what an article is about, and so not what it is.
+_DESCRIBES_CONTENT = re.compile(r"\b(?:has|with|without)[-_]\S+", re.IGNORECASE)
+_NAMES_TOPIC = re.compile(r"\b(?:category|tag)-\S+", re.IGNORECASE)
+
 # The open elements that each of these ends without an end tag.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -97,7 +101,8 @@ def _label(tag: str, attributes: str) -> str:
         name = name.lower()
         # A heading's id is usually made from its text.
         if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
-            words.update(map(str.lower, _NAME_PART.findall(value)))
+            kind = _DESCRIBES_CONTENT.sub("", _NAMES_TOPIC.sub("", value) if tag == "article" else value)
+            words.update(map(str.lower, _NAME_PART.findall(kind)))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.add("hidden")
     return ".".join([tag, *sorted(words)])

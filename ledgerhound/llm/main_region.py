@@ -17,6 +17,9 @@ _DOMINANT_SHARE = 0.6
 # The elements that are an article's own paragraphs, rather than layout around it.
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 
+# Lists and tables. In an article, one that also has plain text is no menu, and keeps its linked items.
+_COLLECTIONS = frozenset({"ul", "ol", "dl", "table"})
+
 
 class Evidence(NamedTuple):
     """What a slot held on the pages that fill it. Hashes of equal extremes show that a text never varied."""
@@ -68,24 +71,26 @@ class _Layout:
     def _weight(self, node: Node) -> float:
         return sum(self._chars[slot.filling[0]] for slot in node.slots() if slot.label == TEXT)
 
-    def _pruned(self, node: Node, in_article: bool) -> Node:
+    def _pruned(self, node: Node, in_article: bool, keeps_links: bool = False) -> Node:
         tag = tag_of(node.label)
         in_article = in_article or tag in ("article", "main")
+        if tag in _COLLECTIONS:
+            keeps_links = in_article and self._weight(node) > 0
         kept = []
         for member in node.members():
             if not member.children:
                 varies = self._chars[member.filling[0]] > 0 or (in_article and tag == "h1")
-                if varies and (member.label != LINK_TEXT or tag in _PROSE):
+                if varies and (member.label != LINK_TEXT or tag in _PROSE or keeps_links):
                     kept.append(member)
             elif not is_furniture(member.label) or self._wraps_content(member):
-                if (part := self._pruned(member, in_article)).children:
+                if (part := self._pruned(member, in_article, keeps_links)).children:
                     kept.append(part)
             elif in_article and "header" in member.label.split("."):
                 kept += [heading for heading in member.walk() if tag_of(heading.label) in HEADINGS]
         return Node(node.label, kept, repeated=node.repeated)
 
     def _wraps_content(self, node: Node) -> bool:
-        """Whether an element only looks like furniture, such as a form or a "with-sidebar" around everything."""
+        """Whether an element only looks like furniture, such as a form or a "sidebar-left" around everything."""
         if tag_of(node.label) in ("header", "footer", "nav", "aside"):
             return False
         has_title = bool(_find(node, "h1"))

@@ -34,6 +34,12 @@ SINGLE_PAGES = {
     <table><tr><td>A<td>B</table><ul><li><a href=y>Related</a></ul></article>
     <section class="comments"><article><p>A reader writes far more than the article itself ever did.</p></article>
     </section></main><aside>Side</aside>""": "Title First link. One Two A B",
+    """<article><h1>Towns</h1><table><tr><td><a href=x>Elko</a><td>12</table>
+    <ul><li>Plain<li>See <a href=y>the whole map</a></ul><ol><li><a href=z>Next story</a></ol>
+    </article>""": "Towns Elko 12 Plain See the whole map",
+    "<div class='page has-sidebar'><h2>Title</h2><p>Text.</p><div class=sidebar>Side</div></div>": "Title Text.",
+    "<article class='post category-social tag-cookies'><h2>Baking</h2><p>Text.</p></article>": "Baking Text.",
+    "<div class='no-print sidebar'>Side</div><article class='comment has-avatar'><p>A reader</p></article>": "",
 }
 
 
