@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.text import WHITE_SPACE, doc_id, or_empty, whole_row
+from ledgerhound.llm.text import WHITE_SPACE, doc_id, or_empty, row_no, whole_row
 from ledgerhound.session import materialize, materialize_as_table
 
 COUNTERS = 8192
@@ -28,7 +28,8 @@ def mark_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
     Whole texts are compared, and null, empty and blank ones are all equal. A null id loses a tie. Exactly one
     row of each group is kept, even if it is repeated. Other columns are ignored; no documents give no rows.
     """
-    digests = materialize_as_table(documents.select(*_digest_and_standing()))
+    # Numbered, a frequent text's rows never tie with its winner, so only that one is shuffled.
+    digests = materialize_as_table(documents.select(*_digest_and_standing(row_no())))
     rows = _with_frequent_winners(digests, frequent_texts(digests, counters))
     group = Window.partitionBy("digest")
     shuffled = rows.where(~_has_lost()).withColumns(
@@ -84,10 +85,11 @@ def misra_gries(rows: DataFrame, key: str, counters: int) -> DataFrame:
     return decremented(merged.orderBy(F.desc("count"), key).limit(counters + 1).withColumn("run", F.lit(0)))
 
 
-def _digest_and_standing() -> list[Column]:
+def _digest_and_standing(*tie_breakers: Column) -> list[Column]:
     """The text's digest, and a key that is lowest for the row that stays."""
     text = or_empty("text")
-    standing = F.struct((-F.length(text)).alias("brevity"), F.col("doc_id").isNull().alias("nameless"), doc_id())
+    brevity, nameless = (-F.length(text)).alias("brevity"), F.col("doc_id").isNull().alias("nameless")
+    standing = F.struct(brevity, nameless, doc_id(), *tie_breakers)
     return [F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest"), standing.alias("standing")]
 
 

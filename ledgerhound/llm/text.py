@@ -41,6 +41,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def row_no() -> Column:
+    """A number that no other row has. It may differ between scans, so store the rows before using it."""
+    return F.monotonically_increasing_id().alias("row_no")
+
+
 def words(text: Column | str) -> Column:
     """The text's words in order; none for a null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

@@ -5,7 +5,7 @@ import pytest
 from ledgerhound.llm import queries
 from ledgerhound.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates, misra_gries
 from tests.llm.corpus import ODD_TEXTS, documents, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, data_folder
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, work_done
 
 
 def test_the_query_matches_its_sql(spark):
@@ -35,5 +35,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, counters):
     assert mark_exact_duplicates(rows, counters).where("kept").count() == 3
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_a_frequent_text_is_not_shuffled_even_if_all_its_rows_tie(spark, tmp_path, shared_id):
+    marked = mark_exact_duplicates(documents(spark, [(shared_id, "hot")] * 500 + [(1, "rare")]))
+    with work_done(spark, tmp_path / "log") as work:
+        verdicts = Counter((row.keep_id, row.group_size, row.kept) for row in marked.collect())
+    assert verdicts == {(shared_id, 500, True): 1, (shared_id, 500, False): 499, (1, 1, True): 1}
+    assert work["shuffled"] <= 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
