@@ -1,6 +1,6 @@
 """Near-duplicate detection: banded SetSketch registers propose, likelihood screens, and full sets confirm.
 
-1. Documents with equal shingle sets are represented by one of them.
+1. Rows with equal shingle sets are represented by one of them.
 2. Representatives that agree in a band of registers share a bucket.
 3. Each is compared with the one that leads most of its buckets. That joins up a large group of near copies in
    linear time.
@@ -21,12 +21,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm.batches import byte_strings, byte_view, chunk_slices, groups, text_chunks
 from ledgerhound.llm.set_sketch import REGISTERS, plausible_pairs, shingle_sets, sketch
-from ledgerhound.llm.text import doc_id, in_small_batches, valid_text, whole_row
+from ledgerhound.llm.text import doc_id, in_small_batches, row_no, valid_text, whole_row
 from ledgerhound.operators.graphs import connected_components, with_leader
 from ledgerhound.operators.joins import lookup
 from ledgerhound.session import materialize_as_table
@@ -40,6 +40,11 @@ _MIN_WEIGHT = 4096
 # A bucket's tiles grow with the square of its slices, so beyond this many it pays to count shingles first.
 _CROWDED_SLICES = 4
 
+_SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, registers binary"
+
+# What finds a sketch's text again, even among many rows of one id.
+_TEXT_KEY = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,17 +76,20 @@ def mark_near_duplicates(
     is linked with nothing and kept. Rows that share an id are one document, with the links of all their texts,
     and each gets its row. Other columns are ignored, and no documents give no rows.
     """
-    texts = in_small_batches(documents).select(doc_id(), valid_text())
-    sketches = materialize_as_table(
-        texts.mapInArrow(partial(_sketch, similarity), "doc_id long, n_shingles long, digest binary, registers binary")
+    texts = in_small_batches(documents).select(doc_id(), valid_text()).withColumn("text_hash", F.xxhash64("text"))
+    sketches = materialize_as_table(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES).select("*", row_no()))
+    sets = (
+        sketches.dropna()
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("node"), F.min_by("row_no", "doc_id").alias("chosen"), F.count("*").alias("copies"))
     )
-    sets = sketches.dropna().groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     copied = materialize_as_table(sets.where("copies > 1").drop("copies"))
     represented = lookup(sketches, copied, ["digest"]).withColumn(
         "node", F.when(F.col("digest").isNotNull(), F.coalesce("node", "doc_id"))
     )
     search = _LinkSearch(texts, sketches.dropna(), similarity, slice_shingles)
-    components = _smallest_reachable(search.links(represented.where("node = doc_id")))
+    representatives = represented.where("node is not null and row_no = coalesce(chosen, row_no)")
+    components = _smallest_reachable(search.links(representatives).union(_links_within_ids(represented)))
     component_id = F.coalesce("component_id", "node", "doc_id")
     return lookup(represented.select("doc_id", "n_shingles", "node"), components, ["node"]).select(
         "doc_id",
@@ -109,9 +117,7 @@ class _LinkSearch:
         members = self._shared_buckets(representatives)
         first_links = self._confirmed_links(_stars(members))
         connected = materialize_as_table(with_leader(members, connected_components(first_links), "doc_id"))
-        rest = connected.select(
-            "bucket", "band", "doc_id", "weight", F.col("leader").alias("side"), F.col("leader").alias("component")
-        )
+        rest = connected.withColumns({"side": F.col("leader"), "component": F.col("leader")}).drop("leader", "pivot")
         return first_links.union(self._confirmed_links(self._without_hopeless(rest)))
 
     def _shared_buckets(self, representatives: DataFrame) -> DataFrame:
@@ -120,7 +126,7 @@ class _LinkSearch:
         starts = range(1, REGISTERS - width + 2, width)
         keys = F.array(*[F.xxhash64(F.lit(start), F.substring("registers", start, width)) for start in starts])
         weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
-        bands = representatives.select("doc_id", weight, F.posexplode(keys).alias("band", "bucket"))
+        bands = representatives.select("row_no", "doc_id", weight, F.posexplode(keys).alias("band", "bucket"))
         buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
         shared = materialize_as_table(buckets.where("members > 1").drop("members"))
         return materialize_as_table(lookup(bands, shared, ["bucket"], "inner"))
@@ -134,28 +140,29 @@ class _LinkSearch:
         if crowded.isEmpty():
             return members
         inside, outside = (lookup(members, crowded.select("bucket"), ["bucket"], how) for how in ("semi", "anti"))
-        suspects = materialize_as_table(inside.select("doc_id", "side").distinct())
+        text_keys = self.sketches.select("row_no", *_TEXT_KEY).hint("merge")
+        suspects = materialize_as_table(inside.select("row_no", "side").distinct().join(text_keys, "row_no"))
         shingles = materialize_as_table(
-            lookup(self.texts, suspects, ["doc_id"], "inner").mapInArrow(
-                partial(_with_shingles, self.similarity), "doc_id long, side long, size long, shingles array<long>"
+            lookup(self.texts, suspects, _TEXT_KEY, "inner").mapInArrow(
+                partial(_with_shingles, self.similarity), "row_no long, side long, size long, shingles array<long>"
             )
-        ).select("doc_id", "side", "size", F.explode("shingles").alias("shingle"))
+        ).select("row_no", "side", "size", F.explode("shingles").alias("shingle"))
         spread = shingles.groupBy("shingle").agg((F.min("side") < F.max("side")).alias("is_shared"))
         hopeful = (
             lookup(shingles, materialize_as_table(spread.where("is_shared").select("shingle")), ["shingle"], "semi")
-            .groupBy("doc_id", "size")
+            .groupBy("row_no", "size")
             .count()
             .where(F.col("count") / F.col("size") >= self.similarity.threshold)
         )
-        kept = lookup(inside, materialize_as_table(hopeful.select("doc_id")), ["doc_id"], "semi")
+        kept = lookup(inside, materialize_as_table(hopeful.select("row_no")), ["row_no"], "semi")
         return materialize_as_table(outside.unionByName(kept))
 
     def _confirmed_links(self, members: DataFrame) -> DataFrame:
         """Compare the members of each ``bucket`` that are not on the same ``side``."""
-        tiles = self._tiles(members).join(self.sketches.drop("digest").hint("merge"), "doc_id")
+        tiles = self._tiles(members).join(self.sketches.drop("digest").hint("merge"), "row_no").drop("row_no")
         promising = materialize_as_table(_by_tile(tiles).mapInArrow(partial(_screen, self.similarity), tiles.schema))
-        needed = lookup(self.texts, promising.select("doc_id"), ["doc_id"], "semi")
-        with_texts = _by_tile(promising.join(needed.hint("merge"), "doc_id"))
+        needed = lookup(self.texts, promising.select(*_TEXT_KEY), _TEXT_KEY, "semi").dropDuplicates(_TEXT_KEY)
+        with_texts = _by_tile(promising.join(needed.hint("merge"), _TEXT_KEY))
         links = with_texts.mapInArrow(partial(_confirm, self.similarity), "node long, neighbour long")
         return materialize_as_table(links)
 
@@ -181,7 +188,7 @@ class _LinkSearch:
         """Deal members to tiles so that any two of one bucket and of different sides meet in one."""
         mixed_slices, main_slices = F.col("mixed_slices"), F.col("main_slices")
         is_main = (F.col("side") == F.col("main_side")) & (main_slices > 0)
-        draw = F.xxhash64("doc_id")
+        draw = F.xxhash64("row_no")
         own = F.when(is_main, mixed_slices + F.pmod(draw, main_slices)).otherwise(F.pmod(draw, mixed_slices))
         partners = F.sequence(F.lit(0), mixed_slices + F.when(is_main, 0).otherwise(main_slices) - 1)
         return (
@@ -191,7 +198,7 @@ class _LinkSearch:
                 F.xxhash64("bucket", F.least("slice", "partner"), F.greatest("slice", "partner")).alias("tile"),
                 F.signum(F.col("slice") - F.col("partner")).cast("byte").alias("half"),
                 "band",
-                "doc_id",
+                "row_no",
                 "side",
                 "component",
             )
@@ -200,16 +207,20 @@ class _LinkSearch:
 
 def _stars(members: DataFrame) -> DataFrame:
     """A bucket of no band for each pivot: the pivot on one side, and on the other those that meet it most often."""
-    meetings = members.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id", "weight", "pivot").count()
+    member = ["row_no", "doc_id", "weight"]
+    meetings = members.where("doc_id != pivot").groupBy(*member, "pivot").count()
     favourite = F.max_by("pivot", F.struct("count", F.bitwise_not("pivot"))).alias("bucket")
-    followers = materialize_as_table(meetings.groupBy("doc_id", "weight").agg(favourite))
+    followers = meetings.groupBy(*member).agg(favourite).withColumn("side", F.lit(0).cast("long"))
+    pivots = members.where("doc_id = pivot").select(*member, F.col("pivot").alias("bucket")).distinct()
+    stars = materialize_as_table(followers.unionByName(pivots.withColumn("side", F.lit(1).cast("long"))))
+    return stars.withColumns({"band": F.lit(0), "component": F.col("doc_id")})
 
-    def side(rows: DataFrame, number: int, member: Column) -> DataFrame:
-        columns = {"band": F.lit(0), "doc_id": member, "side": F.lit(number).cast("long"), "component": member}
-        return rows.select("bucket", "weight", *[value.alias(name) for name, value in columns.items()])
 
-    pivots = followers.groupBy("bucket").agg(F.min("weight").alias("weight"))
-    return side(followers, 0, F.col("doc_id")).union(side(pivots, 1, F.col("bucket")))
+def _links_within_ids(represented: DataFrame) -> DataFrame:
+    """Link each id that has several different texts to the representatives of them all."""
+    nodes = represented.select("doc_id", "node").dropna()
+    spread = nodes.groupBy("doc_id").agg((F.min("node") < F.max("node")).alias("differs"))
+    return lookup(nodes, materialize_as_table(spread.where("differs").select("doc_id")), ["doc_id"], "semi")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -231,6 +242,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
+                "text_hash": chunk["text_hash"],
                 "n_shingles": sizes,
                 "digest": pa.array([xxhash.xxh3_128_digest(own) for own in sets], pa.binary(), mask=is_alone),
                 "registers": byte_strings(sketch(sets).ravel(), REGISTERS * np.arange(len(sets) + 1)).cast(pa.binary()),
@@ -241,7 +253,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _with_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         sets = pa.array([own.view(np.int64) for own in shingle_sets(chunk["text"], similarity.words)])
-        sized = chunk.select(["doc_id", "side"]).append_column("size", sets.value_lengths().cast(pa.int64()))
+        sized = chunk.select(["row_no", "side"]).append_column("size", sets.value_lengths().cast(pa.int64()))
         yield sized.append_column("shingles", sets)
 
 

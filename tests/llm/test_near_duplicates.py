@@ -8,7 +8,7 @@ from ledgerhound.llm import queries
 from ledgerhound.llm.near_duplicates import Similarity, drop_near_duplicates, mark_near_duplicates
 from ledgerhound.llm.set_sketch import plausible_pairs, shingle_sets, sketch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, data_folder
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, work_done
 
 
 def numbered_words(start: int, end: int) -> str:
@@ -70,3 +70,21 @@ def test_rows_without_words_or_an_id_stay_with_all_their_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_an_id_joins_the_groups_of_all_its_texts(spark):
+    one, other = prose(1, 50), prose(2, 50)
+    rows = documents(spark, [(2, one), (5, one), (5, other), (7, other)])
+    assert_same_rows(mark_near_duplicates(rows).select("doc_id", "component_id"), [(2, 2), (5, 2), (5, 2), (7, 2)])
+
+
+@pytest.mark.parametrize("variants", [1, 60], ids=["repeated rows", "one id with many texts"])
+def test_work_grows_linearly_with_the_rows_of_one_id(spark, tmp_path, variants):
+    def shuffled(copies):
+        text = prose(1, 40)
+        rows = documents(spark, [(1, text), *[(2, f"{text} {n % variants}") for n in range(copies)]])
+        with work_done(spark, tmp_path / str(copies)) as work:
+            assert_same_rows(mark_near_duplicates(rows).select("component_id"), [(1,)] * (copies + 1))
+        return work["shuffled"]
+
+    assert shuffled(60) <= 3 * shuffled(20)
