@@ -16,7 +16,7 @@ from ledgerhound.operators.joins import not_among
 from ledgerhound.schema import LABEL, PREDICTION, PROBABILITY, ROW_ID
 from ledgerhound.session import materialize, run_concurrently
 from ledgerhound.sources import storage
-from ledgerhound.sources.sinks import claim_output, write_csv_per_group
+from ledgerhound.sources.sinks import new_output, write_csv_per_group
 from ledgerhound.sources.transactions import without_redeliveries
 
 BATCH = "batch_id"
@@ -70,7 +70,8 @@ def assemble_inputs(history: DataFrame, new_transactions: DataFrame, output_dir:
         spark, labelled_inputs, lambda: engineer_features(materialize(new_transactions), optional=[LABEL])
     )
     fitted = Preprocessor.fit(fit_rows)
-    storage.write_text(spark, claim_output(spark, output_dir, "preprocessor.json"), fitted.to_json())
+    with new_output(spark, output_dir, "preprocessor.json") as path:
+        storage.write_text(spark, path, fitted.to_json())
     rows = with_model_columns(features).where(F.lit(not fit_rows.isEmpty()))
     return rows.select(ROW_ID, fitted.array().alias("model_inputs"))
 

@@ -2,8 +2,8 @@
 
 Spark's own writer gives all its files one header, chooses their names, and publishes a partitioned write by
 moving its folders one after another in a single process. Here each output has the name and the header of its own
-input, and the tasks publish the parts themselves. A part's name and content follow from the data alone, so a
-retried task or a replayed micro-batch only replaces a part with the same one.
+input, and the tasks publish the parts themselves. A part's name follows from the data alone, so a retried task or
+a replayed micro-batch replaces its own parts. A copy of each replaced part is kept under ``_replaced``.
 """
 
 from __future__ import annotations
@@ -59,11 +59,14 @@ class FileOutputs:
         def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             published = []
             for (file_id, part), texts in groupby(runs(batches), key=itemgetter(0)):
-                folder = part.rpartition("/")[0]
-                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+                folder, attempt = part.rpartition("/")[0], uuid.uuid4().hex
+                draft = f"{folder}/.draft-{attempt}"
                 files.create_dir(folder)
                 with files.open_output_stream(draft) as stream:
                     stream.writelines(text for _, text in texts)
+                if files.get_file_info(part).is_file:
+                    files.create_dir(f"_replaced/{attempt}/{folder}")
+                    files.copy_file(part, f"_replaced/{attempt}/{part}")
                 files.move(draft, part)
                 published.append({FILE_ID: file_id, "part": part})
             if published:

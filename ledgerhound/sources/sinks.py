@@ -1,9 +1,16 @@
-"""CSV outputs. Each has a fixed name inside the job's output folder, and a rerun replaces only that."""
+"""CSV outputs. Each has a fixed name inside the job's output folder, and a rerun replaces only that.
+
+Nothing is deleted. A rerun writes under ``_drafts`` first, so a failed write leaves the earlier output in place,
+and what it then replaces is kept under ``_replaced/<run>``.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +37,43 @@ def claim_output(spark: SparkSession, output_dir: str, name: str) -> str:
     return path
 
 
+class _Run:
+    """One attempt at writing outputs, which stay drafts until they are published."""
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        run = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}-{uuid.uuid4().hex}"
+        self.spark = spark
+        self.output_dir = output_dir
+        self.drafts = f"{output_dir}/_drafts/{run}"
+        self.replaced = f"{output_dir}/_replaced/{run}"
+
+    def publish(self, name: str) -> None:
+        path = f"{self.output_dir}/{name}"
+        if storage.exists(self.spark, path):
+            storage.move(self.spark, path, f"{self.replaced}/{name}")
+            log.info("Kept the earlier %s in %s", name, self.replaced)
+        storage.move(self.spark, f"{self.drafts}/{name}", path)
+
+
+@contextmanager
+def new_output(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """A free path for the block to write to. If the block succeeds, that becomes ``<output_dir>/<name>``."""
+    path = claim_output(spark, output_dir, name)
+    if storage.exists(spark, path):
+        run = _Run(spark, output_dir)
+        yield f"{run.drafts}/{name}"
+        run.publish(name)
+    else:
+        yield path
+
+
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     """Write headed CSV into the folder ``<output_dir>/<name>.csv``, lists as JSON, and return its path."""
-    path = claim_output(rows.sparkSession, output_dir, f"{name}.csv")
+    path = f"{output_dir}/{name}.csv"
     lists = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
     flat = rows.withColumns({column: F.to_json(named(column)) for column in lists})
-    flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    with new_output(rows.sparkSession, output_dir, f"{name}.csv") as target:
+        flat.write.options(**_CSV_OPTIONS).csv(target)
     log.info("Wrote %s", path)
     return path
 
@@ -65,14 +103,17 @@ def write_csv_per_group(rows: DataFrame, output_dir: str, name: str, key: str, g
     no rows gets just the header. ``rows`` are scanned more than once, so materialize them first if they are
     costly to compute.
     """
-    path = claim_output(rows.sparkSession, output_dir, name)
+    spark = rows.sparkSession
+    path = claim_output(spark, output_dir, name)
     is_hot = in_hot_group(rows, [key])
     salt = F.lit(0) if is_hot is None else F.when(is_hot, F.spark_partition_id())
     output = F.concat(F.col(key).cast("string"), F.lit(".csv")).alias("output")
 
     def replace(lines: DataFrame, header: bool) -> None:
-        writer = lines.write.partitionBy("output").mode("overwrite")
-        writer.options(**_CSV_OPTIONS).options(partitionOverwriteMode="dynamic", header=header).csv(path)
+        run = _Run(spark, output_dir)
+        lines.write.partitionBy("output").options(**_CSV_OPTIONS).option("header", header).csv(f"{run.drafts}/{name}")
+        for draft in storage.matching(spark, f"{run.drafts}/{name}", "output=*"):
+            run.publish(f"{name}/{draft.rpartition('/')[2]}")
 
     replace(rows.select("*", output, salt.alias("_salt")).hint("rebalance", "output", "_salt").drop("_salt"), True)
     if groups is not None:

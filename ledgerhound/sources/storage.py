@@ -46,6 +46,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or a folder to a path that is still free."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI that Arrow's file systems understand."""
     system, location = resolve(spark, path)
@@ -59,9 +67,9 @@ def for_tasks(spark: SparkSession, folder: str) -> FileSystem:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+    """Write a small new text file."""
     system, location = resolve(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:

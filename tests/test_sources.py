@@ -137,6 +137,25 @@ def test_an_output_never_replaces_something_that_was_already_there(spark, tmp_pa
     assert (tmp_path / "report.csv").read_text() == "someone else's"
 
 
+def test_a_rerun_keeps_what_it_replaces_and_a_failed_one_replaces_nothing(spark, tmp_path):
+    folder = tmp_path / "out [1] 100%20+"
+    write_csv(spark.range(1, 2), str(folder), "report")
+    with pytest.raises(Exception, match="lost"):
+        write_csv(spark.range(1).select(F.raise_error(F.lit("lost")).cast("long").alias("id")), str(folder), "report")
+    assert read_csv_output(folder / "report.csv") == [{"id": "1"}]
+    write_csv(spark.range(2, 3), str(folder), "report")
+    assert read_csv_output(folder / "report.csv") == [{"id": "2"}]
+    assert [read_csv_output(kept) for kept in folder.glob("_replaced/*/report.csv")] == [[{"id": "1"}]]
+
+
+def test_a_rewritten_group_keeps_what_it_replaces(spark, tmp_path):
+    for rows in ([(0, "first"), (1, "first")], [(1, "second")], []):
+        write_csv_per_group(spark.createDataFrame(rows, "batch int, run string"), str(tmp_path), "batches", "batch")
+    outputs = [*sorted(tmp_path.glob("batches/output=*")), *tmp_path.glob("_replaced/*/batches/*")]
+    runs = [(row["batch"], row["run"]) for output in outputs for row in read_csv_output(output)]
+    assert runs == [("0", "first"), ("1", "second"), ("1", "first")]
+
+
 def test_file_outputs_survive_a_replay_and_read_back_exactly_under_other_settings(spark, tmp_path):
     folder = tmp_path / "out [1] 100%20+"
     sizes, names = {1: 0, 2: 8, 3: 50}, {1: "é" * 300, 2: "a b:é.csv", 3: "a b:é.csv"}
@@ -151,6 +170,7 @@ def test_file_outputs_survive_a_replay_and_read_back_exactly_under_other_setting
         for _ in range(2):
             parts = files.write(outputs, spark.createDataFrame(rows, "file_id long, row_no long, line string"))
     assert [len(list((folder / str(file_id)).rglob("*-*"))) for file_id in sizes] == [1, 1, 7]
+    assert len(list((folder / "_replaced").rglob("part-*"))) == 9
     written = [row["text"] for row in read_csv_output(folder / "3" / names[3])]
     assert written == [line for file_id, _, line in sorted(rows) if file_id == 3]
     assert_same_rows(files.read(parts), [(file_id, line) for file_id, _, line in rows])
