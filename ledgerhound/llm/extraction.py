@@ -2,6 +2,7 @@
 
 1. Each page is parsed once, and folded into its shape: an expression that leaves out how often things repeat.
 2. What the slots hold is summed per host and shape, so a large host shrinks before anything is shuffled.
+   Texts that recur on half of the host's pages become constants, which alignment keeps in their places.
 3. A host's shapes are aligned one after another into its wrapper, first in separate buckets and then across them.
 4. Each shape is matched against the wrapper, whose slots tell varying content from template text.
 5. Each page keeps the blocks in its shape's content slots.
@@ -19,9 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerhound.llm.batches import groups, text_chunks
 from ledgerhound.llm.html_tokens import parse_page
-from ledgerhound.llm.main_region import Evidence, content_slots
+from ledgerhound.llm.main_region import MIN_TEMPLATE_PAGES, Evidence, content_slots
 from ledgerhound.llm.text import in_small_batches, or_empty, valid_text
-from ledgerhound.llm.wrappers import Node, absorb, fold_repeats
+from ledgerhound.llm.wrappers import Node, absorb, fold_repeats, generalise_long_runs
 from ledgerhound.operators.joins import lookup
 from ledgerhound.session import materialize_as_table
 
@@ -86,7 +87,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _shapes(parsed: DataFrame) -> DataFrame:
-    """Per host and shape: the ``shape``, its ``pages``, and the ``evidence`` for each of its slots."""
+    """Per host and shape: the ``shape``, its ``pages``, each slot's ``evidence``, and the host's ``constants``."""
     keys = ["host", "shape_id"]
     extremes = [extreme(name) for name in ("held.text_hash", "page_hash") for extreme in (F.min, F.max)]
     evidence = (
@@ -97,7 +98,28 @@ def _shapes(parsed: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("slot", "evidence")))["evidence"].alias("evidence"))
     )
     shapes = parsed.groupBy(*keys, "shape").agg(F.count("*").alias("pages"))
-    return materialize_as_table(shapes.join(evidence.hint("merge"), keys))
+    shapes = materialize_as_table(shapes.join(evidence.hint("merge"), keys))
+    return lookup(shapes, _hosts(shapes), ["host"])
+
+
+def _hosts(shapes: DataFrame) -> DataFrame:
+    """Per host: its ``host_pages``, and as ``constants`` the hashes of the texts common enough to be template."""
+    held = Evidence(*[F.col("held")[number] for number in range(len(Evidence._fields))])
+    sizes = materialize_as_table(shapes.groupBy("host").agg(F.sum("pages").alias("host_pages")))
+    recurring = (
+        shapes.select("host", F.explode("evidence").alias("held"))
+        .where(held.lowest_text == held.highest_text)
+        .groupBy("host", held.lowest_text.alias("text_hash"))
+        .agg(F.sum(held.pages).alias("pages"), (F.min(held.lowest_page) == F.max(held.highest_page)).alias("is_copy"))
+        .where((F.col("pages") >= MIN_TEMPLATE_PAGES) & ~F.col("is_copy"))
+    )
+    constants = (
+        lookup(materialize_as_table(recurring), sizes, ["host"])
+        .where(2 * F.col("pages") >= F.col("host_pages"))
+        .groupBy("host")
+        .agg(F.collect_list("text_hash").alias("constants"))
+    )
+    return materialize_as_table(sizes.join(constants.hint("merge"), "host", "left"))
 
 
 def _wrappers(shapes: DataFrame) -> DataFrame:
@@ -141,15 +163,26 @@ def _describe(html: str) -> dict[str, object]:
     }
 
 
+def _sample(shape: str, evidence: list[list[int]], constants: list[int] | None) -> Node:
+    """A shape that is ready to be aligned, its slots filled with their numbers."""
+    sample, known = Node.from_json(shape), set(constants or ())
+    for number, (slot, own) in enumerate(zip(sample.slots(), map(Evidence._make, evidence), strict=True)):
+        slot.filling = [number]
+        if own.lowest_text == own.highest_text and own.lowest_text in known:
+            slot.constant = own.lowest_text
+    generalise_long_runs(sample)
+    return sample
+
+
 def _as_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def filled(shape: str, evidence: list[list[int]]) -> str:
-        wrapper = Node.from_json(shape)
-        for slot, own in zip(wrapper.slots(), evidence, strict=True):
-            slot.filling = [own]
+    def filled(row: dict) -> str:
+        wrapper = _sample(row["text"], row["evidence"], row["constants"])
+        for slot in wrapper.slots():
+            slot.filling = [Evidence.pooled([row["evidence"][number] for number in slot.filling])]
         return wrapper.to_json()
 
     for chunk in text_chunks(batches):
-        expressions = pa.array(map(filled, chunk["text"].to_pylist(), chunk["evidence"].to_pylist()), pa.string())
+        expressions = pa.array(map(filled, chunk.to_pylist()), pa.string())
         columns = [chunk["host"], chunk["shape_id"], chunk["pages"], expressions]
         yield pa.record_batch(columns, ["host", "part", "pages", "expression"])
 
@@ -171,7 +204,7 @@ def _align_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _judge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def verdict(row: dict) -> list[bool]:
-        evidence = _match(row["text"], row["shape"], row["evidence"])
+        evidence = _match(row["text"], _sample(row["shape"], row["evidence"], row["constants"]), row["evidence"])
         return content_slots(Node.from_json(row["shape"]), evidence, row["pages"])
 
     for chunk in text_chunks(batches):
@@ -179,11 +212,9 @@ def _judge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield chunk.select(["host", "shape_id"]).append_column("is_content", verdicts)
 
 
-def _match(expression: str, shape: str, own_evidence: list[list[int]]) -> list[Evidence]:
+def _match(expression: str, sample: Node, own_evidence: list[list[int]]) -> list[Evidence]:
     """For each slot of a shape, the evidence of the wrapper's slot that it aligns with, or else its own."""
-    wrapper, sample = Node.from_json(expression), Node.from_json(shape)
-    for number, slot in enumerate(sample.slots()):
-        slot.filling = [number]
+    wrapper = Node.from_json(expression)
     absorb(wrapper, sample)
     evidence = [Evidence(*own) for own in own_evidence]
     for slot in wrapper.slots():

@@ -9,7 +9,7 @@ from ledgerhound.llm.html_tokens import HEADINGS, is_furniture, tag_of
 from ledgerhound.llm.wrappers import LINK_TEXT, TEXT, Node
 
 # A text must recur on this many pages to count as part of their template.
-_MIN_TEMPLATE_PAGES = 3
+MIN_TEMPLATE_PAGES = 3
 
 # The region narrows to a part that holds this share of its text.
 _DOMINANT_SHARE = 0.6
@@ -39,7 +39,7 @@ class Evidence(NamedTuple):
     def is_template(self, host_pages: int) -> bool:
         """Whether most of the host's pages have the same text here, though they are not copies of one page."""
         is_constant = self.lowest_text == self.highest_text and self.lowest_page != self.highest_page
-        return is_constant and self.pages >= max(_MIN_TEMPLATE_PAGES, host_pages / 2)
+        return is_constant and self.pages >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
 
 
 def content_slots(shape: Node, evidence: Sequence[Evidence], host_pages: int) -> list[bool]:

@@ -2,7 +2,7 @@
 
 The method is that of Crescenzi, Mecca and Merialdo (2001). An expression is a sequence of elements, text slots
 and groups, any of which may be optional or repeated. Where two disagree, a run that recurs becomes a repeated
-group, and whatever else only one of them has becomes optional.
+group, and whatever else only one of them has becomes optional. Parts with the same constant text are paired first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import groupby
 
 # The labels that are not elements: the two kinds of slot, a group, and a group whose members are all optional.
 TEXT, LINK_TEXT, GROUP, ANY_ORDER = "#text", "#link", "#group", "#any"
@@ -18,19 +19,23 @@ TEXT, LINK_TEXT, GROUP, ANY_ORDER = "#text", "#link", "#group", "#any"
 # The longest run that is tried as a repeating unit.
 _MAX_PERIOD = 4
 
-# A sequence that stays longer than this has no order worth learning, and is generalised to (a? b? c?)+.
+# A longer run without a constant has no order worth learning, and is generalised to (a? b? c?)+.
 _MAX_WIDTH = 48
 
 
 @dataclass
 class Node:
-    """A part of an expression. A slot's ``filling`` is what its user notes about it; merged slots pool theirs."""
+    """A part of an expression. A slot's ``filling`` is what its user notes about it; merged slots pool theirs.
+
+    ``constant`` identifies a text that the slot shares with most other samples. Such a slot keeps its place in order.
+    """
 
     label: str
     children: list[Node] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
     filling: list = field(default_factory=list)
+    constant: int | None = None
 
     def walk(self) -> Iterator[Node]:
         """This node and all below it, in document order."""
@@ -49,14 +54,17 @@ class Node:
 
     def to_json(self) -> str:
         def plain(node: Node) -> list:
-            return [node.label, list(map(plain, node.children)), int(node.optional), int(node.repeated), node.filling]
+            children = list(map(plain, node.children))
+            return [node.label, children, int(node.optional), int(node.repeated), node.filling, node.constant]
 
         return json.dumps(plain(self), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Node:
-        def built(label: str, children: list, optional: int, repeated: int, filling: list) -> Node:
-            return cls(label, [built(*child) for child in children], bool(optional), bool(repeated), filling)
+        def built(
+            label: str, children: list, optional: int, repeated: int, filling: list, constant: int | None
+        ) -> Node:
+            return cls(label, [built(*child) for child in children], bool(optional), bool(repeated), filling, constant)
 
         return built(*json.loads(text))
 
@@ -74,8 +82,13 @@ def fold_repeats(node: Node) -> None:
         if len(node.children) < 2 * period:
             return
         node.children = _fold_squares(node.children, period)
-    if len(node.children) > _MAX_WIDTH:
-        _forget_order(node)
+
+
+def generalise_long_runs(node: Node) -> None:
+    """Let the members of each long run without a constant come in any order, which keeps alignment cheap."""
+    for child in node.children:
+        generalise_long_runs(child)
+    _forget_order(node, _MAX_WIDTH)
 
 
 def absorb(wrapper: Node, sample: Node, grow: bool = True) -> None:
@@ -86,6 +99,8 @@ def absorb(wrapper: Node, sample: Node, grow: bool = True) -> None:
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.filling += sample.filling
+    if wrapper.constant is None:
+        wrapper.constant = sample.constant
     if _labels(wrapper.children) == _labels(sample.children):
         for own, other in zip(wrapper.children, sample.children, strict=True):
             absorb(own, other, grow)
@@ -98,7 +113,7 @@ def absorb(wrapper: Node, sample: Node, grow: bool = True) -> None:
         _find_groups(sample, of=wrapper)
         _find_groups(wrapper, of=sample)
     merged = []
-    for own, other in _align(wrapper.children, sample.children, (_outline, _name)):
+    for own, other in _align(wrapper.children, sample.children, (_landmark, _outline, _name)):
         if own and other:
             absorb(own, other, grow)
         else:
@@ -106,8 +121,7 @@ def absorb(wrapper: Node, sample: Node, grow: bool = True) -> None:
         if own or grow:
             merged.append(own or other)
     wrapper.children = merged
-    if len(merged) > _MAX_WIDTH and not _is_group(wrapper):
-        _forget_order(wrapper)
+    _forget_order(wrapper, _MAX_WIDTH)
 
 
 def _is_group(node: Node) -> bool:
@@ -122,6 +136,15 @@ def _name(node: Node) -> Hashable:
     return (GROUP, _name(node.children[0])) if node.label == GROUP else node.label
 
 
+def _constants(*nodes: Node) -> frozenset[int]:
+    return frozenset(below.constant for node in nodes for below in node.walk() if below.constant is not None)
+
+
+def _landmark(node: Node) -> Hashable:
+    """Equal only for nodes of one name that hold the same constants, and at least one."""
+    return (_name(node), _constants(node) or id(node))
+
+
 def _outline(node: Node) -> Hashable:
     """What the node is made of, in any order and number."""
     return (node.label, frozenset(map(_outline, node.members()))) if node.children else node.label
@@ -149,20 +172,32 @@ def _fold_squares(items: list[Node], period: int) -> list[Node]:
 
 def _find_groups(node: Node, of: Node) -> None:
     """Wrap the runs among the node's children that are single occurrences of the other's repeated groups."""
+    ungrouped = _constants(*[child for child in of.children if child.label != GROUP])
     for unit in [_labels(child.children) for child in of.children if child.label == GROUP]:
         for start in range(len(node.children)):
             run = node.children[start : start + len(unit)]
-            if _labels(run) == unit:
+            if _labels(run) == unit and ungrouped.isdisjoint(_constants(*run)):
                 node.children[start : start + len(unit)] = [Node(GROUP, run)]
 
 
-def _forget_order(node: Node) -> None:
+def _forget_order(node: Node, longer_than: int = 0) -> None:
+    """Generalise the runs of children between those that hold a constant."""
+    if _is_group(node) or len(node.children) <= longer_than:
+        return
+    children = []
+    for has_constant, members in groupby(node.children, lambda child: bool(_constants(child))):
+        run = list(members)
+        children += run if has_constant or len(run) <= longer_than else [_in_any_order(run)]
+    node.children = children
+
+
+def _in_any_order(run: list[Node]) -> Node:
     by_label: dict[str, Node] = {}
-    for member in node.members():
+    for member in Node(GROUP, run).members():
         member.optional = True
         if by_label.setdefault(member.label, member) is not member:
             absorb(by_label[member.label], member)
-    node.children = [Node(ANY_ORDER, [by_label[label] for label in sorted(by_label)], repeated=True)]
+    return Node(ANY_ORDER, [by_label[label] for label in sorted(by_label)], repeated=True)
 
 
 def _align(

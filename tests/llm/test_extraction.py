@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -54,6 +55,19 @@ def unmarked_page(number: int) -> tuple[str, str]:
     return page, " ".join([f"Story {number}", *paragraphs, *quote])
 
 
+def irregular_blocks(seed: int, count: int) -> tuple[str, str]:
+    """Blocks of several kinds in no regular order, and their text."""
+    kinds = random.Random(seed).choices(["<h2>{}</h2>", "<p>{}</p>", "<ul><li>{}</ul>", "<pre>{}</pre>"], k=count)
+    texts = [prose(1000 * seed + place, 12) for place in range(count)]
+    return "".join(map(str.format, kinds, texts)), " ".join(texts)
+
+
+def texts_by_host(spark, **hosts: list[str]) -> dict[str, list[str]]:
+    rows = [(n, f"https://{host}.example.com/", page) for host, pages in hosts.items() for n, page in enumerate(pages)]
+    found = extract_main_text(documents(spark, rows, COLUMNS)).sort("page_id").collect()
+    return {host: [row.text for row in found if row.url == f"https://{host}.example.com/"] for host in hosts}
+
+
 def shape_of(page: str) -> Node:
     tree, _ = parse_page(page)
     fold_repeats(tree)
@@ -109,6 +123,20 @@ def test_the_hosts_other_pages_reveal_a_template_that_the_markup_hides(spark):
     assert "<h2>#text</> <p>#text</>+ <pre>#text</>?" in str(Node.from_json(wrapper.expression))
 
 
+def test_long_or_varied_pages_change_no_other_pages_text(spark):
+    def story(number: int, blocks: int) -> tuple[str, str]:
+        body, text = irregular_blocks(number, blocks)
+        opening = "<p>Free to read.</p>" * (number != 4)
+        closing = f"<h3>End {number}</h3><p>Tell a friend.</p>"
+        page = f"<article>{opening}<h1>Story {number}</h1>{body}{closing}</article>"
+        return page, f"Story {number} {text} End {number}"
+
+    short = [story(number, 1 + number % 3) for number in range(8)]
+    hosts = {"short": short, "long": [*short, story(8, 200)], "varied": short + [story(n, 30) for n in range(9, 70)]}
+    found = texts_by_host(spark, **{host: [page for page, _ in stories] for host, stories in hosts.items()})
+    assert found == {host: [text for _, text in stories] for host, stories in hosts.items()}
+
+
 def test_odd_and_broken_pages(spark):
     pages = [(n, f"http://host{n}.example.com", page, text) for n, (page, text) in enumerate(SINGLE_PAGES.items())]
     pages += [(None, None, "<p>The same</p><nav>menu</nav>", "The same")] * 4
