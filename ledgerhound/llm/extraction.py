@@ -5,7 +5,7 @@
    Texts that recur on half of the host's pages become constants, which alignment keeps in their places.
 3. A host's shapes are aligned one after another into its wrapper, first in separate buckets and then across them.
 4. Each shape is matched against the wrapper, whose slots tell varying content from template text.
-5. Each page keeps the blocks in its shape's content slots.
+5. Each page keeps the blocks in its shape's article slots, and the loose ones too if they are much of its text.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerhound.llm.batches import groups, text_chunks
 from ledgerhound.llm.html_tokens import parse_page
-from ledgerhound.llm.main_region import MIN_TEMPLATE_PAGES, Evidence, content_slots
+from ledgerhound.llm.main_region import DOMINANT_SHARE, MIN_TEMPLATE_PAGES, Evidence, Role, slot_roles
 from ledgerhound.llm.text import in_small_batches, or_empty, valid_text
 from ledgerhound.llm.wrappers import Node, absorb, fold_repeats, generalise_long_runs
 from ledgerhound.operators.joins import lookup
@@ -61,12 +61,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     shapes = _shapes(parsed)
     wrappers = materialize_as_table(_wrappers(shapes).select("host", "pages", F.col("expression").alias("text")))
     verdicts = lookup(shapes.drop("pages"), wrappers, ["host"]).mapInArrow(
-        _judge_shapes, "host string, shape_id long, is_content array<boolean>"
+        _judge_shapes, "host string, shape_id long, roles array<int>"
     )
-    blocks = parsed.select("page_id", "url", "host", "shape_id", "blocks", "block_slots")
-    content = F.filter("blocks", lambda _, number: F.get("is_content", F.get("block_slots", number)))
+    blocks = parsed.select("page_id", "url", "host", "shape_id", "blocks", "block_slots", "slots.chars")
     return lookup(blocks, materialize_as_table(verdicts), ["host", "shape_id"]).select(
-        "page_id", "url", F.array_join(content, " ").alias("text")
+        "page_id", "url", F.array_join(_kept_blocks(), " ").alias("text")
     )
 
 
@@ -75,6 +74,18 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return _wrappers(_shapes(_parsed(pages)))
 
 
+def _kept_blocks() -> Column:
+    def chars_from(least: Role) -> Column:
+        counted = F.zip_with("chars", "roles", lambda chars, role: F.when(role >= least.value, chars).otherwise(0))
+        return F.aggregate(counted, F.lit(0).cast("long"), lambda total, chars: total + chars)
+
+    def blocks_from(least: Role) -> Column:
+        return F.filter("blocks", lambda _, number: F.get("roles", F.get("block_slots", number)) >= least.value)
+
+    dominates = chars_from(Role.ARTICLE) >= DOMINANT_SHARE * chars_from(Role.LOOSE)
+    return F.when(dominates, blocks_from(Role.ARTICLE)).otherwise(blocks_from(Role.LOOSE))
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(or_empty("url"), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#]*)", 1))
     rows = in_small_batches(pages).select(
@@ -203,13 +214,14 @@ def _align_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _judge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def verdict(row: dict) -> list[bool]:
+    def verdict(row: dict) -> list[Role]:
         evidence = _match(row["text"], _sample(row["shape"], row["evidence"], row["constants"]), row["evidence"])
-        return content_slots(Node.from_json(row["shape"]), evidence, row["pages"])
+        chars = [own.chars / own.pages for own in map(Evidence._make, row["evidence"])]
+        return slot_roles(Node.from_json(row["shape"]), chars, [held.is_template(row["pages"]) for held in evidence])
 
     for chunk in text_chunks(batches):
-        verdicts = pa.array([verdict(row) for row in chunk.to_pylist()], pa.list_(pa.bool_()))
-        yield chunk.select(["host", "shape_id"]).append_column("is_content", verdicts)
+        verdicts = pa.array([verdict(row) for row in chunk.to_pylist()], pa.list_(pa.int32()))
+        yield chunk.select(["host", "shape_id"]).append_column("roles", verdicts)
 
 
 def _match(expression: str, sample: Node, own_evidence: list[list[int]]) -> list[Evidence]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import IntEnum
 from typing import NamedTuple
 
 from ledgerhound.llm.html_tokens import HEADINGS, is_furniture, tag_of
@@ -11,8 +12,8 @@ from ledgerhound.llm.wrappers import LINK_TEXT, TEXT, Node
 # A text must recur on this many pages to count as part of their template.
 MIN_TEMPLATE_PAGES = 3
 
-# The region narrows to a part that holds this share of its text.
-_DOMINANT_SHARE = 0.6
+# Loose text is left out only of a page whose article holds this share of the two together.
+DOMINANT_SHARE = 0.6
 
 # The elements that are an article's own paragraphs, rather than layout around it.
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
@@ -21,6 +22,14 @@ _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 _COLLECTIONS = frozenset({"ul", "ol", "dl", "table"})
 
 
+class Role(IntEnum):
+    """What a slot is to the article. Loose text stands in bare layout, outside the element with all the prose."""
+
+    CUT = 0
+    LOOSE = 1
+    ARTICLE = 2
+
+
 class Evidence(NamedTuple):
     """What a slot held on the pages that fill it. Hashes of equal extremes show that a text never varied."""
 
@@ -42,18 +51,17 @@ class Evidence(NamedTuple):
         return is_constant and self.pages >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
 
 
-def content_slots(shape: Node, evidence: Sequence[Evidence], host_pages: int) -> list[bool]:
-    """For each slot of a page's expression, with its evidence, whether it belongs to the article.
+def slot_roles(shape: Node, chars: Sequence[float], is_template: Sequence[bool]) -> list[Role]:
+    """The role of each slot of a page's expression, given its usual length and whether it holds template text.
 
-    Furniture, template text and lists of links are cut away, and the article is then the smallest region that
-    holds most of the text. If no text varies at all, the constant text is judged instead.
+    Furniture, template text and lists of links are cut away. The article is then the declared one, or else the
+    smallest region that holds the title and all the prose. If no text varies at all, the constant text is judged.
     """
     for number, slot in enumerate(shape.slots()):
         slot.filling = [number]
-    usual_chars = [own.chars / own.pages for own in evidence]
-    varying = [0 if own.is_template(host_pages) else chars for own, chars in zip(evidence, usual_chars, strict=True)]
-    kept = _Layout(shape, varying).article() or _Layout(shape, usual_chars).article()
-    return [number in kept for number in range(len(evidence))]
+    varying = [0 if is_constant else own for own, is_constant in zip(chars, is_template, strict=True)]
+    roles = _Layout(shape, varying).roles() or _Layout(shape, chars).roles()
+    return [roles.get(number, Role.CUT) for number in range(len(chars))]
 
 
 class _Layout:
@@ -62,11 +70,13 @@ class _Layout:
         self._chars = chars
         self._page_weight = self._weight(shape)
 
-    def article(self) -> set[int]:
+    def roles(self) -> dict[int, Role]:
         content = self._pruned(self._shape, in_article=False)
-        region = self._declared(content, "article") or self._narrowed(self._declared(content, "main") or content)
+        declared = self._declared(content, "article") or self._declared(content, "main")
+        region = declared or _narrowed(content)
         titles = [] if _find(region, "h1") else _find(content, "h1")[-1:]
-        return {slot.filling[0] for part in (*titles, region) for slot in part.slots()}
+        loose = {} if declared else {slot.filling[0]: Role.LOOSE for slot in content.slots()}
+        return loose | {slot.filling[0]: Role.ARTICLE for part in (*titles, region) for slot in part.slots()}
 
     def _weight(self, node: Node) -> float:
         return sum(self._chars[slot.filling[0]] for slot in node.slots() if slot.label == TEXT)
@@ -103,15 +113,17 @@ class _Layout:
         has_title, weight, node = max(ranked, key=lambda entry: entry[:2], default=(False, 0, None))
         return node if has_title or 4 * weight >= self._weight(content) else None
 
-    def _narrowed(self, region: Node) -> Node:
-        while region.children and not any(tag_of(child.label) in _PROSE - {"h1"} for child in region.children):
-            heaviest = max(region.children, key=self._weight)
-            is_layout = heaviest.children and not heaviest.repeated and tag_of(heaviest.label) != "h1"
-            if not is_layout or self._weight(heaviest) < _DOMINANT_SHARE * self._weight(region):
-                break
-            region = heaviest
-        return region
+
+def _narrowed(region: Node) -> Node:
+    """The smallest layout element with all the region's prose, if that has both a heading and text to go with it."""
+    while len(parts := [child for child in region.children if _find(child, *_PROSE, *_COLLECTIONS)]) == 1:
+        (part,) = parts
+        heading_slots = sum(len(heading.slots()) for heading in _find(part, *HEADINGS))
+        if part.repeated or tag_of(part.label) in _PROSE or not 0 < heading_slots < len(part.slots()):
+            break
+        region = part
+    return region
 
 
-def _find(node: Node, tag: str) -> list[Node]:
-    return [below for below in node.walk() if tag_of(below.label) == tag]
+def _find(node: Node, *tags: str) -> list[Node]:
+    return [below for below in node.walk() if tag_of(below.label) in tags]

@@ -137,6 +137,25 @@ def test_long_or_varied_pages_change_no_other_pages_text(spark):
     assert found == {host: [text for _, text in stories] for host, stories in hosts.items()}
 
 
+def test_an_article_split_over_containers_is_kept_whole(spark):
+    lead, body = prose(1, 30), prose(2, 70)
+    parts = f"<div class=lead><p>{lead}</p></div><div class=body><p>{body}</p></div>"
+    layouts = {
+        "main": f"<main><h1>Title</h1>{parts}</main>",
+        "plain": f"<div><h1>Title</h1><div>{parts}</div></div>",
+        "bare": f"<div><h1>Title</h1><div class=lead>{lead}</div><div class=body>{body}</div></div>",
+        "sections": f"<section><h2>Title</h2><p>{lead}</p></section><section><p>{body}</p></section>",
+    }
+    found = texts_by_host(spark, **{host: [page] for host, page in layouts.items()})
+    assert found == dict.fromkeys(layouts, [f"Title {lead} {body}"])
+
+
+def test_a_page_keeps_its_bulk_where_other_pages_have_little(spark):
+    texts = [(prose(n, 200), prose(100 + n, 5)) for n in range(9)] + [(prose(9, 10), prose(109, 200))]
+    pages = [f"<div class=a><h2>Story {n}</h2><p>{a}</p></div><div class=b>{b}</div>" for n, (a, b) in enumerate(texts)]
+    assert texts_by_host(spark, news=pages)["news"][9] == " ".join(["Story 9", *texts[9]])
+
+
 def test_odd_and_broken_pages(spark):
     pages = [(n, f"http://host{n}.example.com", page, text) for n, (page, text) in enumerate(SINGLE_PAGES.items())]
     pages += [(None, None, "<p>The same</p><nav>menu</nav>", "The same")] * 4
