@@ -4,12 +4,13 @@
 2. What the slots hold is summed per host and shape, so a large host shrinks before anything is shuffled.
    Texts that recur on half of the host's pages become constants, which alignment keeps in their places.
 3. A host's shapes are aligned one after another into its wrapper, first in separate buckets and then across them.
-4. Each shape is matched against the wrapper, whose slots tell varying content from template text.
+4. Each shape is matched against the wrapper. What all shapes hold in one place tells content from template text.
 5. Each page keeps the blocks in its shape's article slots, and the loose ones too if they are much of its text.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ from ledgerhound.session import materialize_as_table
 
 _BUCKETS_PER_HOST = 256
 
-# A wrapper of this many nodes takes in no new branches. Slots that it lacks are judged by their own shape's pages.
+# A wrapper of this many nodes takes in no new branches. Slots that it lacks are pooled by their path.
 _FULL_WRAPPER_NODES = 1000
 
 _PARSED = pa.schema(
@@ -59,10 +60,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(pages)
     shapes = _shapes(parsed)
-    wrappers = materialize_as_table(_wrappers(shapes).select("host", "pages", F.col("expression").alias("text")))
-    verdicts = lookup(shapes.drop("pages"), wrappers, ["host"]).mapInArrow(
-        _judge_shapes, "host string, shape_id long, roles array<int>"
-    )
+    verdicts = _with_pooled_evidence(shapes).mapInArrow(_judge_shapes, "host string, shape_id long, roles array<int>")
     blocks = parsed.select("page_id", "url", "host", "shape_id", "blocks", "block_slots", "slots.chars")
     return lookup(blocks, materialize_as_table(verdicts), ["host", "shape_id"]).select(
         "page_id", "url", F.array_join(_kept_blocks(), " ").alias("text")
@@ -115,7 +113,7 @@ def _shapes(parsed: DataFrame) -> DataFrame:
 
 def _hosts(shapes: DataFrame) -> DataFrame:
     """Per host: its ``host_pages``, and as ``constants`` the hashes of the texts common enough to be template."""
-    held = Evidence(*[F.col("held")[number] for number in range(len(Evidence._fields))])
+    held = _evidence_in("held")
     sizes = materialize_as_table(shapes.groupBy("host").agg(F.sum("pages").alias("host_pages")))
     recurring = (
         shapes.select("host", F.explode("evidence").alias("held"))
@@ -146,6 +144,30 @@ def _wrappers(shapes: DataFrame) -> DataFrame:
     return parts.drop("part")
 
 
+def _with_pooled_evidence(shapes: DataFrame) -> DataFrame:
+    """Each shape as ``text``, with the evidence ``pooled`` over all the host's pages for each slot's place."""
+    keys = ["host", "shape_id"]
+    wrappers = materialize_as_table(_wrappers(shapes).select("host", F.col("expression").alias("text")))
+    located = lookup(shapes, wrappers, ["host"]).mapInArrow(
+        _locate_slots, "host string, shape_id long, evidence array<array<long>>, place array<long>"
+    )
+    numbered = located.select(*keys, F.posexplode(F.arrays_zip("evidence", "place")).alias("slot", "found"))
+    slots = materialize_as_table(numbered.select(*keys, "slot", "found.*"))
+    measures = zip((F.sum, F.sum, F.min, F.max, F.min, F.max), _evidence_in("evidence"), strict=True)
+    places = slots.groupBy("host", "place").agg(F.array(*[pool(part) for pool, part in measures]).alias("pooled"))
+    pooled = (
+        lookup(slots.drop("evidence"), materialize_as_table(places), ["host", "place"])
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "pooled")))["pooled"].alias("pooled"))
+    )
+    return shapes.drop("constants").withColumnRenamed("shape", "text").join(pooled.hint("merge"), keys)
+
+
+def _evidence_in(name: str) -> Evidence:
+    """The parts of an array column of evidence, as columns."""
+    return Evidence(*[F.col(name)[number] for number in range(len(Evidence._fields))])
+
+
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         yield pa.RecordBatch.from_pylist([page | _describe(page["text"]) for page in chunk.to_pylist()], _PARSED)
@@ -186,14 +208,14 @@ def _sample(shape: str, evidence: list[list[int]], constants: list[int] | None)
 
 
 def _as_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def filled(row: dict) -> str:
+    def expression(row: dict) -> str:
         wrapper = _sample(row["text"], row["evidence"], row["constants"])
         for slot in wrapper.slots():
-            slot.filling = [Evidence.pooled([row["evidence"][number] for number in slot.filling])]
+            slot.filling = []
         return wrapper.to_json()
 
     for chunk in text_chunks(batches):
-        expressions = pa.array(map(filled, chunk.to_pylist()), pa.string())
+        expressions = pa.array(map(expression, chunk.to_pylist()), pa.string())
         columns = [chunk["host"], chunk["shape_id"], chunk["pages"], expressions]
         yield pa.record_batch(columns, ["host", "part", "pages", "expression"])
 
@@ -207,33 +229,49 @@ def _align_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             has_room = sum(1 for _ in wrapper.walk()) < _FULL_WRAPPER_NODES
             absorb(wrapper, Node.from_json(part["expression"]), grow=has_room)
             merged["pages"] += part["pages"]
-            for slot in wrapper.slots():
-                if len(slot.filling) > 1:
-                    slot.filling = [Evidence.pooled(slot.filling)]
         yield pa.RecordBatch.from_pylist([merged | {"expression": wrapper.to_json()}])
 
 
 def _judge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def verdict(row: dict) -> list[Role]:
-        evidence = _match(row["text"], _sample(row["shape"], row["evidence"], row["constants"]), row["evidence"])
+        is_template = [Evidence(*held).is_template(row["host_pages"]) for held in row["pooled"]]
         chars = [own.chars / own.pages for own in map(Evidence._make, row["evidence"])]
-        return slot_roles(Node.from_json(row["shape"]), chars, [held.is_template(row["pages"]) for held in evidence])
+        return slot_roles(Node.from_json(row["text"]), chars, is_template)
 
     for chunk in text_chunks(batches):
         verdicts = pa.array([verdict(row) for row in chunk.to_pylist()], pa.list_(pa.int32()))
         yield chunk.select(["host", "shape_id"]).append_column("roles", verdicts)
 
 
-def _match(expression: str, sample: Node, own_evidence: list[list[int]]) -> list[Evidence]:
-    """For each slot of a shape, the evidence of the wrapper's slot that it aligns with, or else its own."""
-    wrapper = Node.from_json(expression)
+def _locate_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def located(row: dict) -> list[int]:
+        return _match(Node.from_json(row["text"]), _sample(row["shape"], row["evidence"], row["constants"]))
+
+    for chunk in text_chunks(batches):
+        places = pa.array(map(located, chunk.to_pylist()), pa.list_(pa.int64()))
+        yield chunk.select(["host", "shape_id", "evidence"]).append_column("place", places)
+
+
+def _match(wrapper: Node, sample: Node) -> list[int]:
+    """For each slot of a shape, a hash of its place: the wrapper's slot that it aligns with, or else its path."""
+    for number, slot in enumerate(wrapper.slots()):
+        slot.filling = [f"slot {number}"]
     absorb(wrapper, sample)
-    evidence = [Evidence(*own) for own in own_evidence]
-    for slot in wrapper.slots():
-        learned = [entry for entry in slot.filling if isinstance(entry, list)]
-        for number in (entry for entry in slot.filling if learned and isinstance(entry, int)):
-            evidence[number] = Evidence.pooled(learned)
-    return evidence
+    places, seen = {}, Counter()
+    # Constants are numbered first, so that their places do not depend on how much content comes before them.
+    for path, slot in sorted(_paths(wrapper), key=lambda entry: entry[1].constant is None):
+        place = next((entry for entry in slot.filling if isinstance(entry, str)), None)
+        if place is None:
+            seen[path] += 1
+            place = f"{path} {seen[path]}"
+        places |= {entry: _hash(place) for entry in slot.filling if isinstance(entry, int)}
+    return [places[number] for number in range(len(places))]
+
+
+def _paths(node: Node, above: str = "") -> Iterator[tuple[str, Node]]:
+    for member in node.members():
+        path = f"{above}/{member.label}"
+        yield from _paths(member, path) if member.children else [(path, member)]
 
 
 def _hash(text: str) -> int:

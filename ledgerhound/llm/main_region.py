@@ -40,11 +40,6 @@ class Evidence(NamedTuple):
     lowest_page: int
     highest_page: int
 
-    @classmethod
-    def pooled(cls, parts: Sequence[Sequence[int]]) -> Evidence:
-        columns = zip(*parts, strict=True)
-        return cls(*(combine(values) for combine, values in zip((sum, sum, min, max, min, max), columns, strict=True)))
-
     def is_template(self, host_pages: int) -> bool:
         """Whether most of the host's pages have the same text here, though they are not copies of one page."""
         is_constant = self.lowest_text == self.highest_text and self.lowest_page != self.highest_page

@@ -156,6 +156,21 @@ def test_a_page_keeps_its_bulk_where_other_pages_have_little(spark):
     assert texts_by_host(spark, news=pages)["news"][9] == " ".join(["Story 9", *texts[9]])
 
 
+def test_template_text_is_found_beyond_a_full_wrapper(spark):
+    def crowded(number: int) -> str:
+        def branch(tag: str) -> str:
+            return f"<{tag}>{''.join(f'<leaf-{leaf}>{tag} {leaf}</leaf-{leaf}>' for leaf in range(25))}</{tag}>"
+
+        return "".join(branch(f"part-{number}-{part}") for part in range(21))
+
+    def story(number: int) -> str:
+        return f"<article><text-{number}>{prose(number, 20)}</text-{number}><div>Tell a friend.</div></article>"
+
+    # The stories are exactly half of the pages, so the evidence of each of them is needed.
+    found = texts_by_host(spark, news=[*map(story, range(20)), *map(crowded, range(20))])
+    assert found["news"][:20] == [prose(number, 20) for number in range(20)]
+
+
 def test_odd_and_broken_pages(spark):
     pages = [(n, f"http://host{n}.example.com", page, text) for n, (page, text) in enumerate(SINGLE_PAGES.items())]
     pages += [(None, None, "<p>The same</p><nav>menu</nav>", "The same")] * 4
