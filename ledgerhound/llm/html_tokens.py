@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -43,8 +44,10 @@ _IMPLIED_ENDS = {
     "body": {"head"},
 } | dict.fromkeys([*HEADINGS, "p"], HEADINGS)
 
-# Deeper elements add no structure; their text goes to the deepest one that does.
+# A deeper element adds a level only if it marks content or furniture in a way that those around it do not.
 _MAX_DEPTH = 48
+_REGIONS = frozenset({"article", "main"})
+_CONTENT_TAGS = _REGIONS | HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "table"}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -108,17 +111,36 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+def _marks(label: str) -> frozenset[str]:
+    """The parts of a label that say what is content and what is furniture."""
+    tag, *words = label.split(".")
+    furniture = (_FURNITURE_TAGS & {tag}) | _FURNITURE_WORDS.intersection(words) if is_furniture(label) else set()
+    return (_CONTENT_TAGS & {tag}) | furniture
+
+
 @dataclass
 class _OpenElement:
     tag: str
     node: Node
+    deep_marks: frozenset[str] = frozenset()
+    # An element that adds no level shares its parent's node, and puts its label around its own texts only.
+    collapsed_label: str | None = None
     plain_namesakes: int = 0
 
+    def deep_child(self, tag: str, label: str) -> _OpenElement:
+        new_marks = _marks(label) - self.deep_marks
+        if not new_marks:
+            return _OpenElement(tag, self.node, self.deep_marks, label)
+        # What looked like furniture around an article may be real furniture within it.
+        outer_marks = self.deep_marks & _CONTENT_TAGS if new_marks & _REGIONS else self.deep_marks
+        return _OpenElement(tag, Node(label), outer_marks | new_marks)
+
 
 class _TreeBuilder:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self._open = [_OpenElement("", Node("page"))]
+        self._open_by_tag: dict[str, list[_OpenElement]] = defaultdict(list)
         self._text: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -140,10 +162,12 @@ class _TreeBuilder:
             while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
         label = _label(tag, attributes) if attributes else tag
-        depth = len(self._open)
-        if (tag not in _INLINE and depth < _MAX_DEPTH) or (depth <= _MAX_DEPTH and is_furniture(label)):
+        if tag not in _INLINE or is_furniture(label):
             self._end_block()
-            self._open.append(_OpenElement(tag, Node(label)))
+            is_deep = len(self._open) >= _MAX_DEPTH
+            element = self._open[-1].deep_child(tag, label) if is_deep else _OpenElement(tag, Node(label))
+            self._open.append(element)
+            self._open_by_tag[tag].append(element)
         elif namesake := self._innermost(tag):
             namesake.plain_namesakes += 1
 
@@ -166,16 +190,15 @@ class _TreeBuilder:
         return self._open[0].node
 
     def _innermost(self, tag: str) -> _OpenElement | None:
-        for element in reversed(self._open):
-            if element.tag == tag:
-                return element
-        return None
+        namesakes = self._open_by_tag.get(tag)
+        return namesakes[-1] if namesakes else None
 
     def _close(self) -> _OpenElement:
         self._end_block()
         self._in_link = False
         element = self._open.pop()
-        if element.node.children:
+        self._open_by_tag[element.tag].pop()
+        if element.node.children and not element.collapsed_label:
             self._open[-1].node.children.append(element.node)
         return element
 
@@ -184,6 +207,7 @@ class _TreeBuilder:
             return
         if text := " ".join("".join(self._text).split()):
             kind = LINK_TEXT if 2 * self._link_chars > len(text) else TEXT
-            self._open[-1].node.children.append(Node(kind, filling=[len(self.blocks)]))
+            element, slot = self._open[-1], Node(kind, filling=[len(self.blocks)])
+            element.node.children.append(Node(element.collapsed_label, [slot]) if element.collapsed_label else slot)
             self.blocks.append(text)
         self._text, self._link_chars = [], 0

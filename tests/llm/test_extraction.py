@@ -171,6 +171,18 @@ def test_template_text_is_found_beyond_a_full_wrapper(spark):
     assert found["news"][:20] == [prose(number, 20) for number in range(20)]
 
 
+def test_an_article_is_read_alike_at_any_depth(spark):
+    def story(number: int, depth: int) -> str:
+        return f"""<form>{"<div>" * depth}<main><article><h1>Story {number}</h1><p>See <a href=x>source {number}</a></p>
+            <div class=a>{prose(number, 20)}</div><div class=b>Tell a friend.</div>
+            <form><p>Rate story {number}</p></form></article></main>"""
+
+    hosts = {f"depth{depth}": [story(number, depth) for number in range(4)] for depth in (1, 44, 45, 46, 47, 60, 5000)}
+    expected = [f"Story {number} See source {number} {prose(number, 20)}" for number in range(4)]
+    found = texts_by_host(spark, nested=["<main><article><blockquote>word " * 2000], **hosts)
+    assert found == dict.fromkeys(hosts, expected) | {"nested": [" ".join(["word"] * 2000)]}
+
+
 def test_odd_and_broken_pages(spark):
     pages = [(n, f"http://host{n}.example.com", page, text) for n, (page, text) in enumerate(SINGLE_PAGES.items())]
     pages += [(None, None, "<p>The same</p><nav>menu</nav>", "The same")] * 4
