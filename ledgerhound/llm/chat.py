@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm.text import or_empty
-from ledgerhound.operators.running import with_position
+from ledgerhound.operators.running import Greatest, Span, Total, running
 
 # The control strings. All begin with "<|", which is what escaping removes from texts.
 BLOCK_START = "<|im_start|>"
@@ -26,26 +26,42 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", segm
     The result has ``conv_id``, ``segment``, the formatted ``text`` and its ``loss_spans``: the ``start`` and
     ``end``, in code points from 0, of each text of ``trained_role``. A conversation of more than
     ``segment_turns`` turns goes on in further segments, each well formed by itself, so that no row holds more
-    than a segment however long the conversation is.
+    than a segment however long the conversation is. ``continues_block`` says that a segment begins with the role
+    that the one before it ended with; ``join_segments`` merges such blocks.
 
     A null role or text counts as empty, and null ids make one conversation. Turns without a number come last,
     equal numbers are ordered by role and text, and repeated rows are all kept. Texts are never shortened.
     Other columns are ignored, and no turns give no rows.
     """
     plain = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    order = [F.col("turn").isNull(), "turn", "role"]
-    numbered = with_position(plain, "position", [*order, F.xxhash64("text")], ["conv_id"])
+    order = [F.col("turn").isNull().alias("is_unnumbered"), "turn", "role"]
+    before = {"position": Total(F.lit(1), Span.BEFORE), "previous": Greatest(F.struct(*order), Span.BEFORE)}
+    numbered = running(plain, ["conv_id"], [*order, "text"], before)
+    continues_block = (F.col("position") % segment_turns == 0) & F.col("previous.role").eqNullSafe(F.col("role"))
     segments = numbered.groupBy("conv_id", F.floor(F.col("position") / segment_turns).alias("segment")).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct(*order, "text"))), _escaped_turn).alias("turns")
+        F.transform(F.sort_array(F.collect_list(F.struct(*order, "text"))), _escaped_turn).alias("turns"),
+        F.bool_or(continues_block).alias("continues_block"),
     )
     return segments.select(
         "conv_id",
         "segment",
         F.array_join(F.transform(_merge_same_role(F.col("turns")), _render_block), "").alias("text"),
         _loss_spans(F.col("turns"), F.url_encode(F.lit(trained_role))).alias("loss_spans"),
+        "continues_block",
     )
 
 
+def join_segments(segments: Column) -> Column:
+    """A conversation's text as if it had never been cut, from its segments' ``text`` and ``continues_block``."""
+
+    def part(segment: Column) -> Column:
+        without_header = F.regexp_replace(segment["text"], r"\A[^\n]*\n", TURN_SEPARATOR)
+        return F.when(segment["continues_block"], without_header).otherwise(segment["text"])
+
+    joined = F.array_join(F.transform(segments, part), "")
+    return F.replace(joined, F.lit(BLOCK_END + TURN_SEPARATOR), F.lit(TURN_SEPARATOR))
+
+
 def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn in a formatted text, as they were before formatting."""
     # No escaped text holds a control string, so each block runs to the first end mark.

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.chat import format_conversations, read_turns, texts_under_mask
+from ledgerhound.llm.chat import format_conversations, join_segments, read_turns, texts_under_mask
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import plan_of
 
@@ -52,5 +52,16 @@ def test_a_huge_conversation_goes_on_in_bounded_segments(spark):
     assert [turn for row in rows for turn in row.turns] == [turn[2:] for turn in turns]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_order_and_joined_text_do_not_depend_on_where_segments_end(spark):
+    turns = [(7, (0, 1, None)[number % 3], ("user", "assistant")[number % 4 > 0], str(number)) for number in range(90)]
+    rows = documents(spark, turns + [(7, 2, None, text) for text in FORGERIES], COLUMNS)
+    (whole,) = read_back(format_conversations(rows))
+    segments = format_conversations(rows, segment_turns=4)
+    assert [turn for row in read_back(segments) for turn in row.turns] == whole.turns
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "text", "continues_block")))
+    assert segments.agg(join_segments(in_order)).first()[0] == whole.text
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(documents(spark, [], COLUMNS)).collect() == []
