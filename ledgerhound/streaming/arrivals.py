@@ -46,20 +46,20 @@ class WatchedFolder:
         self.spark = spark
         self.folder = folder
         self.journal_dir = journal_dir
-        self._present: set[str] = set()
+        self._present: set[tuple[str, int]] = set()
         for path in folder, journal_dir:
             storage.make_folder(spark, path)
 
     def poll(self) -> None:
         """Add the files that have appeared since the last look, unless an earlier run noted them."""
         files = list_files(self.spark, self.folder)
-        if appeared := [file for file in files if file.base_name not in self._present]:
+        if appeared := [file for file in files if (file.base_name, file.mtime_ns) not in self._present]:
             described = describe_files(self.spark, self.folder, appeared)
             noted = self.spark.read.schema(LISTING).parquet(storage.escape_glob(self.journal_dir))
             new = described.join(noted.join(broadcast_if_small(described), FILE_ID, "semi"), FILE_ID, "anti")
             writer = new.hint("rebalance").write.option("maxRecordsPerFile", _FILES_PER_ENTRY)
             writer.mode("append").parquet(self.journal_dir)
-        self._present = {file.base_name for file in files}
+        self._present = {(file.base_name, file.mtime_ns) for file in files}
 
     def stream(self) -> DataFrame:
         """The noted files, for ``parse_files``."""

@@ -222,6 +222,18 @@ def test_a_file_that_lands_after_the_start_is_found(spark, tmp_path):
     assert ("_0.csv", "accepted") in job.result().select("path", "status").collect()
 
 
+def test_a_file_moved_over_an_earlier_one_is_a_new_arrival(spark, tmp_path):
+    inbox, job = WatchedFolder(spark, f"{tmp_path}/in", f"{tmp_path}/journal"), FileAudit(spark, f"{tmp_path}/out")
+    # A made-up file with a useless header, and its correction.
+    for text in "what\n", awkward.HEADER:
+        (tmp_path / "draft").write_text(text)
+        (tmp_path / "draft").replace(tmp_path / "in" / "day.csv")
+        inbox.poll()
+        inbox.poll()
+        job.run(inbox.stream())
+    assert_same_rows(job.result().select("path", "status"), [("day.csv", "missing_columns"), ("day.csv", "accepted")])
+
+
 def test_a_job_can_stop_with_files_pending_and_carry_on(spark, awkward_data, tmp_path):
     inbox = tables.raw_table(spark, awkward_data, tables.INBOX_TABLE)
     arrivals, job = replay(inbox, f"{tmp_path}/landing", deliveries=2), FileAudit(spark, f"{tmp_path}/out")
