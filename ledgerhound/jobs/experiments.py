@@ -16,7 +16,7 @@ from ledgerhound.models.boosting import Boosting, staged_log_odds
 from ledgerhound.models.classifier import LabelCounts, fit_model, fit_together, training_examples
 from ledgerhound.models.preprocessing import MODEL_INPUTS, with_model_columns
 from ledgerhound.operators.evaluation import evaluate
-from ledgerhound.operators.features import complete_rows, is_complete, median_gap, sender_history
+from ledgerhound.operators.features import median_gap, stored_history, with_first_gap
 from ledgerhound.operators.quantiles import lowest_covering
 from ledgerhound.operators.recipients import PERPETRATOR_COUNT, PERPETRATOR_FLAG, mark_repeat_perpetrators
 from ledgerhound.operators.sampling import FOLD, SPLIT, fold_number, in_subsample, is_test, is_train
@@ -81,11 +81,11 @@ def validate_out_of_time(
     transactions: DataFrame, output_dir: str, settings: Boosting = Boosting(), train_share: float = 0.7
 ) -> DataFrame:
     """Learn everything, the median gap included, from the earlier steps, and score the later ones."""
-    history = materialize_as_table(sender_history(transactions))
-    steps = history.where(is_complete(history) & is_labelled()).select(F.col(STEP).alias("value"))
+    history, complete = stored_history(transactions)
+    steps = complete.where(is_labelled()).select(F.col(STEP).alias("value"))
     cut_step = F.lit(lowest_covering(steps, [], {"cut_step": train_share}).first().cut_step).cast("long")
     is_early = F.col(STEP) <= cut_step
-    rows = complete_rows(history, median_gap(history.where(is_early))).where(is_labelled())
+    rows = with_first_gap(complete, median_gap(history.where(is_early))).where(is_labelled())
     model = fit_model(rows.where(is_early), settings)
     later = model.with_probability(rows.where(~is_early))
     scores = materialize(later.select(ROW_ID, STEP, LABEL, cut_step.alias("cut_step"), PROBABILITY))
