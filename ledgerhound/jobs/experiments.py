@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions import metrics
-from ledgerhound.functions.scalars import is_labelled, logistic
+from ledgerhound.functions.scalars import is_labelled
 from ledgerhound.jobs.training import TrainingSet
-from ledgerhound.models.boosting import Boosting, staged_log_odds
+from ledgerhound.models.boosting import Boosting
 from ledgerhound.models.classifier import LabelCounts, fit_model, fit_together, training_examples
+from ledgerhound.models.losses import staged_log_losses
 from ledgerhound.models.preprocessing import MODEL_INPUTS, with_model_columns
 from ledgerhound.operators.evaluation import evaluate
 from ledgerhound.operators.features import median_gap, stored_history, with_first_gap
@@ -97,16 +97,9 @@ def loss_by_tree_count(data: TrainingSet, settings: Boosting = Boosting()) -> Da
     """The weighted train and the plain test log loss after each tree of one fit, marking the lowest test loss."""
     model = fit_model(data.train, settings)
     train, test = LabelCounts.of(data.train), LabelCounts.of(data.test)
-    stages = [(model.classifier, range(1, settings.n_estimators + 1))]
 
     def losses(rows: DataFrame, fraud_weight: float) -> list[float]:
-        signed = F.col("signed_weight")
-        staged = training_examples(rows, model.preprocessor, fraud_weight).select(
-            signed, F.posexplode(staged_log_odds(F.col("inputs"), stages)).alias("stage", "log_odds")
-        )
-        loss = metrics.log_loss(logistic(F.signum(signed) * F.col("log_odds")))
-        means = staged.groupBy("stage").agg(F.sum(F.abs(signed) * loss) / F.sum(F.abs(signed)))
-        return [mean for _, mean in sorted(means.collect())]
+        return staged_log_losses(training_examples(rows, model.preprocessor, fraud_weight), model.classifier)
 
     train_losses, test_losses = losses(data.train, train.fraud_weight), losses(data.test, 1.0)
     best = test_losses.index(min(test_losses)) + 1
