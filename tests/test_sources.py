@@ -156,6 +156,19 @@ def test_a_rewritten_group_keeps_what_it_replaces(spark, tmp_path):
     assert runs == [("0", "first"), ("1", "second"), ("1", "first")]
 
 
+def test_publishing_more_groups_takes_no_more_file_system_lookups(spark, tmp_path, monkeypatch):
+    resolve, paths, lookups = storage.resolve, [], {}
+    monkeypatch.setattr(storage, "resolve", lambda session, path: paths.append(path) or resolve(session, path))
+    for groups in 2, 12:
+        folder = tmp_path / f"out [{groups}]"
+        paths.clear()
+        for _ in range(2):
+            write_csv_per_group(spark.range(groups), str(folder), "batches", "id")
+        lookups[groups] = len(paths)
+        assert len(list(folder.glob("batches/output=*"))) == len(list(folder.glob("_replaced/*/batches/*"))) == groups
+    assert lookups[2] == lookups[12]
+
+
 def test_file_outputs_survive_a_replay_and_read_back_exactly_under_other_settings(spark, tmp_path):
     folder = tmp_path / "out [1] 100%20+"
     sizes, names = {1: 0, 2: 8, 3: 50}, {1: "é" * 300, 2: "a b:é.csv", 3: "a b:é.csv"}
