@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.operators.broadcasts import broadcast_if_small
+from ledgerhound.operators.broadcasts import broadcast_if_small, is_small
 from ledgerhound.operators.features import (
     DEFAULT_WINDOW_SIZE,
     GAP,
@@ -15,7 +15,7 @@ from ledgerhound.operators.features import (
     is_complete,
     sender_history,
 )
-from ledgerhound.operators.joins import lookup, not_among
+from ledgerhound.operators.joins import lookup, not_among, possibly_among
 from ledgerhound.operators.quantiles import counted_median
 from ledgerhound.schema import ROW_ID, SENDER, STEP
 from ledgerhound.session import materialize, materialize_as_table
@@ -109,11 +109,25 @@ class FeatureStore:
         delivered_ids = broadcast_if_small(delivered.select(ROW_ID))
 
         # A replaced row may have had another sender or step, whose history changes too.
-        replaced = stored.join(delivered_ids, ROW_ID, "semi")
+        replaced = possibly_among(stored, delivered, [ROW_ID]).join(delivered_ids, ROW_ID, "semi")
         changed = replaced.select(SENDER, STEP).union(delivered.select(SENDER, STEP).dropna())
         first_changes = materialize(changed.groupBy(SENDER).agg(F.min(STEP).alias("first_change")))
-        touched = lookup(stored, first_changes, [SENDER], "inner")
-        is_settled = F.col(STEP) < F.col("first_change")
-        outdated = materialize(touched.where(~is_settled))
+        settled, outdated = _divided(stored, first_changes)
         pending = materialize(outdated.join(delivered_ids, ROW_ID, "anti").select(*columns).unionByName(delivered))
-        return outdated, materialize(sender_history(pending, self.window_size, earlier=touched.where(is_settled)))
+        return outdated, materialize(sender_history(pending, self.window_size, earlier=settled))
+
+
+def _divided(stored: DataFrame, first_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The touched senders' steps and amounts before their ``first_change``, and their whole rows from there on."""
+    is_settled, amounts = F.col(STEP) < F.col("first_change"), stored.select(SENDER, STEP, "log_amount")
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return lookup(rows, first_changes, [SENDER], "inner")
+
+    if is_small(first_changes):
+        amounts = touched(amounts)
+    else:
+        # The join has to shuffle, so the narrow rows go first and tell which of the whole ones are worth moving.
+        amounts = materialize(touched(possibly_among(amounts, first_changes, [SENDER])))
+        stored = possibly_among(stored, amounts.where(~is_settled), [SENDER, STEP])
+    return amounts.where(is_settled), materialize(touched(stored).where(~is_settled))

@@ -136,7 +136,7 @@ class StoredTable:
         version = self.next_version() if version is None else version
         shelf, prefix = self._shelf(version // _SHELF_VERSIONS), f"v{version:010d}"
         attempt = len(storage.matching(self.spark, shelf, f"{prefix}-*"))
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "compression": "zstd"}
         if self.index:
             rows = rows.sortWithinPartitions(self.index) if kind in (_ADDITIONS, _CHANGES) else rows.sort(self.index)
             options["parquet.page.row.count.limit"] = str(_INDEXED_PAGE_ROWS)
