@@ -11,6 +11,7 @@ from ledgerhound.jobs.training import TrainingSet, train_boosted_model
 from ledgerhound.jobs.tuning import tune
 from ledgerhound.models.boosting import Boosting
 from ledgerhound.models.classifier import LabelCounts
+from ledgerhound.models.preprocessing import MODEL_INPUTS
 from ledgerhound.models.tuning import SEARCH_SPACE
 from ledgerhound.session import run_concurrently, summary_table
 from ledgerhound.sources.sinks import write_report
@@ -24,7 +25,7 @@ def run_study(
     Each stage writes into a subfolder of its name. The stages share one set of features and run side by
     side. Writes and returns ``study_summary``: their headline numbers, one per row.
     """
-    data = TrainingSet.prepare(transactions)
+    data = TrainingSet.prepare(transactions, inputs=MODEL_INPUTS)
     columns, findings, trained, best = run_concurrently(
         transactions.sparkSession,
         lambda: profile_transactions(transactions, f"{output_dir}/profile").collect(),

@@ -14,6 +14,7 @@ from ledgerhound.jobs.scoring import (
 )
 from ledgerhound.jobs.training import TrainingSet, model_path, train_boosted_model
 from ledgerhound.models.classifier import FraudModel
+from ledgerhound.models.preprocessing import MODEL_INPUTS
 from ledgerhound.models.scoring import score_transactions
 from ledgerhound.operators.alerts import daily_alerts
 from ledgerhound.operators.evaluation import daily_backtest
@@ -136,7 +137,8 @@ SCORING_RESTART_MANIFEST_SQL = f"""
 def train_then_watch_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accepted files' rows, scored by a model that was trained on the history, saved and loaded again."""
     folder = tables.output_folder(spark, output_dir)
-    train_boosted_model(TrainingSet.prepare(tables.history(spark, data_dir)), f"{folder}/training")
+    data = TrainingSet.prepare(tables.history(spark, data_dir), inputs=MODEL_INPUTS)
+    train_boosted_model(data, f"{folder}/training")
     model = FraudModel.load(spark, model_path(f"{folder}/training"))
     job = FolderScoring(spark, f"{folder}/scoring", model)
     job.run(tables.inbox_stream(spark, data_dir))
