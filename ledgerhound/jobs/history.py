@@ -17,13 +17,16 @@ from ledgerhound.operators.features import (
 )
 from ledgerhound.operators.joins import lookup, not_among, possibly_among
 from ledgerhound.operators.quantiles import counted_median
-from ledgerhound.schema import ROW_ID, SENDER, STEP
+from ledgerhound.schema import ROW_ID, SENDER, STEP, require_columns
 from ledgerhound.session import materialize, materialize_as_table
 from ledgerhound.sources.stored_table import StoredTable
 from ledgerhound.sources.transactions import without_redeliveries
 
 ORIGIN = "origin"
 
+# The features of an incomplete row that a refresh reads.
+_OUTLINED = ("log_amount", GAP)
+
 
 class HistoryStore:
     """The training history, one row per transaction id.
@@ -71,15 +74,17 @@ class FeatureStore:
     def start_from(self, transactions: DataFrame) -> None:
         """Store the starting history's features, unless that has been done."""
         if not self.table.exists():
-            history = materialize_as_table(sender_history(transactions, self.window_size))
-            self.gaps.replace(gap_counts(history), version=0)
-            self.incomplete.replace(history.where(~is_complete(history)), version=0)
-            self.table.replace(complete_rows(history, counted_median(self.gaps.read())), version=0)
+            outline = materialize_as_table(_outline(transactions))
+            self.gaps.replace(gap_counts(outline), version=0)
+            self.incomplete.replace(outline.dropna(subset="_row").select("_row.*", *_OUTLINED), version=0)
+            median = counted_median(self.gaps.read())
+            self.table.replace(complete_rows(sender_history(transactions, self.window_size), median), version=0)
 
     def refresh(self, feed: DataFrame) -> None:
         """Apply new, late and relabelled transactions, recomputing each sender from their earliest change on."""
         version, features, is_first = self.table.next_version(), self.read(), F.col("is_first_tx") == 1
-        stored = features.withColumn(GAP, F.when(~is_first, F.col(GAP))).unionByName(self.incomplete.read(version))
+        stored = features.withColumn(GAP, F.when(~is_first, F.col(GAP)))
+        stored = stored.unionByName(self.incomplete.read(version), allowMissingColumns=True)
         outdated, revised = self._revisions(stored, feed)
 
         old_counts = self.gaps.read(version)
@@ -117,9 +122,21 @@ class FeatureStore:
         return outdated, materialize(sender_history(pending, self.window_size, earlier=settled))
 
 
+def _outline(transactions: DataFrame) -> DataFrame:
+    """Every row's gap, and the incomplete rows whole as ``_row``.
+
+    This narrow pass gives the median gap ahead of the features, which can then be written once, in their final form.
+    """
+    require_columns(transactions, [STEP, "amount", SENDER, ROW_ID])
+    row = F.when(~is_complete(transactions), F.struct("*"))
+    narrow = transactions.select(ROW_ID, SENDER, STEP, row.alias("_row")).withColumn("amount", F.col("_row.amount"))
+    return sender_history(narrow).select("_row", *_OUTLINED)
+
+
 def _divided(stored: DataFrame, first_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The touched senders' steps and amounts before their ``first_change``, and their whole rows from there on."""
+    """The touched senders' steps and amounts before their ``first_change``, and their rows and gaps from then on."""
     is_settled, amounts = F.col(STEP) < F.col("first_change"), stored.select(SENDER, STEP, "log_amount")
+    stored = stored.drop(*set(SENDER_FEATURES) - {GAP})
 
     def touched(rows: DataFrame) -> DataFrame:
         return lookup(rows, first_changes, [SENDER], "inner")
