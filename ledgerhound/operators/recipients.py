@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.arrays import as_rows
 from ledgerhound.functions.scalars import day_number, flag, is_fraud, is_labelled, named, nan_to_null
-from ledgerhound.operators.joins import as_of, lookup
+from ledgerhound.operators.joins import as_of, lookup, set_apart
 from ledgerhound.operators.ordering import top
 from ledgerhound.operators.running import Greatest, Span, Total, running
 from ledgerhound.schema import LABEL, RECIPIENT, SENDER, STEP, require_columns
@@ -66,8 +66,7 @@ def with_known_frauds(rows: DataFrame, timeline: DataFrame, step: str = STEP, re
         "last_fraud_step": Greatest(F.when(F.col("_frauds") > 0, F.col(step)), Span.THROUGH),
     }
     # Only a recipient of some fraud can have any, so the other rows are neither shuffled nor sorted.
-    marked = lookup(rows, timeline.select(recipient, F.lit(True).alias("_is_known")).distinct(), [recipient])
-    suspects, others = (marked.where(F.col("_is_known").eqNullSafe(value)).drop("_is_known") for value in (True, None))
+    suspects, others = set_apart(rows, timeline, [recipient])
     counted = as_of(materialize(suspects), timeline, [recipient], step, measures)
     united = counted.unionByName(others.withColumn("known_frauds", F.lit(0)), allowMissingColumns=True)
     return united.select(*map(named, rows.columns), *measures)
