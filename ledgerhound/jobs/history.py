@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from ledgerhound.operators.features import (
     complete_rows,
     gap_counts,
     is_complete,
+    sender_cuts,
     sender_history,
 )
 from ledgerhound.operators.joins import lookup, not_among, possibly_among
@@ -74,11 +76,13 @@ class FeatureStore:
     def start_from(self, transactions: DataFrame) -> None:
         """Store the starting history's features, unless that has been done."""
         if not self.table.exists():
-            outline = materialize_as_table(_outline(transactions))
+            cuts = sender_cuts(transactions)
+            outline = materialize_as_table(_outline(transactions, cuts))
             self.gaps.replace(gap_counts(outline), version=0)
             self.incomplete.replace(outline.dropna(subset="_row").select("_row.*", *_OUTLINED), version=0)
             median = counted_median(self.gaps.read())
-            self.table.replace(complete_rows(sender_history(transactions, self.window_size), median), version=0)
+            history = sender_history(transactions, self.window_size, cuts=cuts)
+            self.table.replace(complete_rows(history, median), version=0)
 
     def refresh(self, feed: DataFrame) -> None:
         """Apply new, late and relabelled transactions, recomputing each sender from their earliest change on."""
@@ -122,29 +126,30 @@ class FeatureStore:
         return outdated, materialize(sender_history(pending, self.window_size, earlier=settled))
 
 
-def _outline(transactions: DataFrame) -> DataFrame:
-    """Every row's gap, and the incomplete rows whole as ``_row``.
+def _outline(transactions: DataFrame, cuts: pa.Table) -> DataFrame:
+    """Every gap, and the incomplete rows whole as ``_row``. A complete first row has neither and is left out.
 
     This narrow pass gives the median gap ahead of the features, which can then be written once, in their final form.
     """
     require_columns(transactions, [STEP, "amount", SENDER, ROW_ID])
     row = F.when(~is_complete(transactions), F.struct("*"))
     narrow = transactions.select(ROW_ID, SENDER, STEP, row.alias("_row")).withColumn("amount", F.col("_row.amount"))
-    return sender_history(narrow).select("_row", *_OUTLINED)
+    return sender_history(narrow, cuts=cuts).select("_row", *_OUTLINED).where(F.isnotnull("_row") | F.isnotnull(GAP))
 
 
 def _divided(stored: DataFrame, first_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The touched senders' steps and amounts before their ``first_change``, and their rows and gaps from then on."""
-    is_settled, amounts = F.col(STEP) < F.col("first_change"), stored.select(SENDER, STEP, "log_amount")
-    stored = stored.drop(*set(SENDER_FEATURES) - {GAP})
+    is_settled = F.col(STEP) < F.col("first_change")
+    narrow, unused = (SENDER, STEP, "log_amount"), set(SENDER_FEATURES) - {GAP}
 
     def touched(rows: DataFrame) -> DataFrame:
         return lookup(rows, first_changes, [SENDER], "inner")
 
     if is_small(first_changes):
-        amounts = touched(amounts)
+        rows = touched(stored)
+        amounts, rows = rows.select(*narrow, "first_change"), rows.drop(*unused)
     else:
         # The join has to shuffle, so the narrow rows go first and tell which of the whole ones are worth moving.
-        amounts = materialize(touched(possibly_among(amounts, first_changes, [SENDER])))
-        stored = possibly_among(stored, amounts.where(~is_settled), [SENDER, STEP])
-    return amounts.where(is_settled), materialize(touched(stored).where(~is_settled))
+        amounts = materialize(touched(possibly_among(stored.select(*narrow), first_changes, [SENDER])))
+        rows = touched(possibly_among(stored.drop(*unused), amounts.where(~is_settled), [SENDER, STEP]))
+    return amounts.where(is_settled), materialize(rows.where(~is_settled))

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerhound.jobs.history import FeatureStore
-from ledgerhound.operators.features import engineer_features
-from tests.support import assert_same_rows
+from ledgerhound.operators.features import GAP, engineer_features, gap_counts, sender_history
+from ledgerhound.operators.skew import MAX_TASK_ROWS, MIN_TASK_ROWS
+from tests.awkward import frame, transaction
+from tests.support import assert_same_rows, settings, work_done
 
 
 def test_the_starting_history_is_written_only_once(spark, tmp_path, monkeypatch):
@@ -29,3 +32,35 @@ def test_the_starting_history_is_written_only_once(spark, tmp_path, monkeypatch)
     store.start_from(rows)
     assert sum(sizes) < 1.3 * max(sizes)
     assert_same_rows(store.read(), expected)
+
+
+def test_the_starting_history_is_scanned_four_times_and_only_its_gaps_are_read_back(spark, tmp_path):
+    columns = "id AS tx_id", "id % 97 AS step", "concat('C', id % 11000) AS nameOrig", "1d AS amount", "0 AS isFraud"
+    spark.range(12_000).selectExpr(*columns).write.parquet(f"{tmp_path}/history")
+    with work_done(spark, tmp_path / "log") as work:
+        FeatureStore(spark, f"{tmp_path}/store").start_from(spark.read.parquet(f"{tmp_path}/history"))
+    assert 0 < work["read"] < 4 * 12_000 + 3 * 1000
+
+
+@pytest.mark.parametrize("task_rows", [8, 1000], ids=["sliced", "whole"])
+def test_a_start_keeps_the_gaps_of_repeated_and_incomplete_rows(spark, tmp_path, task_rows):
+    busy = [transaction(n, nameOrig="busy", step=n // 2 * 3) for n in range(100, 200)]
+    odd = [
+        transaction(60, nameOrig=None, step=1),
+        transaction(61, nameOrig="busy", step=None),
+        transaction(62, nameOrig="alone", step=1),
+        transaction(63, nameOrig="", step=1, amount=None),
+        *[transaction(64, nameOrig="", step=5, isFraud=None)] * 2,
+    ]
+    rows, store = frame(spark, busy + odd), FeatureStore(spark, str(tmp_path))
+    with settings(spark, {MIN_TASK_ROWS[0]: task_rows, MAX_TASK_ROWS[0]: task_rows}):
+        store.start_from(rows)
+    assert_same_rows(store.read(), engineer_features(rows))
+    assert_same_rows(store.gaps.read(), gap_counts(sender_history(rows)))
+    assert_same_rows(store.incomplete.read().select("tx_id", GAP), [(63, None), (64, 4.0), (64, 0.0)])
+
+
+def test_an_empty_history_starts_an_empty_table(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.start_from(frame(spark, [transaction(1)]).limit(0))
+    assert store.read().isEmpty()
