ingest_unkeyed_export_job: carry incomplete rows with the complete ones

Symptom: The last stage read 4 million rows to return 2 million and was the job's most costly one, at 34 task seconds.
Evidence: Incomplete rows were dropped from the stored sender history and then fetched by a second scan of the export, which joined the row numbers and parsed every value again.
Fix: engineer_features can keep incomplete rows with null features; rows without a sender or step pass through the same window, grouped by their ids, and count for no sender.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1394 -> 1214 s, shuffle 2.90 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 5.84 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6304 -> 4569 s, shuffle 17.37 -> 17.27 GB, spill 0.00 -> 0.00 GB, read 39.89 -> 35.03 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1454 -> 1095 s, shuffle 2.77 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 5.70 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -45,6 +45,7 @@ def engineer_features(
     first_gap: float | None = None,
     optional: Collection[str] = (),
     ordered: bool = False,
+    keep_incomplete: bool = False,
 ) -> DataFrame:
     """Add the ``SENDER_FEATURES`` and drop the incomplete rows, which still count as history.
 
@@ -56,12 +57,16 @@ def engineer_features(
         first_gap: The time gap of a sender's first row; by default the median of all gaps, or 0.
         optional: Columns that may be missing from a complete row, such as the label when scoring.
         ordered: Sort the result by sender and then by time.
+        keep_incomplete: Give the incomplete rows null features instead of dropping them.
     """
     require_columns(transactions, [name for name in (STEP, "amount", SENDER, LABEL) if name not in optional])
     require_numeric(transactions, [STEP, "amount"])
-    # Settled before the window, so that columns which the caller never reads are not shuffled for it.
-    marked = transactions.withColumn("_complete", is_complete(transactions, optional))
-    history = sender_history(marked, window_size, within, row_id)
+    mark = {"_complete": is_complete(transactions, optional)}
+    if keep_incomplete:
+        history = sender_history(transactions, window_size, within, row_id, keep_unplaced=True).withColumns(mark)
+    else:
+        # Settled before the window, so that columns which the caller never reads are not shuffled for it.
+        history = sender_history(transactions.withColumns(mark), window_size, within, row_id)
     columns = [named(name) for name in history.columns if name != "_complete"]
     if first_gap is None:
         # The median and the result both read the window's output, which must not be computed twice.
@@ -71,7 +76,9 @@ def engineer_features(
             history, first_gap = lookup(history, medians, within), F.col("_median_gap")
         else:
             first_gap = median_gap(history)
-    features = with_first_gap(history, first_gap).where("_complete").select(columns)
+    finished = with_first_gap(history, first_gap)
+    or_nulls = {name: F.when(F.col("_complete"), F.col(name)) for name in SENDER_FEATURES}
+    features = (finished.withColumns(or_nulls) if keep_incomplete else finished.where("_complete")).select(columns)
     return features.orderBy(*within, SENDER, STEP, row_id) if ordered else features
 
 
@@ -82,23 +89,31 @@ def sender_history(
     row_id: str = ROW_ID,
     earlier: DataFrame | None = None,
     cuts: pa.Table | None = None,
+    keep_unplaced: bool = False,
 ) -> DataFrame:
     """Add the ``SENDER_FEATURES`` to every row with a sender and a step, leaving first rows without a gap.
 
     ``earlier`` is a result of this function to carry on from; its rows must precede their senders' new ones.
     Without it and ``within``, several passes over the same transactions can share their ``sender_cuts``.
+    Without ``earlier``, ``keep_unplaced`` also passes on the other rows. They have no gap and count for no sender.
     """
     require_columns(transactions, [STEP, "amount", SENDER, row_id, *within])
     require_numeric(transactions, [STEP, "amount"])
     _require_window(window_size)
-    placed = transactions.where(_is_placed(transactions))
+    is_placed, gap = _is_placed(transactions), _steps_between(F.col("_previous_step"), F.col(STEP))
+    if keep_unplaced:
+        # Grouped by their ids, so that rows without a sender do not gather in one task.
+        rows = transactions.withColumn("_unplaced", F.when(~is_placed, F.xxhash64(named(row_id))))
+        keys, gap = [*within, SENDER, "_unplaced"], F.when(is_placed, gap)
+    else:
+        rows, keys = transactions.where(is_placed), [*within, SENDER]
     measures = {
         "_position": Total(F.lit(1), Span.THROUGH),
         "_sent": Total("log_amount", Span.THROUGH),
         "_earlier": Moments("log_amount", Span.BEFORE),
         "_previous_step": Greatest(STEP, Span.BEFORE),
     }
-    amounts, keys, order = placed.withColumn("log_amount", log_money("amount")), [*within, SENDER], [STEP, row_id]
+    amounts, order = rows.withColumn("log_amount", log_money("amount")), [STEP, row_id]
     if earlier is None:
         scanned = running(amounts, keys, order, measures, cuts)
     else:
@@ -108,10 +123,10 @@ def sender_history(
             "tx_count_6hr": F.least("_position", F.lit(window_size)),
             "cum_amount_sent": F.col("_sent"),
             **amount_statistics(F.col("_earlier")),
-            GAP: _steps_between(F.col("_previous_step"), F.col(STEP)),
+            GAP: gap,
             "is_first_tx": flag(F.col("_position") == 1),
         }
-    ).drop(*measures)
+    ).drop(*measures, "_unplaced")
 
 
 def sender_cuts(transactions: DataFrame) -> pa.Table:
@@ -174,9 +189,8 @@ def is_complete(rows: DataFrame, optional: Collection[str] = ()) -> Column:
 
 def with_features_or_nulls(transactions: DataFrame) -> DataFrame:
     """Every transaction with ``is_complete``, and with the ``SENDER_FEATURES`` if it is."""
-    complete = engineer_features(transactions).withColumn("is_complete", F.lit(True))
-    others = transactions.where(~is_complete(transactions)).withColumn("is_complete", F.lit(False))
-    return others.unionByName(complete, allowMissingColumns=True)
+    rows = engineer_features(transactions, keep_incomplete=True).withColumn("is_complete", F.isnotnull("is_first_tx"))
+    return rows.select(*map(named, rows.drop(*SENDER_FEATURES).columns), *SENDER_FEATURES)
 
 
 def incomplete_rows(transactions: DataFrame) -> DataFrame:
