@@ -13,7 +13,7 @@ from ledgerhound.operators.correlation import correlate_all
 from ledgerhound.operators.features import with_features_or_nulls
 from ledgerhound.operators.profile import class_balance, describe_columns
 from ledgerhound.schema import DEFAULT_SEED, FILE_ID, LABEL, ROW_ID, ROW_NO, TRANSACTION_COLUMNS
-from ledgerhound.session import materialize, run_concurrently
+from ledgerhound.session import materialize, materialize_as_table, run_concurrently
 from ledgerhound.sources.csv_files import parse_exports
 from ledgerhound.sources.sinks import write_csv, write_reports
 from ledgerhound.sources.transactions import load_transactions
@@ -43,20 +43,31 @@ def explore_fraud(transactions: DataFrame, output_dir: str, chart_fraction: floa
 
     Only ``chart_subsample`` is thinned, for scatter charts. Every other table covers all labelled rows.
     """
-    labelled = transactions.where(is_labelled())
+    spark, labelled = transactions.sparkSession, transactions.where(is_labelled())
 
-    def write_chart_subsample() -> None:
-        drawn = sampling.in_sample(labelled.where(~is_fraud()), chart_fraction)
-        write_csv(labelled.where(is_fraud() | drawn), output_dir, "chart_subsample")
+    def write_chart_subsample(rows: DataFrame, non_frauds: int) -> None:
+        try:
+            drawn = sampling.in_sample(rows.where(~is_fraud()), chart_fraction, total=non_frauds)
+        except sampling.ShortlistTooShort:
+            rows, drawn = labelled, sampling.in_sample(labelled.where(~is_fraud()), chart_fraction)
+        write_csv(rows.where(is_fraud() | drawn), output_dir, "chart_subsample")
 
-    def write_counts() -> DataFrame:
+    def write_counts(tally: DataFrame, frauds: DataFrame) -> DataFrame:
         reports = {
-            "key_findings": partial(explore.key_findings, labelled),
+            "key_findings": partial(explore.key_findings, frauds),
             "labels_by_type": partial(explore.labels_by, name="type"),
             "labels_by_hour": explore.labels_by_hour,
             "labels_by_party_pair": partial(explore.labels_by, name="tx_type"),
         }
-        return write_reports(materialize(explore.label_tally(labelled)), output_dir, reports)["key_findings"]
+        return write_reports(tally, output_dir, reports)["key_findings"]
+
+    def write_counts_and_subsample() -> DataFrame:
+        tally = materialize(explore.label_tally(labelled))
+        non_frauds = tally.where(~is_fraud()).agg(F.sum("row_count")).collect()[0][0] or 0
+        # One scan sets aside all frauds and the non-frauds that may be drawn. The passes below read only those.
+        shortlist = materialize_as_table(labelled.where(is_fraud() | sampling.shortlisted(non_frauds, chart_fraction)))
+        counts = partial(write_counts, tally, shortlist.where(is_fraud()))
+        return run_concurrently(spark, counts, partial(write_chart_subsample, shortlist, non_frauds))[0]
 
     def write_distributions() -> None:
         reports = {
@@ -66,7 +77,7 @@ def explore_fraud(transactions: DataFrame, output_dir: str, chart_fraction: floa
         }
         write_reports(distributions.summarize_money(labelled), output_dir, reports)
 
-    return run_concurrently(transactions.sparkSession, write_counts, write_distributions, write_chart_subsample)[0]
+    return run_concurrently(spark, write_counts_and_subsample, write_distributions)[0]
 
 
 def prepare_subsample(

@@ -126,10 +126,13 @@ def rate_rules(transactions: DataFrame, rules: Mapping[str, Column]) -> DataFram
 
 
 def key_findings(transactions: DataFrame, tally: DataFrame) -> DataFrame:
-    """One row that says how rare fraud is, where and when it occurs, and whether accounts recur in it."""
+    """One row that says how rare fraud is, where and when it occurs, and whether accounts recur in it.
+
+    Of the ``transactions`` only the frauds are read; the rest comes from the ``label_tally`` of all rows.
+    """
     labelled = tally.where(is_labelled())
     rows, frauds = F.zeroifnull(F.sum("row_count")), F.zeroifnull(F.sum(F.when(is_fraud(), F.col("row_count"))))
-    fraud_types = labelled.where(is_fraud()).agg(F.sort_array(F.collect_set("type")))
+    fraud_types = F.sort_array(F.collect_set(F.when(is_fraud(), F.col("type")))).alias("fraud_types")
     by_hour = labelled.dropna(subset=["hour"]).groupBy("hour").agg((frauds / rows).alias("fraud_rate"))
     peak_hour = by_hour.orderBy(F.desc("fraud_rate"), "hour").limit(1).select("hour")
     received = F.col("account_role") == "perpetrator"
@@ -142,12 +145,12 @@ def key_findings(transactions: DataFrame, tally: DataFrame) -> DataFrame:
     )
     kinds = "received_frauds", "merchant_frauds", "emptied_frauds", "capped_frauds"
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in kinds]
-    totals = labelled.agg(rows.alias("labelled_rows"), frauds.alias("fraud_rows"), *sums)
+    totals = labelled.agg(rows.alias("labelled_rows"), frauds.alias("fraud_rows"), fraud_types, *sums)
     return totals.withColumn("repeats", repeats.scalar()).select(
         "labelled_rows",
         "fraud_rows",
         F.try_divide("fraud_rows", "labelled_rows").alias("fraud_share"),
-        fraud_types.scalar().alias("fraud_types"),
+        "fraud_types",
         peak_hour.scalar().alias("peak_hour"),
         F.col("repeats.perpetrators").alias("repeat_perpetrators"),
         F.col("repeats.victims").alias("repeat_victims"),
